@@ -27,10 +27,14 @@ def write_matrix(rows: DataFrame, design: Design, keep: Sequence[str], path: str
     write_report(rows.sparkSession, f"{path}/inputs.json", {"names": design.vector_names})
 
 
-def write_dummies(facts: DataFrame, path: str, columns: Sequence[str] = DUMMY_COLUMNS) -> None:
-    """Write the facts with ``columns`` replaced by one indicator for each of their non-null values."""
-    design = learn_design(facts, Layout(numeric=(), categorical=tuple(columns), min_frequency=None))
-    write_matrix(facts, design, [name for name in facts.columns if name not in columns], path)
+def learn_dummies(facts: DataFrame, columns: Sequence[str] = DUMMY_COLUMNS) -> Design:
+    """A design of one indicator for each non-null value of the columns, none pooled and none dropped."""
+    return learn_design(facts, Layout(numeric=(), categorical=tuple(columns), min_frequency=None))
+
+
+def write_dummies(facts: DataFrame, design: Design, path: str) -> None:
+    """Write the facts with the design's categorical columns replaced by their indicators."""
+    write_matrix(facts, design, [name for name in facts.columns if name not in design.layout.categorical], path)
 
 
 def write_design_matrices(

@@ -24,11 +24,11 @@ from tillsight.operators.correlation import corr_matrix
 from tillsight.operators.marts import top_brands
 from tillsight.operators.profiling import describe_measures
 from tillsight.operators.residuals import actual_vs_predicted, regression_metrics
-from tillsight.operators.sampling import with_folds, with_random_split
+from tillsight.operators.sampling import ROW_IDENTITY, with_folds, with_random_split
 from tillsight.operators.selection import exclude_columns, with_actual
 from tillsight.operators.significance import anova_table, pairwise_ttests
 from tillsight.runtime import attach, in_parallel, local_frame
-from tillsight.schema import TARGET
+from tillsight.schema import FACT_SCHEMA, TARGET
 from tillsight.sources.delimited import read_csv, write_csv
 from tillsight.sources.reports import section, write_report
 
@@ -58,6 +58,9 @@ DENIED_COLUMNS = (
 )
 LASSO_DENIED_COLUMNS = (*DENIED_COLUMNS, "base_volume_sales")
 
+# The fact columns that the regressions read.
+MODEL_INPUTS = tuple(name for name in FACT_SCHEMA.names if name in ROW_IDENTITY or name not in DENIED_COLUMNS)
+
 POLYNOMIAL_BRANDS = 4
 POLYNOMIAL_YEARS = range(2018, 2024)
 POLYNOMIAL_DEGREES = (2,)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.fingerprints import null_mask
 from tillsight.functions.numeric import count_nulls, sum_or_zero
 from tillsight.functions.text import is_rollup
-from tillsight.operators.cleaning import conform, dedup_rows, with_calendar
+from tillsight.operators.cleaning import conform, dedup_by_fingerprint, with_calendar
 from tillsight.runtime import attach
 from tillsight.schema import MEASURES, SHEET_COLUMNS, TARGET
 
@@ -69,10 +70,8 @@ def null_profile(raw: DataFrame, by: Sequence[str] = ("source_year",)) -> DataFr
 
 def null_blocks(raw: DataFrame) -> DataFrame:
     """Every combination of columns that are null together, with its row count and share of all rows."""
-    bits = {name: 1 << place for place, name in enumerate(SHEET_COLUMNS)}
-    mask = " + ".join(f"IF({name} IS NULL, {bit}, 0)" for name, bit in bits.items())
-    names = ", ".join(f"IF(mask & {bit} != 0, '{name}', NULL)" for name, bit in bits.items())
-    patterns = raw.groupBy(F.expr(mask).alias("mask")).agg(F.count("*").alias("n_rows"))
+    names = ", ".join(f"IF(getbit(mask, {place}) = 1, '{name}', NULL)" for place, name in enumerate(SHEET_COLUMNS))
+    patterns = raw.groupBy(null_mask(SHEET_COLUMNS).alias("mask")).agg(F.count("*").alias("n_rows"))
     return attach(patterns, patterns.agg(F.sum("n_rows").alias("all_rows"))).select(
         F.expr(f"concat_ws(',', {names})").alias("null_columns"),
         F.bit_count("mask").alias("n_columns"),
@@ -119,7 +118,7 @@ def rollup_reconciliation(raw: DataFrame, tolerance: float = ROLLUP_TOLERANCE) -
     """Per product and week, whether the national roll-up equals the sum of the regional rows."""
     rollup = is_rollup(F.col("geography"))
     sums = (
-        conform(dedup_rows(raw.where(F.col("upc").isNotNull())))
+        conform(dedup_by_fingerprint(raw.where(F.col("upc").isNotNull())))
         .groupBy("upc", "week_ending")
         .agg(
             F.sum(F.when(rollup, F.col(TARGET))).alias("national_units"),

@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.fingerprints import fingerprint
 from tillsight.functions.numeric import sum_or_zero
 from tillsight.operators.cleaning import with_brand
 from tillsight.operators.marts import QUANTILE_ACCURACY
 from tillsight.operators.ordering import number_rows
 from tillsight.operators.quantiles import COUNT, VALUE, histogram_quantiles, sorted_histogram
-from tillsight.runtime import attach, checkpoint
+from tillsight.runtime import attach, checkpoint, materialize
 from tillsight.schema import GRAIN, MEASURES, SHELF_PRICE, TARGET
 
 DESCRIBED_MEASURES = ("dollar_sales_no_merch", TARGET, SHELF_PRICE)
@@ -96,9 +97,10 @@ def approx_grain_profile(facts: DataFrame, precision: int = SKETCH_PRECISION) ->
 def grain_conflicts(facts: DataFrame) -> DataFrame:
     """Keys with several clean rows, and whether those rows report different figures.
 
-    The repeated keys are found first, from three columns, so only their rows are compared in full.
+    The repeated keys are found first, so only their rows are compared, by the fingerprint of their measures.
     """
-    keyed = facts.where(has_key())
+    version = fingerprint(MEASURES)
+    keyed = materialize(facts.where(has_key()).withColumns(version).select(*GRAIN, "source_year", TARGET, *version))
     repeated = keyed.groupBy(*GRAIN).count().where(F.col("count") > 1)
     return (
         keyed.join(repeated, list(GRAIN), "left_semi")
@@ -106,7 +108,7 @@ def grain_conflicts(facts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("source_year").alias("n_files"),
-            F.count_distinct(*MEASURES).alias("n_versions"),
+            F.count_distinct(*version).alias("n_versions"),
             F.min(TARGET).cast("double").alias("min_units"),
             F.max(TARGET).cast("double").alias("max_units"),
         )

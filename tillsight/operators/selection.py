@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.schema import FEATURES, GRAIN, LEAKAGE_COLUMNS, SHELF_PRICE, TARGET, require_columns
+from tillsight.schema import FACT_SCHEMA, FEATURES, GRAIN, LEAKAGE_COLUMNS, SHELF_PRICE, TARGET, require_columns
 
 
 class LeakageError(ValueError):
@@ -31,8 +31,11 @@ def with_actual(facts: DataFrame) -> DataFrame:
 
 
 def exclude_columns(rows: DataFrame, denied: Sequence[str]) -> DataFrame:
-    """All columns outside a deny list. An unknown name is an error, as a typo would let a column through."""
-    require_columns(rows.columns, denied, "the table")
+    """All columns outside a deny list.
+
+    A name that neither the rows nor the fact table have is an error, as a typo would let a column through.
+    """
+    require_columns([*rows.columns, *FACT_SCHEMA.names], denied, "the table")
     return rows.drop(*denied)
 
 

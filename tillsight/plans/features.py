@@ -40,7 +40,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 50,000 clean rows."""
-    return sampling.sample_rows(inputs.facts(spark, data_dir), sampling.SAMPLE_SIZE)
+    return sampling.sample_rows(inputs.whole_facts(spark, data_dir), sampling.SAMPLE_SIZE)
 
 
 def sample_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,8 @@ def onehot_infrequent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table with an indicator for every region, brand and year; count each one's ones."""
-    path = work_folder(spark, "dummies")
-    matrices.write_dummies(inputs.stored_facts(spark, data_dir), path)
+    design, path = matrices.learn_dummies(inputs.facts_with_repeats(spark, data_dir)), work_folder(spark, "dummies")
+    matrices.write_dummies(inputs.whole_facts(spark, data_dir), design, path)
     return matrices.matrix_profile(spark, path).selectExpr(
         "input_name AS indicator", "n_nonzero AS n_ones", "n_rows - n_nonzero AS n_zeros"
     )

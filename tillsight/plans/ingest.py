@@ -51,7 +51,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows, without storing them."""
-    return inputs.facts(spark, data_dir)
+    return inputs.whole_facts(spark, data_dir)
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:

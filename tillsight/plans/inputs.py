@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight import schema
 from tillsight.jobs.training import TRAINING_INPUTS, export_candidate
-from tillsight.operators.cleaning import clean_rows
+from tillsight.operators.cleaning import clean_rows, clean_view, conform, drop_rollup
 from tillsight.operators.requests import distinct_requests, valid_requests, validate_requests
 from tillsight.runtime import materialize, work_folder
 from tillsight.sources.tables import read_input
@@ -38,11 +38,21 @@ def extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows, computed on the way, for a plan that reads them once."""
+    """The clean rows, computed on the way, for a plan that reads some of their columns once."""
+    return clean_view(extract(spark, data_dir))
+
+
+def whole_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows in the layout of the fact table, for a plan that needs all their columns."""
     return clean_rows(extract(spark, data_dir)).selectExpr(*schema.FACT_SCHEMA.names)
 
 
-def stored_facts(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+def facts_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows and their exact copies. This needs no shuffle, and tells just as well which values occur."""
+    return conform(drop_rollup(extract(spark, data_dir)))
+
+
+def stored_facts(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Columns of the clean rows, written to the shared folder, for a plan that reads them several times."""
     return materialize(facts(spark, data_dir).selectExpr(*columns))
 

@@ -7,6 +7,7 @@ from tillsight.jobs import audit as audit_jobs
 from tillsight.operators import audit, profiling
 from tillsight.plans import inputs
 from tillsight.runtime import materialize, spread, work_folder
+from tillsight.schema import GRAIN
 from tillsight.sources.reports import scan_report, section, write_report
 from tillsight.sources.workbooks import Deliveries, decode_workbooks
 
@@ -83,7 +84,7 @@ def brand_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the clean table, and whether it has one row per region, product and week."""
-    return profiling.grain_profile(inputs.facts(spark, data_dir))
+    return profiling.grain_profile(inputs.stored_facts(spark, data_dir, [*GRAIN, "brand"]))
 
 
 def approx_grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def approx_grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that still have several rows after cleaning, and so are counted more than once."""
-    return profiling.grain_conflicts(inputs.facts(spark, data_dir))
+    return profiling.grain_conflicts(inputs.whole_facts(spark, data_dir))
 
 
 def measure_identities(spark: SparkSession, data_dir: str) -> DataFrame:

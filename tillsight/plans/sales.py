@@ -34,7 +34,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and units in each decile, with edges from a sketch instead of a sort."""
-    return marts.approx_price_deciles(inputs.facts(spark, data_dir))
+    return marts.approx_price_deciles(inputs.stored_facts(spark, data_dir, [SHELF_PRICE, TARGET]))
 
 
 def merch_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +74,13 @@ def promotion_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows dated in a year for which a file was delivered, so without spill-over and placeholder weeks."""
-    delivered = [row["source_year"] for row in section(inputs.extract(spark, data_dir).select("source_year").distinct())]
-    return selection.filter_members(inputs.facts(spark, data_dir), "year", delivered)
+    files = section(inputs.extract(spark, data_dir).select("source_year").distinct())
+    return selection.filter_members(inputs.whole_facts(spark, data_dir), "year", [file["source_year"] for file in files])
 
 
 def filter_priced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows that have a real non-promoted price."""
-    return selection.filter_priced(inputs.facts(spark, data_dir))
+    return selection.filter_priced(inputs.whole_facts(spark, data_dir))
 
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from tillsight.ml import encoding, scoring
 from tillsight.ml.candidates import candidate_models
 from tillsight.ml.export import load_export
 from tillsight.operators import comparables
-from tillsight.operators.cleaning import conform, drop_rollup
 from tillsight.operators.marts import with_region
 from tillsight.operators.sampling import split_by_year
 from tillsight.plans import inputs
@@ -55,6 +54,5 @@ def what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def revalidate_new_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported ridge regression's scores for each week that arrived after the yearly files."""
     export = load_export(spark, inputs.exported_model(spark, data_dir))
-    # Repeats cannot change which week is the last, so they need not be removed for this.
-    known = conform(drop_rollup(inputs.extract(spark, data_dir)))
-    return scoring.revalidate(export.model, known, inputs.table(spark, data_dir, "pos_feed"))
+    known, feed = inputs.facts_with_repeats(spark, data_dir), inputs.table(spark, data_dir, "pos_feed")
+    return scoring.revalidate(export.model, known, feed)

@@ -10,14 +10,18 @@ from tillsight.runtime import local_frame, materialize, work_folder
 from tillsight.schema import GRAIN, TARGET
 
 
+def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.stored_facts(spark, data_dir, study.MODEL_INPUTS)
+
+
 def first_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each file, correlate, test years and regions, and compare three regressions; list the findings."""
-    return study.first_study(inputs.stored_facts(spark, data_dir), work_folder(spark, "study"))
+    return study.first_study(materialize(inputs.whole_facts(spark, data_dir)), work_folder(spark, "study"))
 
 
 def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row with the prediction of plain least squares, fitted on a random four fifths."""
-    facts = inputs.stored_facts(spark, data_dir)
+    facts = _model_inputs(spark, data_dir)
     return study.fit_ols(facts, work_folder(spark, "ols")).predictions.select(
         "source_year", *GRAIN, "brand", *study.study_layout(facts).numeric, "is_test", "actual", "predicted"
     )
@@ -33,7 +37,7 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of each lasso penalty, and the test score of the best."""
-    report = study.fit_lasso_cv(inputs.stored_facts(spark, data_dir), work_folder(spark, "lasso")).report
+    report = study.fit_lasso_cv(_model_inputs(spark, data_dir), work_folder(spark, "lasso")).report
     chosen = {"is_best": True, "test_r2": report["test"]["r2"]}
     trials = [{**trial, **(chosen if trial == report["best"] else {"is_best": False})} for trial in report["trials"]]
     return local_frame(spark, trials, "step int, alpha double, cv_mse double, is_best boolean, test_r2 double")
@@ -41,7 +45,7 @@ def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poly_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row with the prediction of the polynomial whose degree won the cross-validation."""
-    fit = study.fit_polynomial_grid(inputs.stored_facts(spark, data_dir), work_folder(spark, "polynomial"))
+    fit = study.fit_polynomial_grid(_model_inputs(spark, data_dir), work_folder(spark, "polynomial"))
     best = fit.report["best"]
     chosen = [F.lit(best["degree"]).alias("degree"), F.lit(best["cv_r2"]).cast("double").alias("cv_r2")]
     return fit.predictions.select("source_year", *GRAIN, "is_test", "actual", "predicted", *chosen)

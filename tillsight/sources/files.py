@@ -26,12 +26,19 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly inside ``path``; none if it does not exist."""
+def _listing(spark: SparkSession, path: str) -> list:
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []
+
+
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the files and folders directly inside ``path``; none if it does not exist."""
+    return sorted(entry.getPath().getName() for entry in _listing(spark, path))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders among :func:`entries`."""
+    return sorted(entry.getPath().getName() for entry in _listing(spark, path) if entry.isDirectory())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
