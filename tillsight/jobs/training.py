@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.jobs.tracking import next_batch_id, record_runs
-from tillsight.ml.candidates import candidate_models
+from tillsight.ml.candidates import MODEL_NAMES, candidate_models
 from tillsight.ml.design import MIN_FREQUENCY
-from tillsight.ml.export import save_export
+from tillsight.ml.export import save_export, verify_export
 from tillsight.ml.validation import Scores, across_folds, fit_candidates, fold_scores, holdout_scores, training_folds
 from tillsight.operators import residuals
 from tillsight.operators.runs import FINISHED
@@ -47,6 +47,7 @@ TRAINING_INPUTS = tuple(dict.fromkeys((*ROW_IDENTITY, *FEATURES)))
 class TrainingSettings:
     """What a training uses. Features that give the target away are refused here, before any work is done."""
 
+    models: tuple[str, ...] = MODEL_NAMES
     numeric: tuple[str, ...] = NUMERIC_FEATURES
     categorical: tuple[str, ...] = CATEGORICAL_FEATURES
     min_frequency: float = MIN_FREQUENCY
@@ -56,13 +57,17 @@ class TrainingSettings:
 
     def __post_init__(self) -> None:
         refuse_leakage(self.features)
+        if not self.models or not set(self.models) <= set(MODEL_NAMES):
+            raise ValueError(f"models must be chosen from {', '.join(MODEL_NAMES)}")
 
     @property
     def features(self) -> tuple[str, ...]:
         return (*self.numeric, *self.categorical)
 
     def candidates(self) -> dict[str, Estimator]:
-        return candidate_models(self.numeric, self.categorical, self.min_frequency, self.seed)
+        """The chosen models, unfitted, by name."""
+        known = candidate_models(self.numeric, self.categorical, self.min_frequency, self.seed)
+        return {name: known[name] for name in self.models}
 
     def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Training and holdout rows with their keys, ``fold``, features and ``actual``, and no leakage column."""
@@ -118,6 +123,7 @@ def train_and_select(
     )
     results = {"model_name": winner, **description, "metrics": metrics, "residual_diagnostics": diagnostics}
     save_export(spark, f"{folder}/model", models[winner], results)
+    verify_export(f"{folder}/model", models[winner], holdout)
     write_report(spark, f"{folder}/results.json", results)
     return read_comparison(spark, folder)
 

@@ -12,6 +12,9 @@ from tillsight.operators.sampling import SEED
 from tillsight.operators.selection import refuse_leakage
 from tillsight.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
+# The candidates from the simplest on. Of two that score the same, the earlier wins.
+MODEL_NAMES = ("ridge", "lasso", "elasticnet", "polynomial", "hist_gbr")
+
 
 def input_layouts(
     numeric: Sequence[str] = NUMERIC_FEATURES,
