@@ -3,56 +3,72 @@ from pathlib import Path
 
 import pytest
 
-from tests.data_sets import write_awkward_data, write_tables
+from tests.data_sets import write_awkward_data, write_sales_data, write_tables
+from tests.support import PlanRuns
+from tillsight.jobs.ingest import build_dataset
 from tillsight.session import build_session
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "5g",
+    # Thousands of tiny queries are over before the optimizing compiler could pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
+# Small inputs take the paths of large ones: no merged partitions and no automatic broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", SESSION_SETTINGS | shared)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture
-def configure(spark):
-    """Set session settings for the length of one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def strained_spark(spark):
+    """A session that shuffles as on large inputs and whose time zone is as far from UTC as any."""
+    session = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Kiritimati"}.items():
+        session.conf.set(key, value)
+    return session
 
-    def set_for_now(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
 
-    yield set_for_now
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def delivered(spark):
+    """Plans on the delivered tables."""
+    with PlanRuns(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")) as runs:
+        yield runs
 
 
-@pytest.fixture
-def many_partitions(configure):
-    """Make small inputs take the paths of large ones: no merged partitions and no automatic broadcasts."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.fixture(scope="session")
+def awkward(strained_spark, tmp_path_factory):
+    """Plans on rows in which ties, repeats, nulls, hot keys and odd text are the rule."""
+    with PlanRuns(strained_spark, write_awkward_data(tmp_path_factory.mktemp("awkward"))) as runs:
+        yield runs
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def empty(spark, tmp_path_factory):
+    """Plans on tables without rows."""
+    with PlanRuns(spark, write_tables(tmp_path_factory.mktemp("empty"))) as runs:
+        yield runs
 
 
-@pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+@pytest.fixture(scope="module", params=["delivered", "awkward"])
+def data(request) -> PlanRuns:
+    """Each of the two folders with rows, on which the plans in the module's ``PLANS_UNDER_TEST`` are under way."""
+    return request.getfixturevalue(request.param).start(request.module.PLANS_UNDER_TEST)
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+def sales_dir(tmp_path_factory) -> str:
+    return write_sales_data(tmp_path_factory.mktemp("sales"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def sales(spark, sales_dir):
+    """A small stored fact table whose units follow a known rule."""
+    return build_dataset(spark, f"{sales_dir}/pos_extract.parquet", f"{sales_dir}/facts")

@@ -219,3 +219,33 @@ def write_awkward_data(folder: Path) -> str:
         training_runs=runs,
         metric_log=metric_log + metric_log[:50],
     )
+
+
+def write_sales_data(folder: Path, n_rows: int = 2500) -> str:
+    """A data folder in which units jump once distribution passes a half, which no straight line can follow."""
+    draw = random.Random(11)
+    reach = {"MOSS HILL TUB": 3.0, "FERN VALE STICKS": 1.0, "ODD ONE": 0.2}
+
+    def sale(number: int) -> dict:
+        week = date(2020, 1, 5) + timedelta(weeks=draw.randrange(157))
+        (description,) = draw.choices(list(reach), [10, 10, 1])
+        price, distribution = draw.randint(4, 20) / 4, float(draw.randint(0, 100))
+        return raw_row(
+            round(reach[description] * (900 if distribution > 50 else 60) / price * draw.uniform(0.8, 1.2)),
+            min(week.year, 2022),
+            geography=draw.choice(["North"] * 9 + ["South"] * 9 + [None]),
+            time_label=f"Week Ending {week:%m-%d-%y}",
+            product_description=description,
+            upc=f"{number:013}",
+            price_per_unit_no_merch=price,
+            acv_distribution_no_merch=distribution,
+        )
+
+    bodies = [request_body(acv_distribution_no_merch=90), request_body(brand="NEVERSEEN"), request_body(week=99)]
+    return write_tables(
+        folder,
+        pos_extract=[*map(sale, range(n_rows)), raw_row(source_year=2020, time_label="soon")],
+        sheet_headers=[{"source_year": 2020, "column_no": k, "header": text} for k, text in enumerate(HEADERS, 1)],
+        pos_feed=[feed_row(1, time_label="Week Ending 01-08-23")],
+        score_requests=[request_row(k, body) for k, body in enumerate(bodies)],
+    )

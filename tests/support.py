@@ -1,13 +1,61 @@
-"""Comparing results, running SQL on a data folder and looking at plans."""
+"""Running plans and SQL on a data folder, and comparing results."""
 
 import math
 from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cached_property
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.plans.catalog import PLANS
 from tillsight.plans.inputs import TABLES
+from tillsight.plans.inputs_sql import FACTS
+
+CONCURRENT_PLANS = 6
+
+
+class PlanRuns(ThreadPoolExecutor):
+    """Runs each plan at most once on one data folder. Several run side by side, which keeps the cores busy."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(CONCURRENT_PLANS)
+        self.spark, self.folder = spark, folder
+        self._runs: dict[str, Future] = {}
+
+    def __exit__(self, *error) -> None:
+        self.shutdown(cancel_futures=True)
+
+    def start(self, names: Iterable[str]) -> "PlanRuns":
+        self._runs |= {name: self.submit(self._run, name) for name in names if name not in self._runs}
+        return self
+
+    def table(self, name: str) -> pa.Table:
+        return self.start([name])._runs[name].result()[0]
+
+    def physical_plan(self, name: str) -> str:
+        return self.start([name])._runs[name].result()[1]
+
+    def frame(self, name: str) -> pd.DataFrame:
+        return to_pandas(self.table(name))
+
+    def row(self, name: str) -> dict:
+        (only,) = records(self.table(name))
+        return only
+
+    def sql(self, statement: str) -> pd.DataFrame:
+        return to_pandas(run_sql(statement, self.folder))
+
+    @cached_property
+    def facts(self) -> pd.DataFrame:
+        """The clean rows according to DuckDB, with the target as ``actual``."""
+        return self.sql(f"WITH {FACTS} SELECT * RENAME (units AS actual) FROM facts")
+
+    def _run(self, name: str) -> tuple[pa.Table, str]:
+        result = PLANS[name](self.spark, self.folder)
+        return result.toArrow(), physical_plan(result)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -17,19 +65,26 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def records(rows: DataFrame | pa.Table) -> list[dict]:
+def to_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    """The rows with 32-bit measures widened, as Spark widens them before any arithmetic."""
+    frame = (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+    return frame.astype(dict.fromkeys(frame.select_dtypes("float32"), "float64"))
+
+
+def records(rows: DataFrame | pa.Table | pd.DataFrame) -> list[dict]:
+    if isinstance(rows, pd.DataFrame):
+        rows = pa.Table.from_pandas(rows, preserve_index=False)
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
-def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+def tuples(rows: DataFrame | pa.Table | pd.DataFrame | list[tuple]) -> list[tuple]:
     """The rows in an order that noise in the last digits of a number does not change."""
-    listed = [tuple(row.values()) for row in records(rows)] if isinstance(rows, DataFrame | pa.Table) else rows
 
-    def order(row: tuple) -> tuple[list[str], list[str]]:
-        exact = ["" if isinstance(value, float) else str(value) for value in row]
-        return exact, [f"{round(value, 8) + 0.0:.6e}" for value in row if isinstance(value, float)]
+    def order(row: tuple) -> tuple[list[str], list[float]]:
+        exact = ["" if isinstance(value, float) and not math.isnan(value) else str(value) for value in row]
+        return exact, [round(value, 6) for value in row if isinstance(value, float) and not math.isnan(value)]
 
-    return sorted(listed, key=order)
+    return sorted(rows if isinstance(rows, list) else [tuple(row.values()) for row in records(rows)], key=order)
 
 
 def assert_same_rows(found, expected, rel: float = 1e-9, margin: float = 1e-9) -> None:
@@ -41,18 +96,18 @@ def assert_same_rows(found, expected, rel: float = 1e-9, margin: float = 1e-9) -
         return ours == theirs
 
     found, expected = tuples(found), tuples(expected)
-    assert len(found) == len(expected)
+    assert len(found) == len(expected), f"{len(found)} rows in place of {len(expected)}"
     for ours, theirs in zip(found, expected, strict=True):
         assert ours == theirs or all(same(*pair) for pair in zip(ours, theirs, strict=True)), f"{ours} != {theirs}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
-    found, expected = result.toArrow(), run_sql(statement, data_dir)
+    found, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(statement, data_dir)
     ours, theirs = ([(field.name, field.type.id) for field in table.schema] for table in (found, expected))
-    assert ours == theirs
+    assert ours == theirs, f"{ours} != {theirs}"
     assert_same_rows(found, expected)
 
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -5,7 +5,7 @@ import importlib.util
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan, records
+from tests.support import assert_matches_sql, records
 from tillsight.plans.catalog import PLANS
 
 
@@ -14,7 +14,8 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-STATED = [name for name in PLANS if statement_of(name)]
+PLANS_UNDER_TEST = [name for name in PLANS if statement_of(name)]
+UNSTATED = [name for name in PLANS if name not in (*PLANS_UNDER_TEST, "first_study")]
 
 # How many rows the plans without a statement give for tables without rows, where that is not 0.
 ROWS_FROM_NOTHING = {
@@ -31,27 +32,24 @@ ROWS_FROM_NOTHING = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql(spark, medium_dir, name):
-    assert_matches_sql(PLANS[name](spark, medium_dir), statement_of(name), medium_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql_on_awkward_rows(spark, awkward_dir, many_partitions, configure, name):
-    configure("spark.sql.session.timeZone", "Pacific/Kiritimati")
-    result = PLANS[name](spark, awkward_dir)
+@pytest.mark.parametrize("name", PLANS_UNDER_TEST)
+def test_plan_matches_its_sql(data, name):
+    assert_matches_sql(data.table(name), statement_of(name), data.folder)
     for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in physical_plan(result)
-    assert_matches_sql(result, statement_of(name), awkward_dir)
+        assert slow_step not in data.physical_plan(name)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql_without_rows(spark, empty_dir, name):
-    assert_matches_sql(PLANS[name](spark, empty_dir), statement_of(name), empty_dir)
+@pytest.mark.parametrize("name", PLANS_UNDER_TEST)
+def test_plan_matches_its_sql_without_rows(empty, name):
+    assert_matches_sql(empty.start(PLANS).table(name), statement_of(name), empty.folder)
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if name not in (*STATED, "first_study")])
-def test_other_plans_invent_no_figures_without_rows(spark, empty_dir, name):
-    rows = records(PLANS[name](spark, empty_dir))
+@pytest.mark.parametrize("name", UNSTATED)
+def test_other_plans_invent_no_figures_without_rows(empty, name):
+    rows = records(empty.start(UNSTATED).table(name))
     assert len(rows) == ROWS_FROM_NOTHING.get(name, 0)
     assert not [value for row in rows for value in row.values() if isinstance(value, float)]
+
+
+def test_the_study_finds_nothing_without_rows(empty):
+    assert not any(row["value"] for row in records(empty.table("first_study")))
