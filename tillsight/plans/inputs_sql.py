@@ -72,15 +72,15 @@ usable AS (
     SELECT *, actual - predicted AS residual FROM past_predictions WHERE isfinite(actual) AND isfinite(predicted)
 )"""
 
+_FIELDS = ", ".join(f"field_values[list_position(field_names, '{name}')] AS {name}" for name in FEATURES)
 _NUMBERS = ", ".join(
-    rf"""CASE WHEN json_type(doc, '{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-              OR regexp_full_match(doc ->> '{name}', '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-         THEN try_cast(doc ->> '{name}' AS DOUBLE) END AS {name}"""
+    rf"""CASE WHEN json_type({name}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              OR regexp_full_match({name} ->> '$', '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+         THEN try_cast({name} ->> '$' AS DOUBLE) END AS {name}"""
     for name in NUMERIC_FEATURES
 )
 _TEXTS = ", ".join(
-    f"CASE WHEN json_type(doc, '{name}') = 'VARCHAR' THEN doc ->> '{name}' END AS {name}"
-    for name in CATEGORICAL_FEATURES
+    f"CASE WHEN json_type({name}) = 'VARCHAR' THEN {name} ->> '$' END AS {name}" for name in CATEGORICAL_FEATURES
 )
 _CHECKS = {
     **{name: f"{name} >= 0 AND isfinite({name})" for name in PRICE_FEATURES},
@@ -91,16 +91,14 @@ _CHECKS = {
 }
 _FAILING = ", ".join(f"CASE WHEN {_CHECKS[name]} THEN NULL ELSE '{name}' END" for name in FEATURES)
 
-# DuckDB reads the first of two fields with one name. Merging into an empty object keeps the last.
+# The fields are searched from the end, as the last of two with one name counts.
 REQUESTS = f"""
+bodies AS (
+    SELECT request_id, json_type(doc) = 'OBJECT' AS is_object,
+           list_reverse(json_keys(doc)) AS field_names, list_reverse(json_extract(doc, '$.*')) AS field_values
+    FROM (SELECT DISTINCT request_id, try_cast(body AS JSON) AS doc FROM score_requests)
+),
 requests AS (
-    SELECT *, CASE WHEN doc IS NULL THEN 'body' ELSE concat_ws(',', {_FAILING}) END AS errors
-    FROM (
-        SELECT *, {_NUMBERS}, {_TEXTS}
-        FROM (
-            SELECT request_id,
-                   CASE WHEN json_type(parsed) = 'OBJECT' THEN json_merge_patch('{{}}', parsed) END AS doc
-            FROM (SELECT DISTINCT request_id, try_cast(body AS JSON) AS parsed FROM score_requests)
-        )
-    )
+    SELECT *, CASE WHEN is_object THEN concat_ws(',', {_FAILING}) ELSE 'body' END AS errors
+    FROM (SELECT request_id, is_object, {_NUMBERS}, {_TEXTS} FROM (SELECT *, {_FIELDS} FROM bodies))
 )"""
