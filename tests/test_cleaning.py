@@ -1,6 +1,7 @@
 """The cleaning rules on rows whose outcome is known."""
 
 from datetime import date, datetime
+from functools import partial
 from itertools import product
 
 import pytest
@@ -13,7 +14,9 @@ from tillsight.operators import cleaning
 from tillsight.runtime import local_frame
 from tillsight.schema import EXTRACT_SCHEMA, ROLLUP_GEOGRAPHY, SHEET_COLUMNS, TARGET, MissingColumnsError
 
-either_way = pytest.mark.parametrize("clean", [cleaning.clean_rows, cleaning.clean_view])
+DERIVED = ["year", "week", "week_ending", "brand", TARGET]
+
+either_way = pytest.mark.parametrize("clean", [cleaning.clean_rows, partial(cleaning.clean_columns, columns=DERIVED)])
 
 
 def texts(spark, column: str, values):
@@ -49,7 +52,7 @@ def test_the_brand_is_the_first_two_words(spark):
 def test_regional_rows_are_filled_and_dated_and_national_ones_dropped(spark, clean):
     regional = [raw_row(None), raw_row(0.1, time_label="Week Ending 01-01-23", geography=None)]
     rows = [*regional, *[{**row, "geography": ROLLUP_GEOGRAPHY} for row in regional], raw_row(time_label="soon")]
-    found = clean(local_frame(spark, rows, EXTRACT_SCHEMA)).select("year", "week", "week_ending", "brand", TARGET)
+    found = clean(local_frame(spark, rows, EXTRACT_SCHEMA)).select(*DERIVED)
     assert tuples(found) == [
         (2018, 2, date(2018, 1, 14), "MOSSHILL", 0.0),
         (2023, 52, date(2023, 1, 1), "MOSSHILL", 0.10000000149011612),

@@ -79,13 +79,13 @@ def expected_folds(train: pd.DataFrame, name: str, **encoding) -> pd.DataFrame:
 
 
 def test_each_fold_is_scored_by_a_model_that_never_saw_it(data):
-    train = brute_force.split(to_pandas(with_actual(with_folds(inputs.facts(data.spark, data.folder)))))[0]
+    train = brute_force.split(to_pandas(with_actual(with_folds(inputs.whole_facts(data.spark, data.folder)))))[0]
     assert (abs(train.fold.value_counts() - len(train) / 5) <= 2 * len(train) ** 0.5).all()
     assert_same_rows(data.table("kfold_cv"), expected_folds(train, "ridge"), rel=1e-7)
 
 
 def test_levels_are_learned_anew_in_each_fold(sales):
-    train, _ = SETTINGS.split(sales)
+    train, _ = SETTINGS.folded_split(sales)
     local = to_pandas(train)
     # At this floor the brand has an indicator without some of the folds and is pooled without the others.
     floor = int(np.median([((local.brand == "MOSSHILL") & (local.fold != fold)).sum() for fold in range(1, 6)]))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.data_sets import AWKWARD_TEXTS, HEADERS, raw_row
-from tests.support import records, tuples
+from tests.support import tuples
 from tillsight.jobs import analysis
 from tillsight.jobs.audit import audit_raw
 from tillsight.operators import dashboard
@@ -32,8 +32,8 @@ def test_yearly_exports_are_stacked_by_name_without_loss(spark, tmp_path):
     sheet = local_frame(spark, rows, SHEET_SCHEMA).toDF(*HEADERS)
     write_csv(sheet, f"{tmp_path}/2018")
     write_csv(sheet.select(*HEADERS[::-1]).withColumnRenamed("Product Description", "Product"), f"{tmp_path}/2019")
-    expected = local_frame(spark, [{**row, "source_year": year} for row in rows for year in (2018, 2019)], EXTRACT_SCHEMA)
-    assert tuples(read_yearly_exports(spark, str(tmp_path))) == tuples(expected)
+    expected = [{**row, "source_year": year} for row in rows for year in (2018, 2019)]
+    assert tuples(read_yearly_exports(spark, str(tmp_path))) == tuples(local_frame(spark, expected, EXTRACT_SCHEMA))
 
     write_csv(sheet.drop("UPC 13 digit"), f"{tmp_path}/2020")
     with pytest.raises(MissingColumnsError, match="2020 lacks required columns: upc"):
@@ -43,7 +43,7 @@ def test_yearly_exports_are_stacked_by_name_without_loss(spark, tmp_path):
 def test_a_report_is_strict_json_and_keeps_infinity(spark, tmp_path):
     write_report(spark, f"{tmp_path}/report.json", {"vif": [math.inf, None, 1.5]})
     assert json.loads((tmp_path / "report.json").read_text()) == {"vif": ["Infinity", None, 1.5]}
-    assert records(scan_report(spark, f"{tmp_path}/report.json", "vif array<double>")) == [{"vif": [math.inf, None, 1.5]}]
+    assert scan_report(spark, f"{tmp_path}/report.json", "vif array<double>").first().vif == [math.inf, None, 1.5]
 
 
 def test_the_audit_report_lists_drift_only_for_years_that_differ(spark, awkward, tmp_path):
@@ -77,7 +77,7 @@ def test_the_dashboard_answers_for_any_choice_of_years_or_brands(spark, sales, a
     totals = dict(tuples(chosen.groupBy("geography").sum("unit_sales_no_merch")))
     assert dict(tuples(dashboard.region_totals(regional, [2020, 2022]).drop("position"))) == totals
 
-    kpis = {row["selection"]: row["total_units"] for row in records(dashboard.overview_kpis(regional, [2010, 2020, 2022]))}
+    kpis = dict(tuples(dashboard.overview_kpis(regional, [2010, 2020, 2022]).select("selection", "total_units")))
     assert set(kpis) == {"all", "2020", "2022"} and kpis["all"] == sum(totals.values())
     assert dashboard.overview_kpis(regional, []).isEmpty()
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, to_pandas, tuples
-from tillsight.operators.sampling import sample_rows, with_folds, with_random_split
+from tillsight.operators.sampling import sample_clean_rows, sample_rows, with_folds, with_random_split
+from tillsight.plans import inputs
 from tillsight.plans.inputs_sql import USABLE
 from tillsight.schema import FACT_SCHEMA, GRAIN
 
@@ -51,3 +52,11 @@ def test_each_group_gives_exactly_its_size_spread_evenly_over_its_rows(strained_
 def test_equal_rows_do_not_overfill_a_sample(spark):
     sample = Counter(tuples(sample_rows(spark.range(90).selectExpr("id % 9 AS value"), 25)))
     assert sample.total() == 25 and max(sample.values()) <= 10
+
+
+def test_a_sample_of_the_raw_extract_is_not_changed_by_copies_that_force_a_wider_draw(spark, sales_dir, sales):
+    raw = inputs.extract(spark, sales_dir)
+    sample = tuples(sample_clean_rows(raw, 200).select(*sales.columns))
+    assert len(set(sample)) == 200 and set(sample) <= set(tuples(sales))
+    repeated = raw.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(6)))).drop("copy").repartition(3)
+    assert tuples(sample_clean_rows(repeated, 200).select(*sales.columns)) == sample

@@ -17,8 +17,8 @@ from tillsight.streaming import feed, scoring
 
 # The second portion resends a record and brings an older version of the first one's key.
 PORTIONS = [
-    [feed_row(1, 10.0), feed_row(1, 10.0), feed_row(2, None, time_label="soon")],
-    [feed_row(1, 10.0), feed_row(3, 99.0, day=-400), feed_row(4, geography=ROLLUP_GEOGRAPHY), feed_row(5, 7.0, upc="9")],
+    [feed_row(1), feed_row(1), feed_row(2, None, time_label="soon")],
+    [feed_row(1), feed_row(3, 99.0, day=-400), feed_row(4, geography=ROLLUP_GEOGRAPHY), feed_row(5, 7.0, upc="9")],
 ]
 
 
@@ -40,7 +40,7 @@ def deliver_with_crashes(tmp_path) -> Callable[..., str]:
 def test_each_record_is_stored_once(spark, deliver_with_crashes):
     folder = deliver_with_crashes(partial(feed.start_clean_feed, spark), PORTIONS, FEED_SCHEMA)
     assert tuples(feed.CLEAN_FEED.read(spark, folder).select("feed_id")) == [(1,), (3,), (5,)]
-    assert tuples(feed.QUARANTINED_FEED.read(spark, folder).select("feed_id", "reason")) == [(2, "unreadable week label")]
+    assert tuples(feed.QUARANTINED_FEED.read(spark, folder).select("feed_id", "time_label")) == [(2, "soon")]
 
 
 def test_a_replayed_micro_batch_is_not_counted_twice(spark, deliver_with_crashes):
@@ -55,7 +55,8 @@ def test_a_restatement_replaces_all_rows_of_its_key_for_good(spark, deliver_with
     raw = [raw_row(1.0), raw_row(2.0), raw_row(4.0, upc=None), raw_row(8.0, geography="South")]
     facts = materialize(clean_rows(local_frame(spark, raw, EXTRACT_SCHEMA)))
     folder = deliver_with_crashes(partial(feed.start_regional_mart, facts), PORTIONS, FEED_SCHEMA)
-    assert tuples(feed.read_regional_mart(spark, folder)) == [("North", 2018, 7.0, 21.0, 3), ("South", 2018, 8.0, 8.0, 1)]
+    mart = feed.read_regional_mart(spark, folder)
+    assert tuples(mart) == [("North", 2018, 7.0, 21.0, 3), ("South", 2018, 8.0, 8.0, 1)]
 
 
 def test_a_late_row_still_updates_its_week(spark, deliver_with_crashes):

@@ -33,7 +33,7 @@ def with_dummies(rows: pd.DataFrame, measures: list[str]) -> brute_force.Encoder
 
 @pytest.fixture(scope="module")
 def marked(data) -> pd.DataFrame:
-    return to_pandas(with_actual(with_folds(with_random_split(inputs.facts(data.spark, data.folder)))))
+    return to_pandas(with_actual(with_folds(with_random_split(inputs.whole_facts(data.spark, data.folder)))))
 
 
 def test_plain_least_squares_copes_with_dependent_indicators(data):

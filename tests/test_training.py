@@ -1,6 +1,7 @@
 """Boosted trees, the comparison of all candidates, the export and the whole run."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -46,13 +47,13 @@ def test_the_trees_beat_the_ridge_regression_on_the_delivered_holdout(delivered)
 
 def test_the_trees_do_not_depend_on_how_the_rows_are_divided(sales):
     train, holdout = SETTINGS.split(sales)
-    inputs = [train, train.orderBy("actual").repartition(5)]
-    first, second = in_parallel(lambda rows=rows: tuples(small_forest().fit(rows).transform(holdout)) for rows in inputs)
-    assert first == second
+    shuffled = train.orderBy("actual").repartition(5)
+    first, second = in_parallel(partial(small_forest().fit, rows) for rows in (train, shuffled))
+    assert tuples(first.transform(holdout)) == tuples(second.transform(holdout))
 
 
 def test_too_few_rows_for_any_split_leave_their_mean(sales):
-    train, holdout = SETTINGS.split(sales)
+    train, holdout = SETTINGS.split(sales, ["upc"])
     few = train.where("upc < '0000000000020'")
     predicted = to_pandas(small_forest().fit(few).transform(holdout)).predicted
     assert predicted.unique().tolist() == pytest.approx([to_pandas(few).actual.mean()])

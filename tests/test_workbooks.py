@@ -26,7 +26,7 @@ ODD_CELLS = sheet_row(
     price_per_unit="3.49",
     price_per_volume=RawCell('s="1">'),
 )
-ODD_CELLS_READ = sheet_row(None, product_description="MOSS HILL", upc="1700", price_per_unit=None, price_per_volume=None)
+ODD_VALUES = sheet_row(None, product_description="MOSS HILL", upc="1700", price_per_unit=None, price_per_volume=None)
 
 
 def with_sheet_cut_short(content: bytes) -> bytes:
@@ -44,7 +44,12 @@ FILES = {
     "reordered.xlsx": workbook(
         {
             "Notes": [["see the next sheet"]],
-            "POS": [["Note", *HEADERS[::-1], None, "Time"], [], [None, *reversed(ODD_CELLS.values()), 5, "late"], ["x"]],
+            "POS": [
+                ["Note", *HEADERS[::-1], None, "Time"],
+                [],
+                [None, *reversed(ODD_CELLS.values()), 5, "under the second of two headers"],
+                ["only a note"],
+            ],
         }
     ),
     "bare.xlsx": delivery([]),
@@ -71,7 +76,7 @@ def test_every_kind_of_cell_comes_back_as_it_was_written(archive):
         "a.xlsx": enumerate(MIXED, 2),
         ODD_NAME: enumerate(MIXED, 2),
         "renamed.xlsx": enumerate(TEXTS, 2),
-        "reordered.xlsx": [(3, ODD_CELLS_READ), (4, {})],
+        "reordered.xlsx": [(3, ODD_VALUES), (4, {})],
         "narrow.xlsx": [(2, sheet_row(incremental_dollars=None))],
     }
     expected = [

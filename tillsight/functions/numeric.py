@@ -1,7 +1,5 @@
 """Arithmetic and aggregates that stay defined on missing, constant and non-finite input."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,11 +29,6 @@ def sample_variance(value: Column) -> Column:
     return F.var_samp(value) * varies(value).cast("double")
 
 
-def count_nulls(columns: Iterable[str]) -> Column:
-    """How many of a row's given columns are null."""
-    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in columns))
-
-
 def sum_or_zero(count: Column) -> Column:
     """Aggregate: a sum that is 0 rather than null where there is nothing to add."""
     return F.coalesce(F.sum(count), F.lit(0))

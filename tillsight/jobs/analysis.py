@@ -94,7 +94,8 @@ def mart_cells(spark: SparkSession, folder: str) -> DataFrame:
     def cells(name: str, mart: Mart) -> DataFrame:
         labels = [F.lit(name).alias("mart"), F.concat_ws("|", *mart.keys).alias("cell")]
         values = [F.col(measure).cast("double") for measure in mart.measures]
-        return read_mart(spark, folder, name).select(*labels, *values).unpivot(["mart", "cell"], None, "measure", "value")
+        wide = read_mart(spark, folder, name).select(*labels, *values)
+        return wide.unpivot(["mart", "cell"], None, "measure", "value")
 
     return reduce(DataFrame.union, [cells(name, mart) for name, mart in MARTS.items()])
 
@@ -119,8 +120,8 @@ def analyse(facts: DataFrame, folder: str) -> DataFrame:
             partial(_publish, facts, CHARTS, f"{folder}/charts"),
         ]
     )
-    summary = {**anova, **test_summary, "max_vif": factors[0]["vif"]}
-    write_report(facts.sparkSession, f"{folder}/analysis.json", {"summary": summary, "year_tests": tests, "vif": factors})
+    report = {"summary": {**anova, **test_summary, "max_vif": factors[0]["vif"]}, "year_tests": tests, "vif": factors}
+    write_report(facts.sparkSession, f"{folder}/analysis.json", report)
     return read_summary(facts.sparkSession, folder)
 
 

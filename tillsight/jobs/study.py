@@ -23,11 +23,11 @@ from tillsight.ml.stages import LinearModel
 from tillsight.operators.correlation import corr_matrix
 from tillsight.operators.marts import top_brands
 from tillsight.operators.profiling import describe_measures
-from tillsight.operators.residuals import actual_vs_predicted, regression_metrics
+from tillsight.operators.residuals import regression_metrics
 from tillsight.operators.sampling import ROW_IDENTITY, with_folds, with_random_split
 from tillsight.operators.selection import exclude_columns, with_actual
 from tillsight.operators.significance import anova_table, pairwise_ttests
-from tillsight.runtime import attach, in_parallel, local_frame
+from tillsight.runtime import in_parallel, local_frame
 from tillsight.schema import FACT_SCHEMA, TARGET
 from tillsight.sources.delimited import read_csv, write_csv
 from tillsight.sources.reports import section, write_report
@@ -61,6 +61,8 @@ LASSO_DENIED_COLUMNS = (*DENIED_COLUMNS, "base_volume_sales")
 # The fact columns that the regressions read.
 MODEL_INPUTS = tuple(name for name in FACT_SCHEMA.names if name in ROW_IDENTITY or name not in DENIED_COLUMNS)
 
+TEST_FIGURES = ("n_rows", "r2", "mse", "rmse", "mae", "slope", "intercept")
+
 POLYNOMIAL_BRANDS = 4
 POLYNOMIAL_YEARS = range(2018, 2024)
 POLYNOMIAL_DEGREES = (2,)
@@ -90,8 +92,7 @@ def _split(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _report(rows: DataFrame, model: LinearModel, folder: str, details: Mapping[str, Any]) -> StudyFit:
     """Write a model's ``weights`` and, as ``report.json``, its scores on the test rows."""
     spark, predictions = rows.sparkSession, model.transform(rows)
-    tested = predictions.where("is_test")
-    scores = attach(regression_metrics(tested), actual_vs_predicted(tested).drop("n_rows")).drop("n_skipped")
+    scores = regression_metrics(predictions.where("is_test"), figures=TEST_FIGURES)
     table = [{"term": term, "coefficient": weight} for term, weight in model.coefficients()]
     weights = local_frame(spark, table, "term string, coefficient double")
     (test,), _ = in_parallel([partial(section, scores), partial(write_csv, weights, f"{folder}/weights")])

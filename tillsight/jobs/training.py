@@ -4,7 +4,7 @@ The jobs read ``facts`` many times, so it should be a stored table.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import partial
@@ -39,8 +39,9 @@ from tillsight.sources.reports import read_report, section, write_report
 
 log = logging.getLogger(__name__)
 
-# The fact columns that training reads under the default settings.
-TRAINING_INPUTS = tuple(dict.fromkeys((*ROW_IDENTITY, *FEATURES)))
+# The fact columns that a single fit reads under the default settings, and those that a whole training reads.
+FIT_INPUTS = (*FEATURES, TARGET)
+TRAINING_INPUTS = tuple(dict.fromkeys((*ROW_IDENTITY, *FIT_INPUTS)))
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,14 @@ class TrainingSettings:
         known = candidate_models(self.numeric, self.categorical, self.min_frequency, self.seed)
         return {name: known[name] for name in self.models}
 
-    def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Training and holdout rows with their keys, ``fold``, features and ``actual``, and no leakage column."""
-        keep = [name for name in ("source_year", *GRAIN, "year", "fold") if name not in self.features]
-        rows = select_features(with_folds(facts, self.folds, self.seed), self.features, keep)
-        return split_by_year(rows, self.test_year)
+    def split(self, facts: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """Training and holdout rows with the ``keep`` columns, the features and ``actual``, and no leakage column."""
+        others = [name for name in (*keep, "year") if name not in self.features]
+        return split_by_year(select_features(facts, self.features, others), self.test_year)
+
+    def folded_split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like :meth:`split`, with each row's key and ``fold``."""
+        return self.split(with_folds(facts, self.folds, self.seed), [*GRAIN, "fold"])
 
 
 DEFAULT_SETTINGS = TrainingSettings()
@@ -107,7 +111,7 @@ def train_and_select(
     Run records are appended under a new ``batch_id``; giving an earlier one updates its records instead.
     """
     spark, started_at = facts.sparkSession, datetime.now(timezone.utc)
-    train, holdout = settings.split(facts)
+    train, holdout = settings.folded_split(facts)
     description = _describe(train, holdout, settings)
     models, metrics = _compare(train, holdout, candidates or settings.candidates(), settings.folds)
     winner = max(metrics, key=lambda name: float("-inf") if metrics[name]["r2"] is None else metrics[name]["r2"])
@@ -167,8 +171,8 @@ def _compare(
     )
     metrics = {name: {metric: on_holdout[name][metric] for metric in HOLDOUT_METRICS} for name in candidates}
     for name, scores in on_folds.items():
-        summary = across_folds(scores)
-        metrics[name] |= {f"cv_{metric}_{kind}": summary[kind][metric] for metric in HOLDOUT_METRICS for kind in summary}
+        for kind, summary in across_folds(scores).items():
+            metrics[name] |= {f"cv_{metric}_{kind}": value for metric, value in summary.items()}
     return models, metrics
 
 

@@ -70,7 +70,7 @@ def fold_scores(rows: DataFrame, models: FittedModels, names: Iterable[str], fol
     """Per candidate and fold, the scores on that fold of the model that was fitted without it."""
     scores = {name: [NO_SCORES] * folds for name in names}
     by_fold = [
-        stacked_predictions(rows.where(F.col("fold") == fold), {name: models[name, others] for name in scores}, ["fold"])
+        stacked_predictions(rows.where(in_folds((fold,))), {name: models[name, others] for name in scores}, ["fold"])
         for fold, others in training_folds(folds).items()
     ]
     for row in regression_metrics(reduce(DataFrame.union, by_fold), ["model_name", "fold"], list(NO_SCORES)).collect():

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.fingerprints import null_mask
-from tillsight.functions.numeric import count_nulls, sum_or_zero
+from tillsight.functions.fingerprints import fingerprint, null_mask
+from tillsight.functions.numeric import sum_or_zero
 from tillsight.functions.text import is_rollup
-from tillsight.operators.cleaning import conform, dedup_by_fingerprint, with_calendar
+from tillsight.operators.cleaning import clean_columns, with_calendar
 from tillsight.runtime import attach
-from tillsight.schema import MEASURES, SHEET_COLUMNS, TARGET
+from tillsight.schema import GRAIN, MEASURES, SHEET_COLUMNS, TARGET
 
 AUDIT_COUNTS = ("rows_raw", "rows_after_dedup", "duplicate_rows", "rollup_rows", "null_cells")
 
@@ -18,14 +18,23 @@ AUDIT_COUNTS = ("rows_raw", "rows_after_dedup", "duplicate_rows", "rollup_rows",
 ROLLUP_TOLERANCE = 0.5
 
 
-def _with_copies(raw: DataFrame, by: Sequence[str]) -> DataFrame:
-    return raw.groupBy(*by, *SHEET_COLUMNS).agg(F.count("*").alias("copies"))
+def _with_copies(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per distinct raw row: the ``keep`` columns, its null ``mask``, ``is_rollup`` and its ``copies``."""
+    traits = {"mask": null_mask(SHEET_COLUMNS), "is_rollup": is_rollup(F.col("geography"))}
+    traits |= fingerprint(SHEET_COLUMNS)
+    return raw.withColumns(traits).groupBy(*keep, *traits).agg(F.count("*").alias("copies"))
 
 
-def _null_counts(weight: str) -> Column:
-    """Aggregate: the name and null count of every sheet column, each row counting ``weight`` times."""
+def _nulls_among(columns: Sequence[str]) -> Column:
+    """How many of the columns are null according to a row's ``mask``."""
+    return F.bit_count(F.col("mask").bitwiseAND(sum(1 << SHEET_COLUMNS.index(name) for name in columns)))
+
+
+def _null_counts() -> Column:
+    """Aggregate: the name and null count of every sheet column, over rows with a ``mask`` and ``copies``."""
     entries = [
-        f"struct('{name}' AS column_name, sum(IF({name} IS NULL, {weight}, 0)) AS null_count)" for name in SHEET_COLUMNS
+        f"struct('{name}' AS column_name, sum(getbit(mask, {place}) * copies) AS null_count)"
+        for place, name in enumerate(SHEET_COLUMNS)
     ]
     return F.expr(f"array({', '.join(entries)})")
 
@@ -49,9 +58,9 @@ def audit_counts(raw: DataFrame, by: Sequence[str] = ("source_year",)) -> DataFr
             F.sum("copies").alias("rows_raw"),
             F.count("*").alias("rows_after_dedup"),
             F.sum(F.col("copies") - 1).alias("duplicate_rows"),
-            sum_or_zero(F.when(is_rollup(F.col("geography")), F.col("copies"))).alias("rollup_rows"),
-            F.sum(count_nulls(SHEET_COLUMNS) * F.col("copies")).alias("null_cells"),
-            _null_counts("copies").alias("nulls"),
+            sum_or_zero(F.when(F.col("is_rollup"), F.col("copies"))).alias("rollup_rows"),
+            F.sum(_nulls_among(SHEET_COLUMNS) * F.col("copies")).alias("null_cells"),
+            _null_counts().alias("nulls"),
         )
     )
     return files.withColumn("nulls", _with_percent(F.col("nulls"), F.col("rows_raw")))
@@ -64,7 +73,8 @@ def audit_totals(counts: DataFrame) -> DataFrame:
 
 def null_profile(raw: DataFrame, by: Sequence[str] = ("source_year",)) -> DataFrame:
     """Per file and column with nulls: their count and their percentage of the file's rows."""
-    files = raw.groupBy(*by).agg(F.count("*").alias("n_rows"), _null_counts("1").alias("nulls"))
+    patterns = raw.groupBy(*by, null_mask(SHEET_COLUMNS).alias("mask")).agg(F.count("*").alias("copies"))
+    files = patterns.groupBy(*by).agg(F.sum("copies").alias("n_rows"), _null_counts().alias("nulls"))
     return files.select(*by, F.inline(_with_percent(F.col("nulls"), F.col("n_rows"))))
 
 
@@ -86,10 +96,10 @@ def cleaning_effects(raw: DataFrame) -> DataFrame:
     Every raw row counts under the first rule that applies, so repeats, roll-up rows, unreadable labels
     and clean rows add up to the raw rows.
     """
-    rollup, dated = is_rollup(F.col("geography")), F.col("week_ending").isNotNull()
+    rollup, dated = F.col("is_rollup"), F.col("year").isNotNull()
     clean = ~rollup & dated
     return (
-        with_calendar(_with_copies(raw, ["source_year"]))
+        _with_copies(with_calendar(raw), ["source_year", "year"])
         .groupBy("source_year")
         .agg(
             F.sum("copies").alias("rows_raw"),
@@ -97,8 +107,8 @@ def cleaning_effects(raw: DataFrame) -> DataFrame:
             F.count_if(rollup).alias("rollup_rows"),
             F.count_if(~rollup & ~dated).alias("bad_label_rows"),
             F.count_if(clean).alias("clean_rows"),
-            F.count_if(clean & F.col(TARGET).isNull()).alias("imputed_targets"),
-            sum_or_zero(F.when(clean, count_nulls(MEASURES))).alias("filled_cells"),
+            F.count_if(clean & (_nulls_among([TARGET]) > 0)).alias("imputed_targets"),
+            sum_or_zero(F.when(clean, _nulls_among(MEASURES))).alias("filled_cells"),
             F.count_if(clean & (F.col("year") != F.col("source_year"))).alias("other_year_rows"),
         )
     )
@@ -118,7 +128,8 @@ def rollup_reconciliation(raw: DataFrame, tolerance: float = ROLLUP_TOLERANCE) -
     """Per product and week, whether the national roll-up equals the sum of the regional rows."""
     rollup = is_rollup(F.col("geography"))
     sums = (
-        conform(dedup_by_fingerprint(raw.where(F.col("upc").isNotNull())))
+        clean_columns(raw, [*GRAIN, TARGET], keep_rollup=True)
+        .where(F.col("upc").isNotNull())
         .groupBy("upc", "week_ending")
         .agg(
             F.sum(F.when(rollup, F.col(TARGET))).alias("national_units"),

@@ -4,10 +4,10 @@ Apart from removing repeats, every rule looks at one row at a time, so the same
 extracts, workbooks and streams. Columns that are not part of the sheet pass through untouched.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import calendar_parts, parse_week_ending
@@ -46,15 +46,6 @@ def dedup_rows(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def dedup_by_fingerprint(raw: DataFrame) -> DataFrame:
-    """Like :func:`dedup_rows`, but rows are compared by their 128-bit fingerprint.
-
-    No column is then part of the comparison, so Spark leaves those that a query does not use out of the shuffle.
-    """
-    marks = fingerprint(raw.columns)
-    return raw.withColumns(marks).dropDuplicates(list(marks)).drop(*marks)
-
-
 def drop_rollup(rows: DataFrame) -> DataFrame:
     """Remove the national totals, which would count every sale twice."""
     return rows.where(~is_rollup(F.col("geography")))
@@ -100,9 +91,15 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     return conform(dedup_rows(drop_rollup(raw)))
 
 
-def clean_view(raw: DataFrame) -> DataFrame:
-    """The rows of :func:`clean_rows` for a query on a few columns, which shuffles about a quarter of the bytes."""
-    return conform(dedup_by_fingerprint(drop_rollup(raw)))
+def clean_columns(raw: DataFrame, columns: Sequence[Column | str], keep_rollup: bool = False) -> DataFrame:
+    """Some columns of :func:`clean_rows`, for a query that runs straight on a raw extract.
+
+    The other columns only serve to tell repeats from different rows. A 128-bit fingerprint of the raw row
+    does that in their place, so the shuffle carries about a quarter of the bytes.
+    """
+    marks = fingerprint(raw.columns)
+    marked = (raw if keep_rollup else drop_rollup(raw)).withColumns(marks)
+    return conform(marked).select(*columns, *marks).distinct().drop(*marks)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
 """Exact medians over the rows that lie in a band around each request.
 
 Joining each request to all its comparable rows would be quadratic for a popular brand. Instead, each
-group's rows are counted into cells, sorted by value and cut into leaves of a fixed size. A search then
-descends to the one leaf that holds its median: at each level, running sums along the band's axis tell
-how many of its rows fall under each branch. Only that leaf is joined.
+group's rows are counted into cells, sorted by value and cut into leaves that fit a task, and all searches
+in a leaf are answered together. Most groups are a single leaf. In a larger one, a search first descends to
+the leaf that holds its median: at each level, running sums along the band's axis tell how many of its rows
+fall under each branch.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.band_search import answer_searches
 from tillsight.operators.ordering import sort_into_ranges, with_position, with_running_sums
 from tillsight.operators.sampling import TEST_YEAR
-from tillsight.runtime import checkpoint
+from tillsight.runtime import attach, checkpoint
 from tillsight.schema import CATEGORICAL_FEATURES, SHELF_DISTRIBUTION, TARGET
 
 BAND_HALF_WIDTH = 5.0
-LEAF_CELLS = 2048
+LEAF_CELLS = 2**17
 BRANCHES = 16
 
 # The order of events at one point of the axis. Bands include both their ends.
@@ -49,25 +51,24 @@ def band_medians(
 
     There is one result per distinct group and axis value of the probes, and none for an empty band.
     """
-    bands = probes.select(*by, F.col(axis).alias("_center")).distinct()
-    counted = (
-        rows.na.drop(subset=[axis, value])
+    cells = checkpoint(
+        rows.na.drop(subset=[*by, axis, value])
         .groupBy(*by, F.col(axis).cast("double").alias("_at"), F.col(value).cast("double").alias("_value"))
         .agg(F.count("*").alias("_count"))
-        .join(bands.select(*by), list(by), "left_semi")
-    )
-    cells = with_position(sort_into_ranges(counted, ["_value", "_at"], by)).selectExpr(
-        *by, "_at", "_value", "_count", f"(position - 1) DIV {leaf_cells} AS _leaf"
     )
+    largest_group = cells.groupBy(*by).count().agg(F.max("count")).first()[0] or 1
+    levels = _branch_widths((largest_group - 1) // leaf_cells)
+    leaves = _cut_into_leaves(cells, by, leaf_cells) if levels else cells.selectExpr("*", "0L AS _leaf")
 
     # The two middle rows of an even count can lie in different leaves, so each has its own search.
+    bands = probes.select(*by, F.col(axis).cast("double").alias("_center")).na.drop().distinct()
     searches = bands.selectExpr(
         "*", "explode(array(0, 1)) AS _side", "0L AS _node", "0L AS _skipped", "bigint(NULL) AS n_rows"
     )
-    for leaves_per_branch in _branch_widths(cells.agg(F.max("_leaf")).first()[0] or 0):
-        searches = _descend(searches, cells, by, half_width, leaves_per_branch)
+    for leaves_per_branch in levels:
+        searches = checkpoint(_descend(searches, leaves, by, half_width, leaves_per_branch))
 
-    middles = _pick_from_leaf(searches, cells, by, half_width)
+    middles = _search_leaves(searches, leaves, by, half_width, leaf_cells)
     return middles.groupBy(*by, F.col("_center").alias(axis), "n_rows").agg(F.avg("_value").alias("median"))
 
 
@@ -79,18 +80,18 @@ def _branch_widths(last_leaf: int) -> list[int]:
     return widths
 
 
-def _rank_in_node() -> Column:
-    """How many of the band's rows in the current node come before the one that is sought."""
-    return F.expr("(n_rows - 1 + _side) DIV 2 - _skipped")
+def _cut_into_leaves(cells: DataFrame, by: Sequence[str], leaf_cells: int) -> DataFrame:
+    ranked = with_position(sort_into_ranges(cells, ["_value", "_at"], by))
+    return checkpoint(ranked.selectExpr(*cells.columns, f"(position - 1) DIV {leaf_cells} AS _leaf"))
 
 
 def _descend(
-    searches: DataFrame, cells: DataFrame, by: Sequence[str], half_width: float, leaves_per_branch: int
+    searches: DataFrame, leaves: DataFrame, by: Sequence[str], half_width: float, leaves_per_branch: int
 ) -> DataFrame:
     """Move every search from its node to the branch that holds the row it seeks."""
     branch = f"_leaf DIV {leaves_per_branch}"
     up_to = [f"_up_to_{number}" for number in range(BRANCHES)]
-    points = cells.groupBy(*by, F.expr(f"{branch} DIV {BRANCHES} AS _node"), "_at").agg(
+    points = leaves.groupBy(*by, F.expr(f"{branch} DIV {BRANCHES} AS _node"), "_at").agg(
         F.lit(CELL).alias("_event"),
         *[F.expr(f"sum(IF({branch} % {BRANCHES} <= {k}, _count, 0)) AS {name}") for k, name in enumerate(up_to)],
     )
@@ -103,7 +104,8 @@ def _descend(
     in_band = F.array(*[F.expr(f"sum(_event * {name}_so_far)") for name in up_to])
     counted = swept.where(F.col("_event") != CELL).groupBy(*searches.columns).agg(in_band.alias("_up_to"))
     sized = counted.withColumn("n_rows", F.coalesce("n_rows", F.array_max("_up_to")))
-    passed = F.filter("_up_to", lambda count: count <= _rank_in_node())
+    rows_before = F.expr("(n_rows - 1 + _side) DIV 2 - _skipped")
+    passed = F.filter("_up_to", lambda count: count <= rows_before)
     moves = {
         "_node": F.col("_node") * BRANCHES + F.size(passed),
         "_skipped": F.col("_skipped") + F.zeroifnull(F.array_max(passed)),
@@ -111,18 +113,22 @@ def _descend(
     return sized.withColumns(moves).select(*searches.columns)
 
 
-def _pick_from_leaf(searches: DataFrame, cells: DataFrame, by: Sequence[str], half_width: float) -> DataFrame:
-    """The cell that holds each search's row. A search meets the cells of one leaf and no more."""
-    center = F.col("_center")
-    met = searches.join(cells.withColumnRenamed("_leaf", "_node"), [*by, "_node"]).where(
-        F.col("_at").between(center - half_width, center + half_width)
+def _search_leaves(
+    searches: DataFrame, leaves: DataFrame, by: Sequence[str], half_width: float, searches_per_task: int
+) -> DataFrame:
+    """Bring each search together with its leaf. A leaf with many searches is copied, and they are shared out."""
+    leaf = [*by, "_node"]
+    demand = searches.groupBy(*leaf).agg(F.ceil(F.count("*") / searches_per_task).alias("_copies"))
+    crowded, copies = checkpoint(demand.where("_copies > 1")), F.coalesce("_copies", F.lit(1))
+    shared_out = attach(searches, crowded, leaf).withColumn("_copy", F.pmod(F.xxhash64("_center"), copies))
+    copied = attach(leaves.withColumnRenamed("_leaf", "_node"), crowded, leaf).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0), copies - 1))
     )
-    search = Window.partitionBy(*by, "_center", "_side").orderBy("_value")
-    whole = search.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = met.withColumns(
-        {
-            "n_rows": F.coalesce("n_rows", F.sum("_count").over(whole)),
-            "_through": F.sum("_count").over(search.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        }
+    # Fresh aliases let Spark tell the two sides apart, as the searches descend from the cells.
+    copied = copied.selectExpr(*[f"{name} AS {name}" for name in copied.columns])
+    answers = searches.selectExpr(*by, "_center", "n_rows", "double(NULL) AS _value").schema
+    return (
+        shared_out.groupBy(*leaf, "_copy")
+        .cogroup(copied.groupBy(*leaf, "_copy"))
+        .applyInArrow(lambda asked, cells: answer_searches(asked, cells, half_width).select(answers.names), answers)
     )
-    return ranked.where(_rank_in_node().between(F.col("_through") - F.col("_count"), F.col("_through") - 1))

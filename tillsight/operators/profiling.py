@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.fingerprints import fingerprint
 from tillsight.functions.numeric import sum_or_zero
 from tillsight.operators.cleaning import with_brand
-from tillsight.operators.marts import QUANTILE_ACCURACY
 from tillsight.operators.ordering import number_rows
 from tillsight.operators.quantiles import COUNT, VALUE, histogram_quantiles, sorted_histogram
-from tillsight.runtime import attach, checkpoint, materialize
+from tillsight.runtime import attach, checkpoint
 from tillsight.schema import GRAIN, MEASURES, SHELF_PRICE, TARGET
 
 DESCRIBED_MEASURES = ("dollar_sales_no_merch", TARGET, SHELF_PRICE)
@@ -21,6 +20,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Sketches of 2^14 registers estimate distinct counts with a standard error below 1%.
 SKETCH_PRECISION = 14
 
+# Quantile sketches of this size miss the wanted rank by less than 0.02% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 16_384
+
 # Identities between measures, as (left side, right side). They are why most measures leak the target.
 IDENTITIES = {
     "plain_dollars": ("dollar_sales_no_merch", "unit_sales_no_merch * price_per_unit_no_merch"),
@@ -28,6 +30,8 @@ IDENTITIES = {
     "target_units": ("unit_sales_no_merch", "base_unit_sales + incremental_units"),
     "all_units": ("unit_sales_no_merch + unit_sales_any_merch", "base_unit_sales + incremental_units"),
 }
+_IDENTITY_WORDS = {word for sides in IDENTITIES.values() for side in sides for word in side.split()}
+IDENTITY_MEASURES = tuple(name for name in MEASURES if name in _IDENTITY_WORDS)
 
 
 def has_key() -> Column:
@@ -94,24 +98,29 @@ def approx_grain_profile(facts: DataFrame, precision: int = SKETCH_PRECISION) ->
     return scopes.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
-def grain_conflicts(facts: DataFrame) -> DataFrame:
-    """Keys with several clean rows, and whether those rows report different figures.
+def measure_version() -> Column:
+    """A column ``version`` that is equal where clean rows report the same twenty measures."""
+    return F.struct(*fingerprint(MEASURES).values()).alias("version")
+
+
+def grain_conflicts(versioned: DataFrame) -> DataFrame:
+    """Keys with several clean rows, and whether those rows differ in their :func:`measure_version`.
 
-    The repeated keys are found first, so only their rows are compared, by the fingerprint of their measures.
+    Rows are first counted per version and per file, which spreads a hot key over all tasks.
     """
-    version = fingerprint(MEASURES)
-    keyed = materialize(facts.where(has_key()).withColumns(version).select(*GRAIN, "source_year", TARGET, *version))
-    repeated = keyed.groupBy(*GRAIN).count().where(F.col("count") > 1)
     return (
-        keyed.join(repeated, list(GRAIN), "left_semi")
+        versioned.where(has_key())
+        .groupingSets([[*GRAIN, "version"], [*GRAIN, "source_year"]], *GRAIN, "version", "source_year")
+        .agg(F.count("*").alias("copies"), F.min(TARGET).cast("double").alias("units"))
         .groupBy(*GRAIN)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("source_year").alias("n_files"),
-            F.count_distinct(*version).alias("n_versions"),
-            F.min(TARGET).cast("double").alias("min_units"),
-            F.max(TARGET).cast("double").alias("max_units"),
+            F.sum(F.when(F.col("version").isNotNull(), F.col("copies"))).alias("n_rows"),
+            F.count("source_year").alias("n_files"),
+            F.count("version").alias("n_versions"),
+            F.min("units").alias("min_units"),
+            F.max("units").alias("max_units"),
         )
+        .where(F.col("n_rows") > 1)
     )
 
 
@@ -153,7 +162,8 @@ def measure_identities(facts: DataFrame, identities: Mapping[str, tuple[str, str
                 F.avg(gap).alias("mean_gap"),
             )
         )
-    files = _widened(facts, ["source_year"], MEASURES).groupBy("source_year").agg(F.array(*figures).alias("figures"))
+    widened = _widened(facts, ["source_year"], [name for name in MEASURES if name in facts.columns])
+    files = widened.groupBy("source_year").agg(F.array(*figures).alias("figures"))
     return files.select("source_year", F.inline("figures"))
 
 
@@ -187,18 +197,23 @@ def approx_measure_quartiles(
     facts: DataFrame,
     measures: Sequence[str] = MEASURES,
     by: Sequence[str] = ("source_year",),
-    accuracy: int = QUANTILE_ACCURACY,
+    sketch_size: int = QUANTILE_SKETCH_SIZE,
 ) -> DataFrame:
-    """Exact counts and extremes with sketched quartiles, per group and measure."""
-    probabilities = ", ".join(map(str, QUARTILES.values()))
+    """Exact counts and extremes with sketched quartiles, per group and measure.
+
+    KLL sketches take in a value several times faster than ``percentile_approx``, which matters for twenty columns.
+    """
     profiles = [
         f"struct('{name}' AS measure, count({name}) AS n_rows, min({name}) AS min_value, max({name}) AS max_value, "
-        f"percentile_approx({name}, array({probabilities}), {accuracy}) AS quantiles)"
+        f"kll_sketch_agg_double({name}, {sketch_size}) AS sketch)"
         for name in measures
     ]
     groups = _widened(facts, by, measures).groupBy(*by).agg(F.expr(f"array({', '.join(profiles)})").alias("profiles"))
-    return groups.select(*by, F.inline_outer("profiles")).select(
-        *by, "measure", "n_rows", "min_value", *_quartile_columns(), "max_value"
+    quantiles = F.when(F.col("n_rows") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUARTILES.values()))))
+    return (
+        groups.select(*by, F.inline_outer("profiles"))
+        .withColumn("quantiles", quantiles)
+        .select(*by, "measure", "n_rows", "min_value", *_quartile_columns(), "max_value")
     )
 
 

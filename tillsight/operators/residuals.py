@@ -32,18 +32,27 @@ def usable_rows(scored: DataFrame) -> DataFrame:
     return scored.withColumn("residual", residual()).where(F.col("residual").isNotNull())
 
 
+def _fitted_line(response: Column, predictor: Column) -> dict[str, Column]:
+    """Aggregates: ``slope`` and ``intercept`` of a least-squares line, null for a constant predictor."""
+    covariance = F.covar_pop(response, predictor) * varies(response).cast("double")
+    slope = F.try_divide(covariance, population_variance(predictor))
+    return {"slope": slope, "intercept": F.avg(response) - slope * F.avg(predictor)}
+
+
 def error_figures() -> dict[str, Column]:
     """Aggregates over the usable rows of a group, by name; they also work on a stream."""
     error = residual()
+    actual, predicted = (F.when(error.isNotNull(), F.col(name)) for name in ("actual", "predicted"))
     mse = F.avg(error * error)
     return {
         "n_rows": F.count(error),
         "n_skipped": F.count_if(error.isNull()),
-        "r2": 1 - F.try_divide(mse, population_variance(F.when(error.isNotNull(), F.col("actual")))),
+        "r2": 1 - F.try_divide(mse, population_variance(actual)),
         "mse": mse,
         "rmse": F.sqrt(mse),
         "mae": F.avg(F.abs(error)),
         "resid_mean": F.avg(error),
+        **_fitted_line(predicted, actual),
     }
 
 
@@ -136,13 +145,6 @@ def residuals_vs_fitted(
     return sample_rows(pairs, points, seed, by, identity)
 
 
-def _fitted_line(response: Column, predictor: Column) -> list[Column]:
-    """Aggregates: ``slope`` and ``intercept`` of a least-squares line, null for a constant predictor."""
-    covariance = F.covar_pop(response, predictor) * varies(response).cast("double")
-    slope = F.try_divide(covariance, population_variance(predictor))
-    return [slope.alias("slope"), (F.avg(response) - slope * F.avg(predictor)).alias("intercept")]
-
-
 def qq_points(scored: DataFrame, identity: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Every residual in order beside the normal quantile of its place, and the line through them.
 
@@ -155,10 +157,10 @@ def qq_points(scored: DataFrame, identity: Sequence[str], by: Sequence[str] = ()
     last = F.pow(F.lit(0.5), 1 / n)
     place = F.when(position == n, last).when(position == 1, 1 - last).otherwise((position - 0.3175) / (n + 0.365))
     points = checkpoint(ranked.select(*by, "position", "residual", normal_quantile(place).alias("normal_quantile")))
-    return attach(points, points.groupBy(*by).agg(*_fitted_line(F.col("residual"), F.col("normal_quantile"))), by)
+    line = _fitted_line(F.col("residual"), F.col("normal_quantile"))
+    return attach(points, points.groupBy(*by).agg(*[value.alias(name) for name, value in line.items()]), by)
 
 
 def actual_vs_predicted(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The line of predicted on actual values. A slope below 1 shows how far large values are shrunk."""
-    line = _fitted_line(F.col("predicted"), F.col("actual"))
-    return usable_rows(scored).groupBy(*by).agg(F.count("*").alias("n_rows"), *line)
+    return regression_metrics(scored, by, ["n_rows", "slope", "intercept"]).where(F.col("n_rows") > 0)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import MANTISSA_BITS, uniform_draw
-from tillsight.runtime import attach
+from tillsight.operators.cleaning import clean_rows
+from tillsight.runtime import attach, checkpoint
 from tillsight.schema import DISTRIBUTION_FEATURES, GRAIN, PRICE_FEATURES, TARGET
 
 SEED = 42
@@ -22,6 +23,9 @@ ROW_IDENTITY = ("source_year", *GRAIN, *PRICE_FEATURES, *DISTRIBUTION_FEATURES,
 # Each tier of draws holds about 9% more rows than the one below it.
 TIERS_PER_HALVING = 8
 
+# How many times more raw rows are drawn than clean ones are needed, and by how much a short draw is widened.
+OVERDRAW, WIDENING = 2, 8
+
 
 def with_temporal_split(rows: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
     """Add ``split``: 'train' before the test year, 'holdout' from it on."""
@@ -69,3 +73,18 @@ def sample_rows(
     candidates = attach(tiered, reach, by).where(F.col("_tier") <= F.col("_last_tier"))
     place = F.row_number().over(Window.partitionBy(*by).orderBy("_draw", *identity))
     return candidates.withColumn("_place", place).where(F.col("_place") <= size).select(*rows.columns)
+
+
+def sample_clean_rows(raw: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` clean rows of a raw extract, or all if it has fewer, without cleaning the others.
+
+    Copies of a raw row share its draw, so the clean rows with the lowest draws come from the raw rows with
+    the lowest. If those yield too few, a larger share is drawn, up to the whole extract.
+    """
+    drawn = raw.withColumn("_draw", uniform_draw(raw.columns, seed, "sample"))
+    share = OVERDRAW * size / max(raw.count(), 1)
+    while True:
+        candidates = checkpoint(clean_rows(drawn.where(F.col("_draw") < share)))
+        if share >= 1 or candidates.count() >= size:
+            return candidates.orderBy("_draw", *raw.columns).limit(size).drop("_draw")
+        share *= WIDENING

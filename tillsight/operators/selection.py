@@ -56,5 +56,5 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sample_input(facts: DataFrame, count: int = 1, features: Sequence[str] = FEATURES) -> DataFrame:
     """The features of the first rows in key order, to show callers what a model expects."""
-    order = [F.asc_nulls_last(name) for name in dict.fromkeys((*GRAIN, *features))]
+    order = [F.asc_nulls_last(name) for name in dict.fromkeys((*GRAIN, *features)) if name in facts.columns]
     return facts.orderBy(*order).limit(count).select(*features)

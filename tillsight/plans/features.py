@@ -13,43 +13,43 @@ from tillsight.ml.encoding import learn_design, level_encoding
 from tillsight.operators import sampling, selection
 from tillsight.plans import inputs
 from tillsight.runtime import in_parallel, materialize, work_folder
-from tillsight.schema import GRAIN, NUMERIC_FEATURES
+from tillsight.schema import CATEGORICAL_FEATURES, FACT_SCHEMA, FEATURES, GRAIN, NUMERIC_FEATURES, TARGET
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features and the target of every clean row, and nothing that leaks the target."""
-    return selection.select_features(inputs.facts(spark, data_dir))
+    return selection.select_features(inputs.facts(spark, data_dir, *FEATURES, TARGET))
 
 
 def exclude_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the first study: every column of the clean rows outside its deny list."""
-    return selection.exclude_columns(inputs.facts(spark, data_dir), DENIED_COLUMNS)
+    return selection.exclude_columns(inputs.whole_facts(spark, data_dir), DENIED_COLUMNS)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and target of every clean row, marked as training or holdout by its calendar year."""
-    rows = sampling.with_temporal_split(inputs.facts(spark, data_dir))
+    rows = sampling.with_temporal_split(inputs.facts(spark, data_dir, "upc", "week_ending", *FEATURES, TARGET))
     return selection.select_features(rows, keep=["split", "upc", "week_ending"])
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row, with a repeatable random fifth marked for testing."""
-    rows = sampling.with_random_split(selection.with_actual(inputs.facts(spark, data_dir)))
+    rows = sampling.with_random_split(selection.with_actual(inputs.facts(spark, data_dir, *sampling.ROW_IDENTITY)))
     return rows.select("source_year", *GRAIN, "actual", "is_test")
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 50,000 clean rows."""
-    return sampling.sample_rows(inputs.whole_facts(spark, data_dir), sampling.SAMPLE_SIZE)
+    return sampling.sample_clean_rows(inputs.extract(spark, data_dir)).selectExpr(*FACT_SCHEMA.names)
 
 
 def sample_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the first holdout row in key order, which an export keeps as its example."""
-    return selection.sample_input(sampling.split_by_year(inputs.facts(spark, data_dir))[1])
+    return selection.sample_input(sampling.split_by_year(inputs.facts_with_repeats(spark, data_dir))[1])
 
 
 def _scaled_terms(spark: SparkSession, data_dir: str, degree: int) -> DataFrame:
-    rows = inputs.stored_facts(spark, data_dir, ["source_year", *GRAIN, *NUMERIC_FEATURES])
+    rows = inputs.stored_facts(spark, data_dir, "source_year", *GRAIN, *NUMERIC_FEATURES)
     design = learn_design(sampling.split_by_year(rows)[0], Layout(categorical=(), degree=degree))
     terms = design.with_terms(sampling.with_temporal_split(rows)).where(F.lit(design.n_rows > 0))
     return terms.selectExpr("source_year", *GRAIN, "split", *design.layout.term_columns)
@@ -67,7 +67,7 @@ def poly_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onehot_infrequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which indicator each brand and region sets, rare and unseen ones included."""
-    return level_encoding(sampling.with_temporal_split(inputs.facts(spark, data_dir)))
+    return level_encoding(sampling.with_temporal_split(inputs.facts(spark, data_dir, "year", *CATEGORICAL_FEATURES)))
 
 
 def dummies(spark: SparkSession, data_dir: str) -> DataFrame:

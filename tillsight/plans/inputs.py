@@ -1,12 +1,10 @@
 """What plans start from: the tables of a data folder, stored as ``<name>.parquet``, and what follows from them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillsight import schema
-from tillsight.jobs.training import TRAINING_INPUTS, export_candidate
-from tillsight.operators.cleaning import clean_rows, clean_view, conform, drop_rollup
+from tillsight.jobs.training import FIT_INPUTS, export_candidate
+from tillsight.operators.cleaning import clean_columns, clean_rows, conform, drop_rollup
 from tillsight.operators.requests import distinct_requests, valid_requests, validate_requests
 from tillsight.runtime import materialize, work_folder
 from tillsight.sources.tables import read_input
@@ -37,9 +35,9 @@ def extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "pos_extract")
 
 
-def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows, computed on the way, for a plan that reads some of their columns once."""
-    return clean_view(extract(spark, data_dir))
+def facts(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """Some columns of the clean rows, computed on the way, for a plan that reads them in one query."""
+    return clean_columns(extract(spark, data_dir), columns)
 
 
 def whole_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +50,9 @@ def facts_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(drop_rollup(extract(spark, data_dir)))
 
 
-def stored_facts(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+def stored_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Columns of the clean rows, written to the shared folder, for a plan that reads them several times."""
-    return materialize(facts(spark, data_dir).selectExpr(*columns))
+    return materialize(facts(spark, data_dir, *columns))
 
 
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +63,5 @@ def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_model(spark: SparkSession, data_dir: str, name: str = "ridge") -> str:
     """Fit a candidate on the folder's training years, export it, and return the export's location."""
     export_path = work_folder(spark, "model")
-    export_candidate(stored_facts(spark, data_dir, TRAINING_INPUTS), name, export_path)
+    export_candidate(stored_facts(spark, data_dir, *FIT_INPUTS), name, export_path)
     return export_path

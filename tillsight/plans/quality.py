@@ -7,7 +7,7 @@ from tillsight.jobs import audit as audit_jobs
 from tillsight.operators import audit, profiling
 from tillsight.plans import inputs
 from tillsight.runtime import materialize, spread, work_folder
-from tillsight.schema import GRAIN
+from tillsight.schema import GRAIN, TARGET
 from tillsight.sources.reports import scan_report, section, write_report
 from tillsight.sources.workbooks import Deliveries, decode_workbooks
 
@@ -79,44 +79,45 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product descriptions the two-word rule groups into one brand, and what each sells."""
-    return profiling.brand_map(inputs.facts(spark, data_dir))
+    return profiling.brand_map(inputs.facts(spark, data_dir, "product_description", "upc", TARGET))
 
 
 def grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the clean table, and whether it has one row per region, product and week."""
-    return profiling.grain_profile(inputs.stored_facts(spark, data_dir, [*GRAIN, "brand"]))
+    return profiling.grain_profile(inputs.facts(spark, data_dir, *GRAIN, "brand"))
 
 
 def approx_grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of products, brands and keys per year, as a cheap routine check."""
-    return profiling.approx_grain_profile(inputs.facts(spark, data_dir))
+    return profiling.approx_grain_profile(inputs.facts(spark, data_dir, *GRAIN, "year", "brand"))
 
 
 def grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that still have several rows after cleaning, and so are counted more than once."""
-    return profiling.grain_conflicts(inputs.whole_facts(spark, data_dir))
+    versioned = inputs.facts(spark, data_dir, *GRAIN, "source_year", TARGET, profiling.measure_version())
+    return profiling.grain_conflicts(versioned)
 
 
 def measure_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the arithmetic identities between the measures hold in each yearly file."""
-    return profiling.measure_identities(inputs.facts(spark, data_dir))
+    return profiling.measure_identities(inputs.facts(spark, data_dir, "source_year", *profiling.IDENTITY_MEASURES))
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of non-promoted revenue, units and price per yearly file."""
-    return profiling.describe_measures(inputs.facts(spark, data_dir))
+    return profiling.describe_measures(inputs.facts(spark, data_dir, "source_year", *profiling.DESCRIBED_MEASURES))
 
 
 def approx_measure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of all twenty measures per yearly file."""
-    return profiling.approx_measure_quartiles(inputs.facts(spark, data_dir))
+    return profiling.approx_measure_quartiles(inputs.whole_facts(spark, data_dir))
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, mean, maximum and share of zeros of the units that the models predict."""
-    return profiling.target_profile(inputs.facts(spark, data_dir))
+    return profiling.target_profile(inputs.facts(spark, data_dir, TARGET))
 
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years, regions and brands that a planner can choose from."""
-    return profiling.distinct_members(inputs.facts(spark, data_dir))
+    return profiling.distinct_members(inputs.facts(spark, data_dir, *profiling.DIMENSIONS))

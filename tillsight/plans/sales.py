@@ -7,75 +7,77 @@ from tillsight.operators import dashboard, marts, selection
 from tillsight.operators.quantiles import with_quantile_bins
 from tillsight.plans import inputs
 from tillsight.runtime import work_folder
-from tillsight.schema import GRAIN, SHELF_PRICE, TARGET
+from tillsight.schema import GRAIN, PROMOTED_UNITS, SHELF_PRICE, TARGET
 from tillsight.sources.delimited import write_csv
 from tillsight.sources.reports import section
 
 
 def regional_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many non-promoted units each region sells per year."""
-    return marts.regional_by_year(inputs.facts(spark, data_dir))
+    return marts.regional_by_year(inputs.facts(spark, data_dir, "geography", "year", TARGET))
 
 
 def brand_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly units of the twenty largest brands."""
-    return marts.brand_by_year(inputs.facts(spark, data_dir))
+    return marts.brand_by_year(inputs.facts(spark, data_dir, "brand", "year", TARGET))
 
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonality: mean units per year and week."""
-    return marts.weekly_trend(inputs.facts(spark, data_dir))
+    return marts.weekly_trend(inputs.facts(spark, data_dir, "year", "week", TARGET))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price and units in each exact decile of the non-promoted price."""
-    return marts.price_elasticity(inputs.facts(spark, data_dir))
+    return marts.price_elasticity(inputs.facts(spark, data_dir, SHELF_PRICE, TARGET))
 
 
 def approx_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and units in each decile, with edges from a sketch instead of a sort."""
-    return marts.approx_price_deciles(inputs.stored_facts(spark, data_dir, [SHELF_PRICE, TARGET]))
+    return marts.approx_price_deciles(inputs.facts(spark, data_dir, SHELF_PRICE, TARGET))
 
 
 def merch_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promoted beside non-promoted units per region and year."""
-    return marts.merch_split(inputs.facts(spark, data_dir))
+    return marts.merch_split(inputs.facts(spark, data_dir, "geography", "year", TARGET, PROMOTED_UNITS))
 
 
 def region_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by mean units per product and week."""
-    return marts.region_mean(inputs.facts(spark, data_dir))
+    return marts.region_mean(inputs.facts(spark, data_dir, "geography", TARGET))
 
 
 def year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean units per calendar year."""
-    return marts.year_mean(inputs.facts(spark, data_dir))
+    return marts.year_mean(inputs.facts(spark, data_dir, "year", TARGET))
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve brands with the most units."""
-    return marts.top_brands(inputs.facts(spark, data_dir))
+    return marts.top_brands(inputs.facts(spark, data_dir, "brand", TARGET))
 
 
 def top_brand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly sales behind the brand mart: every row of the twenty largest brands."""
-    return marts.top_brand_rows(inputs.stored_facts(spark, data_dir, ["brand", *GRAIN, TARGET]))
+    return marts.top_brand_rows(inputs.stored_facts(spark, data_dir, "brand", *GRAIN, TARGET))
 
 
 def brand_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of all units each brand holds, alone and together with the larger ones."""
-    return marts.brand_concentration(inputs.facts(spark, data_dir))
+    return marts.brand_concentration(inputs.facts(spark, data_dir, "brand", TARGET))
 
 
 def promotion_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each brand depends on promotion, by region and year."""
-    return marts.promotion_reliance(inputs.facts(spark, data_dir))
+    columns = ["geography", "brand", "year", TARGET, PROMOTED_UNITS, "incremental_units"]
+    return marts.promotion_reliance(inputs.facts(spark, data_dir, *columns))
 
 
 def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows dated in a year for which a file was delivered, so without spill-over and placeholder weeks."""
     files = section(inputs.extract(spark, data_dir).select("source_year").distinct())
-    return selection.filter_members(inputs.whole_facts(spark, data_dir), "year", [file["source_year"] for file in files])
+    delivered = [file["source_year"] for file in files]
+    return selection.filter_members(inputs.whole_facts(spark, data_dir), "year", delivered)
 
 
 def filter_priced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +87,14 @@ def filter_priced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced row with the exact decile that its price falls into."""
-    priced = selection.filter_priced(inputs.stored_facts(spark, data_dir, [*GRAIN, SHELF_PRICE]))
+    priced = selection.filter_priced(inputs.stored_facts(spark, data_dir, *GRAIN, SHELF_PRICE))
     return with_quantile_bins(priced, SHELF_PRICE, marts.DECILES, "price_decile")
 
 
 def write_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five marts as CSV files and return what they hold, in long form."""
     folder = work_folder(spark, "marts")
-    analysis.write_marts(inputs.stored_facts(spark, data_dir, analysis.MART_INPUTS), folder)
+    analysis.write_marts(inputs.stored_facts(spark, data_dir, *analysis.MART_INPUTS), folder)
     return analysis.mart_cells(spark, folder)
 
 

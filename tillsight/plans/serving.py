@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import numeric
 from tillsight.jobs import scoring as scoring_jobs
-from tillsight.jobs.training import DEFAULT_SETTINGS, TRAINING_INPUTS
+from tillsight.jobs.training import DEFAULT_SETTINGS, FIT_INPUTS
 from tillsight.ml import encoding, scoring
 from tillsight.ml.candidates import candidate_models
 from tillsight.ml.export import load_export
@@ -14,6 +14,7 @@ from tillsight.operators.marts import with_region
 from tillsight.operators.sampling import split_by_year
 from tillsight.plans import inputs
 from tillsight.runtime import work_folder
+from tillsight.schema import CATEGORICAL_FEATURES, SHELF_DISTRIBUTION, TARGET
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +37,19 @@ def clamp_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid request, the median of recent sales at its brand, its region and a like distribution."""
-    return comparables.comparable_median(inputs.accepted_requests(spark, data_dir), inputs.facts(spark, data_dir))
+    facts = inputs.facts(spark, data_dir, "year", *CATEGORICAL_FEATURES, SHELF_DISTRIBUTION, TARGET)
+    return comparables.comparable_median(inputs.accepted_requests(spark, data_dir), facts)
 
 
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested brands and regions, and which of them the model pools or has never seen."""
-    train, _ = split_by_year(inputs.facts(spark, data_dir))
+    train, _ = split_by_year(inputs.facts(spark, data_dir, "year", *CATEGORICAL_FEATURES))
     return encoding.unseen_levels(inputs.accepted_requests(spark, data_dir), train)
 
 
 def what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the polynomial model expects from other prices or wider distribution, per region and brand."""
-    train, holdout = DEFAULT_SETTINGS.split(inputs.stored_facts(spark, data_dir, TRAINING_INPUTS))
+    train, holdout = DEFAULT_SETTINGS.split(inputs.stored_facts(spark, data_dir, *FIT_INPUTS))
     return scoring.what_if(with_region(holdout), candidate_models()["polynomial"].fit(train))
 
 

@@ -6,7 +6,7 @@ from tillsight.jobs.analysis import analyse
 from tillsight.operators import correlation, selection, significance
 from tillsight.plans import ingest, inputs
 from tillsight.runtime import work_folder
-from tillsight.schema import DISTRIBUTION_FEATURES, PRICE_FEATURES
+from tillsight.schema import DISTRIBUTION_FEATURES, NUMERIC_FEATURES, PRICE_FEATURES, TARGET
 
 
 def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,22 +16,23 @@ def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anova_oneway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether mean units differ between regions, as a single row with F and its p-value."""
-    return significance.anova_oneway(inputs.facts(spark, data_dir))
+    return significance.anova_oneway(inputs.facts(spark, data_dir, "geography", TARGET))
 
 
 def anova_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether mean units differ between regions, as a table of the analysis of variance."""
-    return significance.anova_table(inputs.facts(spark, data_dir))
+    return significance.anova_table(inputs.facts(spark, data_dir, "geography", TARGET))
 
 
 def anova_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis of variance between regions within each yearly file."""
-    return significance.anova_table(inputs.facts(spark, data_dir), by=["source_year"])
+    facts = inputs.facts(spark, data_dir, "source_year", "geography", TARGET)
+    return significance.anova_table(facts, by=["source_year"])
 
 
 def group_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and variance of the units for every two calendar years, side by side."""
-    return significance.year_pairs(inputs.facts(spark, data_dir))
+    return significance.year_pairs(inputs.facts(spark, data_dir, "year", TARGET))
 
 
 def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairwise_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which years differ in mean units once the number of comparisons is allowed for."""
-    return significance.pairwise_ttests(inputs.facts(spark, data_dir))
+    return significance.pairwise_ttests(inputs.facts(spark, data_dir, "year", TARGET))
 
 
 def adjust_bonferroni(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +57,17 @@ def adjust_bh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_year_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year shifts of every brand in every region, with false discoveries controlled."""
-    return significance.year_shifts(inputs.facts(spark, data_dir))
+    return significance.year_shifts(inputs.facts(spark, data_dir, "brand", "geography", "year", TARGET))
 
 
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between all numeric columns, which reveal what moves with sales and what leaks them."""
-    return correlation.corr_matrix(inputs.facts(spark, data_dir))
+    return correlation.corr_matrix(inputs.whole_facts(spark, data_dir))
 
 
 def vif_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature is explained by the others."""
-    return correlation.vif_report(inputs.facts(spark, data_dir))
+    return correlation.vif_report(inputs.facts(spark, data_dir, *NUMERIC_FEATURES))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

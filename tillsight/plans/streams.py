@@ -38,7 +38,7 @@ def stream_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_regional_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region and year mart after the feed's new and restated weeks have streamed in."""
     records, folder = inputs.table(spark, data_dir, "pos_feed"), work_folder(spark, "mart-stream")
-    facts = inputs.stored_facts(spark, data_dir, [*GRAIN, "year", TARGET])
+    facts = inputs.stored_facts(spark, data_dir, *GRAIN, "year", TARGET)
     replay_rows(records, lambda landing: feed.start_regional_mart(facts, landing, folder))
     return feed.read_regional_mart(spark, folder)
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tillsight.jobs import study
 from tillsight.ml import tuning
+from tillsight.operators.selection import with_actual
 from tillsight.plans import inputs
 from tillsight.runtime import local_frame, materialize, work_folder
 from tillsight.schema import GRAIN, TARGET
 
 
 def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.stored_facts(spark, data_dir, study.MODEL_INPUTS)
+    return inputs.stored_facts(spark, data_dir, *study.MODEL_INPUTS)
 
 
 def first_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +30,9 @@ def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasso's fit to all clean rows at each of a hundred falling penalties."""
-    facts = inputs.facts(spark, data_dir)
-    layout = study.study_layout(facts, study.LASSO_DENIED_COLUMNS)
-    rows = facts.select(*layout.numeric, *layout.categorical, F.col(TARGET).cast("double").alias("actual"))
-    return tuning.lasso_path(materialize(rows), layout)
+    layout = study.study_layout(inputs.whole_facts(spark, data_dir), study.LASSO_DENIED_COLUMNS)
+    facts = inputs.stored_facts(spark, data_dir, *layout.numeric, *layout.categorical, TARGET)
+    return tuning.lasso_path(with_actual(facts), layout)
 
 
 def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
