@@ -16,6 +16,7 @@ from tillsight.jobs.tracking import read_runs
 from tillsight.jobs.training import TrainingSettings
 from tillsight.ml.boosting import BoostedTrees
 from tillsight.ml.candidates import MODEL_NAMES, input_layouts
+from tillsight.ml.design import Layout
 from tillsight.ml.export import ExportError, load_export, save_export, verify_export
 from tillsight.operators.selection import LeakageError, select_features
 from tillsight.runtime import in_parallel, local_frame
@@ -52,6 +53,18 @@ def test_the_trees_do_not_depend_on_how_the_rows_are_divided(sales):
     assert tuples(first.transform(holdout)) == tuples(second.transform(holdout))
 
 
+def test_the_trees_tell_apart_more_brands_than_get_separate_indicators(spark):
+    rows = spark.range(6000).selectExpr("string(id % 300) AS brand", "double(id % 3) AS actual", "string(id) AS upc")
+    model = BoostedTrees(Layout((), ("brand",), min_frequency=5), maxIter=1, maxDepth=2).fit(rows)
+    assert model.stages[-1].numFeatures == 1 and model.transform(rows).where("predicted != actual").isEmpty()
+    assert 0 <= model.transform(spark.range(1).selectExpr("'unseen' AS brand")).first().predicted <= 2
+
+
+def test_rows_that_are_all_equal_leave_none_to_hold_back(spark):
+    rows = spark.range(50).selectExpr("1D AS week", "7D AS actual")
+    assert BoostedTrees(Layout(("week",), ()), maxIter=2).fit(rows).transform(rows).first().predicted == 7
+
+
 def test_too_few_rows_for_any_split_leave_their_mean(sales):
     train, holdout = SETTINGS.split(sales, ["upc"])
     few = train.where("upc < '0000000000020'")

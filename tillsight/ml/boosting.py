@@ -14,6 +14,7 @@ from tillsight.ml.linear import LinearRegressor, Penalty
 from tillsight.ml.stages import DesignEncoder
 from tillsight.operators.sampling import SEED
 from tillsight.runtime import checkpoint
+from tillsight.schema import GRAIN
 
 # Boosting stops before ``maxIter`` only once the error on the held-back rows stops falling.
 TREE_PARAMS = {
@@ -26,14 +27,20 @@ TREE_PARAMS = {
 }
 HELD_BACK_SHARE = 0.1
 
+# MLlib visits every input of every row at each level of a tree, zeros included. Hundreds of brand indicators
+# would multiply that work, so a larger set than this goes in as one input that tells which of them is set.
+MAX_SEPARATE_INDICATORS = 16
+
 
 def task_count(n_rows: int) -> int:
     """How many tasks share the training rows.
 
     Every task sends a full histogram for each level of each tree, so few, large tasks are fastest. The
-    count depends on the rows alone, which makes the model the same on a cluster of any size.
+    count depends on the rows alone, which makes the model the same on a cluster of any size. It is a
+    power of two, as numbers of cores tend to be.
     """
-    return max(math.ceil(math.sqrt(n_rows / 25_000)), math.ceil(n_rows / 1_000_000))
+    wanted = max(1.0, math.sqrt(n_rows / 15_000), n_rows / 1_000_000)
+    return 2 ** round(math.log2(wanted))
 
 
 class BoostedTrees(Estimator):
@@ -52,18 +59,19 @@ class BoostedTrees(Estimator):
             # No tree can split so few rows, which leaves their mean.
             return LinearRegressor(Layout(numeric=(), categorical=()), Penalty()).fit(dataset)
 
-        # MLlib samples split points by row order, so the rows are first put in an order of their own.
-        columns = [*self.layout.numeric, *self.layout.categorical, "actual"]
-        drawn = dataset.select(*columns, uniform_draw(columns, self.seed, "boosting").alias("_draw"))
-        ordered = drawn.repartition(task_count(design.n_rows), "_draw").sortWithinPartitions("_draw")
-        encoder = DesignEncoder.of(design)
-        held_back = (F.col("_draw") < HELD_BACK_SHARE).alias("_held_back")
-        booster = GBTRegressor(
-            labelCol="actual",
-            predictionCol="predicted",
-            validationIndicatorCol="_held_back",
-            seed=self.seed,
-            **self.tree_params,
-        )
-        trees = booster.fit(checkpoint(encoder.transform(ordered).select("features", "actual", held_back)))
-        return PipelineModel([encoder, trees])
+        encoder = DesignEncoder.of(design, maxIndicators=MAX_SEPARATE_INDICATORS)
+        arranged = self._arrange(dataset, task_count(design.n_rows))
+        rows = checkpoint(encoder.transform(arranged).select("features", "actual", "_held_back"))
+        booster = GBTRegressor(labelCol="actual", predictionCol="predicted", seed=self.seed, **self.tree_params)
+        booster.setMaxBins(max([booster.getMaxBins(), *[vocabulary.size + 1 for vocabulary in design.vocabularies]]))
+        if 0 < rows.where("_held_back").count() < design.n_rows:
+            booster.setValidationIndicatorCol("_held_back")
+        return PipelineModel([encoder, booster.fit(rows)])
+
+    def _arrange(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Mark the ``_held_back`` rows and give all an order of their own, as MLlib samples split points by order."""
+        keys = [name for name in GRAIN if name in rows.columns]
+        columns = list(dict.fromkeys([*self.layout.numeric, *self.layout.categorical, "actual", *keys]))
+        drawn = rows.select(*columns, uniform_draw(columns, self.seed, "boosting").alias("_draw"))
+        ordered = drawn.repartition(tasks, "_draw").sortWithinPartitions("_draw")
+        return ordered.withColumn("_held_back", F.col("_draw") < HELD_BACK_SHARE)

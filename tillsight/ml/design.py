@@ -4,6 +4,7 @@ A :class:`Layout` is the recipe. A :class:`Design` is that recipe with everythin
 rows; it works on one row at a time, so it serves batches and streams alike.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
@@ -150,17 +151,22 @@ class Design:
             rows = vocabulary.with_slot(rows, name)
         return rows
 
-    def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
-        """Add all inputs as one MLlib vector, sparse where that is smaller."""
+    def with_vector(self, rows: DataFrame, max_indicators: float = math.inf) -> DataFrame:
+        """Add all inputs as the MLlib vector ``features``, sparse where that is smaller.
+
+        A column with more than ``max_indicators`` takes up one categorical entry: the number of its set indicator.
+        """
         inputs = self.with_slots(self.with_terms(rows))
-        slots = [slot for slot, vocabulary in zip(self.slot_columns, self.vocabularies, strict=True) if vocabulary.size]
-        blocks = [f"{slot}_indicators" for slot in slots]
-        if slots:
+        sizes = {slot: vocabulary.size for slot, vocabulary in zip(self.slot_columns, self.vocabularies, strict=True)}
+        expanded = {slot: f"{slot}_indicators" for slot, size in sizes.items() if 0 < size <= max_indicators}
+        if expanded:
             # The slots carry their number of values, so this fit reads no rows. The last value sets nothing.
-            inputs = OneHotEncoder(inputCols=slots, outputCols=blocks, dropLast=True).fit(inputs).transform(inputs)
+            encoder = OneHotEncoder(inputCols=list(expanded), outputCols=list(expanded.values()), dropLast=True)
+            inputs = encoder.fit(inputs).transform(inputs)
+        blocks = [expanded.get(slot, slot) for slot, size in sizes.items() if size]
         parts = self._in_layout_order(self.layout.term_columns, blocks)
-        assembler = VectorAssembler(inputCols=parts, outputCol=name, handleInvalid="keep")
-        return assembler.transform(inputs).select(*rows.columns, name)
+        assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
+        return assembler.transform(inputs).select(*rows.columns, "features")
 
     def to_dict(self) -> dict[str, Any]:
         return asdict(self)

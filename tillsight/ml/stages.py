@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.ml.design import Design
@@ -30,8 +30,10 @@ class DesignStage(Model, DefaultParamsReadable, DefaultParamsWritable):
 class DesignEncoder(DesignStage):
     """Adds the design's inputs as the vector column ``features``."""
 
+    maxIndicators = Param(Params._dummy(), "maxIndicators", "the most indicators that a column is expanded into")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.design.with_vector(dataset)
+        return self.design.with_vector(dataset, self.getOrDefault(self.maxIndicators))
 
 
 class LinearModel(DesignStage):
@@ -59,12 +61,16 @@ class LinearModel(DesignStage):
         term_weights = {(): self.getOrDefault(self.intercept), **dict(zip(terms, weights, strict=False))}
         prediction, start = F.expr(_polynomial(term_weights, list(scaled))), len(terms)
         for vocabulary, slot in zip(design.vocabularies, design.slot_columns, strict=True):
-            by_slot = [*weights[start : start + vocabulary.size], 0.0]
-            prediction += F.get(F.split(F.lit(",".join(map(str, by_slot))), ",").cast("array<double>"), slot)
+            prediction += F.get(_constant_array([*weights[start : start + vocabulary.size], 0.0]), slot)
             start += vocabulary.size
         return inputs.select(*dataset.columns, F.nanvl(prediction, F.lit(None).cast("double")).alias("predicted"))
 
 
+def _constant_array(values: Sequence[float]) -> Column:
+    """An array literal that reaches the JVM as one text, where ``lit`` would make a call per value."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
+
+
 def _polynomial(weights: Mapping[tuple[int, ...], float], variables: Sequence[str]) -> str:
     """SQL for a weighted sum of products, with shared factors pulled out so that it stays shallow."""
     by_first_factor: dict[int, dict] = defaultdict(dict)
