@@ -6,10 +6,11 @@ from datetime import date
 
 import pytest
 
-from tests.data_sets import AWKWARD_TEXTS, HEADERS, RawCell, delivery, sheet_row, workbook, write_tables
+from tests.data_sets import AWKWARD_TEXTS, HEADERS, RawCell, delivery, feed_row, sheet_row, workbook, write_tables
 from tests.support import PlanRuns, assert_same_rows, records, tuples
 from tillsight.jobs import ingest
-from tillsight.schema import ROLLUP_GEOGRAPHY, SHEET_COLUMNS, TARGET
+from tillsight.runtime import local_frame
+from tillsight.schema import FEED_SCHEMA, ROLLUP_GEOGRAPHY, SHEET_COLUMNS, TARGET
 
 WORKBOOK_PLANS = ["scan_workbooks", "ingest_workbooks", "audit_workbooks", "schema_drift", "stream_workbook_ingest"]
 
@@ -127,15 +128,17 @@ def test_the_jobs_agree_with_each_other_on_the_delivered_workbooks(delivered):
     assert_same_rows(delivered.table("stream_workbook_ingest"), totals.reset_index())
 
 
-def test_a_rerun_replaces_the_table_and_what_was_left_out_is_listed(spark, tmp_path):
+def test_rows_keep_their_file_through_a_rerun_and_a_merge_and_what_was_left_out_is_listed(spark, tmp_path):
     folder, table = tmp_path / "in", f"{tmp_path}/facts"
     folder.mkdir()
-    rows = [HEADERS, *[list(row.values()) for row in MIXED]]
+    rows = [HEADERS, *[list(row.values()) for row in (*MIXED, sheet_row(upc="9"))]]
     (folder / "sales 2018.xlsx").write_bytes(workbook({"Weekly": rows}))
     (folder / "sales 2019.xlsx").write_bytes(FILES["a.xlsx"])
     for _ in range(2):
         stored = ingest.ingest_workbooks(spark, str(folder), table, sheet="Weekly")
-    assert tuples(stored.select("file_name", "source_year")) == [("sales 2018.xlsx", 2018)] * 2
+    assert tuples(stored.select("file_name", "source_year")) == [("sales 2018.xlsx", 2018)] * 3
+    merged = ingest.merge_restatements(local_frame(spark, [feed_row(1)], FEED_SCHEMA), table)
+    assert tuples(merged.select("file_name", "feed_id")) == [(None, 1), ("sales 2018.xlsx", None)]
     assert tuples(spark.read.parquet(ingest.quarantine_of(table, "rows")).select("time_label")) == [("soon",)]
     assert records(spark.read.json(ingest.quarantine_of(table, "files"))) == [
         {"file_name": "sales 2019.xlsx", "source_year": 2019, "status": "no_sheet", "reason": "no sheet named 'Weekly'"}

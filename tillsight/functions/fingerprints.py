@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 MASK_BITS = 63
 
 
-def null_mask(columns: Sequence[str]) -> Column:
-    """A whole number whose bit ``i`` is set where the column at place ``i`` is null."""
+def _mask_sql(columns: Sequence[str]) -> str:
     if len(columns) > MASK_BITS:
         raise ValueError(f"a null mask covers at most {MASK_BITS} columns")
-    return F.expr(" | ".join(f"IF(`{name}` IS NULL, {1 << place}L, 0L)" for place, name in enumerate(columns)))
+    return " | ".join(f"shiftleft(bigint(`{name}` IS NULL), {place})" for place, name in enumerate(columns))
+
+
+def null_mask(columns: Sequence[str]) -> Column:
+    """A whole number whose bit ``i`` is set where the column at place ``i`` is null."""
+    return F.expr(_mask_sql(columns))
 
 
 def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
@@ -21,4 +25,5 @@ def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
     Among a trillion different rows, the chance that any two share it is about 1e-15. Spark's hash skips
     nulls, so the null mask is hashed too: it tells (null, 1) from (1, null).
     """
-    return {f"_fingerprint_{half}": F.xxhash64(F.lit(half), null_mask(columns), *columns) for half in (1, 2)}
+    hashed = ", ".join([_mask_sql(columns), *[f"`{name}`" for name in columns]])
+    return {f"_fingerprint_{half}": F.expr(f"xxhash64({half}, {hashed})") for half in (1, 2)}

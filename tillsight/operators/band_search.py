@@ -1,9 +1,10 @@
-"""The step of a band median that runs inside a task: many searches in one leaf of cells."""
+"""The step of a band median that runs inside a task: many searches, each in the cells with its ``_key``."""
 
 import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with their work, so executors need no copy of the package.
@@ -15,11 +16,16 @@ def answer_searches(searches: pa.Table, cells: pa.Table, half_width: float) -> p
 
     A search that has descended knows its ``n_rows`` already, and has ``_skipped`` those in earlier leaves.
     """
-    cells = cells.sort_by("_at")
+    cells = cells.sort_by([("_key", "ascending"), ("_at", "ascending")])
     places, values, counts = (cells[name].to_numpy() for name in ("_at", "_value", "_count"))
     centers, sides, skipped = (searches[name].to_numpy() for name in ("_center", "_side", "_skipped"))
-    starts = np.searchsorted(places, centers - half_width, side="left")
-    ends = np.searchsorted(places, centers + half_width, side="right")
+
+    def located(rows: pa.Table, at: np.ndarray) -> np.ndarray:
+        """Pairs of a leaf's number and a place on the axis, which sort as the cells do."""
+        return np.rec.fromarrays([pc.index_in(rows["_key"], cells["_key"].unique()).fill_null(-1).to_numpy(), at])
+
+    starts = np.searchsorted(located(cells, places), located(searches, centers - half_width), side="left")
+    ends = np.searchsorted(located(cells, places), located(searches, centers + half_width), side="right")
 
     rows_before = _running_sum(counts)
     n_rows = np.maximum(searches["n_rows"].fill_null(0).to_numpy(), rows_before[ends] - rows_before[starts])

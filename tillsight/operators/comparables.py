@@ -9,7 +9,7 @@ fall under each branch.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillsight.operators.band_search import answer_searches
@@ -114,21 +114,27 @@ def _descend(
 
 
 def _search_leaves(
-    searches: DataFrame, leaves: DataFrame, by: Sequence[str], half_width: float, searches_per_task: int
+    searches: DataFrame, leaves: DataFrame, by: Sequence[str], half_width: float, bundle_rows: int
 ) -> DataFrame:
-    """Bring each search together with its leaf. A leaf with many searches is copied, and they are shared out."""
+    """Bring each search together with its leaf, in bundles of about ``bundle_rows`` cells and searches.
+
+    Small leaves share a bundle. A leaf with more searches than that is copied, and they are shared out.
+    """
     leaf = [*by, "_node"]
-    demand = searches.groupBy(*leaf).agg(F.ceil(F.count("*") / searches_per_task).alias("_copies"))
+    demand = searches.groupBy(*leaf).agg(F.ceil(F.count("*") / bundle_rows).alias("_copies"))
     crowded, copies = checkpoint(demand.where("_copies > 1")), F.coalesce("_copies", F.lit(1))
     shared_out = attach(searches, crowded, leaf).withColumn("_copy", F.pmod(F.xxhash64("_center"), copies))
     copied = attach(leaves.withColumnRenamed("_leaf", "_node"), crowded, leaf).withColumn(
         "_copy", F.explode(F.sequence(F.lit(0), copies - 1))
     )
-    # Fresh aliases let Spark tell the two sides apart, as the searches descend from the cells.
-    copied = copied.selectExpr(*[f"{name} AS {name}" for name in copied.columns])
+    n_bundles = 1 + searches.select().union(leaves.select()).count() // bundle_rows
+
+    def bundled(rows: DataFrame, *columns: str) -> GroupedData:
+        keyed = rows.select(*columns, F.to_json(F.struct(*leaf, "_copy")).alias("_key"))
+        return keyed.withColumn("_bundle", F.pmod(F.xxhash64("_key"), n_bundles)).groupBy("_bundle")
+
     answers = searches.selectExpr(*by, "_center", "n_rows", "double(NULL) AS _value").schema
-    return (
-        shared_out.groupBy(*leaf, "_copy")
-        .cogroup(copied.groupBy(*leaf, "_copy"))
-        .applyInArrow(lambda asked, cells: answer_searches(asked, cells, half_width).select(answers.names), answers)
+    both = bundled(shared_out, *searches.columns).cogroup(bundled(copied, "_at", "_value", "_count"))
+    return both.applyInArrow(
+        lambda asked, cells: answer_searches(asked, cells, half_width).select(answers.names), answers
     )

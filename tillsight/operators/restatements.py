@@ -36,6 +36,5 @@ def unmergeable_rows(feed: DataFrame) -> DataFrame:
 def newer_versions(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The feed's current versions that are newer than what the fact table holds for their key."""
     merged_before = stored.where(F.col("source_year").isNull() & F.col("feed_id").isNotNull())
-    arriving = keyed_versions(feed).withColumn("source_year", F.lit(None).cast("int"))
-    winners = latest_versions(arriving.unionByName(merged_before))
+    winners = latest_versions(keyed_versions(feed).unionByName(merged_before, allowMissingColumns=True))
     return winners.join(merged_before, [*GRAIN, "feed_id"], "left_anti").select(*stored.columns)

@@ -36,7 +36,7 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the feed's new and restated weeks have been merged into it."""
     feed = inputs.table(spark, data_dir, "pos_feed")
-    return ingest.merge_restatements(feed, _built_table(spark, data_dir)).drop("issued_at")
+    return ingest.merge_restatements(feed, _built_table(spark, data_dir)).drop("file_name", "issued_at")
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

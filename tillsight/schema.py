@@ -111,7 +111,7 @@ WORKBOOK_FACT_SCHEMA = struct_of(file_name=StringType(), source_year=IntegerType
 FEED_SCHEMA = struct_of(feed_id=LongType(), issued_at=TimestampType(), **_RAW_TYPES)
 CLEAN_FEED_SCHEMA = struct_of(feed_id=LongType(), issued_at=TimestampType(), **_CLEAN_TYPES)
 VERSIONED_FACT_SCHEMA = struct_of(
-    feed_id=LongType(), issued_at=TimestampType(), source_year=IntegerType(), **_CLEAN_TYPES
+    file_name=StringType(), feed_id=LongType(), issued_at=TimestampType(), source_year=IntegerType(), **_CLEAN_TYPES
 )
 
 REQUEST_SCHEMA = struct_of(request_id=LongType(), received_at=TimestampType(), body=StringType())

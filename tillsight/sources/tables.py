@@ -39,7 +39,7 @@ def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], *
     """
     (
         rows.hint("rebalance", *partition_by)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .write.options(**files.MARK_SUCCESS, partitionOverwriteMode="dynamic" if keep_others else "static")
         .parquet(path, mode="overwrite", partitionBy=list(partition_by))
     )
 
@@ -72,48 +72,46 @@ class StoredTable:
         if update is None:
             return stored
         staged = read_stored(self.spark, update["staged"], self.schema)
-        return stored.where(~self._partition().isin(update["partitions"])).unionByName(staged)
+        return stored.where(~self._partition().isin(update["filled"] + update["emptied"])).unionByName(staged)
 
     def overwrite(self, rows: DataFrame) -> None:
         write_partitioned(rows, self.path, self.partition_by)
 
-    def replace_partition(self, value: int, rows: DataFrame) -> None:
-        """Replace everything stored under one value of the first partition column by ``rows``.
-
-        The rows must not be read from this table. A stopped call is repaired by calling again.
-        """
-        self._require_finished()
+    def replace_partitions(self, chosen: Column, rows: DataFrame) -> None:
+        """Replace the partitions that a condition on the partition columns picks by ``rows``, which satisfy it too."""
         self._publish_pending_update()
-        first, *rest = self.partition_by
-        write_partitioned(rows.drop(first), f"{self.path}/{first}={value}", rest)
+        self._swap(self._partitions_of(self.read().where(chosen)), rows)
 
     def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
         """Let each row of ``updates`` take the place of all stored rows with its key, or add it.
 
-        Only partitions that lose or gain a row are rewritten. Their new content is first staged in
-        the shared folder and noted in a journal, so a stop at any point loses nothing. ``updates``
-        is read several times and should be a stored result.
+        Only partitions that lose or gain a row are rewritten. ``updates`` is read several times and should
+        be a stored result.
         """
         self._publish_pending_update()
         stored, update_keys = self.read(), updates.select(*keys)
         losing = stored.join(update_keys, list(keys), "left_semi")
-        touched = losing.select(*self.partition_by).unionByName(updates.select(*self.partition_by))
-        partitions = self._partitions_of(touched)
-        if not partitions:
-            return
-        kept = stored.where(self._partition().isin(partitions)).join(update_keys, list(keys), "left_anti")
+        touched = self._partitions_of(losing.select(*self.partition_by).unionByName(updates.select(*self.partition_by)))
+        if touched:
+            kept = stored.where(self._partition().isin(touched)).join(update_keys, list(keys), "left_anti")
+            self._swap(touched, kept.unionByName(updates))
+
+    def _swap(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Stage the new content in the shared folder and note it in a journal first, so that a stop loses nothing."""
         staged = work_folder(self.spark, "update")
-        kept.unionByName(updates).write.parquet(staged)
-        self._note({"staged": staged, "partitions": partitions})
+        rows.write.parquet(staged)
+        filled = self._partitions_of(read_stored(self.spark, staged, self.schema))
+        self._note({"staged": staged, "filled": filled, "emptied": sorted(set(partitions) - set(filled))})
         self._publish_pending_update()
 
     def _publish_pending_update(self) -> None:
         update = self._pending_update()
         if update is None:
             return
-        staged = read_stored(self.spark, update["staged"], self.schema)
+        # The update may have been made under a wider schema than this one, and keeps all its columns.
+        staged = self.spark.read.parquet(update["staged"])
         write_partitioned(staged, self.path, self.partition_by, keep_others=True)
-        for emptied in set(update["partitions"]) - set(self._partitions_of(staged)):
+        for emptied in update["emptied"]:
             staged.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{emptied}", mode="overwrite")
         self._note(None)
 

@@ -70,7 +70,8 @@ class BatchLog:
     schema: StructType
 
     def append(self, folder: str, rows: DataFrame, batch: int) -> None:
-        rows.selectExpr(*self.schema.names).write.parquet(self._partition(folder, batch), mode="overwrite")
+        writer = rows.selectExpr(*self.schema.names).write.options(**files.MARK_SUCCESS)
+        writer.parquet(self._partition(folder, batch), mode="overwrite")
 
     def holds(self, spark: SparkSession, folder: str, batch: int) -> bool:
         return files.is_finished(spark, self._partition(folder, batch))
