@@ -1,4 +1,4 @@
-"""Every plan against its SQL statement, and every plan on tables without rows."""
+"""Plans against their SQL statements: all on awkward rows, and where it matters on many rows and on none."""
 
 import importlib
 import importlib.util
@@ -14,42 +14,89 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-PLANS_UNDER_TEST = [name for name in PLANS if statement_of(name)]
-UNSTATED = [name for name in PLANS if name not in (*PLANS_UNDER_TEST, "first_study")]
-
-# How many rows the plans without a statement give for tables without rows, where that is not 0.
+STATED = [name for name in PLANS if statement_of(name)]
+
+# Plans with a threshold, a ranking or a kind of flaw that only the delivered tables reach.
+SIZE_MATTERS = [
+    "merge_restatements",
+    "cleaning_effects",
+    "brand_map",
+    "describe_measures",
+    "write_marts",
+    "top_brands",
+    "top_brand_rows",
+    "anova_by_year",
+    "brand_year_shifts",
+    "onehot_infrequent",
+    "dummies",
+    "design_matrix",
+    "residual_intervals",
+    "model_leaderboard",
+    "validate_requests",
+    "comparable_median",
+    "unseen_levels",
+]
+
+# Plans that total, divide, fit or store something, and so could stumble over tables without rows.
+EMPTINESS_MATTERS = [
+    "merge_restatements",
+    "audit_raw",
+    "grain_profile",
+    "target_profile",
+    "describe_measures",
+    "write_marts",
+    "overview_kpis",
+    "elasticity_endpoints",
+    "anova_table",
+    "corr_matrix",
+    "dummies",
+    "design_matrix",
+    "mean_baseline",
+    "residual_diagnostics",
+    "run_metrics",
+    "comparable_median",
+    "stream_regional_mart",
+]
+
+# The same for plans without a statement, with the number of rows that they then give.
 ROWS_FROM_NOTHING = {
+    "full_run": 1,
+    "ingest_workbooks": 0,
     "approx_grain_profile": 1,
-    "eda_summary": 1,
     "vif_report": 8,
+    "sample_rows": 0,
+    "fit_ridge": 0,
     "fit_lasso": 1,
-    "fit_elasticnet": 1,
     "kfold_cv": 7,
     "leakage_gap": 2,
-    "model_export": 1,
-    "train_and_select": 5,
-    "full_run": 1,
+    "lasso_cv": 0,
+    "score_stream": 0,
 }
 
 
-@pytest.mark.parametrize("name", PLANS_UNDER_TEST)
-def test_plan_matches_its_sql(data, name):
-    assert_matches_sql(data.table(name), statement_of(name), data.folder)
+@pytest.mark.parametrize("name", STATED)
+def test_plan_matches_its_sql_on_awkward_rows(awkward, name):
+    assert_matches_sql(awkward.start(STATED).table(name), statement_of(name), awkward.folder)
     for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in data.physical_plan(name)
+        assert slow_step not in awkward.physical_plan(name)
 
 
-@pytest.mark.parametrize("name", PLANS_UNDER_TEST)
-def test_plan_matches_its_sql_without_rows(empty, name):
-    assert_matches_sql(empty.start(PLANS).table(name), statement_of(name), empty.folder)
+@pytest.mark.parametrize("name", SIZE_MATTERS)
+def test_plan_matches_its_sql_on_the_delivered_tables(delivered, name):
+    assert_matches_sql(delivered.start(SIZE_MATTERS).table(name), statement_of(name), delivered.folder)
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_other_plans_invent_no_figures_without_rows(empty, name):
-    rows = records(empty.start(UNSTATED).table(name))
-    assert len(rows) == ROWS_FROM_NOTHING.get(name, 0)
+@pytest.mark.parametrize("name", ROWS_FROM_NOTHING)
+def test_plan_invents_no_figures_without_rows(empty, name):
+    rows = records(empty.start([*ROWS_FROM_NOTHING, "first_study", *EMPTINESS_MATTERS]).table(name))
+    assert len(rows) == ROWS_FROM_NOTHING[name]
     assert not [value for row in rows for value in row.values() if isinstance(value, float)]
 
 
+@pytest.mark.parametrize("name", EMPTINESS_MATTERS)
+def test_plan_matches_its_sql_without_rows(empty, name):
+    assert_matches_sql(empty.table(name), statement_of(name), empty.folder)
+
+
 def test_the_study_finds_nothing_without_rows(empty):
     assert not any(row["value"] for row in records(empty.table("first_study")))

@@ -22,7 +22,7 @@ from tillsight.operators.selection import LeakageError, select_features
 from tillsight.runtime import in_parallel, local_frame
 from tillsight.schema import FEATURES, LEAKAGE_COLUMNS, NUMERIC_FEATURES, REQUEST_SCHEMA, RUN_METRICS, TARGET
 
-SETTINGS = TrainingSettings(min_frequency=300)
+SETTINGS = TrainingSettings(min_frequency=300, max_trees=2)
 LINEAR_ONLY = TrainingSettings(models=("ridge", "polynomial"), min_frequency=300, folds=2)
 
 
@@ -34,8 +34,7 @@ def small_forest(**tree_params) -> BoostedTrees:
 def trained(sales, tmp_path_factory):
     """The folder and the comparison of a training with all five candidates."""
     folder = str(tmp_path_factory.mktemp("training"))
-    candidates = {**SETTINGS.candidates(), "hist_gbr": small_forest()}
-    return folder, to_pandas(training.train_and_select(sales, folder, SETTINGS, candidates)).set_index("model_name")
+    return folder, to_pandas(training.train_and_select(sales, folder, SETTINGS)).set_index("model_name")
 
 
 def test_the_trees_beat_the_ridge_regression_on_the_delivered_holdout(delivered):

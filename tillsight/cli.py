@@ -56,6 +56,7 @@ def _settings(args: Arguments) -> training.TrainingSettings:
         test_year=args.test_year,
         folds=args.folds,
         seed=args.seed,
+        max_trees=args.max_trees,
     )
 
 
@@ -149,6 +150,7 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--test-year", type=int, default=defaults.test_year, help="the first year that is held out")
     command.add_argument("--folds", type=int, default=defaults.folds)
     command.add_argument("--seed", type=int, default=defaults.seed)
+    command.add_argument("--max-trees", type=int, default=defaults.max_trees, help="the most trees that are boosted")
     command.add_argument(
         "--min-frequency",
         type=float,

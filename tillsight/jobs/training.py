@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.jobs.tracking import next_batch_id, record_runs
+from tillsight.ml.boosting import MAX_TREES
 from tillsight.ml.candidates import MODEL_NAMES, candidate_models
 from tillsight.ml.design import MIN_FREQUENCY
 from tillsight.ml.export import save_export, verify_export
@@ -55,6 +56,7 @@ class TrainingSettings:
     test_year: int = TEST_YEAR
     folds: int = FOLDS
     seed: int = SEED
+    max_trees: int = MAX_TREES
 
     def __post_init__(self) -> None:
         refuse_leakage(self.features)
@@ -67,7 +69,7 @@ class TrainingSettings:
 
     def candidates(self) -> dict[str, Estimator]:
         """The chosen models, unfitted, by name."""
-        known = candidate_models(self.numeric, self.categorical, self.min_frequency, self.seed)
+        known = candidate_models(self.numeric, self.categorical, self.min_frequency, self.seed, self.max_trees)
         return {name: known[name] for name in self.models}
 
     def split(self, facts: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

@@ -16,9 +16,11 @@ from tillsight.operators.sampling import SEED
 from tillsight.runtime import checkpoint
 from tillsight.schema import GRAIN
 
+MAX_TREES = 300
+
 # Boosting stops before ``maxIter`` only once the error on the held-back rows stops falling.
 TREE_PARAMS = {
-    "maxIter": 300,
+    "maxIter": MAX_TREES,
     "maxDepth": 8,
     "stepSize": 0.1,
     "minInstancesPerNode": 20,

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.ml import Estimator
 
-from tillsight.ml.boosting import BoostedTrees
+from tillsight.ml.boosting import MAX_TREES, BoostedTrees
 from tillsight.ml.design import MIN_FREQUENCY, Layout
 from tillsight.ml.linear import LinearRegressor, Penalty
 from tillsight.operators.sampling import SEED
@@ -36,6 +36,7 @@ def candidate_models(
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
     min_frequency: float = MIN_FREQUENCY,
     seed: int = SEED,
+    max_trees: int = MAX_TREES,
 ) -> dict[str, Estimator]:
     """The unfitted candidates by name. Each reads raw features and ``actual``, and its model adds ``predicted``."""
     layouts = input_layouts(numeric, categorical, min_frequency)
@@ -44,5 +45,5 @@ def candidate_models(
         "lasso": LinearRegressor(layouts["linear"], Penalty(l1=1.0)),
         "elasticnet": LinearRegressor(layouts["linear"], Penalty.elastic_net(1.0, l1_ratio=0.5)),
         "polynomial": LinearRegressor(layouts["polynomial"], Penalty(ridge=10.0)),
-        "hist_gbr": BoostedTrees(layouts["tree"], seed),
+        "hist_gbr": BoostedTrees(layouts["tree"], seed, maxIter=max_trees),
     }

@@ -74,10 +74,13 @@ def with_brand(rows: DataFrame) -> DataFrame:
     return rows.withColumn("brand", brand_token(F.col("product_description")))
 
 
+def _with_fact_columns(rows: DataFrame) -> DataFrame:
+    return with_brand(with_calendar(cast_storage_types(fill_measures(rows))))
+
+
 def conform(rows: DataFrame) -> DataFrame:
     """Give rows with a readable week label the types and derived columns of the fact table."""
-    dated = with_calendar(cast_storage_types(fill_measures(rows)))
-    return with_brand(dated.where(F.col("week_ending").isNotNull()))
+    return _with_fact_columns(rows).where(F.col("week_ending").isNotNull())
 
 
 def unreadable_labels(rows: DataFrame) -> DataFrame:
@@ -98,8 +101,10 @@ def clean_columns(raw: DataFrame, columns: Sequence[Column | str], keep_rollup:
     does that in their place, so the shuffle carries about a quarter of the bytes.
     """
     marks = fingerprint(raw.columns)
-    marked = (raw if keep_rollup else drop_rollup(raw)).withColumns(marks)
-    return conform(marked).select(*columns, *marks).distinct().drop(*marks)
+    marked = _with_fact_columns((raw if keep_rollup else drop_rollup(raw)).withColumns(marks))
+    # Undated rows are dropped last. A filter ahead of the shuffle would parse every label a second time.
+    distinct = marked.groupBy(*columns, *marks).agg(F.count("week_ending").alias("_dated"))
+    return distinct.where("_dated > 0").drop("_dated", *marks)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:

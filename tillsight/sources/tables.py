@@ -32,13 +32,17 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
-def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], *, keep_others: bool = False) -> None:
+def write_partitioned(
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), *, keep_others: bool = False
+) -> None:
     """Replace a table, or with ``keep_others`` only those partitions for which there are rows.
 
     The rebalance gives well-sized files: adaptive execution merges small partitions and splits hot ones.
+    Within a file, a filter on the ``sort_by`` columns can skip most pages.
     """
     (
         rows.hint("rebalance", *partition_by)
+        .sortWithinPartitions(*partition_by, *sort_by)
         .write.options(**files.MARK_SUCCESS, partitionOverwriteMode="dynamic" if keep_others else "static")
         .parquet(path, mode="overwrite", partitionBy=list(partition_by))
     )
@@ -60,6 +64,7 @@ class StoredTable:
     path: str
     schema: StructType
     partition_by: tuple[str, ...]
+    sort_by: tuple[str, ...] = ()
 
     def is_finished(self) -> bool:
         return files.is_finished(self.spark, self.path)
@@ -75,7 +80,7 @@ class StoredTable:
         return stored.where(~self._partition().isin(update["filled"] + update["emptied"])).unionByName(staged)
 
     def overwrite(self, rows: DataFrame) -> None:
-        write_partitioned(rows, self.path, self.partition_by)
+        write_partitioned(rows, self.path, self.partition_by, self.sort_by)
 
     def replace_partitions(self, chosen: Column, rows: DataFrame) -> None:
         """Replace the partitions that a condition on the partition columns picks by ``rows``, which satisfy it too."""
@@ -110,7 +115,7 @@ class StoredTable:
             return
         # The update may have been made under a wider schema than this one, and keeps all its columns.
         staged = self.spark.read.parquet(update["staged"])
-        write_partitioned(staged, self.path, self.partition_by, keep_others=True)
+        write_partitioned(staged, self.path, self.partition_by, self.sort_by, keep_others=True)
         for emptied in update["emptied"]:
             staged.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{emptied}", mode="overwrite")
         self._note(None)

@@ -3,6 +3,7 @@
 All three give rows of ``file_name``, ``source_year`` and ``content``, which :func:`decode_workbooks` opens.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -56,11 +57,11 @@ def _identified(found: DataFrame) -> DataFrame:
 def unpack_workbooks(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:
     """Lay the rows of an archive table out as ``folder/[subfolder/]source_year=<year>/<name>``.
 
-    The executors do the writing. Names are percent-encoded, so that none can leave the folder or be
-    hidden from Spark's listing.
+    The executors do the writing, and a file gets its name only once it is whole, so a lost or repeated task
+    does no harm. Names are percent-encoded, so that none can leave the folder or be hidden from Spark's listing.
     """
     files.make_folder(archive.sparkSession, folder)
-    location = files.full_uri(archive.sparkSession, folder)
+    location = files.full_uri(archive.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(location)
@@ -70,9 +71,11 @@ def unpack_workbooks(archive: DataFrame, folder: str, subfolder: Column | None =
                 name = f"%{ord(name[0]):X}{name[1:]}" if name.startswith((".", "_")) else name
                 year_folder = f"{root}/{workbook['place']}"
                 file_system.create_dir(year_folder)
-                with file_system.open_output_stream(f"{year_folder}/{name}", compression=None) as target:
+                draft = f"{year_folder}/.{uuid.uuid4().hex}"
+                with file_system.open_output_stream(draft) as target:
                     # Spark skips files without bytes, and an empty delivery has to be refused, not missed.
                     target.write(workbook["content"] or b"\0")
+                file_system.move(draft, f"{year_folder}/{name}")
             yield batch.select(["file_name"])
 
     year = F.concat(F.lit("source_year="), F.col("source_year").cast("string"))
