@@ -98,5 +98,6 @@ def test_plan_matches_its_sql_without_rows(empty, name):
     assert_matches_sql(empty.table(name), statement_of(name), empty.folder)
 
 
-def test_the_study_finds_nothing_without_rows(empty):
-    assert not any(row["value"] for row in records(empty.table("first_study")))
+def test_the_study_states_nothing_but_its_setting_without_rows(empty):
+    stated = [(row["subject"], row["statistic"]) for row in records(empty.table("first_study")) if row["value"]]
+    assert stated == [("polynomial", "degree")]

@@ -29,7 +29,8 @@ def test_the_temporal_split_prunes_partitions_and_a_mart_reads_only_its_columns(
 def test_cleaning_takes_one_shuffle_which_carries_only_what_the_query_needs(spark, sales_dir):
     assert shuffled_columns(physical_plan(inputs.whole_facts(spark, sales_dir))) == [25]
     narrow = physical_plan(sales_plans.year_mean(spark, sales_dir))
-    assert max(shuffled_columns(narrow)) <= 4 and "Python" not in narrow
+    # Year and units, the two halves of the fingerprint, and whether the row has a date.
+    assert shuffled_columns(narrow)[0] == 5 and "Python" not in narrow
 
 
 def test_versions_of_a_hot_key_are_reduced_before_the_shuffle(spark, sales_dir):

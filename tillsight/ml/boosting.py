@@ -41,7 +41,7 @@ def task_count(n_rows: int) -> int:
     count depends on the rows alone, which makes the model the same on a cluster of any size. It is a
     power of two, as numbers of cores tend to be.
     """
-    wanted = max(1.0, math.sqrt(n_rows / 15_000), n_rows / 1_000_000)
+    wanted = max(1.0, math.sqrt(n_rows / 20_000), n_rows / 1_000_000)
     return 2 ** round(math.log2(wanted))
 
 

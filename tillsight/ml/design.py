@@ -100,8 +100,7 @@ class Vocabulary:
             table = pa.table({"_level": self.levels, "_number": range(len(self.levels))})
             looked_up = rows.join(lookup_frame(rows.sparkSession, table), level == F.col("_level"), "left")
             slot = F.col("_number")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.size + 1}}
-        numbered = F.coalesce(slot, F.lit(len(self.levels))).cast("int").alias(name, metadata=nominal)
+        numbered = F.coalesce(slot, F.lit(len(self.levels))).cast("int").alias(name)
         return looked_up.select("*", numbered).drop("_level", "_number")
 
 
@@ -156,8 +155,12 @@ class Design:
 
         A column with more than ``max_indicators`` takes up one categorical entry: the number of its set indicator.
         """
-        inputs = self.with_slots(self.with_terms(rows))
         sizes = {slot: vocabulary.size for slot, vocabulary in zip(self.slot_columns, self.vocabularies, strict=True)}
+        inputs = self.with_slots(self.with_terms(rows))
+        for slot, size in sizes.items():
+            # MLlib heeds the mark of a category only on a column of doubles.
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            inputs = inputs.withColumn(slot, F.col(slot).cast("double")).withMetadata(slot, nominal)
         expanded = {slot: f"{slot}_indicators" for slot, size in sizes.items() if 0 < size <= max_indicators}
         if expanded:
             # The slots carry their number of values, so this fit reads no rows. The last value sets nothing.

@@ -4,6 +4,8 @@ from tillsight.plans.inputs_sql import USABLE, binned
 from tillsight.schema import RUN_METRICS as METRIC_NAMES
 
 _QUINTILES = f"quintiles AS ({binned('usable', 'predicted', 5, ['model_name'])})"
+# DuckDB would fold ``isnan`` to false here, going by Parquet statistics that leave NaN out.
+_UNLESS_NAN = "CASE WHEN isfinite(metric_value) OR isinf(metric_value) THEN metric_value END"
 _LATEST = "first(logged ORDER BY logged_at DESC, logged DESC NULLS LAST)"
 _METRICS = ", ".join(f"{_LATEST} FILTER (metric = '{name}') AS {name}" for name in METRIC_NAMES)
 _RANKING = "PARTITION BY batch_id ORDER BY r2 DESC NULLS LAST, started_at, run_id"
@@ -74,7 +76,7 @@ FROM usable GROUP BY model_name
 RUN_METRICS = f"""
 SELECT * FROM training_runs LEFT JOIN (
     SELECT run_id, {_METRICS}
-    FROM (SELECT *, CASE WHEN NOT isnan(metric_value) THEN metric_value END AS logged FROM metric_log)
+    FROM (SELECT *, {_UNLESS_NAN} AS logged FROM metric_log)
     GROUP BY run_id
 ) USING (run_id)
 """
