@@ -1,4 +1,4 @@
-"""Streaming jobs that crash after writing a micro-batch but before committing it."""
+"""Streaming jobs under floods of copies, and crashing after writing a micro-batch but before committing it."""
 
 from collections.abc import Callable
 from datetime import date
@@ -14,6 +14,7 @@ from tillsight.operators.cleaning import clean_rows
 from tillsight.runtime import local_frame, materialize
 from tillsight.schema import EXTRACT_SCHEMA, FEED_SCHEMA, PREDICTION_SCHEMA, ROLLUP_GEOGRAPHY
 from tillsight.streaming import feed, scoring
+from tillsight.streaming.micro_batches import COPY_LANES
 
 # The second portion resends a record and brings an older version of the first one's key.
 PORTIONS = [
@@ -43,6 +44,13 @@ def test_each_record_is_stored_once(spark, deliver_with_crashes):
     assert tuples(feed.QUARANTINED_FEED.read(spark, folder).select("feed_id", "time_label")) == [(2, "soon")]
 
 
+def test_the_copies_of_a_hot_record_are_thinned_out_before_they_meet(spark, tmp_path):
+    write_parquet(tmp_path / "landing" / "flood.parquet", [feed_row(1)] * 5 * COPY_LANES, FEED_SCHEMA)
+    query = feed.start_clean_feed(spark, f"{tmp_path}/landing", f"{tmp_path}/out", {"availableNow": True})
+    query.awaitTermination()
+    assert sorted(step.numRowsUpdated for step in query.recentProgress[0].stateOperators) == [1, COPY_LANES]
+
+
 def test_a_replayed_micro_batch_is_not_counted_twice(spark, deliver_with_crashes):
     folder = deliver_with_crashes(partial(feed.start_feed_audit, spark), PORTIONS, FEED_SCHEMA)
     assert tuples(feed.read_feed_audit(spark, folder)) == [

@@ -16,7 +16,7 @@ from tillsight.operators.restatements import keyed_versions, latest_versions
 from tillsight.runtime import collect_bounded
 from tillsight.schema import CLEAN_FEED_SCHEMA, FEED_SCHEMA, GRAIN, TARGET, struct_of
 from tillsight.sources.tables import read_stored
-from tillsight.streaming.micro_batches import BatchLog, Trigger, fan_out, start, watch_folder
+from tillsight.streaming.micro_batches import BatchLog, Trigger, fan_out, first_arrivals, start, watch_folder
 
 CLEAN_FEED = BatchLog("clean", CLEAN_FEED_SCHEMA)
 QUARANTINED_FEED = BatchLog("quarantine", StructType([*FEED_SCHEMA, *struct_of(reason=StringType())]))
@@ -45,7 +45,7 @@ _STARTING_POINT = -1
 
 def start_clean_feed(spark: SparkSession, landing: str, folder: str, trigger: Trigger = None) -> StreamingQuery:
     """Store each regional record once, cleaned in :data:`CLEAN_FEED` or as it came in :data:`QUARANTINED_FEED`."""
-    records = drop_rollup(watch_folder(spark, landing, FEED_SCHEMA)).dropDuplicates(["feed_id"])
+    records = first_arrivals(drop_rollup(watch_folder(spark, landing, FEED_SCHEMA)), "feed_id")
     return start(records, folder, fan_out(folder, {CLEAN_FEED: conform, QUARANTINED_FEED: unreadable_labels}), trigger)
 
 
@@ -60,7 +60,7 @@ def start_feed_audit(spark: SparkSession, landing: str, folder: str, trigger: Tr
         F.col("unit_sales_any_merch").isNull().alias("null_promotions"),
     )
     # A record's first arrival is counted with its id and flaws, and every arrival once more without them.
-    events = checked.dropDuplicates(["feed_id"]).unionByName(checked.select("issue_date"), allowMissingColumns=True)
+    events = first_arrivals(checked, "feed_id").unionByName(checked.select("issue_date"), allowMissingColumns=True)
     counts = events.groupBy("issue_date").agg(
         F.count_if(F.col("feed_id").isNull()).alias("rows_raw"),
         F.count("feed_id").alias("n_records"),

@@ -21,6 +21,9 @@ from tillsight.sources.tables import read_stored
 
 FILES_PER_BATCH = 10_000
 
+# The copies of one record are spread over up to this many tasks.
+COPY_LANES = 1024
+
 # No record is ever too late, so keys are remembered for good. RocksDB keeps them off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,6 +45,16 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     )
 
 
+def first_arrivals(watched: DataFrame, key: str) -> DataFrame:
+    """Of the rows of :func:`watch_folder`, one per key, however late or often it arrives.
+
+    Unlike in a batch, Spark merges no copies before it shuffles a stream. So they are first thinned out in
+    lanes, chosen by a row's place in its file, which is the same when a task is retried.
+    """
+    laned = watched.withColumn("_lane", F.col("_metadata.row_index") % COPY_LANES)
+    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+
+
 def start(stream: DataFrame, folder: str, write: BatchWriter, trigger: Trigger, mode: str = "append") -> StreamingQuery:
     """Start a query that keeps its progress with its outputs, under ``folder``, and resumes from there."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")

@@ -8,10 +8,10 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 from tillsight.jobs.scoring import SCORED_SCHEMA
 from tillsight.ml.export import load_export
 from tillsight.ml.scoring import score_requests
-from tillsight.operators.requests import distinct_requests, rejected_requests, valid_requests, validate_requests
+from tillsight.operators.requests import rejected_requests, valid_requests, validate_requests
 from tillsight.operators.residuals import error_figures, usable_rows
 from tillsight.schema import PREDICTION_SCHEMA, REQUEST_SCHEMA, struct_of
-from tillsight.streaming.micro_batches import BatchLog, Trigger, fan_out, start, watch_folder
+from tillsight.streaming.micro_batches import BatchLog, Trigger, fan_out, first_arrivals, start, watch_folder
 
 SCORED = BatchLog("scored", SCORED_SCHEMA)
 REJECTED = BatchLog("rejected", StructType([*REQUEST_SCHEMA, *struct_of(errors=StringType())]))
@@ -28,7 +28,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Answer each request once, in :data:`SCORED` or :data:`REJECTED`. The model is loaded once per start."""
     export = load_export(spark, export_path)
-    requests = distinct_requests(watch_folder(spark, landing, REQUEST_SCHEMA))
+    requests = first_arrivals(watch_folder(spark, landing, REQUEST_SCHEMA), "request_id")
     answers = score_requests(validate_requests(requests), export)
     return start(answers, folder, fan_out(folder, {SCORED: valid_requests, REJECTED: rejected_requests}), trigger)
 
