@@ -11,8 +11,11 @@ from tillsight.session import build_session
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "5g",
-    # Thousands of tiny queries are over before the optimizing compiler could pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g",
+    # The tests run thousands of tiny queries, whose time goes into building and compiling plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Small inputs take the paths of large ones: no merged partitions and no automatic broadcasts.

@@ -6,6 +6,7 @@ import pytest
 
 from tests.data_sets import request_body, request_row, write_parquet
 from tillsight.cli import main
+from tillsight.plans.catalog import PLANS
 from tillsight.schema import REQUEST_SCHEMA
 from tillsight.streaming.scoring import read_answers
 
@@ -40,6 +41,13 @@ def test_a_plan_is_shown_or_written(spark, run, sales_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/top").count() == 3
 
 
+def test_the_help_says_what_each_plan_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["plan", "--help"])
+    shown = capsys.readouterr().out
+    assert all(plan.__doc__ in shown for plan in PLANS.values())
+
+
 def test_a_bad_input_ends_with_its_reason(spark, tmp_path, caplog):
     assert main(["analyse", "--table", f"{tmp_path}/absent", "--out", str(tmp_path)]) == 1
     assert "no finished table" in caplog.text

@@ -48,7 +48,9 @@ def test_the_copies_of_a_hot_record_are_thinned_out_before_they_meet(spark, tmp_
     write_parquet(tmp_path / "landing" / "flood.parquet", [feed_row(1)] * 5 * COPY_LANES, FEED_SCHEMA)
     query = feed.start_clean_feed(spark, f"{tmp_path}/landing", f"{tmp_path}/out", {"availableNow": True})
     query.awaitTermination()
-    assert sorted(step.numRowsUpdated for step in query.recentProgress[0].stateOperators) == [1, COPY_LANES]
+    steps = query.recentProgress[0].stateOperators
+    assert sorted(step.numRowsUpdated for step in steps) == [1, COPY_LANES]
+    assert all("rocksdbPutCount" in step.customMetrics for step in steps)
 
 
 def test_a_replayed_micro_batch_is_not_counted_twice(spark, deliver_with_crashes):

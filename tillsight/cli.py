@@ -190,7 +190,9 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running and look this often, such as '1 minute'; else stop when done")
 
     plan = add("plan", _plan)
-    plan.add_argument("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s")
+    plan.add_argument("name", choices=sorted(PLANS), metavar="NAME", help="one of the plans below")
+    plan.formatter_class = argparse.RawDescriptionHelpFormatter
+    plan.epilog = "\n".join(f"{name:26}{function.__doc__}" for name, function in PLANS.items())
     plan.add_argument("--data", required=True, help="a folder of tables stored as <name>.parquet")
     plan.add_argument("--out", help="a new folder for the result as Parquet; else its first rows are shown")
 

@@ -4,8 +4,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# The write option that asks for that marker, also on a cluster that has it turned off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The write option that leaves that marker to :func:`mark_finished`.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,10 +25,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to this folder ran to its end. Spark writes the marker last."""
+    """Whether the write to this folder ran to its end. The marker is written last."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    write_text(spark, f"{path}/{SUCCESS_MARKER}", "")
+
+
 def _listing(spark: SparkSession, path: str) -> list:
     file_system, location = _resolve(spark, path)
     return list(file_system.listStatus(location)) if file_system.exists(location) else []

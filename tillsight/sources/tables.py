@@ -1,14 +1,15 @@
 """Parquet tables: checked reads, partitioned writes, and updates that survive a stop."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.runtime import collect_bounded, work_folder
+from tillsight.runtime import collect_bounded, in_parallel, work_folder
 from tillsight.schema import require_columns
 from tillsight.sources import files
 
@@ -43,7 +44,7 @@ def write_partitioned(
     (
         rows.hint("rebalance", *partition_by)
         .sortWithinPartitions(*partition_by, *sort_by)
-        .write.options(**files.MARK_SUCCESS, partitionOverwriteMode="dynamic" if keep_others else "static")
+        .write.options(**files.WITHOUT_MARKER, partitionOverwriteMode="dynamic" if keep_others else "static")
         .parquet(path, mode="overwrite", partitionBy=list(partition_by))
     )
 
@@ -79,8 +80,10 @@ class StoredTable:
         staged = read_stored(self.spark, update["staged"], self.schema)
         return stored.where(~self._partition().isin(update["filled"] + update["emptied"])).unionByName(staged)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        write_partitioned(rows, self.path, self.partition_by, self.sort_by)
+    def overwrite(self, rows: DataFrame, *alongside: Callable[[], None]) -> None:
+        """Replace all rows. The table counts as finished only once the writes ``alongside`` it are done too."""
+        in_parallel([partial(write_partitioned, rows, self.path, self.partition_by, self.sort_by), *alongside])
+        files.mark_finished(self.spark, self.path)
 
     def replace_partitions(self, chosen: Column, rows: DataFrame) -> None:
         """Replace the partitions that a condition on the partition columns picks by ``rows``, which satisfy it too."""

@@ -83,10 +83,10 @@ class BatchLog:
     schema: StructType
 
     def append(self, folder: str, rows: DataFrame, batch: int) -> None:
-        writer = rows.selectExpr(*self.schema.names).write.options(**files.MARK_SUCCESS)
-        writer.parquet(self._partition(folder, batch), mode="overwrite")
+        rows.selectExpr(*self.schema.names).write.parquet(self._partition(folder, batch), mode="overwrite")
 
     def holds(self, spark: SparkSession, folder: str, batch: int) -> bool:
+        """Whether a micro-batch is known to be stored whole. If not, appending it again does no harm."""
         return files.is_finished(spark, self._partition(folder, batch))
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
