@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.jobs import analysis, audit, full_run, ingest, scoring, study, training
 from tillsight.ml.export import ExportError, load_export
-from tillsight.operators.selection import LeakageError
 from tillsight.plans.catalog import PLANS
 from tillsight.schema import FEED_SCHEMA, REQUEST_SCHEMA, MissingColumnsError
 from tillsight.session import build_session
@@ -27,7 +26,7 @@ Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], DataFrame | None]
 
 # Failures that lie with the inputs. They are reported in one line, without a traceback.
-INPUT_ERRORS = (full_run.StepFailed, ExportError, LeakageError, MissingColumnsError, FileNotFoundError)
+INPUT_ERRORS = (full_run.StepFailed, ingest.MissingYearError, ExportError, MissingColumnsError, FileNotFoundError)
 SHOWN_ROWS = 50
 
 LOCATIONS = {
@@ -66,7 +65,7 @@ def _rows_by_year(facts: DataFrame) -> DataFrame:
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Ingest if needed, analyse, train, and export the best model."""
-    return full_run.full_run(spark, args.source, args.out, _settings(args), build=_builder(args))
+    return full_run.full_run(spark, args.source, args.out, _settings(args), args.batch, _builder(args))
 
 
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -172,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     run, build = add("run", _run, "source", "out"), add("build", _build, "source", "table")
+    run.add_argument("--batch", type=int, default=1, help="the training's number; a new one keeps earlier run records")
     build.add_argument("--if-absent", action="store_true", help="leave a finished table as it is")
     add("reload", _reload, "extract", "table").add_argument("--year", type=int, required=True)
     add("merge", _merge, "feed", "table")

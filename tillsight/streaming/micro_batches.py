@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from tillsight.runtime import cached, in_parallel, local_frame
+from tillsight.runtime import cached, in_parallel, is_local, local_frame
 from tillsight.schema import struct_of
 from tillsight.sources import files
 from tillsight.sources.tables import read_stored
@@ -58,10 +58,16 @@ def first_arrivals(watched: DataFrame, key: str) -> DataFrame:
 def start(stream: DataFrame, folder: str, write: BatchWriter, trigger: Trigger, mode: str = "append") -> StreamingQuery:
     """Start a query that keeps its progress with its outputs, under ``folder``, and resumes from there."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
-    with _unless_set(stream.sparkSession, STATE_SETTINGS):
+    with _unless_set(stream.sparkSession, _state_settings(stream.sparkSession)):
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(write).start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition has its own state store, so one machine should not get Spark's default of 200."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | one_per_core if is_local(spark) else STATE_SETTINGS
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them as it starts."""
