@@ -5,16 +5,20 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from tillsight.sources import files
 
 T = TypeVar("T")
+Store = Callable[..., DataFrame]
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -47,13 +51,30 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/tillsight/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, within: str | None = None, **options: str) -> DataFrame:
     """Write a large intermediate result once, so that later passes scan only the columns they need."""
-    path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    path = f"{within}/table-{uuid.uuid4().hex}" if within else work_folder(rows.sparkSession, "table")
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is removed at the end of the ``with`` block."""
+    folder = work_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        files.remove(spark, folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` whose tables last for a ``with`` block. What outlives it must not read them."""
+    with scratch_folder(spark) as folder:
+        yield partial(materialize, within=folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Fix the rows and their partitioning in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -107,6 +128,28 @@ def lookup_frame(spark: SparkSession, table: pa.Table) -> DataFrame:
     return F.broadcast(frame) if fits else frame
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in one of Spark's rows."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)).cast("long") + 16
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        start = F.lit(16).cast("long")
+        return F.coalesce(F.aggregate(value, start, lambda size, item: size + _bytes_of(item, kind.elementType)), start)
+    return F.lit(8)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table as the side of a join. It is measured on the executors, and broadcast only within the limit.
+
+    Beyond the limit the join shuffles. As nothing but a scan feeds this side, adaptive execution can then split
+    the hot keys of the other.
+    """
+    (size,) = stored.agg(F.zeroifnull(F.sum(_bytes_of(F.struct("*"), stored.schema)))).first()
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to every row the columns of its group's row in ``summary``. Null is a group like any other.
 
@@ -119,8 +162,5 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
         packed = rows.withColumn("_summary", summary.select(F.struct(*added)).scalar())
         return packed.select(*rows.columns, "_summary.*")
     keyed = summary.select(*[F.col(name).alias(f"_of_{name}") for name in by], *added)
-    head = keyed.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS:
-        keyed = lookup_frame(rows.sparkSession, head)
     same_group = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in by]
-    return rows.join(keyed, same_group, "left").select(*rows.columns, *added)
+    return rows.join(broadcast_if_small(materialize(keyed)), same_group, "left").select(*rows.columns, *added)

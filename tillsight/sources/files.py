@@ -19,6 +19,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as PyArrow's file systems name it, for tasks that write files of their own."""
+    return full_uri(spark, path).replace("s3a://", "s3://", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -60,6 +65,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. This is only for what the caller has made itself, under a name of its own."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)

@@ -61,7 +61,7 @@ def unpack_workbooks(archive: DataFrame, folder: str, subfolder: Column | None =
     does no harm. Names are percent-encoded, so that none can leave the folder or be hidden from Spark's listing.
     """
     files.make_folder(archive.sparkSession, folder)
-    location = files.full_uri(archive.sparkSession, folder).replace("s3a://", "s3://", 1)
+    location = files.arrow_uri(archive.sparkSession, folder)
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(location)
