@@ -15,7 +15,10 @@ from tillsight.llm.kernels.arrays import Words, in_chunks, split_words
 CLEAN, ABSTAIN, TOXIC = 0, 1, 2
 
 # A term is a whole word, or a stem of one of these lengths followed by "*".
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+
+# A word counts at most this often in one text, so that a text which repeats itself is no stronger evidence.
+MAX_REPEATS = 2
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_PUNCTUATION = "¡¿«»‹›‘’‚“”„–—…·• "
@@ -40,18 +43,25 @@ def _term_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 
+def _damped_uses(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the words at some places: each distinct pair of word and text, and how often it counts."""
+    n_texts = len(words.bounds) - 1
+    owners = np.searchsorted(words.bounds, places, "right") - 1
+    pairs, uses = np.unique(words.codes[places].astype(np.int64) * n_texts + owners, return_counts=True)
+    return pairs // n_texts, pairs % n_texts, np.minimum(uses, MAX_REPEATS)
+
+
 def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``text`` to partial counts ``term, uses, documents``. The empty term counts all words and documents."""
     for chunk in in_chunks(batches, "text"):
         words = plain_words(chunk["text"])
         yield pa.record_batch({"term": [""], "uses": [len(words.codes)], "documents": [len(chunk)]})
-        owners = np.repeat(np.arange(len(chunk)), np.diff(words.bounds))
-        pairs, uses = np.unique(words.codes.astype(np.int64) * len(chunk) + owners, return_counts=True)
+        used, owners, uses = _damped_uses(words, np.arange(len(words.codes)))
         for forms in _term_forms(words.vocabulary):
             terms = pc.if_else(pc.equal(forms, ""), None, forms).dictionary_encode()
-            codes, size = terms.indices.fill_null(-1).to_numpy()[pairs // len(chunk)], len(terms.dictionary)
+            codes, size = terms.indices.fill_null(-1).to_numpy()[used], len(terms.dictionary)
             known = codes >= 0
-            held = np.sort(codes[known].astype(np.int64) * len(chunk) + pairs[known] % len(chunk))
+            held = np.sort(codes[known].astype(np.int64) * len(chunk) + owners[known])
             yield pa.record_batch(
                 {
                     "term": terms.dictionary,
@@ -104,7 +114,7 @@ class Panel:
 
     @property
     def n_features(self) -> int:
-        return 2 * len(self.lexicons) + len(self.patterns)
+        return 3 * len(self.lexicons) + len(self.patterns)
 
     def examine(self, texts: pa.Array) -> Evidence:
         words = plain_words(texts)
@@ -122,7 +132,7 @@ class Panel:
             matches[:, column] = pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
         return Evidence(
             np.hstack([votes, np.where(matches, TOXIC, ABSTAIN)]).astype(np.int8),
-            np.hstack([np.log1p(surprise), np.log1p(surprise) * enough, matches]).astype(np.float32),
+            np.hstack([np.log1p(surprise), np.log1p(surprise) * enough, np.log1p(100 * hits / n_words) * enough, matches]).astype(np.float32),
         )
 
     def _hits(self, words: Words) -> np.ndarray:
@@ -134,6 +144,7 @@ class Panel:
         fits = np.zeros((len(words.vocabulary), len(self.lexicons)), bool)
         for forms in _term_forms(words.vocabulary):
             fits |= holds[pc.index_in(forms, terms).fill_null(len(terms)).to_numpy()]
-        places = np.flatnonzero(fits.any(axis=1)[words.codes])
-        running = np.vstack([np.zeros((1, len(self.lexicons)), np.int64), np.cumsum(fits[words.codes[places]], axis=0)])
-        return np.diff(running[np.searchsorted(places, words.bounds)], axis=0)
+        used, owners, uses = _damped_uses(words, np.flatnonzero(fits.any(axis=1)[words.codes]))
+        hits = np.zeros((len(words.bounds) - 1, len(self.lexicons)), np.int64)
+        np.add.at(hits, owners, fits[used] * uses[:, None])
+        return hits

@@ -26,7 +26,7 @@ THRESHOLD = 0.7
 
 # A mined term occurs in this many toxic documents at least, and so many times as often as in clean text.
 MIN_SUPPORT = 3
-LIFTS = {"broad": 20, "firm": 60, "strict": 180}
+LIFTS = {"loose": 6, "broad": 12, "firm": 25, "strict": 100}
 # A term is taken to have this many more clean uses than were seen, which keeps lucky rare ones out.
 UNSEEN_USES = 2
 
