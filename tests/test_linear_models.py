@@ -3,19 +3,22 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, records, to_pandas
 from tillsight.jobs.training import TrainingSettings
+from tillsight.ml.candidates import input_layouts
 from tillsight.ml.design import MAX_LISTED_LEVELS, Design, Layout, Vocabulary
 from tillsight.ml.encoding import learn_design
-from tillsight.ml.linear import least_squares
+from tillsight.ml.linear import LinearRegressor, Penalty
+from tillsight.ml.tuning import lasso_cv
 from tillsight.ml.validation import kfold_cv
 from tillsight.operators.sampling import with_folds
 from tillsight.operators.selection import with_actual
 from tillsight.plans import inputs
-from tillsight.runtime import local_frame
+from tillsight.runtime import local_frame, materialize
 from tillsight.schema import FEATURES, GRAIN, NUMERIC_FEATURES
 
 PLANS_UNDER_TEST = [
@@ -110,15 +113,41 @@ def test_the_export_reports_what_is_deployed(data):
     )
 
 
-@pytest.mark.parametrize("name", ["ridge", "elasticnet"])
-def test_a_design_too_wide_for_a_covariance_matrix_gets_the_same_fit(sales, name):
-    train, regressor = SETTINGS.split(sales)[0].coalesce(1), SETTINGS.candidates()[name]
-    wanted = (learn_design(train, regressor.layout), None)
-    direct, iterative = (least_squares(train, [wanted], max_width)[wanted] for max_width in (100, 1))
-    expected, found = direct.solve(regressor.penalty), iterative.solve(regressor.penalty)
-    assert found.weights == pytest.approx(expected.weights, abs=0.05)
-    assert iterative.objective(found, regressor.penalty) == pytest.approx(direct.objective(expected, regressor.penalty))
-    assert iterative.target_covariances() == pytest.approx(direct.target_covariances(), abs=1e-8)
+def many_brands(spark, n_brands: int, n_rows: int) -> DataFrame:
+    """Made-up rows in which each of many brands adds its own amount."""
+    draw = np.random.default_rng(3)
+    rows = pd.DataFrame(draw.gamma(2.0, 3.0, (n_rows, len(NUMERIC_FEATURES))), columns=NUMERIC_FEATURES)
+    brands, regions = draw.permutation(n_rows) % n_brands, draw.integers(0, 8, n_rows)
+    actual = 900 * draw.exponential(size=n_brands)[brands] + 50 * regions + rows.week**2 + draw.normal(0, 200, n_rows)
+    return spark.createDataFrame(rows.assign(brand=brands.astype(str), geography=regions.astype(str), actual=actual))
+
+
+def test_fits_with_thousands_of_indicators_are_as_exact_as_any(spark):
+    train = many_brands(spark, 2100, 6300)
+    rows, layouts = to_pandas(train), input_layouts(min_frequency=1)
+    for layout, ridge in (("linear", 1.0), ("polynomial", 10.0), ("linear", 0.0)):
+        dense = brute_force.encoder(rows, squares=layout == "polynomial", min_frequency=1)(rows).to_numpy()
+        centered, target = dense - dense.mean(axis=0), rows.actual - rows.actual.mean()
+        weights = np.linalg.solve(
+            centered.T @ centered + max(ridge, 1e-8) * np.eye(dense.shape[1]), centered.T @ target
+        )
+        found = to_pandas(LinearRegressor(layouts[layout], Penalty(ridge=ridge)).fit(train).transform(train))
+        assert found.predicted.to_numpy() == pytest.approx(centered @ weights + rows.actual.mean(), abs=1e-3)
+
+
+def test_the_lasso_search_reads_as_often_and_is_as_optimal_with_any_number_of_brands(spark):
+    context, n_jobs = spark.sparkContext, []
+    for n_brands in (200, 5000):
+        train = materialize(with_folds(many_brands(spark, n_brands, 20_000)))
+        context.setJobGroup(f"lasso-{n_brands}", "counts the jobs of one search")
+        search = lasso_cv(train, Layout(min_frequency=None), steps=20)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(f"lasso-{n_brands}")))
+
+        scored = to_pandas(LinearRegressor(Layout(min_frequency=None), Penalty(l1=0.01)).fit(train).transform(train))
+        slopes = (scored.actual - scored.predicted).groupby(scored.brand).sum().abs() / len(scored)
+        assert len(search.trials) == 20 and slopes.max() == pytest.approx(0.01) == slopes.median()
+    assert 0 < n_jobs[1] == n_jobs[0] < 10
 
 
 def test_holdout_rows_never_shape_the_model(sales):

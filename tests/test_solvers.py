@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillsight.ml.solvers import solve_weights
-from tillsight.operators.cross_products import Basis, CrossProducts
+from tillsight.ml.solvers import Covariance, solve_weights
+from tillsight.operators.cross_products import Basis, CrossProducts, PairProducts
 
 seeds = st.integers(0, 2**32 - 1)
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=60)
@@ -31,6 +31,22 @@ def test_sums_over_any_parts_add_up_to_the_covariance_of_the_whole(seed, cuts):
     assert total.means() == pytest.approx(dense.mean(axis=1))
     assert total.covariance() == pytest.approx(np.cov(dense, ddof=0), abs=1e-6)
     assert not total.covariance()[2].any()
+    for category, own in enumerate(([3, 4, 5], [6, 7])):
+        others = np.delete(total.covariance(), own, axis=1)
+        assert total.without(category).covariance() == pytest.approx(np.delete(others, own, axis=0))
+        assert total.level_covariances(category) == pytest.approx(others[own])
+
+
+@repeatable
+@given(seeds, st.lists(st.integers(0, 40), max_size=5))
+def test_sums_of_pairs_cover_just_the_rows_that_have_both(seed, cuts):
+    draw = np.random.default_rng(seed)
+    values = np.where(draw.random((40, 3)) < 0.3, np.nan, draw.normal([1e8, 0, 0.1], [1, 1, 0], (40, 3)))
+    total = reduce(operator.add, map(PairProducts.over, np.split(values, sorted(cuts))))
+    both = values[~np.isnan(values[:, :2]).any(axis=1), :2]
+    assert total.n_rows[0, 1] == len(both) and not total.squares[2].any()
+    found = [[total.squares[0, 1], total.products[0, 1]], [total.products[1, 0], total.squares[1, 0]]]
+    assert np.array(found) == pytest.approx(np.cov(both.T, ddof=0) * len(both), abs=1e-5)
 
 
 @repeatable
@@ -41,7 +57,8 @@ def test_weights_are_optimal_even_for_dependent_and_constant_inputs(seed, l1, l2
     inputs = np.column_stack([numeric, numeric[:, 0], np.ones(60), np.eye(5)[draw.integers(0, 5, 60)]])
     target = inputs @ draw.normal(size=10) + draw.normal(size=60)
     joint = np.cov(target, inputs.T, ddof=0)
-    weights = solve_weights(joint[1:, 1:], joint[0, 1:], l1, l2, max_iter=5000)
+    covariance = Covariance(joint[1:6, 1:6], joint[6:, 1:6], inputs[:, 5:].sum(axis=0), 60)
+    weights = solve_weights(covariance, joint[0, 1:], l1, l2, max_iter=5000)
 
     slope = joint[0, 1:] - joint[1:, 1:] @ weights - l2 * weights
     assert slope[weights != 0] == pytest.approx(l1 * np.sign(weights[weights != 0]), abs=1e-5)

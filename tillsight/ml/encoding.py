@@ -8,12 +8,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.ml.design import MIN_FREQUENCY, Design, Layout, Vocabulary, level_of
-from tillsight.runtime import collect_bounded, in_parallel
+from tillsight.runtime import in_parallel
 from tillsight.schema import CATEGORICAL_FEATURES
 
-# A model holds one weight per indicator, so its levels have to fit on one machine.
-MAX_LEVELS = 1_000_000
-
 # Values of the ``fold`` column whose rows are meant; None for all rows, with or without that column.
 Folds = tuple[int, ...] | None
 
@@ -98,7 +95,8 @@ def _frequent_levels(rows: DataFrame, layouts: Sequence[Layout], subsets: Sequen
         .agg(in_subsets.alias("counts"))
         .where(F.col("level").isNotNull() & (F.array_max("counts") >= lowest_floor))
     )
-    return collect_bounded(counts, MAX_LEVELS, "levels would get an indicator; raise min_frequency")
+    # These levels are the model's own size. Spark refuses more bytes of them than spark.driver.maxResultSize.
+    return counts.collect()
 
 
 def _vocabulary(levels: Sequence[Row], column: str, layout: Layout, subset: int, n_rows: int) -> Vocabulary:

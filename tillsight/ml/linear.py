@@ -1,35 +1,28 @@
 """Least squares with L1 and L2 penalties.
 
 The cross products of a design's inputs and the target determine every such fit. One pass gathers them
-for all designs and folds, after which more penalties and more folds cost no further reading. Designs
-too wide for a covariance matrix are fitted by MLlib's iterative solver on sparse vectors instead.
+for all designs and folds, after which more penalties and more folds cost no further reading, however
+many indicators there are.
 """
 
 import math
 import operator
-from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillsight.functions.numeric import population_variance
 from tillsight.ml.design import Design, Layout
-from tillsight.ml.encoding import Folds, in_folds, learn_designs
-from tillsight.ml.solvers import solve_weights
+from tillsight.ml.encoding import Folds, learn_designs
+from tillsight.ml.solvers import Covariance, solve_weights
 from tillsight.ml.stages import LinearModel
 from tillsight.operators.cross_products import Basis, CrossProducts, cross_products
-from tillsight.operators.residuals import regression_metrics
 
 MAX_ITER = 5000
-MAX_COVARIANCE_WIDTH = 2048
 
 
 @dataclass(frozen=True)
@@ -63,22 +56,38 @@ class Solution:
         return LinearModel.of(self.design, intercept=self.intercept, weights=self.weights.tolist())
 
 
-class LeastSquares(ABC):
-    """The regression of ``actual`` on a design's inputs over some rows."""
+class LeastSquares:
+    """The regression of ``actual`` on a design's inputs, from sums over some rows in which it is the first term."""
 
-    design: Design
-    n_rows: int
-    target_variance: float
+    def __init__(self, design: Design, sums: CrossProducts) -> None:
+        self.design, self.n_rows = design, sums.n_rows
+        self._means = sums.means()
+        self._joint, order = _with_largest_category_last(sums)
+        is_input = order > 0
+        self._order, self._covariance = order[is_input] - 1, self._joint.among(is_input)
+        of_target = self._joint @ (1.0 - is_input)
+        self.target_variance, self._with_target = float(of_target[0]), of_target[1:]
+
+    def target_covariances(self) -> np.ndarray:
+        """The population covariance of every input with the target."""
+        return self._in_design_order(self._with_target)
 
     def solve(self, penalty: Penalty, max_iter: int = MAX_ITER, start: Solution | None = None) -> Solution:
         """The best weights under a penalty, which spares the intercept. ``start`` may speed up the search."""
         if not self.n_rows:
             return Solution(self.design, math.nan, np.zeros(self.design.width))
-        return self._solve(penalty, max_iter, start)
+        l2, first = penalty.quadratic(self.n_rows), start.weights[self._order] if start else None
+        solved = solve_weights(self._covariance, self._with_target, penalty.l1, l2, max_iter, first)
+        weights = self._in_design_order(solved)
+        return Solution(self.design, float(self._means[0] - weights @ self._means[1:]), weights)
 
     def mse(self, solution: Solution) -> float | None:
         """The mean squared error on these rows of a solution for the same design, fitted on any rows."""
-        return self._mse(solution) if self.n_rows and not math.isnan(solution.intercept) else None
+        if not self.n_rows or math.isnan(solution.intercept):
+            return None
+        error = np.append(1.0, -solution.weights[self._order])
+        bias = self._means[0] - solution.weights @ self._means[1:] - solution.intercept
+        return float(max(error @ (self._joint @ error), 0.0) + bias**2)
 
     def r2(self, solution: Solution) -> float | None:
         mse = self.mse(solution)
@@ -91,78 +100,21 @@ class LeastSquares(ABC):
             return None
         return float((mse + penalty.quadratic(self.n_rows) * weights @ weights) / 2 + penalty.l1 * abs(weights).sum())
 
-    @abstractmethod
-    def target_covariances(self) -> np.ndarray:
-        """The population covariance of every input with the target."""
-
-    @abstractmethod
-    def _solve(self, penalty: Penalty, max_iter: int, start: Solution | None) -> Solution: ...
+    def _in_design_order(self, values: np.ndarray) -> np.ndarray:
+        ordered = np.empty_like(values)
+        ordered[self._order] = values
+        return ordered
 
-    @abstractmethod
-    def _mse(self, solution: Solution) -> float: ...
 
-
-class _FromCrossProducts(LeastSquares):
-    """Answers from sums in which the target is the first term."""
-
-    def __init__(self, design: Design, sums: CrossProducts) -> None:
-        self.design, self.n_rows = design, sums.n_rows
-        self._means, self._covariance = sums.means(), sums.covariance()
-        self.target_variance = float(self._covariance[0, 0])
-
-    def target_covariances(self) -> np.ndarray:
-        return self._covariance[0, 1:]
-
-    def _solve(self, penalty: Penalty, max_iter: int, start: Solution | None) -> Solution:
-        weights = solve_weights(
-            self._covariance[1:, 1:],
-            self.target_covariances(),
-            penalty.l1,
-            penalty.quadratic(self.n_rows),
-            max_iter,
-            start.weights if start else None,
-        )
-        return Solution(self.design, float(self._means[0] - weights @ self._means[1:]), weights)
-
-    def _mse(self, solution: Solution) -> float:
-        error = np.concatenate([[1.0], -solution.weights])
-        bias = error @ self._means - solution.intercept
-        return float(max(error @ self._covariance @ error, 0.0) + bias**2)
-
-
-class _ByIteration(LeastSquares):
-    """Answers by passes over the rows."""
-
-    def __init__(self, design: Design, rows: DataFrame) -> None:
-        self.design, self._rows = design, rows
-        terms_first = replace(design, layout=replace(design.layout, indicators_first=False))
-        self._vectors = terms_first.with_vector(rows)
-        figures = rows.agg(F.count("*"), population_variance(F.col("actual")), F.avg("actual"), F.min("actual"))
-        self.n_rows, self.target_variance, self._target_mean, self._lowest_target = figures.first()
-
-    def target_covariances(self) -> np.ndarray:
-        if not self.target_variance:
-            return np.zeros(self.design.width)
-        features, excess = F.col("features"), F.col("actual") - self._lowest_target
-        weighted, plain = self._vectors.agg(Summarizer.mean(features, excess), Summarizer.mean(features)).first()
-        return (weighted.toArray() - plain.toArray()) * (self._target_mean - self._lowest_target)
-
-    def _solve(self, penalty: Penalty, max_iter: int, start: Solution | None) -> Solution:
-        # MLlib standardizes the target, which divides its quadratic penalty by the target's deviation.
-        strength = penalty.l1 + penalty.quadratic(self.n_rows) * math.sqrt(self.target_variance)
-        fitted = LinearRegression(
-            labelCol="actual",
-            solver="l-bfgs",
-            standardization=False,
-            regParam=strength,
-            elasticNetParam=penalty.l1 / strength if strength else 0.0,
-            maxIter=max_iter,
-            tol=1e-12,
-        ).fit(self._vectors)
-        return Solution(self.design, fitted.intercept, fitted.coefficients.toArray())
-
-    def _mse(self, solution: Solution) -> float:
-        return regression_metrics(solution.model().transform(self._rows), figures=["mse"]).first()[0]
+def _with_largest_category_last(sums: CrossProducts) -> tuple[Covariance, np.ndarray]:
+    """The covariance of all terms and indicators, and for each of its inputs the place that it has in ``sums``."""
+    n_terms, sizes = len(sums.term_means), [len(counts) for counts in sums.level_counts]
+    if not sizes:
+        return Covariance(sums.covariance(), np.zeros((0, n_terms)), np.zeros(0), sums.n_rows), np.arange(n_terms)
+    largest = int(np.argmax(sizes))
+    is_last = np.repeat([-1, *range(len(sizes))], [n_terms, *sizes]) == largest
+    blocks = sums.without(largest).covariance(), sums.level_covariances(largest)
+    return Covariance(*blocks, sums.level_counts[largest], sums.n_rows), np.argsort(is_last, kind="stable")
 
 
 def _basis(design: Design, slots: Mapping) -> Basis:
@@ -183,34 +135,27 @@ def _pieces(subsets: Sequence[Folds]) -> dict[Folds, list[Folds]]:
     return {folds: [(fold,) for fold in folds] for folds in subsets}
 
 
-def least_squares(
-    rows: DataFrame, wanted: Sequence[tuple[Design, Folds]], max_width: int = MAX_COVARIANCE_WIDTH
-) -> dict[tuple[Design, Folds], LeastSquares]:
+def least_squares(rows: DataFrame, wanted: Sequence[tuple[Design, Folds]]) -> dict[tuple[Design, Folds], LeastSquares]:
     """Set up the regression for every wanted design and subset of folds, in one pass over the rows."""
-    problems: dict[tuple[Design, Folds], LeastSquares] = {}
-    narrow: dict[Design, list[Folds]] = defaultdict(list)
+    by_design: dict[Design, list[Folds]] = defaultdict(list)
     for design, folds in dict.fromkeys(wanted):
-        if design.width <= max_width:
-            narrow[design].append(folds)
-        else:
-            problems[design, folds] = _ByIteration(design, rows.where(in_folds(folds)))
-    if not narrow:
-        return problems
-
-    vocabularies = dict.fromkeys(vocabulary for design in narrow for vocabulary in design.vocabularies)
+        by_design[design].append(folds)
+
+    vocabularies = dict.fromkeys(vocabulary for design in by_design for vocabulary in design.vocabularies)
     slots = {vocabulary: f"_slot_{number}" for number, vocabulary in enumerate(vocabularies)}
     for vocabulary, name in slots.items():
         rows = vocabulary.with_slot(rows, name)
     recipes = {
         (design, folds): [(_basis(design, slots), piece) for piece in pieces]
-        for design, subsets in narrow.items()
+        for design, subsets in by_design.items()
         for folds, pieces in _pieces(subsets).items()
     }
     requests = list(dict.fromkeys(request for recipe in recipes.values() for request in recipe))
     sums = dict(zip(requests, cross_products(rows, requests), strict=True))
-    for (design, folds), recipe in recipes.items():
-        problems[design, folds] = _FromCrossProducts(design, reduce(operator.add, [sums[part] for part in recipe]))
-    return problems
+    return {
+        (design, folds): LeastSquares(design, reduce(operator.add, [sums[part] for part in recipe]))
+        for (design, folds), recipe in recipes.items()
+    }
 
 
 def regressions(

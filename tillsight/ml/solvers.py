@@ -1,15 +1,78 @@
-"""The last, small step of a linear fit: from a covariance matrix to weights."""
+"""The last, small step of a linear fit: from the covariances of the inputs to weights.
+
+No two indicators of one category are ever set together. So the block of the largest category, usually the brands,
+is a diagonal less one outer product. It is never formed, and time and memory grow only linearly with its levels.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 
-# Directions with less than this share of the largest variance are exact dependencies among the inputs.
+# Directions with less than this share of an input's variance are exact dependencies among the inputs.
 DEPENDENCY_CUTOFF = 1e-12
 TOLERANCE = 1e-11
 DAMPING = 1e-9
 
 
+@dataclass(frozen=True)
+class Covariance:
+    """The covariance matrix of some general inputs, followed by the indicators of one category.
+
+    ``general`` is the block of the former, ``cross`` has a row per indicator with its covariances with them, and
+    ``counts`` tells in how many of the ``n_rows`` rows each indicator is set.
+    """
+
+    general: np.ndarray
+    cross: np.ndarray
+    counts: np.ndarray
+    n_rows: int
+
+    @property
+    def shares(self) -> np.ndarray:
+        return self.counts / max(self.n_rows, 1)
+
+    def diagonal(self) -> np.ndarray:
+        return np.concatenate([np.diag(self.general), self.shares * (1 - self.shares)])
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        (general, levels), shares = self._split(weights), self.shares
+        of_levels = self.cross @ general + shares * (levels - shares @ levels)
+        return np.concatenate([self.general @ general + levels @ self.cross, of_levels])
+
+    def among(self, chosen: np.ndarray) -> "Covariance":
+        """The matrix of the inputs that a mask picks."""
+        general, levels = self._split(chosen)
+        return Covariance(
+            self.general[general][:, general], self.cross[levels][:, general], self.counts[levels], self.n_rows
+        )
+
+    def solve(self, shift: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+        """A solution of ``(self + diag(shift)) @ x = right_side``; one of many if the inputs are dependent.
+
+        With the intercept as a further unknown the indicators' block is diagonal, and they are eliminated.
+        """
+        (general_shift, level_shift), (general_side, level_side) = self._split(shift), self._split(right_side)
+        border, pivots = np.column_stack([self.cross, self.shares]), self.shares + level_shift
+        reduced = -(border.T / pivots) @ border
+        reduced[:-1, :-1] += self.general + np.diag(general_shift)
+        # This is 1 - sum(shares^2 / pivots), in a form in which no digits cancel.
+        reduced[-1, -1] = (self.n_rows - self.counts.sum()) / self.n_rows + self.shares @ (level_shift / pivots)
+        reduced_side = np.append(general_side, 0.0) - (level_side / pivots) @ border
+        if shift.all():
+            solved = np.linalg.solve(reduced, reduced_side)
+        else:
+            scale = np.sqrt(np.append(np.diag(self.general), 1.0))
+            sizes, directions = np.linalg.eigh(reduced / np.outer(scale, scale))
+            real = sizes > DEPENDENCY_CUTOFF * max(sizes[-1], 1.0)
+            solved = directions[:, real] @ ((reduced_side / scale) @ directions[:, real] / sizes[real]) / scale
+        return np.concatenate([solved[:-1], (level_side - border @ solved) / pivots])
+
+    def _split(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return values[: len(self.general)], values[len(self.general) :]
+
+
 def solve_weights(
-    covariance: np.ndarray,
+    covariance: Covariance,
     with_target: np.ndarray,
     l1: float,
     l2: float,
@@ -17,52 +80,62 @@ def solve_weights(
     start: np.ndarray | None = None,
 ) -> np.ndarray:
     """The weights that minimize ``mse / 2 + l1 * sum(|w|) + l2 * sum(w^2) / 2``. Constant inputs get 0."""
-    weights = np.zeros(len(with_target))
-    live = np.flatnonzero(np.diag(covariance) > 0)
-    if not len(live):
+    weights, live = np.zeros(len(with_target)), covariance.diagonal() > 0
+    if not live.any():
         return weights
-    curvature, pull = covariance[np.ix_(live, live)] + l2 * np.eye(len(live)), with_target[live]
+    covariance, pull = covariance.among(live), with_target[live]
     if l1 > 0:
-        weights[live] = _descend(curvature, pull, l1, max_iter, weights[live] if start is None else start[live])
-    elif l2 > 0:
-        weights[live] = np.linalg.solve(curvature, pull)
+        weights[live] = _descend(covariance, pull, l1, l2, max_iter, (weights if start is None else start)[live])
     else:
-        scale = np.sqrt(np.diag(curvature))
-        inverse = np.linalg.pinv(curvature / np.outer(scale, scale), DEPENDENCY_CUTOFF, hermitian=True)
-        weights[live] = inverse @ (pull / scale) / scale
+        weights[live] = covariance.solve(np.full(len(pull), l2), pull)
     return weights
 
 
-def _descend(curvature: np.ndarray, pull: np.ndarray, l1: float, max_iter: int, weights: np.ndarray) -> np.ndarray:
+def _shrink(value: np.ndarray, amount: float) -> np.ndarray:
+    return np.sign(value) * np.maximum(np.abs(value) - amount, 0.0)
+
+
+def _descend(
+    covariance: Covariance, pull: np.ndarray, l1: float, l2: float, max_iter: int, weights: np.ndarray
+) -> np.ndarray:
     """Coordinate descent (Friedman, Hastie and Tibshirani, 2010) until the optimality conditions hold."""
-    diagonal = np.diag(curvature)
+    diagonal, n_general, shares = covariance.diagonal() + l2, len(covariance.general), covariance.shares
     allowed = TOLERANCE * np.sqrt(diagonal) * np.max(np.abs(pull) / np.sqrt(diagonal))
     for _ in range(max_iter):
-        slope = pull - curvature @ weights
-        violation = np.where(weights == 0, np.abs(slope) - l1, np.abs(slope - l1 * np.sign(weights)))
-        unsettled = np.flatnonzero(violation > allowed)
-        if not len(unsettled):
+        slope = pull - covariance @ weights - l2 * weights
+        unsettled = np.where(weights == 0, np.abs(slope) - l1, np.abs(slope - l1 * np.sign(weights))) > allowed
+        if not unsettled.any():
             break
-        for place in unsettled:
-            alone = pull[place] - curvature[place] @ weights + diagonal[place] * weights[place]
-            weights[place] = np.sign(alone) * max(abs(alone) - l1, 0.0) / diagonal[place]
-        _newton_step(curvature, pull, l1, weights)
+        for place in np.flatnonzero(unsettled[:n_general]):
+            moved = _shrink(slope[place] + diagonal[place] * weights[place], l1) / diagonal[place]
+            slope[:n_general] -= covariance.general[place] * (moved - weights[place])
+            weights[place] = moved
+        # While the intercept stands still the indicators do not affect each other, so all move at once.
+        alone = (pull - covariance @ weights)[n_general:] + shares * weights[n_general:]
+        weights[n_general:] = _shrink(alone, l1) / (shares + l2)
+        if (active := weights != 0).any():
+            weights[active] = _newton_step(covariance.among(active), pull[active], l1, l2, weights[active])
     return weights + 0.0
 
 
-def _newton_step(curvature: np.ndarray, pull: np.ndarray, l1: float, weights: np.ndarray) -> None:
-    """Move all non-zero weights at once, as far as none changes its sign.
+def _newton_step(covariance: Covariance, pull: np.ndarray, l1: float, l2: float, weights: np.ndarray) -> np.ndarray:
+    """Move non-zero weights all at once, to the lowest point along the step that would be best if none changed sign.
 
     A full set of indicators is linearly dependent, and one weight at a time would crawl along that valley.
     """
-    active = np.flatnonzero(weights)
-    if not len(active):
-        return
-    block, current = curvature[np.ix_(active, active)], weights[active]
-    slope = pull[active] - block @ current - l1 * np.sign(current)
-    step = np.linalg.solve(block + DAMPING * np.diag(np.diag(block)), slope)
-    overshoot = -step / current
-    first = np.argmax(overshoot)
-    weights[active] += step / max(overshoot[first], 1.0)
-    if overshoot[first] >= 1.0:
-        weights[active[first]] = 0.0
+    slope = pull - covariance @ weights - l2 * weights - l1 * np.sign(weights)
+    step = covariance.solve(l2 + DAMPING * covariance.diagonal(), slope)
+    descent = slope @ step
+    if descent <= 0:
+        return weights
+    # The derivative along the step rises from -descent to 0, and jumps wherever a weight passes through zero.
+    crossing = np.flatnonzero(-step / weights >= 1)
+    crossing = crossing[np.argsort(-weights[crossing] / step[crossing])]
+    reached = np.append(-weights[crossing] / step[crossing], 1.0)
+    level_at = 1 - np.append(0.0, np.cumsum(2 * l1 * np.abs(step[crossing]))) / descent
+    n_passed = np.argmax(level_at <= reached)
+    if n_passed and level_at[n_passed] <= reached[n_passed - 1]:
+        moved = weights + reached[n_passed - 1] * step
+        moved[crossing[n_passed - 1]] = 0.0
+        return moved
+    return weights + level_at[n_passed] * step

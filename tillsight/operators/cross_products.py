@@ -7,8 +7,8 @@ results are kept centered and merged as in Chan, Golub and LeVeque (1983), so no
 
 import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
 
@@ -114,6 +114,28 @@ class CrossProducts:
         """The means of the terms, then of the indicators."""
         return np.concatenate([self.term_means, *[counts / max(self.n_rows, 1) for counts in self.level_counts]])
 
+    def without(self, category: int) -> "CrossProducts":
+        """The sums of the terms and the other categories."""
+        others = [number for number in range(len(self.level_counts)) if number != category]
+        return replace(
+            self,
+            level_counts=[self.level_counts[number] for number in others],
+            level_sums=[self.level_sums[number] for number in others],
+            pair_counts=[counts for pair, counts in self._pairs().items() if category not in pair],
+        )
+
+    def level_covariances(self, category: int) -> np.ndarray:
+        """For each indicator of a category, its covariances with the terms and the other categories' indicators."""
+        n_rows, blocks = max(self.n_rows, 1), [self.level_sums[category]]
+        for (first, second), counts in self._pairs().items():
+            if category in (first, second):
+                centered = counts - np.outer(self.level_counts[first] / n_rows, self.level_counts[second])
+                blocks.append(centered if category == first else centered.T)
+        return np.hstack(blocks) / n_rows
+
+    def _pairs(self) -> dict[tuple[int, int], np.ndarray]:
+        return dict(zip(combinations(range(len(self.level_counts)), 2), self.pair_counts, strict=True))
+
     def covariance(self) -> np.ndarray:
         """The population covariance matrix of the terms, then the indicators."""
         n_rows, n_terms = max(self.n_rows, 1), len(self.term_means)
@@ -131,6 +153,42 @@ class CrossProducts:
         return covariance
 
 
+@dataclass(frozen=True)
+class PairProducts:
+    """Centered sums for every two columns, over the rows that have both. Adding two gives the sums over all.
+
+    Entry ``[a, b]`` of ``means`` and ``squares`` is about column a on the rows that also have column b.
+    """
+
+    n_rows: np.ndarray
+    means: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def over(cls, values: np.ndarray) -> "PairProducts":
+        """The sums over the rows of a matrix in which NaN is missing. Rows that lack the same columns go together."""
+        width, present = values.shape[1], ~np.isnan(values)
+        total = cls(*np.zeros((4, width, width)))
+        order = np.lexsort(np.packbits(present, axis=1).T)
+        changes = np.flatnonzero(np.diff(present[order], axis=0).any(axis=1)) + 1
+        for rows in filter(len, np.split(order, changes)):
+            both, columns = np.outer(*[present[rows[0]]] * 2), np.where(present[rows], values[rows], 0.0).T
+            sums = CrossProducts.over(Basis.of(range(width)), dict(enumerate(columns)))
+            figures = (sums.n_rows, sums.term_means[:, None], np.diag(sums.term_products)[:, None], sums.term_products)
+            total += cls(*[np.where(both, figure, 0.0) for figure in figures])
+        return total
+
+    def __add__(self, other: "PairProducts") -> "PairProducts":
+        n_rows = self.n_rows + other.n_rows
+        gap, share = other.means - self.means, other.n_rows / np.maximum(n_rows, 1)
+        squares = self.squares + other.squares + gap * gap * self.n_rows * share
+        products = self.products + other.products + gap * gap.T * self.n_rows * share
+        return PairProducts(n_rows, self.means + gap * share, squares, products)
+
+
+Sums = CrossProducts | PairProducts
+
 # A basis, and the values of the ``fold`` column whose rows count; None for all rows.
 Request = tuple[Basis, tuple[int, ...] | None]
 
@@ -140,17 +198,27 @@ def cross_products(rows: DataFrame, requests: Sequence[Request]) -> list[CrossPr
     needed = {name for basis, _ in requests for name in (*basis.columns, *dict(basis.categories))}
     if any(folds is not None for _, folds in requests):
         needed.add("fold")
-    merged = (
-        rows.select(*sorted(needed))
-        .mapInArrow(partial(_sum_batches, requests), _PARTIAL_DDL)
-        .repartition("request", "lane")
-        .mapInArrow(_merge_batches, _PARTIAL_DDL)
-    )
-    totals = _add_up(_decode(merged.toArrow().to_batches()))
+    totals = _gather(rows.select(*sorted(needed)), partial(_sum_batches, requests), CrossProducts)
     nothing = dict.fromkeys(needed, np.empty(0))
     return [totals.get(number) or CrossProducts.over(basis, nothing) for number, (basis, _) in enumerate(requests)]
 
 
+def pair_products(rows: DataFrame, columns: Sequence[str]) -> PairProducts:
+    """The sums for every two of the columns, in one scan. Null and NaN are missing."""
+    totals = _gather(rows.select(*[rows[name].cast("double") for name in columns]), _sum_pairs, PairProducts)
+    return totals.get(0) or PairProducts.over(np.empty((0, len(columns))))
+
+
+def _gather(rows: DataFrame, summarize: Callable, kind: type[Sums]) -> dict[int, Sums]:
+    parts = rows.mapInArrow(summarize, _PARTIAL_DDL).repartition("request", "lane")
+    return _add_up(_decode(kind, parts.mapInArrow(partial(_merge_batches, kind), _PARTIAL_DDL).toArrow().to_batches()))
+
+
+def _sum_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    matrices = (np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch]) for batch in batches)
+    yield _encode(_add_up((0, PairProducts.over(matrix)) for matrix in matrices))
+
+
 def _sum_batches(requests: Sequence[Request], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[tuple[int, CrossProducts]]:
         for batch in batches:
@@ -165,24 +233,24 @@ def _sum_batches(requests: Sequence[Request], batches: Iterable[pa.RecordBatch])
     yield _encode(_add_up(parts()))
 
 
-def _merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _encode(_add_up(_decode(batches)))
+def _merge_batches(kind: type[Sums], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _encode(_add_up(_decode(kind, batches)))
 
 
-def _add_up(parts: Iterable[tuple[int, CrossProducts]]) -> dict[int, CrossProducts]:
-    totals: dict[int, CrossProducts] = {}
+def _add_up(parts: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
+    totals: dict[int, Sums] = {}
     for number, part in parts:
         totals[number] = totals[number] + part if number in totals else part
     return totals
 
 
-def _encode(totals: dict[int, CrossProducts]) -> pa.RecordBatch:
+def _encode(totals: dict[int, Sums]) -> pa.RecordBatch:
     lane = TaskContext.get().partitionId() % MERGE_LANES
     records = [{"request": number, "lane": lane, "sums": pickle.dumps(vars(sums))} for number, sums in totals.items()]
     return pa.RecordBatch.from_pylist(records, _PARTIAL_SCHEMA)
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, CrossProducts]]:
+def _decode(kind: type[Sums], batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Sums]]:
     for batch in batches:
         for record in batch.to_pylist():
-            yield record["request"], CrossProducts(**pickle.loads(record["sums"]))
+            yield record["request"], kind(**pickle.loads(record["sums"]))
