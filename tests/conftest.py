@@ -40,9 +40,16 @@ def strained_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def delivered(spark):
+def delivered_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def delivered(spark, delivered_dir):
     """Plans on the delivered tables."""
-    with PlanRuns(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")) as runs:
+    with PlanRuns(spark, delivered_dir) as runs:
         yield runs
 
 

@@ -1,6 +1,8 @@
 """Properties that matter only on large inputs: what is scanned, shuffled, broadcast and collected."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,9 +40,9 @@ def test_versions_of_a_hot_key_are_reduced_before_the_shuffle(spark, sales_dir):
     assert plan.index("row_number(), 1, Partial") < plan.index(") Exchange")
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (50, False)])
 def test_a_summary_is_broadcast_only_within_the_bound(strained_spark, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", limit)
     rows = strained_spark.range(4).selectExpr("id", "nullif(id % 3, 0) AS key")
     joined = runtime.attach(rows, rows.groupBy("key").agg(F.sum("id").alias("total")), ["key"])
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
@@ -58,3 +60,20 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(shared in file for file in runtime.materialize(spark.range(3)).inputFiles())
     assert "ReliableCheckpointRDD" in runtime.checkpoint(spark.range(3)).rdd.toDebugString().decode()
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_long_values_count_towards_the_bound_of_a_broadcast(strained_spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    for length, is_broadcast in ((10, True), (1000, False)):
+        side = runtime.materialize(
+            strained_spark.range(1).selectExpr("id", f"array(struct(repeat('x', {length}))) AS x")
+        )
+        joined = strained_spark.range(4).join(runtime.broadcast_if_small(side), "id")
+        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+
+
+def test_scratch_tables_are_removed_and_results_are_not(spark):
+    with runtime.scratch_tables(spark) as store:
+        scratch = store(spark.range(3))
+        result = runtime.materialize(scratch)
+    assert result.count() == 3 and not any(Path(urlparse(file).path).exists() for file in scratch.inputFiles())

@@ -99,10 +99,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel(actions: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel(actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     spark = SparkSession.active()
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system the session is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -53,6 +55,19 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _listing(spark, path) if entry.isDirectory())
 
 
+def folders_at_depth(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The folders that lie so many levels below ``path``, relative to it."""
+    names = subfolders(spark, path)
+    if depth == 1:
+        return names
+    return [f"{name}/{below}" for name in names for below in folders_at_depth(spark, f"{path}/{name}", depth - 1)]
+
+
+def last_number(spark: SparkSession, path: str) -> int:
+    """The highest number that names one of the :func:`entries`; 0 if there is none."""
+    return max((int(name) for name in entries(spark, path) if name.isdecimal()), default=0)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
@@ -61,6 +76,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Move a file or folder to a path that is still free."""
     file_system, target = _resolve(spark, destination)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_resolve(spark, source)[1], target):
         raise OSError(f"could not move {source} to {destination}")
 
@@ -80,6 +96,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file that is either whole or absent, wherever a stop falls."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
