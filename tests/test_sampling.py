@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.data_sets import raw_row, write_tables
 from tests.support import assert_same_rows, to_pandas, tuples
+from tillsight.jobs.training import DEFAULT_SETTINGS, FIT_INPUTS
 from tillsight.operators.sampling import sample_clean_rows, sample_rows, with_folds, with_random_split
 from tillsight.plans import inputs
 from tillsight.plans.inputs_sql import USABLE
@@ -41,6 +43,18 @@ def test_folds_are_independent_of_the_split_even_under_one_seed(sales):
     assert tested.fold.value_counts(normalize=True).tolist() == pytest.approx([0.2] * 5, abs=0.06)
 
 
+def test_a_third_of_the_rows_on_one_key_with_equal_measures_are_dealt_like_any_others(spark, tmp_path):
+    usual = [raw_row(float(k), upc=str(k)) for k in range(6000)]
+    hot = [raw_row(None, upc=None, product_description=f"MASKED ITEM {k}") for k in range(3000)]
+    facts = inputs.stored_facts(spark, write_tables(tmp_path, pos_extract=usual + hot), *FIT_INPUTS)
+    drawn = to_pandas(with_folds(with_random_split(facts)))
+    assert (abs(drawn.fold.value_counts() - 1800) <= 2 * 9000**0.5).all()
+    assert abs(drawn.is_test.mean() - 0.2) <= 2 / 9000**0.5
+    arranged = DEFAULT_SETTINGS.candidates()["hist_gbr"].arrange(DEFAULT_SETTINGS.split(facts)[0], tasks=4)
+    tasks = to_pandas(arranged.groupBy(F.spark_partition_id()).count())
+    assert tasks["count"].tolist() == pytest.approx([2250] * 4, rel=0.1)
+
+
 def test_each_group_gives_exactly_its_size_spread_evenly_over_its_rows(strained_spark):
     rows = strained_spark.range(100_000).selectExpr("id", "IF(id < 7, 'small', IF(id < 9000, NULL, 'hot')) AS key")
     sample = to_pandas(sample_rows(rows, 5000, by=["key"]))

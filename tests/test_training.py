@@ -14,13 +14,16 @@ from tillsight.jobs.ingest import ingest_workbooks
 from tillsight.jobs.scoring import score_batch
 from tillsight.jobs.tracking import read_runs
 from tillsight.jobs.training import TrainingSettings
-from tillsight.ml.boosting import BoostedTrees
+from tillsight.ml.boosting import BoostedTrees, stopping_point
 from tillsight.ml.candidates import MODEL_NAMES, input_layouts
 from tillsight.ml.design import Layout
 from tillsight.ml.export import ExportError, load_export, save_export, verify_export
+from tillsight.ml.validation import fit_candidates, holdout_scores
 from tillsight.operators.selection import LeakageError, select_features
+from tillsight.plans import inputs
 from tillsight.runtime import in_parallel, local_frame
 from tillsight.schema import FEATURES, LEAKAGE_COLUMNS, NUMERIC_FEATURES, REQUEST_SCHEMA, RUN_METRICS, TARGET
+from tillsight.sources import files
 
 SETTINGS = TrainingSettings(min_frequency=300, max_trees=2)
 LINEAR_ONLY = TrainingSettings(models=("ridge", "polynomial"), min_frequency=300, folds=2)
@@ -52,11 +55,38 @@ def test_the_trees_do_not_depend_on_how_the_rows_are_divided(sales):
     assert tuples(first.transform(holdout)) == tuples(second.transform(holdout))
 
 
-def test_the_trees_tell_apart_more_brands_than_get_separate_indicators(spark):
-    rows = spark.range(6000).selectExpr("string(id % 300) AS brand", "double(id % 3) AS actual", "string(id) AS upc")
+def test_every_frequent_brand_is_an_input_of_its_own_however_many_there_are(spark):
+    rows = spark.range(9000).selectExpr("id", "string(id % 300) AS brand", "double(id % 300 = 7) AS actual")
     model = BoostedTrees(Layout((), ("brand",), min_frequency=5), maxIter=1, maxDepth=2).fit(rows)
-    assert model.stages[-1].numFeatures == 1 and model.transform(rows).where("predicted != actual").isEmpty()
-    assert 0 <= model.transform(spark.range(1).selectExpr("'unseen' AS brand")).first().predicted <= 2
+    encoder, trees = model.stages
+    assert trees.numFeatures == encoder.design.width == 300 and trees.getMaxBins() == 255
+    assert model.transform(rows).where("predicted != actual").isEmpty()
+    assert model.transform(spark.range(1).selectExpr("'unseen' AS brand")).first().predicted == 0
+
+
+def test_with_a_hundred_thousand_training_rows_the_trees_beat_the_ridge_regression_in_both_errors(spark, delivered_dir):
+    larger = str(Path(delivered_dir).with_name("sf0.1"))
+    train, holdout = training.DEFAULT_SETTINGS.split(inputs.stored_facts(spark, larger, *training.FIT_INPUTS))
+    fitted = fit_candidates(train, TrainingSettings(models=("ridge", "hist_gbr")).candidates(), [None])
+    ridge, trees = holdout_scores(holdout, {name: fitted[name, None] for name in ("ridge", "hist_gbr")}).values()
+    assert train.count() >= 100_000 and trees["mae"] < ridge["mae"] and trees["rmse"] < ridge["rmse"]
+
+
+def test_boosting_stops_where_so_many_trees_in_a_row_bring_no_gain():
+    errors = [9.0, 5.0, 6.0, 4.0, 4.0 - 1e-7, 5.0, 3.0]
+    assert [stopping_point(errors, patience) for patience in (1, 2, 3)] == [2, 5, None]
+
+
+def test_the_curve_follows_a_patient_fit_from_the_mean_to_its_stop(spark, sales, tmp_path):
+    (train, holdout), patient = SETTINGS.split(sales), small_forest(maxIter=60, stepSize=0.5, patience=2)
+    curve, model = in_parallel([lambda: to_pandas(patient.curve(train, holdout)), partial(patient.fit, train)])
+    last = curve.iloc[-1]
+    assert stopping_point(curve.validation_mse.tolist(), 2) == last.n_trees == model.stages[-1].getNumTrees
+    assert curve.fit_mse.is_monotonic_decreasing and last.n_fit + last.n_validation == train.count()
+    save_export(spark, f"{tmp_path}/model", model, {})
+    scored = to_pandas(load_export(spark, f"{tmp_path}/model").model.transform(holdout).drop("features"))
+    scores = brute_force.scores(scored.actual, scored.predicted)
+    assert (last.holdout_mse**0.5, last.holdout_mae) == pytest.approx((scores["rmse"], scores["mae"]))
 
 
 def test_rows_that_are_all_equal_leave_none_to_hold_back(spark):
@@ -67,7 +97,7 @@ def test_rows_that_are_all_equal_leave_none_to_hold_back(spark):
 def test_too_few_rows_for_any_split_leave_their_mean(sales):
     train, holdout = SETTINGS.split(sales, ["upc"])
     few = train.where("upc < '0000000000020'")
-    predicted = to_pandas(small_forest().fit(few).transform(holdout)).predicted
+    predicted = to_pandas(small_forest(hold_back_above=40).fit(few).transform(holdout)).predicted
     assert predicted.unique().tolist() == pytest.approx([to_pandas(few).actual.mean()])
 
 
@@ -97,10 +127,21 @@ def test_the_export_describes_and_reproduces_the_winner(spark, sales, trained):
     assert export.name == "hist_gbr" and tuple(export.metadata["sample_input"]) == FEATURES
     assert brute_force.scores(scored.actual, scored.predicted)["r2"] == pytest.approx(comparison.r2["hist_gbr"])
     assert diagnostics["resid_skew"] == pytest.approx(residuals.skew())
-    assert diagnostics["resid_std_by_region"] == pytest.approx(residuals.groupby(scored.geography).std().to_dict())
+    by_region = to_pandas(spark.read.csv(f"{folder}/diagnostics/by_region", header=True, inferSchema=True))
+    spreads = residuals.groupby(scored.geography).std().to_dict()
+    assert dict(zip(by_region.member, by_region.resid_std, strict=True)) == pytest.approx(spreads)
     assert spark.read.csv(f"{folder}/diagnostics/qq_points", header=True).count() == len(scored)
 
 
+def test_the_quantile_chart_covers_every_holdout_row_and_the_scatter_a_sample(spark, sales, tmp_path):
+    many = sales.selectExpr("* EXCEPT (upc)", "explode(transform(sequence(1, 30), copy -> concat(upc, copy))) AS upc")
+    (winner,) = records(training.train_and_select(many, str(tmp_path), TrainingSettings(models=("ridge",), folds=2)))
+    charts = [
+        spark.read.csv(f"{tmp_path}/diagnostics/{name}", header=True) for name in ("qq_points", "residuals_vs_fitted")
+    ]
+    assert charts[0].count() == winner["n_test"] > charts[1].count() == 20_000
+
+
 def test_exported_trees_score_requests_and_survive_bad_ones(spark, trained, tmp_path):
     bodies = [request_body(acv_distribution_no_merch=90), request_body(brand="NEVERSEEN"), request_body(week=99), None]
     requests = local_frame(spark, [request_row(k, body) for k, body in enumerate(bodies)], REQUEST_SCHEMA)
@@ -138,6 +179,24 @@ def test_an_export_replaces_its_predecessor_and_is_checked_against_the_model(spa
         verify_export(path, trees, holdout)
 
 
+@pytest.mark.parametrize("step", ["write_text", "move"])
+def test_a_failed_export_leaves_the_earlier_one_loadable(spark, sales, tmp_path, monkeypatch, step):
+    def fail_on_the_new_export(session, path: str, *rest) -> None:
+        if "draft" in path:
+            raise OSError("the disk is full")
+        original(session, path, *rest)
+
+    path, original = f"{tmp_path}/model", getattr(files, step)
+    ridge = SETTINGS.candidates()["ridge"].fit(SETTINGS.split(sales)[0])
+    save_export(spark, path, ridge, {"model_name": "first"})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="full"):
+        patch.setattr(files, step, fail_on_the_new_export)
+        save_export(spark, path, ridge, {"model_name": "second"})
+    assert load_export(spark, path).name == "first"
+    save_export(spark, path, ridge, {"model_name": "third"})
+    assert load_export(spark, path).name == "third"
+
+
 def test_a_missing_or_broken_export_is_reported_and_other_folders_are_left_alone(spark, trained, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ExportError, match="no exported model"):

@@ -1,12 +1,22 @@
 """Random draws that depend on a row's values and a seed, never on partitioning or task retries."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.functions.fingerprints import null_mask
+
 MANTISSA_BITS = 53
 
+# The column that stands for a whole row in draws, once most of its other columns have been left behind.
+ROW_KEY = "row_key"
+
+
+def row_key(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns, which tells rows apart even where their keys and most values are equal."""
+    return F.xxhash64(null_mask(columns), *columns)
+
 
 def row_hash(columns: Iterable[str], seed: int, purpose: str) -> Column:
     """A 64-bit hash of the columns. Draws for different purposes are independent under one seed."""

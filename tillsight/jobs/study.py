@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.draws import ROW_KEY
 from tillsight.jobs.matrices import DUMMY_COLUMNS
 from tillsight.ml import tuning
 from tillsight.ml.design import Layout
@@ -24,11 +25,11 @@ from tillsight.operators.correlation import corr_matrix
 from tillsight.operators.marts import top_brands
 from tillsight.operators.profiling import describe_measures
 from tillsight.operators.residuals import regression_metrics
-from tillsight.operators.sampling import ROW_IDENTITY, with_folds, with_random_split
+from tillsight.operators.sampling import with_folds, with_random_split
 from tillsight.operators.selection import exclude_columns, with_actual
 from tillsight.operators.significance import anova_table, pairwise_ttests
 from tillsight.runtime import in_parallel, local_frame
-from tillsight.schema import FACT_SCHEMA, TARGET
+from tillsight.schema import FACT_SCHEMA, GRAIN, TARGET
 from tillsight.sources.delimited import read_csv, write_csv
 from tillsight.sources.reports import section, write_report
 
@@ -59,7 +60,10 @@ DENIED_COLUMNS = (
 LASSO_DENIED_COLUMNS = (*DENIED_COLUMNS, "base_volume_sales")
 
 # The fact columns that the regressions read.
-MODEL_INPUTS = tuple(name for name in FACT_SCHEMA.names if name in ROW_IDENTITY or name not in DENIED_COLUMNS)
+MODEL_INPUTS = (
+    ROW_KEY,
+    *[name for name in FACT_SCHEMA.names if name in ("source_year", *GRAIN, TARGET) or name not in DENIED_COLUMNS],
+)
 
 TEST_FIGURES = ("n_rows", "r2", "mse", "rmse", "mae", "slope", "intercept")
 
@@ -78,7 +82,7 @@ class StudyFit:
 
 def study_layout(facts: DataFrame, denied: Sequence[str] = DENIED_COLUMNS) -> Layout:
     """Every column outside the deny list, unscaled, with a full set of indicators for the categories."""
-    inputs = exclude_columns(facts, denied).columns
+    inputs = exclude_columns(facts, denied).drop(ROW_KEY).columns
     numeric = tuple(name for name in inputs if name not in DUMMY_COLUMNS)
     return Layout(numeric, tuple(name for name in DUMMY_COLUMNS if name in inputs), scaled=False, min_frequency=None)
 

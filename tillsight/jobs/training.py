@@ -14,17 +14,26 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.draws import ROW_KEY
 from tillsight.jobs.tracking import next_batch_id, record_runs
 from tillsight.ml.boosting import MAX_TREES
 from tillsight.ml.candidates import MODEL_NAMES, candidate_models
 from tillsight.ml.design import MIN_FREQUENCY
 from tillsight.ml.export import save_export, verify_export
-from tillsight.ml.validation import Scores, across_folds, fit_candidates, fold_scores, holdout_scores, training_folds
+from tillsight.ml.validation import (
+    Scores,
+    across_folds,
+    best_by_r2,
+    fit_candidates,
+    fold_scores,
+    holdout_scores,
+    training_folds,
+)
 from tillsight.operators import residuals
 from tillsight.operators.runs import FINISHED
-from tillsight.operators.sampling import FOLDS, ROW_IDENTITY, SEED, TEST_YEAR, split_by_year, with_folds
+from tillsight.operators.sampling import FOLDS, SEED, TEST_YEAR, split_by_year, with_folds, with_row_key
 from tillsight.operators.selection import refuse_leakage, sample_input, select_features
-from tillsight.runtime import in_parallel, local_frame, materialize
+from tillsight.runtime import in_parallel, local_frame, scratch_tables
 from tillsight.schema import (
     CATEGORICAL_FEATURES,
     FEATURES,
@@ -41,8 +50,8 @@ from tillsight.sources.reports import read_report, section, write_report
 log = logging.getLogger(__name__)
 
 # The fact columns that a single fit reads under the default settings, and those that a whole training reads.
-FIT_INPUTS = (*FEATURES, TARGET)
-TRAINING_INPUTS = tuple(dict.fromkeys((*ROW_IDENTITY, *FIT_INPUTS)))
+FIT_INPUTS = (ROW_KEY, *FEATURES, TARGET)
+TRAINING_INPUTS = tuple(dict.fromkeys((*GRAIN, *FIT_INPUTS)))
 
 
 @dataclass(frozen=True)
@@ -57,6 +66,7 @@ class TrainingSettings:
     folds: int = FOLDS
     seed: int = SEED
     max_trees: int = MAX_TREES
+    patience: int | None = None
 
     def __post_init__(self) -> None:
         refuse_leakage(self.features)
@@ -69,13 +79,14 @@ class TrainingSettings:
 
     def candidates(self) -> dict[str, Estimator]:
         """The chosen models, unfitted, by name."""
-        known = candidate_models(self.numeric, self.categorical, self.min_frequency, self.seed, self.max_trees)
+        inputs = (self.numeric, self.categorical, self.min_frequency)
+        known = candidate_models(*inputs, self.seed, self.max_trees, self.patience)
         return {name: known[name] for name in self.models}
 
     def split(self, facts: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """Training and holdout rows with the ``keep`` columns, the features and ``actual``, and no leakage column."""
-        others = [name for name in (*keep, "year") if name not in self.features]
-        return split_by_year(select_features(facts, self.features, others), self.test_year)
+        """Training and holdout rows with the ``keep`` columns, ``row_key``, the features and ``actual``."""
+        others = [name for name in (*keep, ROW_KEY, "year") if name not in self.features]
+        return split_by_year(select_features(with_row_key(facts), self.features, others), self.test_year)
 
     def folded_split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Like :meth:`split`, with each row's key and ``fold``."""
@@ -86,16 +97,17 @@ DEFAULT_SETTINGS = TrainingSettings()
 
 
 def export_candidate(
-    facts: DataFrame, name: str, export_path: str, settings: TrainingSettings = DEFAULT_SETTINGS
+    facts: DataFrame, name: str, export_path: str, settings: TrainingSettings = DEFAULT_SETTINGS, **notes: Any
 ) -> Transformer:
-    """Fit one candidate on the training years, export it with its holdout scores, and return it."""
+    """Fit one candidate on the training years, export it with its holdout scores and any ``notes``, and return it."""
     train, holdout = settings.split(facts)
     description, model = in_parallel(
         [partial(_describe, train, holdout, settings), partial(settings.candidates()[name].fit, train)]
     )
     scores = holdout_scores(holdout, {name: model})[name]
     metrics = {name: {metric: scores[metric] for metric in HOLDOUT_METRICS}}
-    save_export(facts.sparkSession, export_path, model, {"model_name": name, **description, "metrics": metrics})
+    metadata = {"model_name": name, **description, "metrics": metrics, **notes}
+    save_export(facts.sparkSession, export_path, model, metadata)
     return model
 
 
@@ -116,7 +128,7 @@ def train_and_select(
     train, holdout = settings.folded_split(facts)
     description = _describe(train, holdout, settings)
     models, metrics = _compare(train, holdout, candidates or settings.candidates(), settings.folds)
-    winner = max(metrics, key=lambda name: float("-inf") if metrics[name]["r2"] is None else metrics[name]["r2"])
+    winner = best_by_r2(metrics)
     log.info("%s wins with a holdout R2 of %s", winner, metrics[winner]["r2"])
 
     batch_id = next_batch_id(spark, f"{folder}/runs") if batch_id is None else batch_id
@@ -192,17 +204,17 @@ def _run_records(
 
 
 def _diagnose(predictions: DataFrame, folder: str, seed: int) -> dict[str, Any]:
-    """Write the data for the two residual charts, and return the figures, overall and by region."""
-    scored = materialize(predictions.select(*GRAIN, "actual", "predicted"))
-
-    def write_charts() -> None:
-        identity = [*GRAIN, "actual", "predicted"]
-        points = materialize(residuals.residuals_vs_fitted(scored, identity, seed=seed))
-        write_csv(points.select("fitted", "residual"), f"{folder}/residuals_vs_fitted")
-        write_csv(residuals.qq_points(points, identity), f"{folder}/qq_points")
-
-    regions = residuals.residual_by_group(scored, dimensions=["geography"]).orderBy("resid_std", "member")
-    (overall,), by_region, _ = in_parallel(
-        [lambda: section(residuals.residual_diagnostics(scored)), partial(section, regions), write_charts]
-    )
-    return {**overall, "resid_std_by_region": {region["member"]: region["resid_std"] for region in by_region}}
+    """Write the data for the two residual charts and the spread in each region, and return the overall figures."""
+    with scratch_tables(predictions.sparkSession) as store:
+        scored = store(predictions.select(ROW_KEY, "geography", "actual", "predicted"))
+        tables = {
+            "residuals_vs_fitted": lambda: residuals.residuals_vs_fitted(scored, [ROW_KEY], seed=seed).drop(ROW_KEY),
+            "qq_points": lambda: residuals.qq_points(scored, [ROW_KEY]),
+            "by_region": lambda: residuals.residual_by_group(scored, dimensions=["geography"]).drop("dimension"),
+        }
+
+        def write(name: str) -> None:
+            write_csv(tables[name](), f"{folder}/{name}")
+
+        steps = [lambda: section(residuals.residual_diagnostics(scored)), *[partial(write, name) for name in tables]]
+        return in_parallel(steps)[0][0]

@@ -1,24 +1,24 @@
 """Gradient-boosted regression trees, grown by MLlib."""
 
 import math
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.draws import uniform_draw
-from tillsight.ml.design import Layout
-from tillsight.ml.encoding import learn_design
-from tillsight.ml.linear import LinearRegressor, Penalty
-from tillsight.ml.stages import DesignEncoder
-from tillsight.operators.sampling import SEED
-from tillsight.runtime import checkpoint
-from tillsight.schema import GRAIN
+from tillsight.functions.draws import ROW_KEY, uniform_draw
+from tillsight.ml.design import Design, Layout
+from tillsight.ml.encoding import Folds, in_folds, learn_designs
+from tillsight.ml.stages import DesignEncoder, LinearModel
+from tillsight.operators.sampling import SEED, with_row_key
+from tillsight.runtime import checkpoint, in_parallel, local_frame
 
 MAX_TREES = 300
+PATIENCE = 10
 
-# Boosting stops before ``maxIter`` only once the error on the held-back rows stops falling.
 TREE_PARAMS = {
     "maxIter": MAX_TREES,
     "maxDepth": 8,
@@ -28,10 +28,16 @@ TREE_PARAMS = {
     "validationTol": 1e-7,
 }
 HELD_BACK_SHARE = 0.1
+# Trees bring a gain if they lower the mean squared error on the held-back rows by more than this.
+LEAST_GAIN = 2e-7
 
-# MLlib visits every input of every row at each level of a tree, zeros included. Hundreds of brand indicators
-# would multiply that work, so a larger set than this goes in as one input that tells which of them is set.
-MAX_SEPARATE_INDICATORS = 16
+# MLlib caches the binned rows of every fit that is under way.
+MAX_CONCURRENT_FITS = 3
+
+_CURVE_SCHEMA = (
+    "n_trees int, n_fit bigint, n_validation bigint, "
+    "fit_mse double, validation_mse double, holdout_mse double, holdout_mae double"
+)
 
 
 def task_count(n_rows: int) -> int:
@@ -45,35 +51,115 @@ def task_count(n_rows: int) -> int:
     return 2 ** round(math.log2(wanted))
 
 
+def stopping_point(errors: Sequence[float], patience: int) -> int | None:
+    """Given the errors of 0, 1, 2, ... trees: the first number at which the last ``patience`` brought no gain."""
+    stops = range(patience, len(errors))
+    return next((k for k in stops if min(errors[k - patience + 1 : k + 1]) >= errors[k - patience] - LEAST_GAIN), None)
+
+
 class BoostedTrees(Estimator):
     """Learns a layout's encoding and boosted trees for ``actual`` from raw feature rows.
 
-    Keyword arguments override :data:`TREE_PARAMS` or set other parameters of ``GBTRegressor``.
+    If there are more rows than ``hold_back_above``, a tenth is held back, and boosting stops at the first tree
+    that does not lower their error. With ``patience`` it goes on until that many trees in a row have brought no
+    gain, and keeps them all. Other keyword arguments override :data:`TREE_PARAMS` or set further parameters of
+    ``GBTRegressor``.
     """
 
-    def __init__(self, layout: Layout, seed: int = SEED, **tree_params) -> None:
+    def __init__(
+        self, layout: Layout, seed: int = SEED, patience: int | None = None, hold_back_above: int = 0, **tree_params
+    ) -> None:
         super().__init__()
+        if patience is not None and patience < 1:
+            raise ValueError("the patience must be at least one tree")
         self.layout, self.seed, self.tree_params = layout, seed, {**TREE_PARAMS, **tree_params}
+        self.patience, self.hold_back_above = patience, hold_back_above
 
     def _fit(self, dataset: DataFrame) -> Transformer:
-        design = learn_design(dataset, self.layout)
-        if design.n_rows < 2 * self.tree_params["minInstancesPerNode"]:
-            # No tree can split so few rows, which leaves their mean.
-            return LinearRegressor(Layout(numeric=(), categorical=()), Penalty()).fit(dataset)
-
-        encoder = DesignEncoder.of(design, maxIndicators=MAX_SEPARATE_INDICATORS)
-        arranged = self._arrange(dataset, task_count(design.n_rows))
-        rows = checkpoint(encoder.transform(arranged).select("features", "actual", "_held_back"))
+        return self.fit_subsets(dataset, [None])[None]
+
+    def fit_subsets(self, rows: DataFrame, subsets: Sequence[Folds]) -> dict[Folds, Transformer]:
+        """One model for each subset of folds. The rows are shuffled and stored once for all of them."""
+        designs = learn_designs(rows, [self.layout], subsets)
+        arranged = self.arrange(rows, task_count(max(design.n_rows for design in designs.values())))
+        fits = [partial(self._boost, arranged.where(in_folds(folds)), designs[self.layout, folds]) for folds in subsets]
+        return dict(zip(subsets, in_parallel(fits, MAX_CONCURRENT_FITS), strict=True))
+
+    def arrange(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Deal the rows evenly to tasks in an order of their own, as MLlib samples split points by order."""
+        columns = [*self.layout.numeric, *self.layout.categorical, "actual", *({"fold"} & set(rows.columns))]
+        drawn = self._with_draw(rows).select(*dict.fromkeys(columns), "_draw")
+        return checkpoint(drawn.repartition(tasks, "_draw").sortWithinPartitions("_draw"))
+
+    def curve(self, train: DataFrame, holdout: DataFrame) -> DataFrame:
+        """Fit, and give the errors of the first 0, 1, 2, ... trees on the fitted, held-back and holdout rows."""
+        spark, model = train.sparkSession, self.fit(train)
+        if not isinstance(model, PipelineModel):
+            return local_frame(spark, [], _CURVE_SCHEMA)
+        encoder, trees = model.stages
+        fitted, held_back = self._divide(encoder.transform(self._with_draw(train)), encoder.design.n_rows)
+        (n_fit, mean), tested = fitted.agg(F.count("*"), F.avg("actual")).first(), encoder.transform(holdout)
+        wanted = {
+            "fit_mse": (fitted, "squared"),
+            "validation_mse": (held_back, "squared"),
+            "holdout_mse": (tested, "squared"),
+            "holdout_mae": (tested, "absolute"),
+        }
+        errors = in_parallel(partial(_errors_by_tree, trees, mean, *asked) for asked in wanted.values())
+        counts = {"n_fit": n_fit, "n_validation": encoder.design.n_rows - n_fit}
+        steps = [dict(zip(wanted, step, strict=True)) for step in zip(*errors, strict=True)]
+        return local_frame(spark, [{"n_trees": k, **counts, **step} for k, step in enumerate(steps)], _CURVE_SCHEMA)
+
+    def _with_draw(self, rows: DataFrame) -> DataFrame:
+        return with_row_key(rows).withColumn("_draw", uniform_draw([ROW_KEY], self.seed, "boosting"))
+
+    def _divide(self, drawn: DataFrame, n_rows: int) -> tuple[DataFrame, DataFrame | None]:
+        """The rows to fit and those to hold back, of which there may be none but never all."""
+        is_held_back = F.col("_draw") < HELD_BACK_SHARE
+        if n_rows > self.hold_back_above and 0 < drawn.where(is_held_back).count() < n_rows:
+            return drawn.where(~is_held_back), drawn.where(is_held_back)
+        return drawn, None
+
+    def _boost(self, arranged: DataFrame, design: Design) -> Transformer:
+        if not design.n_rows:
+            return LinearModel.of(design, intercept=math.nan, weights=[0.0] * design.width)
+        encoder = DesignEncoder.of(design)
+        rows = encoder.transform(arranged).select("features", "actual", "_draw")
         booster = GBTRegressor(labelCol="actual", predictionCol="predicted", seed=self.seed, **self.tree_params)
-        booster.setMaxBins(max([booster.getMaxBins(), *[vocabulary.size + 1 for vocabulary in design.vocabularies]]))
-        if 0 < rows.where("_held_back").count() < design.n_rows:
-            booster.setValidationIndicatorCol("_held_back")
-        return PipelineModel([encoder, booster.fit(rows)])
-
-    def _arrange(self, rows: DataFrame, tasks: int) -> DataFrame:
-        """Mark the ``_held_back`` rows and give all an order of their own, as MLlib samples split points by order."""
-        keys = [name for name in GRAIN if name in rows.columns]
-        columns = list(dict.fromkeys([*self.layout.numeric, *self.layout.categorical, "actual", *keys]))
-        drawn = rows.select(*columns, uniform_draw(columns, self.seed, "boosting").alias("_draw"))
-        ordered = drawn.repartition(tasks, "_draw").sortWithinPartitions("_draw")
-        return ordered.withColumn("_held_back", F.col("_draw") < HELD_BACK_SHARE)
+        fitted, held_back = self._divide(rows, design.n_rows)
+        if held_back is None:
+            trees = booster.fit(fitted)
+        elif self.patience is None:
+            marked = rows.withColumn("_held_back", F.col("_draw") < HELD_BACK_SHARE)
+            trees = booster.setValidationIndicatorCol("_held_back").fit(marked)
+        else:
+            trees = _boost_patiently(booster, fitted, held_back, self.patience)
+        return PipelineModel([encoder, trees])
+
+
+def _boost_patiently(
+    booster: GBTRegressor, fitted: DataFrame, held_back: DataFrame, patience: int
+) -> GBTRegressionModel:
+    """MLlib can neither wait nor resume. So a third of the trees is grown first, and all only if that is too few."""
+    (mean,), most = fitted.agg(F.avg("actual")).first(), booster.getMaxIter()
+    for n_trees in dict.fromkeys((math.ceil(most / 3), most)):
+        trees = booster.setMaxIter(n_trees).fit(fitted)
+        if stop := stopping_point(_errors_by_tree(trees, mean, held_back, "squared"), patience):
+            return _first_trees(trees, stop)
+    return trees
+
+
+def _first_trees(trees: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """Only the JVM's constructor makes a model from given trees."""
+    grown, model_of = trees._java_obj, SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    shorter = model_of(grown.uid(), grown.trees()[:count], grown.treeWeights()[:count], grown.numFeatures())
+    kept = trees._copyValues(GBTRegressionModel(shorter))
+    kept._transfer_params_to_java()
+    return kept
+
+
+def _errors_by_tree(trees: GBTRegressionModel, mean: float, rows: DataFrame | None, loss: str) -> list[float | None]:
+    """The mean 'squared' or 'absolute' error of the mean and then of each longer run of trees; None without rows."""
+    miss = F.abs(F.col("actual") - mean)
+    start = None if rows is None else rows.agg(F.avg(miss * miss if loss == "squared" else miss)).first()[0]
+    return [None] * (trees.getNumTrees + 1) if start is None else [start, *trees.evaluateEachIteration(rows, loss)]

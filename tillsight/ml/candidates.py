@@ -37,6 +37,7 @@ def candidate_models(
     min_frequency: float = MIN_FREQUENCY,
     seed: int = SEED,
     max_trees: int = MAX_TREES,
+    patience: int | None = None,
 ) -> dict[str, Estimator]:
     """The unfitted candidates by name. Each reads raw features and ``actual``, and its model adds ``predicted``."""
     layouts = input_layouts(numeric, categorical, min_frequency)
@@ -45,5 +46,5 @@ def candidate_models(
         "lasso": LinearRegressor(layouts["linear"], Penalty(l1=1.0)),
         "elasticnet": LinearRegressor(layouts["linear"], Penalty.elastic_net(1.0, l1_ratio=0.5)),
         "polynomial": LinearRegressor(layouts["polynomial"], Penalty(ridge=10.0)),
-        "hist_gbr": BoostedTrees(layouts["tree"], seed, maxIter=max_trees),
+        "hist_gbr": BoostedTrees(layouts["tree"], seed, patience, maxIter=max_trees),
     }

@@ -4,7 +4,6 @@ A :class:`Layout` is the recipe. A :class:`Design` is that recipe with everythin
 rows; it works on one row at a time, so it serves batches and streams alike.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
@@ -150,24 +149,20 @@ class Design:
             rows = vocabulary.with_slot(rows, name)
         return rows
 
-    def with_vector(self, rows: DataFrame, max_indicators: float = math.inf) -> DataFrame:
-        """Add all inputs as the MLlib vector ``features``, sparse where that is smaller.
-
-        A column with more than ``max_indicators`` takes up one categorical entry: the number of its set indicator.
-        """
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add all inputs as the MLlib vector ``features``, sparse where that is smaller."""
         sizes = {slot: vocabulary.size for slot, vocabulary in zip(self.slot_columns, self.vocabularies, strict=True)}
         inputs = self.with_slots(self.with_terms(rows))
         for slot, size in sizes.items():
             # MLlib heeds the mark of a category only on a column of doubles.
             nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
             inputs = inputs.withColumn(slot, F.col(slot).cast("double")).withMetadata(slot, nominal)
-        expanded = {slot: f"{slot}_indicators" for slot, size in sizes.items() if 0 < size <= max_indicators}
+        expanded = {slot: f"{slot}_indicators" for slot, size in sizes.items() if size}
         if expanded:
             # The slots carry their number of values, so this fit reads no rows. The last value sets nothing.
             encoder = OneHotEncoder(inputCols=list(expanded), outputCols=list(expanded.values()), dropLast=True)
             inputs = encoder.fit(inputs).transform(inputs)
-        blocks = [expanded.get(slot, slot) for slot, size in sizes.items() if size]
-        parts = self._in_layout_order(self.layout.term_columns, blocks)
+        parts = self._in_layout_order(self.layout.term_columns, list(expanded.values()))
         assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
         return assembler.transform(inputs).select(*rows.columns, "features")
 

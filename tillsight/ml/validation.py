@@ -1,7 +1,7 @@
 """Fitting and scoring several models at once: cross-validation, holdout scores and sanity baselines."""
 
 import statistics
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from typing import Any
@@ -10,6 +10,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.ml.boosting import BoostedTrees
 from tillsight.ml.encoding import Folds, in_folds
 from tillsight.ml.linear import LinearRegressor, fit_linear_models, regressions
 from tillsight.operators.residuals import error_figures, regression_metrics
@@ -36,14 +37,17 @@ def training_folds(folds: int) -> dict[int, tuple[int, ...]]:
 def fit_candidates(rows: DataFrame, candidates: Mapping[str, Estimator], subsets: Sequence[Folds]) -> FittedModels:
     """Fit every candidate, preprocessing included, on every subset of folds.
 
-    The linear ones share their passes over the rows. Any other estimator is fitted once per subset, side by side.
+    The linear ones share their passes over the rows, and the fits of boosted trees one arranged copy of them. Any
+    other estimator is fitted once per subset.
     """
 
-    def fit_alone(name: str, folds: Folds) -> FittedModels:
-        return {(name, folds): candidates[name].copy().fit(rows.where(in_folds(folds)))}
+    def fit_alone(name: str, candidate: Estimator) -> FittedModels:
+        if isinstance(candidate, BoostedTrees):
+            return {(name, folds): model for folds, model in candidate.fit_subsets(rows, subsets).items()}
+        return {(name, folds): candidate.fit(rows.where(in_folds(folds))) for folds in subsets}
 
     linear = {name: candidate for name, candidate in candidates.items() if isinstance(candidate, LinearRegressor)}
-    fits = [partial(fit_alone, name, folds) for name in candidates if name not in linear for folds in subsets]
+    fits = [partial(fit_alone, name, candidate) for name, candidate in candidates.items() if name not in linear]
     if linear:
         fits.append(partial(fit_linear_models, rows, linear, subsets))
     return {key: model for fitted in in_parallel(fits) for key, model in fitted.items()}
@@ -66,6 +70,11 @@ def holdout_scores(rows: DataFrame, models: Mapping[str, Transformer]) -> dict[s
     return {name: found.get(name, NO_SCORES) for name in models}
 
 
+def best_by_r2(scores: Mapping[Hashable, Scores]) -> Hashable:
+    """The model with the highest R2. None ranks lowest, and of equal ones the earlier wins."""
+    return max(scores, key=lambda name: float("-inf") if scores[name]["r2"] is None else scores[name]["r2"])
+
+
 def fold_scores(rows: DataFrame, models: FittedModels, names: Iterable[str], folds: int) -> dict[str, list[Scores]]:
     """Per candidate and fold, the scores on that fold of the model that was fitted without it."""
     scores = {name: [NO_SCORES] * folds for name in names}

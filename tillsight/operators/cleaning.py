@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import calendar_parts, parse_week_ending
+from tillsight.functions.draws import ROW_KEY, row_key
 from tillsight.functions.fingerprints import fingerprint
 from tillsight.functions.text import brand_token, is_rollup
-from tillsight.schema import IDENTIFIERS, MEASURES, SHEET_COLUMNS, column_of, require_columns
+from tillsight.schema import FACT_SCHEMA, IDENTIFIERS, MEASURES, SHEET_COLUMNS, column_of, require_columns
 
 
 def standardize_columns(sheet: DataFrame, source: str = "the sheet") -> DataFrame:
@@ -95,18 +96,24 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
 
 def clean_columns(raw: DataFrame, columns: Sequence[Column | str], keep_rollup: bool = False) -> DataFrame:
-    """Some columns of :func:`clean_rows`, for a query that runs straight on a raw extract.
+    """Some columns of :func:`clean_rows`, or their ``row_key``, for a query that runs straight on a raw extract.
 
     The other columns only serve to tell repeats from different rows. A 128-bit fingerprint of the raw row
     does that in their place, so the shuffle carries about a quarter of the bytes.
     """
     marks = fingerprint(raw.columns)
     marked = _with_fact_columns((raw if keep_rollup else drop_rollup(raw)).withColumns(marks))
+    marked = marked.withColumn(ROW_KEY, row_key(FACT_SCHEMA.names))
     # Undated rows are dropped last. A filter ahead of the shuffle would parse every label a second time.
     distinct = marked.groupBy(*columns, *marks).agg(F.count("week_ending").alias("_dated"))
     return distinct.where("_dated > 0").drop("_dated", *marks)
 
 
+def reported_rows(raw: DataFrame) -> DataFrame:
+    """The rows that :func:`clean_rows` keeps, with their measures as delivered: not filled and not narrowed."""
+    return with_calendar(dedup_rows(drop_rollup(raw))).where(F.col("week_ending").isNotNull())
+
+
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """The regional rows that :func:`clean_rows` cannot place in time."""
     return unreadable_labels(dedup_rows(drop_rollup(raw)))

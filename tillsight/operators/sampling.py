@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.draws import MANTISSA_BITS, uniform_draw
+from tillsight.functions.draws import MANTISSA_BITS, ROW_KEY, row_key, uniform_draw
 from tillsight.operators.cleaning import clean_rows
 from tillsight.runtime import attach, checkpoint
-from tillsight.schema import DISTRIBUTION_FEATURES, GRAIN, PRICE_FEATURES, TARGET
+from tillsight.schema import FACT_SCHEMA
 
 SEED = 42
 FOLDS = 5
@@ -17,9 +17,6 @@ TEST_SHARE = 0.2
 SPLIT_SEED = 5
 SAMPLE_SIZE = 50_000
 
-# What tells fact rows apart in a draw. The grain alone would move all rows of a hot or missing key together.
-ROW_IDENTITY = ("source_year", *GRAIN, *PRICE_FEATURES, *DISTRIBUTION_FEATURES, TARGET)
-
 # Each tier of draws holds about 9% more rows than the one below it.
 TIERS_PER_HALVING = 8
 
@@ -37,18 +34,27 @@ def split_by_year(rows: DataFrame, test_year: int = TEST_YEAR) -> tuple[DataFram
     return rows.where(F.col("year") < test_year), rows.where(F.col("year") >= test_year)
 
 
-def with_random_split(
-    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED, identity: Sequence[str] = ROW_IDENTITY
-) -> DataFrame:
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add ``row_key`` unless the rows have it: a hash of all fact columns, or of all columns of other rows.
+
+    Draws start from it, so rows go together only if they are equal throughout, however hot their key.
+    """
+    if ROW_KEY in rows.columns:
+        return rows
+    are_facts = set(FACT_SCHEMA.names) <= set(rows.columns)
+    return rows.withColumn(ROW_KEY, row_key(FACT_SCHEMA.names if are_facts else rows.columns))
+
+
+def with_random_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``is_test``, true for about ``test_share`` of the rows."""
-    return rows.withColumn("is_test", uniform_draw(identity, seed, "split") < test_share)
+    is_test = uniform_draw([ROW_KEY], seed, "split") < test_share
+    return with_row_key(rows).select(*rows.columns, is_test.alias("is_test"))
 
 
-def with_folds(
-    rows: DataFrame, folds: int = FOLDS, seed: int = SEED, identity: Sequence[str] = ROW_IDENTITY
-) -> DataFrame:
+def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1 to ``folds``, each with about the same number of rows."""
-    return rows.withColumn("fold", (uniform_draw(identity, seed, "fold") * folds).cast("int") + 1)
+    fold = (uniform_draw([ROW_KEY], seed, "fold") * folds).cast("int") + 1
+    return with_row_key(rows).select(*rows.columns, fold.alias("fold"))
 
 
 def sample_rows(
@@ -71,8 +77,12 @@ def sample_rows(
     reach = below.where(F.col("_below") < size).groupBy(*by).agg(F.max("_tier").alias("_last_tier"))
 
     candidates = attach(tiered, reach, by).where(F.col("_tier") <= F.col("_last_tier"))
-    place = F.row_number().over(Window.partitionBy(*by).orderBy("_draw", *identity))
-    return candidates.withColumn("_place", place).where(F.col("_place") <= size).select(*rows.columns)
+    # Equal rows share a draw, so they are counted before the sort and laid out again after it.
+    distinct = candidates.groupBy("_draw", *rows.columns).agg(F.count("*").alias("_copies"))
+    earlier = Window.partitionBy(*by).orderBy("_draw", *rows.columns).rowsBetween(Window.unboundedPreceding, -1)
+    wanted = F.least("_copies", size - F.zeroifnull(F.sum("_copies").over(earlier)))
+    taken = distinct.withColumn("_taken", wanted).where(F.col("_taken") > 0)
+    return taken.select(F.inline(F.array_repeat(F.struct(*rows.columns), F.col("_taken").cast("int"))))
 
 
 def sample_clean_rows(raw: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:

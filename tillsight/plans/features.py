@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.draws import ROW_KEY
 from tillsight.jobs import matrices
 from tillsight.jobs.study import DENIED_COLUMNS
 from tillsight.ml.candidates import input_layouts
@@ -34,7 +35,8 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row, with a repeatable random fifth marked for testing."""
-    rows = sampling.with_random_split(selection.with_actual(inputs.facts(spark, data_dir, *sampling.ROW_IDENTITY)))
+    facts = inputs.facts(spark, data_dir, "source_year", *GRAIN, TARGET, ROW_KEY)
+    rows = sampling.with_random_split(selection.with_actual(facts))
     return rows.select("source_year", *GRAIN, "actual", "is_test")
 
 
