@@ -47,9 +47,12 @@ SheetRow = tuple[int, dict[int, Cell]]
 
 @dataclass(frozen=True)
 class SheetDecoder:
-    """Turns batches of files into batches of ``schema``: each file's data rows and one row about the file."""
+    """Turns batches of files into batches of ``schema``: each file's data rows and one row about the file.
 
-    sheet: str
+    Without the name of a ``sheet`` the first is read, provided that it has at least one of the known headers.
+    """
+
+    sheet: str | None
     header_columns: Mapping[str, str]
     schema: pa.Schema
 
@@ -68,7 +71,8 @@ class SheetDecoder:
         archive = zipfile.ZipFile(io.BytesIO(content))
         sheet_part, strings_part = _locate(archive, self.sheet)
         if sheet_part is None:
-            yield self._verdict(origin, NO_SHEET, f"no sheet named {self.sheet!r}")
+            reason = "no sheets" if self.sheet is None else f"no sheet named {self.sheet!r}"
+            yield self._verdict(origin, NO_SHEET, reason)
             return
         strings = [_rich_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
         rows = _filled_rows(archive, sheet_part, strings)
@@ -78,6 +82,9 @@ class SheetDecoder:
         # Going from right to left lets the leftmost of repeated headers win.
         known = self.header_columns
         places = {known[header]: place for place, header in reversed(headers.items()) if header in known}
+        if self.sheet is None and not places:
+            yield self._verdict(origin, NO_SHEET, "the first sheet has none of the known headers")
+            return
         missing = ", ".join(name for name in dict.fromkeys(known.values()) if name not in places)
         records = self._records(chain(first.items(), rows), places, {**origin, "complete": not missing})
         while chunk := list(islice(records, BATCH_ROWS)):
@@ -109,8 +116,8 @@ def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Elemen
                 element.clear()
 
 
-def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str | None, str | None]:
-    """The archive members that hold the named sheet and the shared strings, if there are such."""
+def _locate(archive: zipfile.ZipFile, sheet: str | None) -> tuple[str | None, str | None]:
+    """The archive members that hold the named or first sheet and the shared strings, if there are such."""
     parts, strings_part = {}, None
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
         part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
@@ -118,7 +125,7 @@ def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str | None, str | Non
             strings_part = part
     for entry in _elements(archive, "xl/workbook.xml", "sheet"):
         attributes = {key.rpartition("}")[2]: value for key, value in entry.attrib.items()}
-        if attributes["name"] == sheet:
+        if sheet is None or attributes["name"] == sheet:
             return parts[attributes["id"]], strings_part
     return None, strings_part
 

@@ -19,7 +19,10 @@ from tillsight.schema import HEADER_ALIASES, HEADER_COLUMNS, SHEET_COLUMNS, SHEE
 from tillsight.sources import files
 from tillsight.sources.sheets import MISSING_COLUMNS, OK, SheetDecoder
 
-DATA_SHEET = "POS"
+# A sheet is chosen by its name, or as the first in tab order.
+Sheet = str | None
+DATA_SHEET, FIRST_SHEET = "POS", None
+
 ORIGIN = ("file_name", "source_year")
 
 DECODED_SCHEMA = StructType(
@@ -34,6 +37,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _YEAR_FOLDER = r"/source_year=(-?[0-9]+)/[^/]*\z"
 _YEAR_IN_NAME = r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])"
 
+# File systems allow 255 bytes in a name, so a longer one continues in a subfolder. No encoded name holds an "@".
+_NAME_BYTES, _NAME_GOES_ON = 240, "@/@"
+
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a folder. Its year is that of a ``source_year=`` folder, or else the one in its name."""
@@ -47,9 +53,10 @@ def stream_workbooks(spark: SparkSession, folder: str, files_per_batch: int) ->
 
 
 def _identified(found: DataFrame) -> DataFrame:
-    stored_name = F.substring_index("path", "/", -1)
+    path = F.replace("path", F.lit(_NAME_GOES_ON))
+    stored_name = F.substring_index(path, "/", -1)
     name = F.coalesce(F.try_url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B"))), stored_name)
-    years = (F.regexp_extract("path", _YEAR_FOLDER, 1), F.regexp_extract(name, _YEAR_IN_NAME, 1))
+    years = (F.regexp_extract(path, _YEAR_FOLDER, 1), F.regexp_extract(name, _YEAR_IN_NAME, 1))
     year = F.coalesce(*[digits.try_cast("int") for digits in years])
     return found.select(name.alias("file_name"), year.alias("source_year"), "content")
 
@@ -67,15 +74,17 @@ def unpack_workbooks(archive: DataFrame, folder: str, subfolder: Column | None =
         file_system, root = pyarrow.fs.FileSystem.from_uri(location)
         for batch in batches:
             for workbook in batch.to_pylist():
-                name = quote(workbook["file_name"], safe="")
+                name = quote(workbook["file_name"], safe="").replace("._", ".%5F")
                 name = f"%{ord(name[0]):X}{name[1:]}" if name.startswith((".", "_")) else name
+                pieces = [name[start : start + _NAME_BYTES] for start in range(0, len(name), _NAME_BYTES)]
                 year_folder = f"{root}/{workbook['place']}"
-                file_system.create_dir(year_folder)
+                path = f"{year_folder}/{_NAME_GOES_ON.join(pieces) or _NAME_GOES_ON}"
+                file_system.create_dir(path.rpartition("/")[0])
                 draft = f"{year_folder}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as target:
                     # Spark skips files without bytes, and an empty delivery has to be refused, not missed.
                     target.write(workbook["content"] or b"\0")
-                file_system.move(draft, f"{year_folder}/{name}")
+                file_system.move(draft, path)
             yield batch.select(["file_name"])
 
     year = F.concat(F.lit("source_year="), F.col("source_year").cast("string"))
@@ -83,7 +92,7 @@ def unpack_workbooks(archive: DataFrame, folder: str, subfolder: Column | None =
     placed.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
 
 
-def decode_workbooks(workbooks: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
+def decode_workbooks(workbooks: DataFrame, sheet: Sheet = DATA_SHEET) -> DataFrame:
     """Open every file once, for its rows and its verdict together. A bad file never fails the job.
 
     Wrap the result in :class:`Deliveries`, after storing or caching it if more than one view is used.

@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from tillsight.operators.cleaning import clean_rows, quarantined_rows
 from tillsight.schema import SHEET_SCHEMA, WORKBOOK_FACT_SCHEMA, struct_of
-from tillsight.sources.workbooks import DATA_SHEET, Deliveries, decode_workbooks, stream_workbooks
+from tillsight.sources.workbooks import DATA_SHEET, Deliveries, Sheet, decode_workbooks, stream_workbooks
 from tillsight.streaming.micro_batches import FILES_PER_BATCH, BatchLog, Trigger, fan_out, start
 
 _FILE_AND_REASON = struct_of(file_name=StringType(), source_year=IntegerType(), reason=StringType())
@@ -17,7 +17,7 @@ REFUSED_FILES = BatchLog("refused", StructType([*_FILE_AND_REASON, *struct_of(st
 
 
 def start_workbook_ingest(
-    spark: SparkSession, landing: str, folder: str, trigger: Trigger = None, sheet: str = DATA_SHEET
+    spark: SparkSession, landing: str, folder: str, trigger: Trigger = None, sheet: Sheet = DATA_SHEET
 ) -> StreamingQuery:
     """Decode each new file once and store its clean rows, its unreadable rows, or why it was refused.
 
