@@ -10,11 +10,10 @@ from pyspark.sql.types import StructType
 
 from tests.data_sets import feed_row, raw_row, write_parquet
 from tests.support import assert_same_rows, tuples
-from tillsight.operators.cleaning import clean_rows
-from tillsight.runtime import local_frame, materialize
+from tillsight.jobs.ingest import write_facts
+from tillsight.runtime import local_frame
 from tillsight.schema import EXTRACT_SCHEMA, FEED_SCHEMA, PREDICTION_SCHEMA, ROLLUP_GEOGRAPHY
 from tillsight.streaming import feed, scoring
-from tillsight.streaming.micro_batches import COPY_LANES
 
 # The second portion resends a record and brings an older version of the first one's key.
 PORTIONS = [
@@ -45,12 +44,12 @@ def test_each_record_is_stored_once(spark, deliver_with_crashes):
 
 
 def test_the_copies_of_a_hot_record_are_thinned_out_before_they_meet(spark, tmp_path):
-    write_parquet(tmp_path / "landing" / "flood.parquet", [feed_row(1)] * 5 * COPY_LANES, FEED_SCHEMA)
+    write_parquet(tmp_path / "landing" / "flood.parquet", [feed_row(1)] * 5000, FEED_SCHEMA)
     query = feed.start_clean_feed(spark, f"{tmp_path}/landing", f"{tmp_path}/out", {"availableNow": True})
     query.awaitTermination()
-    steps = query.recentProgress[0].stateOperators
-    assert sorted(step.numRowsUpdated for step in steps) == [1, COPY_LANES]
-    assert all("rocksdbPutCount" in step.customMetrics for step in steps)
+    (step,) = query.recentProgress[0].stateOperators
+    assert step.numRowsTotal == 1 and step.customMetrics["numDroppedDuplicateRows"] == 0
+    assert "rocksdbPutCount" in step.customMetrics
 
 
 def test_a_replayed_micro_batch_is_not_counted_twice(spark, deliver_with_crashes):
@@ -61,14 +60,35 @@ def test_a_replayed_micro_batch_is_not_counted_twice(spark, deliver_with_crashes
     ]
 
 
-def test_a_restatement_replaces_all_rows_of_its_key_for_good(spark, deliver_with_crashes):
+def test_a_restatement_replaces_all_rows_of_its_key_for_good(spark, deliver_with_crashes, tmp_path):
     raw = [raw_row(1.0), raw_row(2.0), raw_row(4.0, upc=None), raw_row(8.0, geography="South")]
-    facts = materialize(clean_rows(local_frame(spark, raw, EXTRACT_SCHEMA)))
-    folder = deliver_with_crashes(partial(feed.start_regional_mart, facts), PORTIONS, FEED_SCHEMA)
+    write_facts(local_frame(spark, raw, EXTRACT_SCHEMA), f"{tmp_path}/facts")
+    folder = deliver_with_crashes(partial(feed.start_regional_mart, spark, f"{tmp_path}/facts"), PORTIONS, FEED_SCHEMA)
     mart = feed.read_regional_mart(spark, folder)
     assert tuples(mart) == [("North", 2018, 7.0, 21.0, 3), ("South", 2018, 8.0, 8.0, 1)]
 
 
+def test_a_micro_batch_reads_only_its_months_and_the_last_totals_and_a_mart_is_always_there(spark, tmp_path):
+    def label(month: int) -> str:
+        return f"Week Ending {month}-14-18"
+
+    table, out = f"{tmp_path}/facts", tmp_path / "out"
+    write_facts(
+        local_frame(spark, [raw_row(1.0, time_label=label(month)) for month in range(1, 6)], EXTRACT_SCHEMA), table
+    )
+    for batch, month in enumerate(range(1, 5)):
+        write_parquet(
+            tmp_path / "landing" / f"{batch}.parquet", [feed_row(batch, time_label=label(month))], FEED_SCHEMA
+        )
+        query = feed.start_regional_mart(spark, table, f"{tmp_path}/landing", str(out), {"availableNow": True})
+        query.awaitTermination()
+        # Whatever the next batch has no need of is deliberately damaged, so that reading it would fail.
+        for file in [*tmp_path.glob(f"**/month={month}/*.parquet"), *out.glob(f"*/micro_batch={batch - 1}/*.parquet")]:
+            file.write_bytes(bytes(file.stat().st_size))
+        (out / "regional_by_year" / f"micro_batch={batch + 1}" / "_temporary").mkdir(parents=True)
+        assert feed.read_regional_mart(spark, str(out)).first().total_units == 5 + 9 * month
+
+
 def test_a_late_row_still_updates_its_week(spark, deliver_with_crashes):
     key = {"model_name": "ridge", "geography": "North", "week_ending": date(2022, 1, 2), "predicted": 1.0}
     portions = [[{**key, "actual": 2.0}, {**key, "actual": None}], [{**key, "actual": -6.0}]]

@@ -13,11 +13,12 @@ from tillsight.runtime import local_frame
 from tillsight.schema import FEED_SCHEMA, ROLLUP_GEOGRAPHY, SHEET_COLUMNS, TARGET
 
 WORKBOOK_PLANS = ["scan_workbooks", "ingest_workbooks", "audit_workbooks", "schema_drift", "stream_workbook_ingest"]
+WORKBOOK_PLANS += ["scan_first_sheet"]
 
 MIXED = [sheet_row(), sheet_row(), sheet_row(None), sheet_row(geography=ROLLUP_GEOGRAPHY), sheet_row(time_label="soon")]
 TEXTS = [sheet_row(2.0, product_description=text or None) for text in AWKWARD_TEXTS[1:]]
 RENAMED = ["Product" if header == "Product Description" else header for header in HEADERS]
-ODD_NAME = "_a b/50%25+[é]: *.xlsx"
+ODD_NAME = "_a b/50%25+[é]: *@/@" + "продажи_" * 14 + ".xlsx._COPYING_"
 
 ODD_CELLS = sheet_row(
     RawCell('t="e"><v>#N/A</v>'),
@@ -55,7 +56,7 @@ FILES = {
     ),
     "bare.xlsx": delivery([]),
     "narrow.xlsx": delivery([sheet_row()], HEADERS[:-1]),
-    "other_sheet.xlsx": workbook({"pos": [HEADERS]}),
+    "other_sheet.xlsx": workbook({"pos": [HEADERS[:1], ["South"]]}),
     "cut_file.xlsx": delivery(MIXED)[:-40],
     "cut_sheet.xlsx": with_sheet_cut_short(delivery(MIXED)),
     "no_bytes.xlsx": b"",
@@ -88,6 +89,11 @@ def test_every_kind_of_cell_comes_back_as_it_was_written(archive):
     assert_same_rows(archive.table("scan_workbooks"), expected)
 
 
+def test_the_first_sheet_is_read_whatever_its_name_unless_it_has_no_known_header(archive):
+    named = [row for row in tuples(archive.table("scan_workbooks")) if row[0] != "reordered.xlsx"]
+    assert_same_rows(archive.table("scan_first_sheet"), [*named, ("other_sheet.xlsx", 2, 2019, "South", *[None] * 23)])
+
+
 def test_the_audit_gives_each_file_its_status_and_counts(archive):
     unread = (None,) * 5
     assert {name: tuple(rest) for name, _, *rest in tuples(archive.table("audit_workbooks"))} == {

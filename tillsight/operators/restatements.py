@@ -33,8 +33,7 @@ def unmergeable_rows(feed: DataFrame) -> DataFrame:
     return quarantined_rows(feed).unionByName(keyless.select(*feed.columns, F.lit("null key").alias("reason")))
 
 
-def newer_versions(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The feed's current versions that are newer than what the fact table holds for their key."""
-    merged_before = stored.where(F.col("source_year").isNull() & F.col("feed_id").isNotNull())
-    winners = latest_versions(keyed_versions(feed).unionByName(merged_before, allowMissingColumns=True))
-    return winners.join(merged_before, [*GRAIN, "feed_id"], "left_anti").select(*stored.columns)
+def newer_versions(versions: DataFrame, known: DataFrame) -> DataFrame:
+    """Of some keyed versions, those that are the latest of their key and not among the ``known`` ones."""
+    winners = latest_versions(versions.unionByName(known, allowMissingColumns=True))
+    return winners.join(known, [*GRAIN, "feed_id"], "left_anti").select(*known.columns)

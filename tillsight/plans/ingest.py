@@ -8,13 +8,7 @@ from tillsight.plans import inputs
 from tillsight.runtime import work_folder
 from tillsight.schema import GRAIN, TARGET
 from tillsight.sources.facts import read_facts
-from tillsight.sources.workbooks import unpack_workbooks
-
-
-def _built_table(spark: SparkSession, data_dir: str) -> str:
-    table_path = work_folder(spark, "facts")
-    ingest.write_facts(inputs.extract(spark, data_dir), table_path)
-    return table_path
+from tillsight.sources.workbooks import FIRST_SHEET, unpack_workbooks
 
 
 def _workbook_folder(spark: SparkSession, data_dir: str) -> str:
@@ -30,13 +24,13 @@ def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every row's key and units from the stored fact table, leaving its other columns unread."""
-    return read_facts(spark, _built_table(spark, data_dir)).select("source_year", "year", *GRAIN, TARGET)
+    return read_facts(spark, inputs.built_table(spark, data_dir)).select("source_year", "year", *GRAIN, TARGET)
 
 
 def merge_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the feed's new and restated weeks have been merged into it."""
     feed = inputs.table(spark, data_dir, "pos_feed")
-    return ingest.merge_restatements(feed, _built_table(spark, data_dir)).drop("file_name", "issued_at")
+    return ingest.merge_restatements(feed, inputs.built_table(spark, data_dir)).drop("file_name", "issued_at")
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +38,11 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.scan_workbooks(spark, _workbook_folder(spark, data_dir), work_folder(spark, "skipped"))
 
 
+def scan_first_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the first sheet of each archived workbook, whatever it is called, into typed, uncleaned rows."""
+    return ingest.scan_workbooks(spark, _workbook_folder(spark, data_dir), work_folder(spark, "skipped"), FIRST_SHEET)
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived workbooks and load the acceptable ones into one clean table."""
     return ingest.ingest_workbooks(spark, _workbook_folder(spark, data_dir), work_folder(spark, "facts"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillsight import schema
+from tillsight.jobs.ingest import write_facts
 from tillsight.jobs.training import FIT_INPUTS, export_candidate
 from tillsight.operators.cleaning import clean_columns, clean_rows, conform, drop_rollup
 from tillsight.operators.requests import distinct_requests, valid_requests, validate_requests
@@ -55,6 +56,13 @@ def stored_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return materialize(facts(spark, data_dir, *columns))
 
 
+def built_table(spark: SparkSession, data_dir: str) -> str:
+    """Build the fact table in the shared folder and return its location."""
+    table_path = work_folder(spark, "facts")
+    write_facts(extract(spark, data_dir), table_path)
+    return table_path
+
+
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid prediction request once, with its features as typed columns."""
     return valid_requests(validate_requests(distinct_requests(table(spark, data_dir, "score_requests"))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.plans import inputs
 from tillsight.runtime import work_folder
-from tillsight.schema import GRAIN, TARGET
+from tillsight.schema import TARGET
 from tillsight.streaming import feed, scoring, workbooks
 from tillsight.streaming.replay import replay_rows, replay_workbooks
 
@@ -38,8 +38,8 @@ def stream_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_regional_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region and year mart after the feed's new and restated weeks have streamed in."""
     records, folder = inputs.table(spark, data_dir, "pos_feed"), work_folder(spark, "mart-stream")
-    facts = inputs.stored_facts(spark, data_dir, *GRAIN, "year", TARGET)
-    replay_rows(records, lambda landing: feed.start_regional_mart(facts, landing, folder))
+    table_path = inputs.built_table(spark, data_dir)
+    replay_rows(records, lambda landing: feed.start_regional_mart(spark, table_path, landing, folder))
     return feed.read_regional_mart(spark, folder)
 
 

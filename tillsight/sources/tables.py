@@ -1,21 +1,24 @@
 """Parquet tables: checked reads, partitioned writes, and updates that survive a stop."""
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillsight.runtime import collect_bounded, in_parallel, work_folder
+from tillsight.runtime import collect_bounded, in_parallel
 from tillsight.schema import require_columns
 from tillsight.sources import files
 
 MAX_PARTITIONS = 100_000
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-JOURNAL = "_update.json"
+
+# Spark's readers skip both names. The journal exists only while an update is being moved into place.
+JOURNAL, UPDATES = "_update.json", "_updates"
 
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -33,22 +36,6 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
-def write_partitioned(
-    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), *, keep_others: bool = False
-) -> None:
-    """Replace a table, or with ``keep_others`` only those partitions for which there are rows.
-
-    The rebalance gives well-sized files: adaptive execution merges small partitions and splits hot ones.
-    Within a file, a filter on the ``sort_by`` columns can skip most pages.
-    """
-    (
-        rows.hint("rebalance", *partition_by)
-        .sortWithinPartitions(*partition_by, *sort_by)
-        .write.options(**files.WITHOUT_MARKER, partitionOverwriteMode="dynamic" if keep_others else "static")
-        .parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    )
-
-
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Add the rows whose key is not stored yet, so that a repeated call doubles nothing."""
     spark = rows.sparkSession
@@ -59,90 +46,125 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table partitioned by whole-number columns, with one writer at a time."""
+    """A Parquet table partitioned by whole-number columns, with one writer at a time.
+
+    ``derived`` gives the SQL for partition columns that are not in the schema, and which readers do not see.
+    An update is staged inside the table and renamed into place, partition by partition. What it replaces is kept
+    under ``_updates``, which can be expired whenever there is no journal.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     def is_finished(self) -> bool:
         return files.is_finished(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """All rows. If an update was stopped halfway, its partitions come from their staged copy."""
-        self._require_finished()
-        stored = read_stored(self.spark, self.path, self.schema)
-        update = self._pending_update()
-        if update is None:
-            return stored
-        staged = read_stored(self.spark, update["staged"], self.schema)
-        return stored.where(~self._partition().isin(update["filled"] + update["emptied"])).unionByName(staged)
+        """All rows. If an update was stopped halfway, its remaining partitions come from their staged copy."""
+        return self._rows().drop(*self.derived)
+
+    def read_around(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The partitions that agree with any of the rows in some partition columns. No other file is opened."""
+        return self._around(rows, columns).drop(*self.derived)
 
     def overwrite(self, rows: DataFrame, *alongside: Callable[[], None]) -> None:
         """Replace all rows. The table counts as finished only once the writes ``alongside`` it are done too."""
-        in_parallel([partial(write_partitioned, rows, self.path, self.partition_by, self.sort_by), *alongside])
+        in_parallel([partial(self._write, rows, self.path), *alongside])
         files.mark_finished(self.spark, self.path)
 
     def replace_partitions(self, chosen: Column, rows: DataFrame) -> None:
         """Replace the partitions that a condition on the partition columns picks by ``rows``, which satisfy it too."""
-        self._publish_pending_update()
-        self._swap(self._partitions_of(self.read().where(chosen)), rows)
+        self.finish_update()
+        self._swap(self._partitions_of(self._rows().where(chosen)), rows)
 
-    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, updates: DataFrame, keys: Sequence[str], fixed_by_key: Sequence[str] = ()) -> None:
         """Let each row of ``updates`` take the place of all stored rows with its key, or add it.
 
-        Only partitions that lose or gain a row are rewritten. ``updates`` is read several times and should
-        be a stored result.
+        Only partitions that lose or gain a row are rewritten. If the key fixes some partition columns, only the
+        partitions that agree in them are searched. ``updates`` is read several times and should be a stored result.
         """
-        self._publish_pending_update()
-        stored, update_keys = self.read(), updates.select(*keys)
+        self.finish_update()
+        stored, update_keys = self._around(updates, fixed_by_key), updates.select(*keys)
         losing = stored.join(update_keys, list(keys), "left_semi")
-        touched = self._partitions_of(losing.select(*self.partition_by).unionByName(updates.select(*self.partition_by)))
+        touched = self._partitions_of(losing.unionByName(self._with_derived(updates)))
         if touched:
             kept = stored.where(self._partition().isin(touched)).join(update_keys, list(keys), "left_anti")
-            self._swap(touched, kept.unionByName(updates))
+            self._swap(touched, kept.drop(*self.derived).unionByName(updates))
 
-    def _swap(self, partitions: Sequence[str], rows: DataFrame) -> None:
-        """Stage the new content in the shared folder and note it in a journal first, so that a stop loses nothing."""
-        staged = work_folder(self.spark, "update")
-        rows.write.parquet(staged)
-        filled = self._partitions_of(read_stored(self.spark, staged, self.schema))
-        self._note({"staged": staged, "filled": filled, "emptied": sorted(set(partitions) - set(filled))})
-        self._publish_pending_update()
-
-    def _publish_pending_update(self) -> None:
+    def finish_update(self) -> None:
+        """Move what is left of a journalled update into place. Rows that were read before this must be read again."""
         update = self._pending_update()
         if update is None:
             return
-        # The update may have been made under a wider schema than this one, and keeps all its columns.
-        staged = self.spark.read.parquet(update["staged"])
-        write_partitioned(staged, self.path, self.partition_by, self.sort_by, keep_others=True)
-        for emptied in update["emptied"]:
-            staged.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{emptied}", mode="overwrite")
-        self._note(None)
+        folder = f"{self.path}/{update['folder']}"
+        for partition in update["emptied"] + self._still_staged(update):
+            if files.exists(self.spark, f"{self.path}/{partition}"):
+                files.move(self.spark, f"{self.path}/{partition}", f"{folder}/replaced/{partition}")
+            if partition in update["filled"]:
+                files.move(self.spark, f"{folder}/staged/{partition}", f"{self.path}/{partition}")
+        files.move(self.spark, f"{self.path}/{JOURNAL}", f"{folder}/done.json")
+
+    def _swap(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Stage the new content and note it in the journal first, so that a stop loses nothing."""
+        folder = f"{UPDATES}/{uuid.uuid4().hex}"
+        staged = f"{self.path}/{folder}/staged"
+        self._write(rows, staged)
+        filled = files.folders_at_depth(self.spark, staged, len(self.partition_by))
+        update = {"folder": folder, "filled": filled, "emptied": sorted(set(partitions) - set(filled))}
+        files.publish_text(self.spark, f"{self.path}/{JOURNAL}", json.dumps(update))
+        self.finish_update()
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """The rebalance gives well-sized files: adaptive execution merges small partitions and splits hot ones.
+
+        Within a file, a filter on the ``sort_by`` columns can skip most pages.
+        """
+        (
+            self._with_derived(rows)
+            .hint("rebalance", *self.partition_by)
+            .sortWithinPartitions(*self.partition_by, *self.sort_by)
+            .write.options(**files.WITHOUT_MARKER, partitionOverwriteMode="static")
+            .parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
+        )
+
+    def _rows(self) -> DataFrame:
+        self._require_finished()
+        schema = StructType([*self.schema, *[StructField(name, IntegerType()) for name in self.derived]])
+        stored, update = read_stored(self.spark, self.path, schema), self._pending_update()
+        if update is None:
+            return stored
+        staged = read_stored(self.spark, f"{self.path}/{update['folder']}/staged", schema)
+        return stored.where(~self._partition().isin(update["emptied"] + self._still_staged(update))).unionByName(staged)
+
+    def _around(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        if not columns:
+            return self._rows()
+        return self._rows().where(self._partition(columns).isin(self._partitions_of(self._with_derived(rows), columns)))
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", *[F.expr(sql).alias(name) for name, sql in self.derived.items()])
 
     def _pending_update(self) -> dict | None:
         journal = f"{self.path}/{JOURNAL}"
-        if not files.exists(self.spark, journal):
-            return None
-        # The journal is rewritten only while the table is whole, so an empty one hides no work.
-        return json.loads(files.read_text(self.spark, journal) or "null")
+        return json.loads(files.read_text(self.spark, journal)) if files.exists(self.spark, journal) else None
 
-    def _note(self, update: dict | None) -> None:
-        files.write_text(self.spark, f"{self.path}/{JOURNAL}", json.dumps(update))
+    def _still_staged(self, update: dict) -> list[str]:
+        return files.folders_at_depth(self.spark, f"{self.path}/{update['folder']}/staged", len(self.partition_by))
 
-    def _partition(self) -> Column:
-        """A row's partition folder. Filters on it prune the scan, as it uses partition columns alone."""
+    def _partition(self, columns: Sequence[str] = ()) -> Column:
+        """A row's partition folder, or some of its levels. Filters on it prune the scan."""
         levels = [
             F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)))
-            for name in self.partition_by
+            for name in columns or self.partition_by
         ]
         return F.concat_ws("/", *levels)
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        folders = rows.select(*self.partition_by).distinct().select(self._partition())
+    def _partitions_of(self, rows: DataFrame, columns: Sequence[str] = ()) -> list[str]:
+        folders = rows.select(*(columns or self.partition_by)).distinct().select(self._partition(columns))
         return [folder for (folder,) in collect_bounded(folders, MAX_PARTITIONS, f"partitions in {self.path}")]
 
     def _require_finished(self) -> None:

@@ -10,12 +10,13 @@ from pyspark.sql.types import DateType, DoubleType, LongType, ShortType, StringT
 
 from tillsight.functions.calendar import MAX_DATES, parse_week_ending, utc_date
 from tillsight.functions.text import is_rollup
+from tillsight.jobs.ingest import merge_versions
 from tillsight.operators.cleaning import conform, drop_rollup, unreadable_labels
 from tillsight.operators.marts import with_region
-from tillsight.operators.restatements import keyed_versions, latest_versions
-from tillsight.runtime import collect_bounded
+from tillsight.operators.restatements import keyed_versions
+from tillsight.runtime import collect_bounded, local_frame, scratch_tables
 from tillsight.schema import CLEAN_FEED_SCHEMA, FEED_SCHEMA, GRAIN, TARGET, struct_of
-from tillsight.sources.tables import read_stored
+from tillsight.sources.facts import MONTH_PARTITIONS, fact_table, monthly_table
 from tillsight.streaming.micro_batches import BatchLog, Trigger, fan_out, first_arrivals, start, watch_folder
 
 CLEAN_FEED = BatchLog("clean", CLEAN_FEED_SCHEMA)
@@ -28,15 +29,16 @@ _DAILY_COUNTS = BatchLog(
 )
 
 _WEEK_KEYS = ["geography", "year", "week_ending"]
-_VERSIONS = BatchLog(
-    "versions", StructType([CLEAN_FEED_SCHEMA[name] for name in ("feed_id", "issued_at", *GRAIN, "year", TARGET)])
-)
+_VERSION_SCHEMA = StructType([CLEAN_FEED_SCHEMA[name] for name in ("feed_id", "issued_at", *GRAIN, "year", TARGET)])
 _WEEKLY_TOTALS = BatchLog(
     "weekly_totals",
     struct_of(geography=StringType(), year=ShortType(), week_ending=DateType(), units=DoubleType(), n=LongType()),
 )
-_MART_SCHEMA = struct_of(
-    geography=StringType(), year=ShortType(), mean_units=DoubleType(), total_units=DoubleType(), n_rows=LongType()
+_MART = BatchLog(
+    "regional_by_year",
+    struct_of(
+        geography=StringType(), year=ShortType(), mean_units=DoubleType(), total_units=DoubleType(), n_rows=LongType()
+    ),
 )
 
 # The totals of the fact table are logged as if they had come before the first micro-batch.
@@ -75,44 +77,52 @@ def read_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
     return _DAILY_COUNTS.read_latest(spark, folder, ["issue_date"])
 
 
-def start_regional_mart(facts: DataFrame, landing: str, folder: str, trigger: Trigger = None) -> StreamingQuery:
-    """Keep the region and year mart equal to that of ``facts`` with the feed merged in.
+def start_regional_mart(
+    spark: SparkSession, table_path: str, landing: str, folder: str, trigger: Trigger = None
+) -> StreamingQuery:
+    """Keep the region and year mart equal to that of the fact table with the feed merged in.
 
-    ``facts`` should be a stored table; it is never rewritten. Each micro-batch logs its versions, adds up
-    anew only the weeks that it touches, and rolls the weekly totals up to years. Nothing is subtracted,
-    so rounding errors cannot pile up over a long run.
+    The fact table is never rewritten. A micro-batch merges its rows into a table of current versions, adds up anew
+    only the weeks that it touches, and takes the other weeks' totals from the batch before. So it reads the months
+    that it names and one table of totals, however many batches came before. Nothing is subtracted, so rounding
+    errors cannot pile up over a long run.
     """
-    spark = facts.sparkSession
-    if not _WEEKLY_TOTALS.holds(spark, folder, _STARTING_POINT):
-        _WEEKLY_TOTALS.append(folder, _weekly_totals(with_region(facts)), _STARTING_POINT)
-    _publish_mart(spark, folder)
+    facts, versions = fact_table(spark, table_path), monthly_table(spark, f"{folder}/versions", _VERSION_SCHEMA)
+    if not _MART.holds(spark, folder, _STARTING_POINT):
+        versions.overwrite(local_frame(spark, [], _VERSION_SCHEMA))
+        _publish_totals(_weekly_totals(with_region(facts.read())), folder, _STARTING_POINT)
 
     def update(rows: DataFrame, batch: int) -> None:
-        _VERSIONS.append(folder, rows, batch)
-        arrived = _VERSIONS.read_batch(spark, folder, batch).select("week_ending").distinct()
-        weeks = [week for (week,) in collect_bounded(arrived, MAX_DATES, "weeks")]
-        touched = F.col("year").isin({week.year for week in weeks}) & F.col("week_ending").isin(weeks)
-        current = latest_versions(_VERSIONS.read(spark, folder).where(touched)).drop("feed_id", "issued_at")
-        standing = with_region(facts).where(touched).select(*current.columns).join(current, list(GRAIN), "left_anti")
-        _WEEKLY_TOTALS.append(folder, _weekly_totals(standing.unionByName(current)), batch)
-        _publish_mart(spark, folder)
-
-    versions = keyed_versions(watch_folder(spark, landing, FEED_SCHEMA)).select(*_VERSIONS.schema.names)
-    return start(versions, folder, update, trigger)
+        if _MART.holds(spark, folder, batch):
+            return
+        with scratch_tables(spark) as store:
+            arrived = store(rows)
+            merge_versions(arrived, versions, F.lit(True))
+            weeks = [week for (week,) in collect_bounded(arrived.select("week_ending").distinct(), MAX_DATES, "weeks")]
+            touched = F.col("week_ending").isin(weeks)
+            current = versions.read_around(arrived, MONTH_PARTITIONS).where(touched).drop("feed_id", "issued_at")
+            delivered = with_region(facts.read_around(arrived, MONTH_PARTITIONS)).where(touched)
+        standing = delivered.select(*current.columns).join(current, list(GRAIN), "left_anti")
+        others = _WEEKLY_TOTALS.read_batch(spark, folder, batch - 1).where(~touched)
+        _publish_totals(_weekly_totals(standing.unionByName(current)).unionByName(others), folder, batch)
+
+    feed = keyed_versions(watch_folder(spark, landing, FEED_SCHEMA)).select(*_VERSION_SCHEMA.names)
+    return start(feed, folder, update, trigger)
 
 
 def read_regional_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The current mart of :func:`start_regional_mart`."""
-    return read_stored(spark, f"{folder}/regional_by_year", _MART_SCHEMA)
+    """The current mart of :func:`start_regional_mart`. A new one is written beside the last, so there always is one."""
+    return _MART.read_last_batch(spark, folder)
 
 
 def _weekly_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_WEEK_KEYS).agg(F.sum(TARGET).alias("units"), F.count("*").alias("n"))
 
 
-def _publish_mart(spark: SparkSession, folder: str) -> None:
+def _publish_totals(totals: DataFrame, folder: str, batch: int) -> None:
+    _WEEKLY_TOTALS.append(folder, totals.hint("rebalance"), batch)
     mart = (
-        _WEEKLY_TOTALS.read_latest(spark, folder, _WEEK_KEYS)
+        _WEEKLY_TOTALS.read_batch(totals.sparkSession, folder, batch)
         .groupBy("geography", "year")
         .agg(
             (F.sum("units") / F.sum("n")).alias("mean_units"),
@@ -120,4 +130,4 @@ def _publish_mart(spark: SparkSession, folder: str) -> None:
             F.sum("n").alias("n_rows"),
         )
     )
-    mart.write.parquet(f"{folder}/regional_by_year", mode="overwrite")
+    _MART.append(folder, mart, batch)

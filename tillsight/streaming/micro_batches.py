@@ -4,11 +4,13 @@ Spark replays an unfinished micro-batch under the same number and with the same
 therefore either stored under that number or derived from what is, and a replay just writes it again.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +23,6 @@ from tillsight.sources.tables import read_stored
 
 FILES_PER_BATCH = 10_000
 
-# The copies of one record are spread over up to this many tasks.
-COPY_LANES = 1024
-
 # No record is ever too late, so keys are remembered for good. RocksDB keeps them off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,11 +47,16 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 def first_arrivals(watched: DataFrame, key: str) -> DataFrame:
     """Of the rows of :func:`watch_folder`, one per key, however late or often it arrives.
 
-    Unlike in a batch, Spark merges no copies before it shuffles a stream. So they are first thinned out in
-    lanes, chosen by a row's place in its file, which is the same when a task is retried.
+    Unlike in a batch, Spark merges no copies before it shuffles a stream. So each task first thins out the rows that
+    it reads, which needs no state, and a flood of one record reaches its state store as a few rows.
     """
-    laned = watched.withColumn("_lane", F.col("_metadata.row_index") % COPY_LANES)
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(keys.to_numpy(), return_index=True)[1])
+
+    return watched.mapInArrow(thin_out, watched.schema).dropDuplicates([key])
 
 
 def start(stream: DataFrame, folder: str, write: BatchWriter, trigger: Trigger, mode: str = "append") -> StreamingQuery:
@@ -102,6 +106,12 @@ class BatchLog:
     def read_batch(self, spark: SparkSession, folder: str, batch: int) -> DataFrame:
         return read_stored(spark, self._partition(folder, batch), self.schema)
 
+    def read_last_batch(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The last micro-batch that is stored whole, for a log in which each one holds the complete result."""
+        batches = [int(name.partition("=")[2]) for name in files.subfolders(spark, f"{folder}/{self.name}")]
+        last = next((batch for batch in sorted(batches, reverse=True) if self.holds(spark, folder, batch)), None)
+        return local_frame(spark, [], self.schema) if last is None else self.read_batch(spark, folder, last)
+
     def read_latest(self, spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
         """For each key, the row that was appended last."""
         figures = F.struct(*[name for name in self.schema.names if name not in keys])
