@@ -23,6 +23,9 @@ VERDICTS = [
     (request_body(price_per_unit_no_merch="3.49", week="26", brand=" ", geography="Nowhere"), ""),
     (request_body(week=0)[:-1] + ', "week": 5}', ""),
     (request_body()[:-1] + ', "week": null}', "week"),
+    (request_body()[:-1] + ', "week": {"a": 1, "a": 2}}', "week"),
+    (request_body()[:-1] + ', "brand": [{"a": 1, "a": 2}], "note": {"a": 1, "a": 2}}', "brand"),
+    ('{"week": {"a": 1, "a": 2}, ' + request_body(brand="{braced: [")[1:], ""),
     (request_body(week=99, price_per_unit_no_merch=-1, brand=""), f"{SHELF_PRICE},week,brand"),
     (request_body(["brand"], Brand="MOSSHILL"), "brand"),
     (request_body(year=2017, week=26.5), "year,week"),

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.schema import CATEGORICAL_FEATURES, DISTRIBUTION_FEATURES, PRICE_FEATURES
@@ -92,11 +92,24 @@ def _with_fields(requests: DataFrame, rules: Rules) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. So the body is parsed as the first item of
     a list that ends with the body's own hash, which arrives in second place only if nothing lay between.
+
+    The parser also skips an object with repeated keys, which would let an earlier value of its field stand. So
+    the few bodies with nested values are parsed once more, as text, which shows what each field's last value is.
     """
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit("["), F.col("body"), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"{name}: variant" for name in rules)
-    parsed = requests.withColumn("_items", F.from_json(sealed, f"array<struct<{fields}, _seal: string>>", STRICT_JSON))
-    items = F.col("_items")
-    intact = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal.cast("string"))
-    return parsed.withColumn("_fields", F.when(intact, F.get(items, 0)))
+
+    def items_of(kind: str) -> Column:
+        fields = ", ".join(f"{name}: {kind}" for name in rules)
+        return F.from_json(sealed, f"array<struct<{fields}, _seal: string>>", STRICT_JSON)
+
+    def last_value(name: str) -> Column:
+        value, text = F.get("_items", 0)[name], F.get("_texts", 0)[name]
+        is_nested = text.rlike(r"\A[\[{]") & ~text.eqNullSafe(value.try_cast("string"))
+        return F.when(is_nested, None).otherwise(value).alias(name)
+
+    texts = F.when(F.col("body").rlike(r":\s*[\[{]"), items_of("string"))
+    parsed = requests.withColumns({"_items": items_of("variant"), "_texts": texts})
+    intact = (F.size("_items") == 2) & (F.get("_items", 1)["_seal"] == seal.cast("string"))
+    is_object = intact & F.get("_items", 0).isNotNull()
+    return parsed.withColumn("_fields", F.when(is_object, F.struct(*map(last_value, rules))))
