@@ -40,6 +40,7 @@ def test_tail_probabilities_match_closed_forms_far_into_the_tail(spark):
         (f_upper_tail(F.lit(3.0), F.lit(2), F.lit(4e7)), math.exp(-2e7 * math.log1p(1.5e-7))),
         (F.coalesce(f_upper_tail(F.lit(None).cast("double"), F.lit(2), F.lit(200)), F.lit(-1.0)), -1.0),
         (normal_quantile(F.lit(0.975)), 1.95996398454),
+        *[(normal_quantile(F.lit(p)), NormalDist().inv_cdf(p)) for p in (1e-15, 1e-9, 0.07, 0.08, 0.6, 1 - 1e-12)],
     ]
     found = spark.range(1).select(*[column for column, _ in cases]).first()
     assert list(found) == pytest.approx([value for _, value in cases], rel=1e-9, abs=0)

@@ -8,7 +8,6 @@ LABEL_PATTERN = rf"\A{LABEL_PREFIX}[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{2}}\z"
 
 # Two-digit years from here on belong to the 1900s, so labels span 1969 to 2068.
 CENTURY_PIVOT = "69"
-MAX_YEARS = 100
 MAX_DATES = 36_525
 
 SECONDS_PER_DAY = 86_400

@@ -14,7 +14,7 @@ from tillsight.functions.numeric import is_finite, population_variance, sample_v
 from tillsight.operators.ordering import sort_into_ranges, with_position
 from tillsight.operators.quantiles import COUNT, histogram_quantiles, sorted_histogram, with_quantile_bins
 from tillsight.operators.sampling import SEED, sample_rows
-from tillsight.runtime import attach, checkpoint
+from tillsight.runtime import attach
 
 FITTED_BINS = 5
 PLOT_POINTS = 20_000
@@ -156,7 +156,8 @@ def qq_points(scored: DataFrame, identity: Sequence[str], by: Sequence[str] = ()
     position, n = F.col("position"), F.col("group_size")
     last = F.pow(F.lit(0.5), 1 / n)
     place = F.when(position == n, last).when(position == 1, 1 - last).otherwise((position - 0.3175) / (n + 0.365))
-    points = checkpoint(ranked.select(*by, "position", "residual", normal_quantile(place).alias("normal_quantile")))
+    placed = ranked.select(*by, "position", "residual", place.alias("_place"))
+    points = placed.withColumn("normal_quantile", normal_quantile(F.col("_place"))).drop("_place")
     line = _fitted_line(F.col("residual"), F.col("normal_quantile"))
     return attach(points, points.groupBy(*by).agg(*[value.alias(name) for name, value in line.items()]), by)
 
