@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.jobs.analysis import analyse
-from tillsight.operators import correlation, selection, significance
+from tillsight.operators import cleaning, correlation, selection, significance
 from tillsight.plans import ingest, inputs
 from tillsight.runtime import work_folder
 from tillsight.schema import DISTRIBUTION_FEATURES, NUMERIC_FEATURES, PRICE_FEATURES, TARGET
@@ -65,6 +65,11 @@ def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.corr_matrix(inputs.whole_facts(spark, data_dir))
 
 
+def corr_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations of the measures as they were reported, each pair over the rows that have both."""
+    return correlation.corr_pairwise(cleaning.reported_rows(inputs.extract(spark, data_dir)))
+
+
 def vif_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature is explained by the others."""
     return correlation.vif_report(inputs.facts(spark, data_dir, *NUMERIC_FEATURES))

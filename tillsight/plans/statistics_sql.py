@@ -1,6 +1,7 @@
 """The results of :mod:`tillsight.plans.statistics` in DuckDB SQL."""
 
-from tillsight.plans.inputs_sql import FACTS
+from tillsight.operators.correlation import NUMERIC_COLUMNS
+from tillsight.plans.inputs_sql import FACTS, IS_ROLLUP, WEEK_ENDING
 from tillsight.schema import DISTRIBUTION_FEATURES, MEASURES, PRICE_FEATURES
 
 
@@ -110,6 +111,23 @@ BRAND_YEAR_SHIFTS = _with_corrections(
 
 CORR_MATRIX = f"WITH {FACTS} SELECT unnest([{_CORRELATIONS}], recursive := true) FROM facts"
 
+CORR_PAIRWISE = f"""
+WITH reported AS (
+    SELECT row_number() OVER () AS row_id, COLUMNS({list(MEASURES)}),
+           year(day)::DOUBLE AS year, week(day)::DOUBLE AS week
+    FROM (SELECT DISTINCT *, {WEEK_ENDING} AS day FROM pos_extract WHERE NOT {IS_ROLLUP}) WHERE day IS NOT NULL
+),
+cells AS (FROM reported UNPIVOT (x FOR name IN (COLUMNS(* EXCLUDE row_id)))),
+pairs AS (
+    SELECT a.name AS column_a, b.name AS column_b, count(*) AS n_rows,
+           CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS r
+    FROM cells AS a JOIN cells AS b USING (row_id) GROUP BY ALL
+)
+SELECT column_a, column_b, coalesce(n_rows, 0) AS n_rows, r
+FROM unnest({list(NUMERIC_COLUMNS)}) AS a(column_a) CROSS JOIN unnest({list(NUMERIC_COLUMNS)}) AS b(column_b)
+LEFT JOIN pairs USING (column_a, column_b)
+"""
+
 DROP_INCOMPLETE = f"""
 SELECT * FROM pos_extract WHERE COLUMNS({[*PRICE_FEATURES, *DISTRIBUTION_FEATURES]}) IS NOT NULL
 """
