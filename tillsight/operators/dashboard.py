@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.marts import rank_regions
@@ -15,29 +15,29 @@ FOLLOWED_BRANDS = 5
 SALE_TYPES = {"units_no_merch": "No merchandising", "units_any_merch": "With merchandising"}
 
 
+def headline_figures() -> list[Column]:
+    """Aggregates over rows of the regional mart. ``mean_of_means`` weighs every region and year the same."""
+    return [
+        F.zeroifnull(F.sum("total_units")).alias("total_units"),
+        F.count_distinct("geography").alias("n_regions"),
+        F.avg("mean_units").alias("mean_of_means"),
+    ]
+
+
 def overview_kpis(regional: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
-    """Headline figures for the chosen years together (selection 'all') and for each of them alone.
-
-    ``mean_of_means`` weighs every region and year the same, however few fact rows it has.
-    """
-    selection = F.when(F.grouping("year") == 1, "all").otherwise(F.col("year").cast("string"))
-    return (
-        filter_members(regional, "year", years)
-        .rollup("year")
-        .agg(
-            selection.alias("selection"),
-            F.sum("total_units").alias("total_units"),
-            F.count_distinct("geography").alias("n_regions"),
-            F.avg("mean_units").alias("mean_of_means"),
-        )
-        .drop("year")
-    )
+    """Headline figures for the chosen years together (selection 'all') and for each of them alone."""
+    selection = F.when(F.grouping("year") == 1, "all").otherwise(F.col("year").cast("string")).alias("selection")
+    return filter_members(regional, "year", years).rollup("year").agg(selection, *headline_figures()).drop("year")
+
+
+def total_units(mart: DataFrame, by: str) -> DataFrame:
+    """A yearly mart's units per region or brand, over all its years."""
+    return mart.groupBy(by).agg(F.sum("total_units").alias("total_units"))
 
 
 def region_totals(regional: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """Regions ranked by their total units over the chosen years, lowest first."""
-    chosen = filter_members(regional, "year", years)
-    return rank_regions(chosen.groupBy("geography").agg(F.sum("total_units").alias("total_units")), "total_units")
+    return rank_regions(total_units(filter_members(regional, "year", years), "geography"), "total_units")
 
 
 def category_trend(regional: DataFrame) -> DataFrame:

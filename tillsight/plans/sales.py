@@ -1,12 +1,14 @@
 """Sales by region, brand, week, price and promotion, and the dashboard's views of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.jobs import analysis
+from tillsight.jobs.dashboard import answer_panels
 from tillsight.operators import dashboard, marts, selection
 from tillsight.operators.quantiles import with_quantile_bins
 from tillsight.plans import inputs
-from tillsight.runtime import work_folder
+from tillsight.runtime import scratch_tables, work_folder
 from tillsight.schema import GRAIN, PROMOTED_UNITS, SHELF_PRICE, TARGET
 from tillsight.sources.delimited import write_csv
 from tillsight.sources.reports import section
@@ -91,11 +93,16 @@ def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_quantile_bins(priced, SHELF_PRICE, marts.DECILES, "price_decile")
 
 
+def _published_marts(spark: SparkSession, data_dir: str) -> str:
+    folder = work_folder(spark, "marts")
+    with scratch_tables(spark) as store:
+        analysis.write_marts(store(inputs.facts(spark, data_dir, *analysis.MART_INPUTS)), folder)
+    return folder
+
+
 def write_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five marts as CSV files and return what they hold, in long form."""
-    folder = work_folder(spark, "marts")
-    analysis.write_marts(inputs.stored_facts(spark, data_dir, *analysis.MART_INPUTS), folder)
-    return analysis.mart_cells(spark, folder)
+    return analysis.mart_cells(spark, _published_marts(spark, data_dir))
 
 
 def scan_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +112,16 @@ def scan_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.read_mart(spark, folder, "brand_by_year")
 
 
+def dashboard_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every panel from the published marts: as the dashboard opens, and for two years and three brands."""
+    folder = _published_marts(spark, data_dir)
+    brands = analysis.read_mart(spark, folder, "brand_by_year").select("brand").distinct()
+    first_brands = brands.orderBy("brand").head(3)
+    default = answer_panels(spark, folder)
+    chosen = answer_panels(spark, folder, years=(2020, 2022), brands=[row.brand for row in first_brands])
+    return default.select(F.lit("default").alias("selection"), "*").union(chosen.select(F.lit("chosen"), "*"))
+
+
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures for all years and for each single year."""
     return dashboard.overview_kpis(regional_by_year(spark, data_dir))

@@ -137,3 +137,33 @@ SELECT min(price_decile) AS low_decile,
        arg_max(mean_price, price_decile) AS high_price, arg_max(mean_units, price_decile) AS high_units
 FROM ({PRICE_ELASTICITY}) HAVING count(*) > 0
 """
+
+
+def _panels(selection: str, years: str, brands: str) -> str:
+    headline = "coalesce(sum(total_units), 0) AS total_units, count(DISTINCT geography) AS n_regions"
+    tables = {
+        "overview_kpis": f"""'all' AS item, {headline}, avg(mean_units) AS mean_of_means
+                             FROM regional WHERE {years} HAVING EXISTS (FROM regional)""",
+        "region_totals": f"geography AS item, sum(total_units) AS total_units FROM regional WHERE {years} GROUP BY 1",
+        "brand_trajectories": f"brand || '|' || year AS item, total_units FROM brands WHERE brand IN ({brands})",
+        "category_trend": "year::VARCHAR AS item, avg(mean_units) AS mean_of_means FROM regional GROUP BY 1",
+        "weekly_trend": f"year || '|' || week AS item, mean_units FROM ({WEEKLY_TREND})",
+        "price_elasticity": f"price_decile::VARCHAR AS item, mean_price, mean_units FROM ({PRICE_ELASTICITY})",
+        "elasticity_endpoints": f"'all' AS item, * FROM ({ELASTICITY_ENDPOINTS})",
+        "merch_long": f"geography || '|' || sale_type AS item, units FROM ({MERCH_LONG})",
+        "brand_totals": "brand AS item, sum(total_units) AS total_units FROM brands GROUP BY 1",
+    }
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{selection}' AS selection, '{panel}' AS panel, item, measure, value
+        FROM (SELECT item, COLUMNS(* EXCLUDE item)::DOUBLE FROM (SELECT {table}))
+        UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE item)))"""
+        for panel, table in tables.items()
+    )
+
+
+DASHBOARD_FROM_MARTS = f"""
+WITH regional AS ({REGIONAL_BY_YEAR}), brands AS ({BRAND_BY_YEAR})
+{_panels("default", "true", "SELECT brand FROM brands GROUP BY 1 ORDER BY sum(total_units) DESC, 1 LIMIT 5")}
+UNION ALL {_panels("chosen", "year IN (2020, 2022)", "SELECT DISTINCT brand FROM brands ORDER BY 1 LIMIT 3")}
+"""
