@@ -5,9 +5,13 @@ import json
 import pytest
 
 from tests.data_sets import request_body, request_row, write_parquet
+from tests.support import to_pandas
 from tillsight.cli import main
+from tillsight.jobs.dashboard import PANEL_SCHEMA
+from tillsight.operators import marts
 from tillsight.plans.catalog import PLANS
 from tillsight.schema import REQUEST_SCHEMA
+from tillsight.sources.delimited import read_csv, write_csv
 from tillsight.streaming.scoring import read_answers
 
 
@@ -30,11 +34,24 @@ def test_build_merge_train_and_score(spark, run, sales_dir, tmp_path):
     assert json.loads(run(f"model-info {model}"))["test_year"] == 2021
     assert run(f"score --requests {sales_dir}/score_requests.parquet {model} --out {tmp_path}/out").count("lasso") == 2
 
+    assert "|acv_distribution_no_merch " in run(f"drivers {table} {model}").splitlines()[3]
+
     write_parquet(tmp_path / "landing" / "first.parquet", [request_row(1, request_body())], REQUEST_SCHEMA)
     run(f"watch requests {model} --landing {tmp_path}/landing --out {tmp_path}/answers")
     assert read_answers(spark, f"{tmp_path}/answers").first().model_name == "lasso"
 
 
+def test_the_dashboard_answers_from_whichever_marts_there_are(spark, run, sales, tmp_path, caplog):
+    write_csv(marts.brand_by_year(sales), f"{tmp_path}/brand_by_year")
+    assert "brand_totals" not in run(f"dashboard --marts {tmp_path}") and "regional mart" in caplog.text
+    write_csv(marts.regional_by_year(sales), f"{tmp_path}/regional_by_year")
+    run(f"dashboard --marts {tmp_path} --years 1999 --brands ODDONE --out {tmp_path}/answers")
+    answers = to_pandas(read_csv(spark, f"{tmp_path}/answers", PANEL_SCHEMA)).set_index("panel")
+    assert set(answers.index) == {"overview_kpis", "brand_trajectories", "category_trend", "brand_totals"}
+    assert answers.value["overview_kpis"].fillna(-1).tolist() == [0, 0, -1]
+    assert answers.item["brand_trajectories"].str.startswith("ODDONE|").all()
+
+
 def test_a_plan_is_shown_or_written(spark, run, sales_dir, tmp_path):
     assert "MOSSHILL" in run(f"plan top_brands --data {sales_dir}")
     assert not run(f"plan top_brands --data {sales_dir} --out {tmp_path}/top")

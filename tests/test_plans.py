@@ -49,6 +49,8 @@ EMPTINESS_MATTERS = [
     "elasticity_endpoints",
     "anova_table",
     "corr_matrix",
+    "corr_pairwise",
+    "dashboard_from_marts",
     "dummies",
     "design_matrix",
     "mean_baseline",
@@ -71,6 +73,11 @@ ROWS_FROM_NOTHING = {
     "leakage_gap": 2,
     "lasso_cv": 0,
     "score_stream": 0,
+    "boosting_curve": 0,
+    "sales_drivers": 0,
+    "yearly_backtest": 0,
+    "feature_drift": 0,
+    "retrain_and_promote": 2,
 }
 
 

@@ -8,14 +8,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.jobs import analysis, audit, full_run, ingest, scoring, study, training
+from tillsight.jobs import analysis, audit, backtest, dashboard, full_run, ingest, promotion, scoring, study, training
 from tillsight.ml.export import ExportError, load_export
+from tillsight.ml.importance import permutation_importance
+from tillsight.operators.sampling import split_by_year
+from tillsight.operators.selection import with_actual
 from tillsight.plans.catalog import PLANS
 from tillsight.schema import FEED_SCHEMA, REQUEST_SCHEMA, MissingColumnsError
 from tillsight.session import build_session
+from tillsight.sources.delimited import write_csv
 from tillsight.sources.facts import read_facts
 from tillsight.sources.tables import read_input
-from tillsight.sources.workbooks import DATA_SHEET
+from tillsight.sources.workbooks import DATA_SHEET, FIRST_SHEET
 from tillsight.streaming.feed import start_clean_feed, start_feed_audit, start_regional_mart
 from tillsight.streaming.scoring import start_error_monitor, start_scoring
 from tillsight.streaming.workbooks import start_workbook_ingest
@@ -38,6 +42,8 @@ LOCATIONS = {
     "requests": "prediction requests as Parquet",
     "table": "the fact table",
     "model": "an exported model",
+    "marts": "the folder of the published marts",
+    "registry": "the folder of the model's versions",
     "landing": "the folder in which new files arrive",
     "report": "where to write the JSON report",
     "out": "the folder for the outputs",
@@ -56,6 +62,7 @@ def _settings(args: Arguments) -> training.TrainingSettings:
         folds=args.folds,
         seed=args.seed,
         max_trees=args.max_trees,
+        patience=args.patience,
     )
 
 
@@ -103,11 +110,38 @@ def _analyse(spark: SparkSession, args: Arguments) -> DataFrame:
     return analysis.analyse(read_facts(spark, args.table), args.out)
 
 
+def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Answer the dashboard's panels for some years and brands, from the published marts alone."""
+    panels = dashboard.answer_panels(spark, args.marts, args.years, args.brands)
+    return panels if args.out is None else write_csv(panels, args.out)
+
+
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare the candidate models and export the best."""
     return training.train_and_select(read_facts(spark, args.table), args.out, _settings(args))
 
 
+def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replay the choice of a model year by year, always training on the past."""
+    return backtest.yearly_backtest(read_facts(spark, args.table), args.years, _settings(args))
+
+
+def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the feed, train a new version, and deploy it if it beats the deployed one."""
+    if args.model:
+        promotion.start_registry(spark, args.model, args.registry)
+    feed = read_input(spark, args.feed, FEED_SCHEMA)
+    return promotion.retrain_and_promote(feed, args.table, args.registry, args.candidate, _settings(args))
+
+
+def _drivers(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank an exported model's features by how much its holdout error grows when they are shuffled."""
+    export = load_export(spark, args.model)
+    _, holdout = split_by_year(with_actual(read_facts(spark, args.table)), export.metadata["test_year"])
+    models = {export.name: export.model}
+    return permutation_importance(holdout, models, export.metadata["feature_cols"]).orderBy("position")
+
+
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Repeat the first study: descriptions, tests and three regressions on a random split."""
     return study.first_study(read_facts(spark, args.table), args.out).where("section = 'models'")
@@ -135,7 +169,7 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
         "workbooks": lambda *rest: start_workbook_ingest(spark, *rest, sheet=args.sheet),
         "feed": partial(start_clean_feed, spark),
         "feed-audit": partial(start_feed_audit, spark),
-        "regional-mart": lambda *rest: start_regional_mart(read_facts(spark, args.table), *rest),
+        "regional-mart": partial(start_regional_mart, spark, args.table),
         "requests": partial(start_scoring, spark, args.model),
         "errors": partial(start_error_monitor, spark),
     }
@@ -150,6 +184,7 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--folds", type=int, default=defaults.folds)
     command.add_argument("--seed", type=int, default=defaults.seed)
     command.add_argument("--max-trees", type=int, default=defaults.max_trees, help="the most trees that are boosted")
+    command.add_argument("--patience", type=int, help="boost until so many trees in a row bring no gain")
     command.add_argument(
         "--min-frequency",
         type=float,
@@ -179,6 +214,16 @@ def build_parser() -> argparse.ArgumentParser:
     audit_workbooks = add("audit-workbooks", _audit_workbooks, "folder", "report")
     add("analyse", _analyse, "table", "out")
     train = add("train", _train, "table", "out")
+    panels = add("dashboard", _dashboard, "marts")
+    panels.add_argument("--years", nargs="+", type=int, help="by default all")
+    panels.add_argument("--brands", nargs="+", help="by default the five largest")
+    panels.add_argument("--out", help="a folder for the answers as CSV; else the first are shown")
+    replay = add("backtest", _backtest, "table")
+    replay.add_argument("--years", nargs="+", type=int, default=backtest.TEST_YEARS)
+    retrain = add("retrain", _retrain, "feed", "table", "registry")
+    retrain.add_argument("--model", help="an exported model, which becomes version 1 of a new registry")
+    retrain.add_argument("--candidate", choices=training.DEFAULT_SETTINGS.models, default="ridge")
+    add("drivers", _drivers, "table", "model")
     add("study", _study, "table", "out")
     add("score", _score, "requests", "model", "out")
     add("model-info", _model_info, "model")
@@ -200,8 +245,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--workbooks", action="store_true", help="the source is a folder of .xlsx files")
     for command in (run, build, audit_workbooks, watch):
         command.add_argument("--sheet", default=DATA_SHEET, help="the name of a workbook's data sheet")
-    for command in (run, train):
+        command.add_argument(
+            "--first-sheet", dest="sheet", action="store_const", const=FIRST_SHEET, help="or its first"
+        )
+    for command in (run, train, replay, retrain):
         _add_training_options(command)
+    retrain.set_defaults(test_year=promotion.SPLIT_YEAR)
     return parser
 
 

@@ -66,9 +66,13 @@ def what_if(
     )
 
 
-def revalidate(model: Transformer, facts: DataFrame, feed: DataFrame) -> DataFrame:
-    """The model's scores for each week of the feed that is later than all weeks in ``facts``."""
+def new_weeks(facts: DataFrame, feed: DataFrame) -> DataFrame:
+    """The feed's current versions for the weeks that are later than all weeks in ``facts``."""
     last_known = facts.agg(F.max("week_ending")).scalar()
-    new_weeks = current_versions(feed).where(F.coalesce(F.col("week_ending") > last_known, F.lit(True)))
-    scored = model.transform(with_actual(new_weeks))
+    return current_versions(feed).where(F.coalesce(F.col("week_ending") > last_known, F.lit(True)))
+
+
+def revalidate(model: Transformer, facts: DataFrame, feed: DataFrame) -> DataFrame:
+    """The model's scores for each of the :func:`new_weeks`."""
+    scored = model.transform(with_actual(new_weeks(facts, feed)))
     return regression_metrics(scored, ["week_ending"], ["n_rows", "r2", "rmse", "mae", "resid_mean"])

@@ -1,20 +1,23 @@
 """Using a model: checking and scoring requests, trying scenarios and watching new weeks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import numeric
+from tillsight.jobs import promotion
 from tillsight.jobs import scoring as scoring_jobs
 from tillsight.jobs.training import DEFAULT_SETTINGS, FIT_INPUTS
 from tillsight.ml import encoding, scoring
 from tillsight.ml.candidates import candidate_models
 from tillsight.ml.export import load_export
-from tillsight.operators import comparables
+from tillsight.operators import comparables, drift
 from tillsight.operators.marts import with_region
 from tillsight.operators.sampling import split_by_year
 from tillsight.plans import inputs
-from tillsight.runtime import work_folder
-from tillsight.schema import CATEGORICAL_FEATURES, SHELF_DISTRIBUTION, TARGET
+from tillsight.runtime import in_parallel, work_folder
+from tillsight.schema import CATEGORICAL_FEATURES, FEATURES, SHELF_DISTRIBUTION, TARGET
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +61,25 @@ def revalidate_new_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     export = load_export(spark, inputs.exported_model(spark, data_dir))
     known, feed = inputs.facts_with_repeats(spark, data_dir), inputs.table(spark, data_dir, "pos_feed")
     return scoring.revalidate(export.model, known, feed)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the holdout, the newly delivered weeks and the requests have moved from the training rows."""
+    facts = inputs.stored_facts(spark, data_dir, "week_ending", *FEATURES)
+    train, holdout = split_by_year(facts)
+    populations = {
+        "holdout": holdout,
+        "new_weeks": scoring.new_weeks(facts, inputs.table(spark, data_dir, "pos_feed")),
+        "requests": inputs.accepted_requests(spark, data_dir),
+    }
+    return drift.feature_drift(train, populations)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, refit the ridge regression, and deploy it only if it beats the exported one on 2023."""
+    registry = work_folder(spark, "registry")
+    table_path, export_path = in_parallel(
+        partial(make, spark, data_dir) for make in (inputs.built_table, inputs.exported_model)
+    )
+    promotion.start_registry(spark, export_path, registry)
+    return promotion.retrain_and_promote(inputs.table(spark, data_dir, "pos_feed"), table_path, registry)
