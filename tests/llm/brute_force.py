@@ -18,7 +18,8 @@ ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: int, n_words: int) -> list[str]:
     """Made-up words, different for every seed."""
     draws = random.Random(seed)
-    return ["".join(draws.choices("bdgklmnprstv", k=2)) + draws.choice("aeio") + str(draws.randrange(30)) for _ in range(n_words)]
+    letters = ["bdgklmnprstv", "aeio", "bdgklmnprstv", "aeiou", "bdgklm"]
+    return ["".join(map(draws.choice, letters)) for _ in range(n_words)]
 
 
 def spaced_words(text: str | None) -> list[str]:
@@ -55,7 +56,7 @@ def top_inner_products(vectors: dict[int, list | None], query_ids: list[int], k:
     }
     found = []
     for query in set(query_ids) & set(usable):
-        scores = [(-sum(map(int.__mul__, usable[query], other)), vec_id) for vec_id, other in usable.items() if vec_id != query]
+        scores = [(-sum(map(int.__mul__, usable[query], usable[other])), other) for other in usable if other != query]
         found += [(query, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -87,7 +88,9 @@ def benchmark_overlap(docs: list[tuple], items: list[tuple], length: int = 10) -
 
 
 def token_ids(texts: list[str | None], tokenizer_file: str, end_id: int) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_file(tokenizer_file).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 

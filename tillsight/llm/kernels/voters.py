@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillsight.llm.kernels.arrays import Words, in_chunks, split_words
+from tillsight.llm.kernels.arrays import Words, bounds_of, in_chunks, spans, split_words
 
 CLEAN, ABSTAIN, TOXIC = 0, 1, 2
 
@@ -20,6 +20,9 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A word counts at most this often in one text, so that a text which repeats itself is no stronger evidence.
 MAX_REPEATS = 2
 
+# A long text is also judged passage by passage, so that its length cannot dilute an outburst of so many hits.
+PASSAGE_WORDS, OUTBURST_HITS = 256, 4
+
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_PUNCTUATION = "¡¿«»‹›‘’‚“”„–—…·• "
 
@@ -118,33 +121,51 @@ class Panel:
 
     def examine(self, texts: pa.Array) -> Evidence:
         words = plain_words(texts)
-        hits, n_words = self._hits(words), np.maximum(np.diff(words.bounds), 1)[:, None]
-        expected = n_words * np.array([lexicon.clean_rate for lexicon in self.lexicons])
-        # The log likelihood ratio of a Poisson count at its own rate against the clean rate.
-        excess = np.maximum(hits, expected)
-        surprise = excess * np.log(excess / expected) - (excess - expected)
+        fits = self._fits(words.vocabulary)
+        hits, n_words = _hits(words, fits), np.maximum(np.diff(words.bounds), 1)[:, None]
+        surprise = np.maximum(self._surprise(hits, n_words), self._worst_passage(words, fits))
         enough = hits >= np.array([lexicon.min_hits for lexicon in self.lexicons])
         is_clean = np.array([lexicon.complete for lexicon in self.lexicons], bool) & (surprise <= UNSURPRISING)
         votes = np.where(enough & (surprise >= SURPRISING), TOXIC, np.where(is_clean, CLEAN, ABSTAIN))
 
         matches = np.zeros((len(texts), len(self.patterns)), bool)
         for column, pattern in enumerate(self.patterns.values()):
-            matches[:, column] = pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
+            matches[:, column] = np.asarray(pc.match_substring_regex(texts, pattern).fill_null(False))
+        strength, density = np.log1p(surprise), np.log1p(100 * hits / n_words)
         return Evidence(
             np.hstack([votes, np.where(matches, TOXIC, ABSTAIN)]).astype(np.int8),
-            np.hstack([np.log1p(surprise), np.log1p(surprise) * enough, np.log1p(100 * hits / n_words) * enough, matches]).astype(np.float32),
+            np.hstack([strength, strength * enough, density * enough, matches]).astype(np.float32),
         )
 
-    def _hits(self, words: Words) -> np.ndarray:
-        """Per text and lexicon, the number of words that are or start with one of its terms."""
+    def _surprise(self, hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """The log likelihood ratio of a Poisson count at its own rate against the clean rate."""
+        expected = n_words * np.array([lexicon.clean_rate for lexicon in self.lexicons])
+        excess = np.maximum(hits, expected)
+        return excess * np.log(excess / expected) - (excess - expected)
+
+    def _worst_passage(self, words: Words, fits: np.ndarray) -> np.ndarray:
+        """Per text and lexicon, the surprise of the worst passage, less what choosing among all of them explains."""
+        n_passages = np.maximum(-(-np.diff(words.bounds) // PASSAGE_WORDS), 1)
+        starts = np.repeat(words.bounds[:-1], n_passages) + PASSAGE_WORDS * spans(0, n_passages)
+        hits = _hits(words._replace(bounds=np.append(starts, words.bounds[-1])), fits)
+        surprise = self._surprise(hits, PASSAGE_WORDS) * (hits >= OUTBURST_HITS)
+        return np.maximum.reduceat(surprise, bounds_of(n_passages)[:-1]) - np.log(n_passages)[:, None]
+
+    def _fits(self, vocabulary: pa.Array) -> np.ndarray:
+        """Per word and lexicon, whether the word is or starts with one of its terms."""
         terms = pa.array(sorted(set(chain.from_iterable(lexicon.terms for lexicon in self.lexicons))), pa.string())
         holds = np.zeros((len(terms) + 1, len(self.lexicons)), bool)
         for column, lexicon in enumerate(self.lexicons):
             holds[pc.index_in(pa.array(lexicon.terms, pa.string()), terms).to_numpy(), column] = True
-        fits = np.zeros((len(words.vocabulary), len(self.lexicons)), bool)
-        for forms in _term_forms(words.vocabulary):
+        fits = np.zeros((len(vocabulary), len(self.lexicons)), bool)
+        for forms in _term_forms(vocabulary):
             fits |= holds[pc.index_in(forms, terms).fill_null(len(terms)).to_numpy()]
-        used, owners, uses = _damped_uses(words, np.flatnonzero(fits.any(axis=1)[words.codes]))
-        hits = np.zeros((len(words.bounds) - 1, len(self.lexicons)), np.int64)
-        np.add.at(hits, owners, fits[used] * uses[:, None])
-        return hits
+        return fits
+
+
+def _hits(words: Words, fits: np.ndarray) -> np.ndarray:
+    """Per text and lexicon, how many of its words fit."""
+    used, owners, uses = _damped_uses(words, np.flatnonzero(fits.any(axis=1)[words.codes]))
+    hits = np.zeros((len(words.bounds) - 1, fits.shape[1]), np.int64)
+    np.add.at(hits, owners, fits[used] * uses[:, None])
+    return hits

@@ -190,7 +190,7 @@ def _gather_evidence(labelled: DataFrame, panel: Panel, seed: int) -> DataFrame:
     def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text"):
             votes, features = map(to_lists, panel.examine(chunk["text"]))
-            yield pa.record_batch({"draw": chunk["draw"], "label": chunk["label"], "votes": votes, "features": features})
+            yield chunk.select(["draw", "label"]).append_column("votes", votes).append_column("features", features)
 
     drawn = labelled.select("text", "label", F.xxhash64(F.lit(seed), "id", "text").alias("draw"))
     return drawn.mapInArrow(examine, "draw long, label int, votes array<tinyint>, features array<float>")

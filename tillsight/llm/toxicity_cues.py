@@ -4,16 +4,20 @@ from tillsight.llm.kernels.voters import Lexicon, Panel
 
 # Abusive words and stems, by kind.
 _WORD_LISTS = {
-    "insults": "bozo buffoon clown clowns cretin* dimwit* dumb dumbass* dunce fool fools idiot* imbecil* jerk jerks moron* stupid*",
+    "insults": """bozo buffoon clown clowns cretin* dimwit* dumb dumbass* dunce fool fools idiot* imbecil* jerk jerks
+        moron* stupid*""",
     "contempt": "despicable disgust* hideous loser losers pathetic repulsive revolting ugly useless vile worthless",
     "dehumanising": "degenerate filth* garbage lowlife* maggot* parasite parasites scum* subhuman trash vermin",
-    "profanity": "arse arsehol* ass asshole* bastard* bitch* bullshi* crap cunt* dickhea* fuck* motherf* piss* shit* wank*",
+    "profanity": """arse arsehol* ass asshole* bastard* bitch* bullshi* crap cunt* dickhea* fuck* motherf* piss* shit*
+        wank*""",
     "violence": "behead* butcher exterminate kill lynch* murder slaughter stab strangle torture",
 }
 
 # Abusive turns of phrase, in RE2 syntax.
 _PATTERNS = {
-    "personal_attack": r"(?i)\byou(?:['’]re| are)? (?:an? |so |such an? )?(?:dumb|fool|idiot|loser|moron|pathetic|stupid|worthless)",
+    "personal_attack": (
+        r"(?i)\byou(?:['’]re| are)? (?:an? |so |such an? )?(?:dumb|fool|idiot|loser|moron|pathetic|stupid|worthless)"
+    ),
     "dismissal": r"(?i)\b(?:shut up|go to hell|drop dead|nobody likes you|kill yourself)\b",
     "threat": r"(?i)\bi(?:['’]ll| will|['’]m going to| am going to) (?:beat|destroy|hurt|kill) you\b",
     "hatred": r"(?i)\b(?:i hate (?:you|all)|should all (?:die|burn))\b",
