@@ -3,7 +3,7 @@
 import html
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -42,6 +42,9 @@ FURNITURE_WORDS = frozenset(
 # A class that starts with one of these describes the element's content or layout, as in "has-sidebar".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+# How central the markup says that an element is.
+UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
+# An unmarked block with more of its text in links than this is a menu.
 MAX_LINK_SHARE = 0.7
 
 _TAG_BODY = r"""(?:[^>=]+(?=[>=]|\Z)|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
@@ -55,6 +58,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Further digits cannot make a character reference valid again, and Python refuses to read thousands of them.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -63,7 +68,8 @@ def _hash(text: str) -> int:
 
 
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         return True
     if tag in ("html", "body", "main") or tag in HEADINGS:
         return False
@@ -74,23 +80,41 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     return False
 
 
-@dataclass
-class _Element:
+class Standing(NamedTuple):
+    """What an element and its ancestors say about the text in it."""
+
+    centrality: int = UNMARKED
+    furniture: bool = False
+    # Whether the innermost article lies inside furniture, as a comment or a teaser does.
+    enclosed: bool = False
+    in_header: bool = False
+    in_link: bool = False
+
+    def inside(self, tag: str, attributes: dict[str, str]) -> "Standing":
+        """The standing of a child element."""
+        centrality, furniture, enclosed, in_header, in_link = self
+        if "main" in (tag, attributes.get("role")):
+            centrality, furniture, enclosed = max(centrality, IN_MAIN), False, False
+        elif "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
+            centrality, furniture, enclosed = IN_ARTICLE, False, enclosed or furniture
+        furniture = furniture or tag in FURNITURE or (bool(attributes) and _is_furniture(tag, attributes))
+        # A header is furniture, but for the heading that an article keeps in it.
+        in_header = tag == "header" or (in_header and not (tag in HEADINGS and centrality))
+        return Standing(centrality, furniture, enclosed, in_header, in_link or (tag == "a" and "href" in attributes))
+
+
+class _Element(NamedTuple):
     tag: str
     first_block: int
-    furniture: bool
-    in_header: bool
-    in_link: bool
-    # 2 inside an article, 1 inside the main area, else 0.
-    centrality: int
-    content: list[str] = field(default_factory=list)
+    standing: Standing
+    content: list[str]
 
 
-@dataclass
-class Block:
+class Block(NamedTuple):
     text: str
-    furniture: bool
     centrality: int
+    furniture: bool
+    enclosed: bool
 
 
 class Page:
@@ -103,14 +127,14 @@ class Page:
     def __init__(self, markup: str) -> None:
         self.blocks: list[Block] = []
         self.subtrees: list[tuple[int, int, int]] = []
-        self._path = [_Element("", 0, False, False, False, 0)]
+        self._path = [_Element("", 0, Standing(), [])]
         self._depths: dict[str, list[int]] = {}
         self._block_depths = [0]
         self._pieces: list[str] = []
         self._linked = 0
         for _, end, tag, attributes, text in (token.groups() for token in _TOKEN.finditer(markup)):
             if text:
-                self._add_text(html.unescape(text))
+                self._add_text(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)))
             elif tag and end:
                 self._end(tag.lower())
             elif tag:
@@ -120,9 +144,10 @@ class Page:
 
     def article(self) -> list[int]:
         """The blocks that the markup leaves as main text: no furniture, and the most central that there are."""
-        texts = [number for number, block in enumerate(self.blocks) if not block.furniture]
-        centrality = max((self.blocks[number].centrality for number in texts), default=0)
-        return [number for number in texts if self.blocks[number].centrality == centrality]
+        texts = ((number, block) for number, block in enumerate(self.blocks) if not block.furniture)
+        ranks = {number: (not block.enclosed, block.centrality) for number, block in texts}
+        best = max(ranks.values(), default=None)
+        return [number for number, rank in ranks.items() if rank == best]
 
     def covered_by(self, hashes: Iterable[int]) -> set[int]:
         """The blocks inside any subtree with one of these hashes."""
@@ -149,16 +174,9 @@ class Page:
                 self._close_from(ended)
         if tag in VOID or (tag not in BLOCKS and source.endswith("/") and tag != "a"):
             return
-        parent = self._path[-1]
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}
-        is_article = tag == "article" or attributes.get("role") == "article" or attributes.get("itemprop") == "articleBody"
-        centrality = 2 if is_article else int(tag == "main" or attributes.get("role") == "main")
-        furniture = parent.furniture or tag in FURNITURE or (bool(attributes) and _is_furniture(tag, attributes))
-        # A header is furniture, but for the heading that an article keeps in it.
-        in_header = tag == "header" or (parent.in_header and not (tag in HEADINGS and parent.centrality))
-        in_link = parent.in_link or (tag == "a" and "href" in attributes)
         self._depths.setdefault(tag, []).append(len(self._path))
-        self._path.append(_Element(tag, len(self.blocks), furniture, in_header, in_link, max(centrality, parent.centrality)))
+        self._path.append(_Element(tag, len(self.blocks), self._path[-1].standing.inside(tag, attributes), []))
         if tag in BLOCKS:
             self._block_depths.append(len(self._path) - 1)
 
@@ -187,16 +205,16 @@ class Page:
         element, visible = self._path[-1], " ".join(text.split())
         if visible:
             element.content.append(visible)
-        if not element.furniture or self._path[self._block_depths[-1]].furniture:
+        if not element.standing.furniture or self._path[self._block_depths[-1]].standing.furniture:
             self._pieces.append(text)
-            self._linked += len(visible) * element.in_link
+            self._linked += len(visible) * element.standing.in_link
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                element = self._path[self._block_depths[-1]]
-                is_menu = not element.centrality and self._linked > MAX_LINK_SHARE * len(text)
-                self.blocks.append(Block(text, element.furniture or element.in_header or is_menu, element.centrality))
+                centrality, furniture, enclosed, in_header, _ = self._path[self._block_depths[-1]].standing
+                is_menu = not centrality and self._linked > MAX_LINK_SHARE * len(text)
+                self.blocks.append(Block(text, centrality, furniture or in_header or is_menu, enclosed))
             self._pieces, self._linked = [], 0
 
 
@@ -219,7 +237,8 @@ def strip_templates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for chunk, pages in _rows(batches):
         texts, n_deleted = [], []
         for page, recurring, constant in zip(pages, chunk["recurring"], chunk["constant"], strict=True):
-            outside = {number for number in page.covered_by(recurring.as_py() or ()) if page.blocks[number].centrality < 2}
+            frequent = page.covered_by(recurring.as_py() or ())
+            outside = {number for number in frequent if page.blocks[number].centrality < IN_ARTICLE}
             template = outside | page.covered_by(constant.as_py() or ())
             texts.append(page.text(number for number in page.article() if number not in template))
             n_deleted.append(len(template))

@@ -46,7 +46,8 @@ def find_templates(
     Pages without a host belong to no site.
     """
     hosted = pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
-    listed = hosted.where(F.col("host") != "").mapInArrow(list_subtrees, "host string, story long, subtrees array<long>")
+    hosted = hosted.where(F.col("host") != "")
+    listed = hosted.mapInArrow(list_subtrees, "host string, story long, subtrees array<long>")
     stories = listed.groupBy("host", "story").agg(F.min("subtrees").alias("subtrees"))
     subtrees = stories.select("host", F.explode(F.array_append("subtrees", _EVERY_PAGE)).alias("subtree"))
     with scratch_tables(pages.sparkSession) as store:
