@@ -132,7 +132,8 @@ def _final_messages(events: DataFrame, part_turns: int) -> DataFrame:
     # A message is abandoned if an earlier turn, in its part or in one before, was regenerated after it was opened.
     before_part = F.max("regenerated").over(Window.partitionBy("conversation").orderBy("part").rowsBetween(*_EARLIER))
     carried = log.groupBy(*_PART).agg(regenerated.alias("regenerated")).select(*_PART, before_part.alias("carried"))
-    in_part = F.max("regenerated").over(Window.partitionBy(*_PART).orderBy(F.zeroifnull("turn")).rangeBetween(*_EARLIER))
+    earlier_turns = Window.partitionBy(*_PART).orderBy(F.zeroifnull("turn")).rangeBetween(*_EARLIER)
+    in_part = F.max("regenerated").over(earlier_turns)
     rewound = folded.join(carried, _PART).withColumn("rewound", F.greatest("carried", in_part))
     current = rewound.where(F.coalesce(F.col("rewound") <= F.coalesce("opened", "first_seen"), F.lit(True)))
 

@@ -144,4 +144,6 @@ def search_blocks(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Reco
             query_ids, serials = queries.field("id").to_numpy(), queries.field("serial").to_numpy()
             found = block.search(query_ids, to_matrix(queries.field("vector"), len(block.floors)), k)
             asking, ids, scores = map(np.concatenate, zip(*found, strict=True))
-            yield pa.record_batch({"serial": serials[asking], "query_id": query_ids[asking], "id": ids, "score": scores})
+            yield pa.record_batch(
+                {"serial": serials[asking], "query_id": query_ids[asking], "id": ids, "score": scores}
+            )

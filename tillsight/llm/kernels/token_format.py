@@ -56,7 +56,7 @@ class FileWriter:
             name, draft = f"tokens-{part:06d}-{number:06d}.bin", f"{folder}/.{uuid.uuid4().hex}"
             described = {"file": name, "part": part, "n_documents": 0, "n_tokens": 0}
             with file_system.open_output_stream(draft) as target:
-                target.write(MAGIC + struct.pack("<I", len(self.ids_by_rank)) + self.ids_by_rank.astype("<u4").tobytes())
+                target.write(MAGIC + np.append(len(self.ids_by_rank), self.ids_by_rank).astype("<u4").tobytes())
                 for _, n_documents, n_tokens, content in blocks:
                     target.write(content)
                     described["n_documents"] += n_documents

@@ -50,8 +50,8 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> "PhraseIndex":
         """Index whole texts into a new folder. The index then serves any number of searches."""
         key = [column.alias(name) for name, column in document_key(F.col(id_column), F.col(text_column)).items()]
-        words = words_of(F.col(text_column))
-        sizes = docs.select(F.col(id_column).cast("long").alias("id"), *key, F.size(words).cast("long").alias("n_words"))
+        n_words = F.size(words_of(F.col(text_column))).cast("long").alias("n_words")
+        sizes = docs.select(F.col(id_column).cast("long").alias("id"), *key, n_words)
         sizes.write.parquet(f"{path}/documents")
         # Hashing in a step of its own keeps the text from being hashed again for each of its words.
         keyed = docs.select(*key, F.col(text_column).alias("text"))
@@ -77,7 +77,8 @@ class PhraseIndex:
             raise ValueError("the slop must not be negative")
         with scratch_tables(phrases.sparkSession) as store:
             slots = store(self._slots_by_rarity(phrases, store))
-            rarest, second = slots.where(F.col("rarity") == 1), slots.where(F.col("rarity") == F.least("length", F.lit(2)))
+            rarest = slots.where(F.col("rarity") == 1)
+            second = slots.where(F.col("rarity") == F.least("length", F.lit(2)))
             anchors = self.postings.join(broadcast_if_small(rarest.select("term", "phrase")), "term")
             proposed = anchors.select("phrase", *DOCUMENT, F.col("position").alias("anchor"))
             thinned = self._probe(proposed, second, self.postings, slop, store).select(*proposed.columns)
@@ -92,7 +93,8 @@ class PhraseIndex:
 
         A phrase with a term that the corpus lacks cannot occur and is left out.
         """
-        slots = store(phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("slot", "term")))
+        length = F.size("terms").alias("length")
+        slots = store(phrases.select("phrase", length, F.posexplode("terms").alias("slot", "term")))
         counts = store(_lists_of(self.postings, slots, store).groupBy("term").count())
         phrase = Window.partitionBy("phrase")
         by_count = phrase.orderBy("count", "slot")

@@ -97,7 +97,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words lie in ten-word runs of the benchmark, and from which items."""
-    report = decontamination.find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    report = decontamination.find_contamination(docs, benchmark)
     return report.select(
         F.col("id").alias("doc_id"),
         "n_words",

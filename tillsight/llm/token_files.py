@@ -73,6 +73,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ids_by_rank(encoded: DataFrame, dtype: str, n_ids: int) -> np.ndarray:
     """The ids that occur, the most frequent first. The vocabulary bounds what is collected."""
-    partial_counts = encoded.select("ids").mapInArrow(partial(count_ids, dtype=dtype, n_ids=n_ids), "token long, count long")
+    counter = partial(count_ids, dtype=dtype, n_ids=n_ids)
+    partial_counts = encoded.select("ids").mapInArrow(counter, "token long, count long")
     counts = partial_counts.groupBy("token").agg(F.sum("count").alias("count")).toArrow()
     return counts.sort_by([("count", "descending"), ("token", "ascending")])["token"].to_numpy()

@@ -25,7 +25,8 @@ def quantise(
     Rows without an id, and vectors that are null or hold a null or non-finite component, take no part. A vector
     so large that a score might not fit in 64 bits is an error. Other columns are ignored.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("x"))
+    components = F.col(vector_column).cast("array<double>").alias("x")
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), components)
     usable = rows.where(F.col("id").isNotNull() & F.forall("x", lambda x: x.isNotNull() & (F.abs(x) < math.inf)))
     square = F.aggregate("x", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) * float(scale) + 1, 2))
     too_large = F.raise_error(F.concat(F.lit("scores would not fit in 64 bits for vector "), F.col("id")))
