@@ -109,12 +109,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_checksums(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_checksums(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as token files, and report from those files where each one lies and its checksum.
 
-    The files go to a new folder in the shared one. ``tokenizer_dir`` defaults to ``TOKENIZER_DIR``.
+    ``folder`` defaults to a new one in the shared folder, and ``tokenizer_dir`` to ``TOKENIZER_DIR``.
     """
-    folder = work_folder(spark, "tokens")
+    spark, folder = docs.sparkSession, folder or work_folder(docs.sparkSession, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(docs, folder, tokenizer_file, END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -122,7 +122,7 @@ def token_checksums(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | N
 
 def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`token_checksums` of all documents."""
-    return token_checksums(spark, table(spark, data_dir, "documents"))
+    return token_checksums(table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.kernels.bit_slices import build_block, search_blocks
-from tillsight.runtime import materialize
+from tillsight.runtime import materialize, scratch_tables
 
 SCALE = 256
 BLOCK_ROWS = 8192
@@ -44,8 +44,9 @@ class BitSlicedIndex:
     def build(cls, rows: DataFrame, path: str, block_rows: int = BLOCK_ROWS) -> "BitSlicedIndex":
         """Index every row ``id, vector``. Blocks are dealt evenly, however often an id or a vector repeats."""
         n_blocks = max(math.ceil(rows.count() / block_rows), 1)
-        dealt = materialize(rows.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks)))
-        dealt.groupBy("block").applyInArrow(build_block, _BLOCK_SCHEMA).write.parquet(path)
+        with scratch_tables(rows.sparkSession) as store:
+            dealt = store(rows.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks)))
+            dealt.groupBy("block").applyInArrow(build_block, _BLOCK_SCHEMA).write.parquet(path)
         return cls.load(rows.sparkSession, path)
 
     @classmethod
