@@ -4,6 +4,9 @@ Every stage takes a session, the documents that the stage before it kept, and th
 ``labels`` and the ``benchmark``. All stages but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.llm import plans
@@ -12,6 +15,7 @@ from tillsight.llm.mixing import cyclic_weights, mix_sources
 from tillsight.llm.near_duplicates import MinHash, drop_near_duplicates
 from tillsight.llm.toxicity import drop_toxic
 from tillsight.runtime import materialize, scratch_tables
+from tillsight.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +38,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, cyclic_weights(plans.SOURCE_WEIGHTS))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token files, and return where each lies in them."""
-    return plans.token_checksums(spark, docs)
+    return plans.token_checksums(docs, folder)
 
 
 STAGES = [
@@ -48,10 +52,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read again.
+
+    The token files go to ``folder``, by default a new one in the shared folder.
+    """
     docs = plans.table(spark, sf_dir, "documents")
     with scratch_tables(spark) as store:
-        for _, stage in STAGES:
+        for _, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(docs)
+        return materialize(encode(spark, docs, sf_dir, folder))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents, labels and benchmark as Parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the token files")
+    parser.add_argument("--master", help="the Spark master; by default the one given to spark-submit, else local")
+    args = parser.parse_args(argv)
+    written = run(build_session(args.master), args.data, args.out)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
