@@ -18,7 +18,7 @@ from tillsight.llm.vector_search import BitSlicedIndex, quantise
 from tillsight.runtime import work_folder
 
 NEAR_DUPLICATES = MinHash(threshold=0.85)
-N_SHARDS = 40
+N_SHARDS, RECORD_OVERHEAD = 40, 16
 QUERY_EVERY, N_NEIGHBOURS = 50, 5
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
@@ -46,8 +46,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in one of forty shards of equal row count, with the size and checksum of its record."""
     docs = table(spark, data_dir, "documents")
-    size = (F.zeroifnull(F.octet_length("text")).cast("long") + 16).alias("size")
-    described = docs.select("doc_id", "source", "text", size, F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    size, checksum = (F.length(content).cast("long") + RECORD_OVERHEAD).alias("size"), F.crc32(content)
+    described = docs.select("doc_id", "source", "text", size, checksum.alias("text_crc32"))
     # The law says what is balanced. Only shards that follow a key have a place for a row when one more is added.
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     sharded = assign_shards(described, N_SHARDS)
