@@ -117,7 +117,7 @@ class Panel:
 
     @property
     def n_features(self) -> int:
-        return 3 * len(self.lexicons) + len(self.patterns)
+        return 2 * len(self.lexicons) + len(self.patterns)
 
     def examine(self, texts: pa.Array) -> Evidence:
         words = plain_words(texts)
@@ -131,10 +131,11 @@ class Panel:
         matches = np.zeros((len(texts), len(self.patterns)), bool)
         for column, pattern in enumerate(self.patterns.values()):
             matches[:, column] = np.asarray(pc.match_substring_regex(texts, pattern).fill_null(False))
+        # A lone hit is no feature: clean training texts never have a mined word, so it would be given too much weight.
         strength, density = np.log1p(surprise), np.log1p(100 * hits / n_words)
         return Evidence(
             np.hstack([votes, np.where(matches, TOXIC, ABSTAIN)]).astype(np.int8),
-            np.hstack([strength, strength * enough, density * enough, matches]).astype(np.float32),
+            np.hstack([strength * enough, density * enough, matches]).astype(np.float32),
         )
 
     def _surprise(self, hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ echo each other. Its posteriors are the labels on which a linear classifier is t
 """
 
 import json
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.kernels.arrays import from_lists, in_chunks, to_lists
 from tillsight.llm.kernels.label_model import N_VOTES, LabelModel, expected_counts, fit_logistic, sigmoid
+from tillsight.llm.kernels.minhash import MinHash
 from tillsight.llm.kernels.voters import Lexicon, Panel, count_terms
 from tillsight.llm.toxicity_cues import HAND_WRITTEN
 from tillsight.runtime import Store, broadcast_if_small, scratch_tables
@@ -88,7 +90,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of all documents and from ``labels``, 0 or 1 by id, which may cover few of them or none.
 
-    Labels that are null, lack an id or contradict each other are ignored. Null texts are empty, repeated rows count
+    Labels that are null, lack an id or contradict each other are ignored. Null texts are empty, repeated rows vote
     each time, and other columns play no part. Without documents the model finds nothing toxic.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -125,16 +127,20 @@ def drop_toxic(
 
 
 def mine_lexicons(labelled: DataFrame, max_terms: int, store: Store) -> list[Lexicon]:
-    """From rows ``text, label``: lexicons of words and of stems, for each degree of :data:`LIFTS`."""
+    """From rows ``text, label``: lexicons of words and of stems, for each degree of :data:`LIFTS`.
 
-    def counted(label: int) -> DataFrame:
-        texts = labelled.where(F.col("label") == label).select("text")
+    A term must lean to the toxic side by more than the luckiest of all terms would by chance.
+    """
+
+    def counted(texts: DataFrame) -> DataFrame:
         return texts.mapInArrow(count_terms, "term string, uses long, documents long")
 
+    clean_texts, toxic_texts = (labelled.where(F.col("label") == label).select("text") for label in (0, 1))
     is_total = F.col("term") == ""
-    in_toxic = counted(1).groupBy("term").agg(F.sum("uses").alias("toxic"), F.sum("documents").alias("support"))
+    by_term = counted(_without_near_copies(toxic_texts)).groupBy("term")
+    in_toxic = by_term.agg(F.sum("uses").alias("toxic"), F.sum("documents").alias("support"))
     supported = store(in_toxic.where(is_total | (F.col("support") >= MIN_SUPPORT)))
-    relevant = counted(0).join(broadcast_if_small(supported.select("term")), "term", "left_semi")
+    relevant = counted(clean_texts).join(broadcast_if_small(supported.select("term")), "term", "left_semi")
     in_clean = relevant.groupBy("term").agg(F.sum("uses").alias("clean"))
     counts = store(supported.join(in_clean, "term", "left").fillna(0, ["clean"]))
     totals = counts.where(is_total).first()
@@ -142,17 +148,33 @@ def mine_lexicons(labelled: DataFrame, max_terms: int, store: Store) -> list[Lex
         return []
 
     lift = F.col("toxic") / totals.toxic / ((F.col("clean") + UNSEEN_USES) / totals.clean)
-    telling = counts.where(~is_total).withColumn("lift", lift).where(F.col("lift") >= min(LIFTS.values()))
+    rate = (F.col("toxic") + F.col("clean")) / (totals.toxic + totals.clean)
+    surprise = sum(F.zeroifnull(F.col(side) * F.log(F.col(side) / totals[side] / rate)) for side in ("toxic", "clean"))
+    significant = counts.where(~is_total & (surprise >= math.log(counts.count())))
+    telling = significant.withColumn("lift", lift).where(F.col("lift") >= min(LIFTS.values()))
     terms = telling.orderBy(F.desc("support"), "term").limit(max_terms).collect()
     lexicons = []
     for degree, least in LIFTS.items():
         for kind, forms in (("words", {False}), ("stems", {True}), ("terms", {False, True})):
             if chosen := [row for row in terms if row.lift >= least and row.term.endswith("*") in forms]:
-                rate = (sum(row.clean for row in _broadest(chosen)) + UNSEEN_USES) / totals.clean
-                lexicons.append(Lexicon(f"{degree}_{kind}", tuple(row.term for row in chosen), rate, complete=True))
+                clean_rate = (sum(row.clean for row in _broadest(chosen)) + UNSEEN_USES) / totals.clean
+                members = tuple(row.term for row in chosen)
+                lexicons.append(Lexicon(f"{degree}_{kind}", members, clean_rate, complete=True))
     return lexicons
 
 
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """One of the texts that share their least shingle. Else every word of a much copied rant would look abusive."""
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, "text"):
+            least = [shingles[:1].tobytes() for shingles in MinHash().shingle_sets(chunk["text"])]
+            yield chunk.append_column("least", pa.array(least, pa.binary()))
+
+    marked = texts.mapInArrow(mark, "text string, least binary")
+    return marked.groupBy("least").agg(F.min("text").alias("text")).select("text")
+
+
 def _broadest(rows: list) -> list:
     """The rows whose term no shorter stem among them covers, so that no use is counted twice."""
     terms = {row.term for row in rows}
