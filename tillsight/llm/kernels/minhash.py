@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -84,8 +84,7 @@ class MinHash:
 
     def is_similar(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
         """The threshold in whole numbers, for sets with ``shared`` shingles whose sizes add up to ``total``."""
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return shared * ratio.denominator >= (total - shared) * ratio.numerator
+        return shared * 10**6 >= (total - shared) * round(self.threshold * 10**6)
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = split_words(pc.ascii_lower(texts))
@@ -125,8 +124,10 @@ class MinHash:
 
     def differing(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """For pairs of signatures, the number of minima that differ in a kept bit."""
-        planes = (ours ^ theirs).view(np.uint64).reshape(-1, self.bits, self.n_hashes // 64)
-        return np.bitwise_count(np.bitwise_or.reduce(planes, axis=1)).sum(axis=1)
+        n_words = self.n_hashes // 64
+        places = (range(word, n_words * self.bits, n_words) for word in range(n_words))
+        words = (reduce(np.bitwise_or, (ours[..., place] ^ theirs[..., place] for place in word)) for word in places)
+        return sum(np.bitwise_count(word.view(np.uint64)).astype(np.int32) for word in words)
 
     def sketch_texts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From ``id, text`` to ``id, n_shingles``, a 128-bit digest of the set, ``signature`` and ``bands``."""
@@ -159,38 +160,40 @@ class MinHash:
                 sizes[row] = len(np.intersect1d(ours, theirs, assume_unique=True)), len(ours) + len(theirs)
             yield batch.select(["a", "b"]).filter(self.is_similar(*sizes.T))
 
-    def _open_pairs(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        """Each row of a tile with the rows that it may yet be linked to.
+    def _open_pairs(self, tile: pa.Table) -> np.ndarray:
+        """A matrix that marks the pairs of a tile's rows that may yet be linked.
 
-        They lie in another component, meet it in no earlier band, and have a signature close to its own.
+        Their rows lie in different components, meet in no earlier band, and have signatures that are close.
         """
-        signatures, labels, blocks = from_lists(tile["signature"]), tile["label"].to_numpy(), tile["block"].to_numpy()
-        earlier = from_lists(tile["bands"])[:, : tile["band"][0].as_py()]
-        first, second, rows = tile["first_block"][0].as_py(), tile["second_block"][0].as_py(), np.arange(len(tile))
-        for row in rows[blocks == first]:
-            others = rows[(labels != labels[row]) & (rows > row if first == second else blocks == second)]
-            others = others[self.estimate(self.differing(signatures[row], signatures[others])) >= self.least_estimate]
-            if len(others) and len(others := others[(earlier[others] != earlier[row]).all(axis=1)]):
-                yield row, others
+        band, first, second = (tile[name][0].as_py() for name in ("band", "first_block", "second_block"))
+        blocks, labels = tile["block"].to_numpy(), tile["label"].to_numpy()
+        ours, theirs = np.ix_(blocks == first, blocks == second)
+        is_open = (labels[ours] != labels[theirs]) & ((ours < theirs) | (first != second))
+        for keys in from_lists(tile["bands"]).T[:band]:
+            is_open &= keys[ours] != keys[theirs]
+        if is_open.any():
+            signatures = from_lists(tile["signature"])
+            is_open &= self.estimate(self.differing(signatures[ours], signatures[theirs])) >= self.least_estimate
+        pairs = np.zeros((len(tile), len(tile)), bool)
+        pairs[ours, theirs] = is_open
+        return pairs
 
     def shortlist_tile(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that are part of an open pair, and so need their whole sets."""
-        needed = np.zeros(len(tile), bool)
-        for row, others in self._open_pairs(tile):
-            needed[row] = needed[others] = True
-        return tile.filter(needed)
+        pairs = self._open_pairs(tile)
+        return tile.filter(pairs.any(axis=0) | pairs.any(axis=1))
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Confirm a tile's open pairs on whole sets. Returns links ``a, b`` between labels, fewer than it has rows."""
         shingles, bounds = from_blobs(tile["shingles"], np.uint64)
-        holdings, sizes = _holdings(shingles, bounds), np.diff(bounds)
+        pairs, holdings, sizes = self._open_pairs(tile), _holdings(shingles, bounds), np.diff(bounds)
         labels, links = tile["label"].to_numpy().copy(), []
-        for row, others in self._open_pairs(tile):
-            others = others[labels[others] != labels[row]]
+        for row in np.flatnonzero(pairs.any(axis=1)):
+            others = np.flatnonzero(pairs[row] & (labels != labels[row]))
             shared = np.bitwise_count(holdings[others] & holdings[row]).sum(axis=1, dtype=np.int64)
-            joined = np.unique(labels[others[self.is_similar(shared, sizes[others] + sizes[row])]])
-            links += [(labels[row], label) for label in joined]
-            labels[np.isin(labels, joined)] = labels[row]
+            for label in set(labels[others[self.is_similar(shared, sizes[others] + sizes[row])]]):
+                links.append((labels[row], label))
+                labels[labels == label] = labels[row]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 

@@ -18,8 +18,8 @@ from tillsight.llm.frames import packed, unpacked, with_copy_numbers
 from tillsight.llm.kernels.minhash import MinHash
 from tillsight.runtime import Store, broadcast_if_small, materialize, scratch_tables
 
-# A tile compares two blocks of a bucket. A block holds about this many members, or fewer with this many shingles.
-BLOCK_MEMBERS = 256
+# A tile compares two blocks of a bucket. Blocks grow with the root of their bucket, up to about these sizes.
+BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 2**19
 
 _SKETCH_SCHEMA = "id long, n_shingles long, digest binary, signature array<long>, bands array<long>"
@@ -124,7 +124,8 @@ def _tiles(members: DataFrame, candidates: DataFrame, store: Store) -> DataFrame
 
     Blocks are numbered from the bucket's lesser components to its main one, whose blocks need not meet each other.
     """
-    share = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_MEMBERS)), F.lit(1.0))
+    per_block = F.least(4 * F.sqrt("n_members"), F.lit(BLOCK_MEMBERS))
+    share = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, 1 / per_block), F.lit(1.0))
     uncompared = members.where((F.col("n_members") > 2) & (F.col("id") != F.col("pivot")))
     components = uncompared.groupBy("bucket", "label").agg(F.sum(share).alias("blocks"))
     layouts = components.groupBy("bucket").agg(
