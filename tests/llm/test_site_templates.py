@@ -47,6 +47,7 @@ def test_the_delivered_pages_give_exactly_their_articles(result_of, delivered_ro
         ("teaser<main>by me<article><header><h1>Title</h1>date</header><p><a href=/>link</a>", "Title\nlink"),
         ("<article><p>story</p><section class=comments><article>first!</article></section></article>", "story"),
         ("<div class='content-sidebar-wrap'><main><p>story</main><div class=sidebar>s</div></div>", "story"),
+        ("<header>never closed<article><p>story", "story"),
         ("<form><nav>n</nav><article>story</article></form>", "story"),
     ],
 )

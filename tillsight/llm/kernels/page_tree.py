@@ -94,9 +94,9 @@ class Standing(NamedTuple):
         """The standing of a child element."""
         centrality, furniture, enclosed, in_header, in_link = self
         if "main" in (tag, attributes.get("role")):
-            centrality, furniture, enclosed = max(centrality, IN_MAIN), False, False
+            centrality, furniture, enclosed, in_header = max(centrality, IN_MAIN), False, False, False
         elif "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
-            centrality, furniture, enclosed = IN_ARTICLE, False, enclosed or furniture
+            centrality, furniture, enclosed, in_header = IN_ARTICLE, False, enclosed or furniture or in_header, False
         furniture = furniture or tag in FURNITURE or (bool(attributes) and _is_furniture(tag, attributes))
         # A header is furniture, but for the heading that an article keeps in it.
         in_header = tag == "header" or (in_header and not (tag in HEADINGS and centrality))
