@@ -76,9 +76,13 @@ def test_what_recurs_on_a_host_goes_although_no_markup_gives_it_away(strained_sp
     def marked(k: int) -> str:
         return f"<article><p>story {k}</p>{'<p>a saying</p>' * (k < 14)}<p>Liked it? Tell a friend.</p></article>"
 
+    def rotating(k: int) -> str:
+        return f"<section>offer {k % 8}</section><div><p>story {k}</p><p>saying {k % 8}</p></div>"
+
     cases = [(f"http://A.test/{k}", unmarked(k), f"story {k}" + "\na saying" * (k < 6)) for k in range(20)]
     cases += [("https://a.test/7?again", unmarked(7), "story 7")] * 50
     cases += [(f"http://b.test/{k}", marked(k), f"story {k}" + "\na saying" * (k < 14)) for k in range(20)]
+    cases += [(f"http://c.test/{k}", rotating(k), f"story {k}\nsaying {k % 8}") for k in range(48)]
     for k in range(9, 16):
         cases += [(url, unmarked(k), f"Welcome to our site\nstory {k}\nEst. 1999") for url in (None, f"ftp://{k}.test")]
     cases += [("http://a.test/", None, ""), ("http://a.test/", "", ""), (None, None, "")]

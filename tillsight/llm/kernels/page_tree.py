@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -105,6 +105,7 @@ class Standing(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
+    slot: int
     first_block: int
     standing: Standing
     content: list[str]
@@ -117,17 +118,25 @@ class Block(NamedTuple):
     enclosed: bool
 
 
-class Page:
-    """A page read in one pass without recursion. End tags may be missing, stray or out of order.
+class Subtree(NamedTuple):
+    """A block element with text. Its ``slot`` is a hash of the tags that lead to it.
 
-    ``subtrees`` lists ``(hash, first block, end block)`` for each block element with text. The hash covers tag
-    names and text but no attributes, which often differ between pages for the same menu.
+    Its ``digest`` covers the slot, tag names and text but no attributes, which often differ for the same menu.
     """
 
+    slot: int
+    digest: int
+    first_block: int
+    end_block: int
+
+
+class Page:
+    """A page read in one pass without recursion. End tags may be missing, stray or out of order."""
+
     def __init__(self, markup: str) -> None:
         self.blocks: list[Block] = []
-        self.subtrees: list[tuple[int, int, int]] = []
-        self._path = [_Element("", 0, Standing(), [])]
+        self.subtrees: list[Subtree] = []
+        self._path = [_Element("", 0, 0, Standing(), [])]
         self._depths: dict[str, list[int]] = {}
         self._block_depths = [0]
         self._pieces: list[str] = []
@@ -142,17 +151,17 @@ class Page:
         self._close_from(1)
         self._end_block()
 
-    def article(self) -> list[int]:
-        """The blocks that the markup leaves as main text: no furniture, and the most central that there are."""
-        texts = ((number, block) for number, block in enumerate(self.blocks) if not block.furniture)
+    def article(self, deleted: Container[int] = ()) -> list[int]:
+        """Of the blocks that are left, those of the main text: no furniture, and the most central that there are."""
+        texts = ((k, block) for k, block in enumerate(self.blocks) if k not in deleted and not block.furniture)
         ranks = {number: (not block.enclosed, block.centrality) for number, block in texts}
         best = max(ranks.values(), default=None)
         return [number for number, rank in ranks.items() if rank == best]
 
-    def covered_by(self, hashes: Iterable[int]) -> set[int]:
-        """The blocks inside any subtree with one of these hashes."""
-        wanted, covered, reached = set(hashes), set(), 0
-        for first, end in sorted((first, end) for digest, first, end in self.subtrees if digest in wanted):
+    def covered_by(self, digests: pa.ListScalar) -> set[int]:
+        """The blocks inside any subtree with one of these digests."""
+        wanted, covered, reached = set(digests.values.to_numpy().tolist() if digests.is_valid else ()), set(), 0
+        for first, end in sorted((first, end) for _, digest, first, end in self.subtrees if digest in wanted):
             covered.update(range(max(first, reached), end))
             reached = max(reached, end)
         return covered
@@ -176,7 +185,8 @@ class Page:
             return
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}
         self._depths.setdefault(tag, []).append(len(self._path))
-        self._path.append(_Element(tag, len(self.blocks), self._path[-1].standing.inside(tag, attributes), []))
+        slot, standing = _hash(f"{self._path[-1].slot}/{tag}"), self._path[-1].standing.inside(tag, attributes)
+        self._path.append(_Element(tag, slot, len(self.blocks), standing, []))
         if tag in BLOCKS:
             self._block_depths.append(len(self._path) - 1)
 
@@ -199,7 +209,8 @@ class Page:
                 digest = _hash("\0".join([element.tag, *element.content]))
                 self._path[-1].content.append(f"<{digest}>")
                 if element.tag in BLOCKS and element.first_block < len(self.blocks):
-                    self.subtrees.append((digest, element.first_block, len(self.blocks)))
+                    blocks = (element.first_block, len(self.blocks))
+                    self.subtrees.append(Subtree(element.slot, digest ^ element.slot, *blocks))
 
     def _add_text(self, text: str) -> None:
         element, visible = self._path[-1], " ".join(text.split())
@@ -225,10 +236,11 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, I
 
 def list_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``host, html`` to ``host``, a hash of the page's main text, ``story``, and its distinct ``subtrees``."""
+    listing = pa.list_(pa.struct({"slot": pa.int64(), "digest": pa.int64()}))
     for chunk, pages in _rows(batches):
-        found = [(_hash(page.text(page.article())), sorted({tree[0] for tree in page.subtrees})) for page in pages]
+        found = [(_hash(page.text(page.article())), list({tree[:2] for tree in page.subtrees})) for page in pages]
         stories, subtrees = zip(*found, strict=True)
-        columns = [chunk["host"], pa.array(stories, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
+        columns = [chunk["host"], pa.array(stories, pa.int64()), pa.array(subtrees, listing)]
         yield pa.record_batch(columns, ["host", "story", "subtrees"])
 
 
@@ -237,10 +249,10 @@ def strip_templates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for chunk, pages in _rows(batches):
         texts, n_deleted = [], []
         for page, recurring, constant in zip(pages, chunk["recurring"], chunk["constant"], strict=True):
-            frequent = page.covered_by(recurring.as_py() or ())
+            frequent = page.covered_by(recurring)
             outside = {number for number in frequent if page.blocks[number].centrality < IN_ARTICLE}
-            template = outside | page.covered_by(constant.as_py() or ())
-            texts.append(page.text(number for number in page.article() if number not in template))
+            template = outside | page.covered_by(constant)
+            texts.append(page.text(page.article(template)))
             n_deleted.append(len(template))
         columns = [chunk["row"], pa.array(texts, pa.string()), pa.array(n_deleted, pa.int64())]
         yield pa.record_batch(columns, ["row", "text", "template_blocks"])

@@ -1,8 +1,8 @@
 """The main text of web pages, by removing each site's template.
 
 A site repeats its menus, notices and footers on page after page. So every element subtree is hashed, the hashes are
-counted per host, and those that recur are deleted. What changes from page to page, as adverts and comments do,
-cannot recur, and a host with few pages shows no template; there the markup's own hints decide.
+counted per host, and those that recur are deleted. What is new on every page, as comments are, cannot recur, and a
+host with few pages shows no template; so the markup's own hints then choose among what is left.
 """
 
 from dataclasses import dataclass
@@ -16,52 +16,74 @@ from tillsight.llm.kernels.page_tree import list_subtrees, strip_templates
 from tillsight.llm.urls import host_of
 from tillsight.runtime import broadcast_if_small, materialize, scratch_tables
 
-# No subtree has this hash. Every page lists it, so its count is the number of pages.
+# No subtree has this slot or digest. Every page lists it, so its count is the number of pages.
 _EVERY_PAGE = -1
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """When a subtree is template: on at least ``min_pages`` and ``min_share`` of its host's pages.
+    """When a subtree that is on at least ``min_pages`` of its host's pages is template.
 
-    Articles quote each other, so inside a marked article the share must reach ``article_share``. Pages with the
-    same main text count once, so that copies of a page do not make its text a template.
+    It is if it is on ``min_share`` of them. Adverts and teasers take turns in one slot of the page, so there
+    ``turn_share`` is enough, provided that recurring subtrees make up ``slot_share`` of all that the slot holds and
+    together reach ``min_share``. Articles quote each other, so inside a marked article a subtree must reach
+    ``article_share`` alone. Pages with the same main text count once, so copies do not make a text a template.
     """
 
     min_pages: int = 5
     min_share: float = 0.4
+    turn_share: float = 0.002
+    slot_share: float = 0.7
     article_share: float = 0.9
 
     def __post_init__(self) -> None:
-        if self.min_pages < 2 or not 0 < self.min_share <= self.article_share:
-            raise ValueError("a template needs two pages, and a positive share that is no higher outside an article")
+        if self.min_pages < 2 or not 0 < self.turn_share <= self.min_share <= self.article_share:
+            raise ValueError("a template needs two pages, and 0 < turn_share <= min_share <= article_share")
 
 
 def find_templates(
     pages: DataFrame, recurrence: Recurrence = Recurrence(), url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
-    """Per ``host`` with a template, the hashes of its ``recurring`` subtrees and of the ``constant`` ones among them.
+    """Per ``host`` with a template, the digests of its ``recurring`` subtrees and of the ``constant`` ones among them.
 
-    A host's list is no longer than the subtrees of its average page over ``min_share``, however many pages it has.
+    A host's list is no longer than the subtrees of its average page over ``turn_share``, however many pages it has.
     Pages without a host belong to no site.
     """
-    hosted = pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
-    hosted = hosted.where(F.col("host") != "")
-    listed = hosted.mapInArrow(list_subtrees, "host string, story long, subtrees array<long>")
-    stories = listed.groupBy("host", "story").agg(F.min("subtrees").alias("subtrees"))
-    subtrees = stories.select("host", F.explode(F.array_append("subtrees", _EVERY_PAGE)).alias("subtree"))
-    with scratch_tables(pages.sparkSession) as store:
-        counts = store(subtrees.groupBy("host", "subtree").count().where(F.col("count") >= recurrence.min_pages))
-        is_total = F.col("subtree") == _EVERY_PAGE
-        totals = broadcast_if_small(counts.where(is_total).select("host", F.col("count").alias("n_pages")))
 
-        def reaches(share: float) -> Column:
-            return F.col("count") >= share * F.col("n_pages")
+    def reaches(share: float, count: str = "count") -> Column:
+        return F.col(count) >= share * F.col("n_pages")
 
-        recurring = counts.where(~is_total).join(totals, "host").where(reaches(recurrence.min_share))
-        constant = F.when(reaches(recurrence.article_share), F.col("subtree"))
-        lists = F.collect_list("subtree").alias("recurring"), F.collect_list(constant).alias("constant")
-        return materialize(recurring.groupBy("host").agg(*lists))
+    hosted = pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
+    with scratch_tables(pages.sparkSession) as store:
+        counts = store(_count_subtrees(hosted.where(F.col("host") != "")))
+        recurs, is_total = F.col("count") >= recurrence.min_pages, F.col("slot") == _EVERY_PAGE
+        totals = counts.where(recurs & is_total).select("host", F.col("count").alias("n_pages"))
+        slots = counts.groupBy("host", "slot").agg(
+            F.sum(F.when(recurs, F.col("count"))).alias("recurring_in_slot"), F.sum("count").alias("all_in_slot")
+        )
+        slots = store(slots.where(F.col("recurring_in_slot") > 0))
+        candidates = (
+            counts.where(recurs & ~is_total)
+            .join(broadcast_if_small(totals), "host")
+            .join(broadcast_if_small(slots), ["host", "slot"])
+        )
+        takes_turns = (
+            reaches(recurrence.turn_share)
+            & reaches(recurrence.min_share, "recurring_in_slot")
+            & (F.col("recurring_in_slot") >= recurrence.slot_share * F.col("all_in_slot"))
+        )
+        constant = F.when(reaches(recurrence.article_share), F.col("digest"))
+        lists = F.collect_list("digest").alias("recurring"), F.collect_list(constant).alias("constant")
+        return materialize(candidates.where(reaches(recurrence.min_share) | takes_turns).groupBy("host").agg(*lists))
+
+
+def _count_subtrees(hosted: DataFrame) -> DataFrame:
+    """On how many of a host's distinct pages each subtree occurs. No key is a host alone, so none is hot."""
+    listed = hosted.mapInArrow(list_subtrees, "host string, story long, subtrees array<struct<slot long, digest long>>")
+    stories = listed.groupBy("host", "story").agg(F.min("subtrees").alias("subtrees"))
+    every_page = F.struct(*[F.lit(_EVERY_PAGE).cast("long").alias(name) for name in ("slot", "digest")])
+    subtrees = stories.select("host", F.inline(F.array_append("subtrees", every_page)))
+    return subtrees.groupBy("host", "slot", "digest").count()
 
 
 def extract_main_text(
