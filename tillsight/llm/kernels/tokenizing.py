@@ -3,16 +3,20 @@
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillsight.llm.kernels.arrays import bounds_of, in_chunks, spans, split_words, to_blobs
+from tillsight.llm.kernels.arrays import Words, bounds_of, in_chunks, spans, split_words, to_blobs
 
-MAX_REMEMBERED_WORDS = 600_000
-PIECES_PER_CALL = 4096
+# The distinct words of this many chunks of text are encoded together, and so many of them in one call.
+CHUNKS_PER_ROUND = 16
+WORDS_PER_CALL = 64
+# No word holds this, so as a token of its own it shows where each word's ids end.
+WORD_END = "\n"
 
 # Steps that treat a word alike whatever surrounds it, and splitters that drop all white space.
 _WORDWISE_NORMALIZERS = (
@@ -51,40 +55,26 @@ def is_wordwise(definition: str) -> bool:
     )
 
 
-def _encode(tokenizer: Tokenizer, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all pieces, and how many each has."""
-    calls = (pieces[start : start + PIECES_PER_CALL] for start in range(0, len(pieces), PIECES_PER_CALL))
-    ids = [found.ids for call in calls for found in tokenizer.encode_batch_fast(list(call), add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and how many each has. A call takes one text, which keeps it on the task's own core."""
+    found = (tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)[0] for text in texts)
+    ids = [np.array(encoding.ids, np.uint32) for encoding in found]
+    return np.concatenate([np.zeros(0, np.uint32), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
-class _WordMemory:
-    """The ids of the words met so far. Most words of a text have been met before, so this spares most of the work."""
+def _encode_by_word(tokenizer: Tokenizer, chunks: Sequence[Words]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`_encode` for each chunk. Most words recur, so encoding each distinct one once spares most of the work."""
+    distinct = pa.concat_arrays([words.vocabulary for words in chunks]).dictionary_encode()
+    ended = pc.binary_join_element_wise(distinct.dictionary.cast(pa.string()), WORD_END, "")
+    calls = pa.ListArray.from_arrays([*range(0, len(ended), WORDS_PER_CALL), len(ended)], ended)
+    ids, _ = _encode(tokenizer, pc.binary_join(calls, ""))
+    bounds = np.append(0, np.flatnonzero(ids == tokenizer.token_to_id(WORD_END)) + 1)
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.forget()
-
-    def forget(self) -> None:
-        self.entries: dict[str, int] = {}
-        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.entries) > MAX_REMEMBERED_WORDS or len(self.ids) > 16 * MAX_REMEMBERED_WORDS:
-            self.forget()
-        words = split_words(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self.entries.get, spellings, repeat(-1)), np.int64, len(spellings))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = np.arange(len(new)) + len(self.entries)
-        self.entries.update(zip(spellings[new], entries[new].tolist(), strict=True))
-        ids, lengths = _encode(self.tokenizer, spellings[new])
-        self.bounds = np.concatenate([self.bounds[:-1], bounds_of(lengths) + len(self.ids)])
-        self.ids = np.concatenate([self.ids, ids])
-
-        starts = self.bounds[entries]
-        lengths = (self.bounds[entries + 1] - starts)[words.codes]
-        return self.ids[spans(starts[words.codes], lengths)], np.diff(bounds_of(lengths)[words.bounds])
+    firsts = bounds_of([len(words.vocabulary) for words in chunks])
+    for words, entries in zip(chunks, np.split(distinct.indices.to_numpy(), firsts[1:-1]), strict=True):
+        starts = bounds[entries]
+        lengths = (bounds[entries + 1] - 1 - starts)[words.codes]
+        yield ids[spans(starts[words.codes], lengths)], np.diff(bounds_of(lengths)[words.bounds])
 
 
 @dataclass(frozen=True)
@@ -96,12 +86,20 @@ class TextEncoder:
     dtype: str
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, (ids, lengths) in self._encode_chunks(in_chunks(batches, "text")):
+            ended = np.insert(ids.astype(self.dtype), np.cumsum(lengths), self.end_id)
+            yield pa.record_batch({"id": doc_ids, "ids": to_blobs(ended, bounds_of(lengths + 1))})
+
+    def _encode_chunks(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, tuple[np.ndarray, ...]]]:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        memory = _WordMemory(tokenizer) if is_wordwise(self.definition) else None
-        for chunk in in_chunks(batches, "text"):
-            texts = chunk["text"].fill_null("")
-            ids, lengths = memory.encode(texts) if memory else _encode(tokenizer, texts.to_pylist())
-            ended = np.insert(ids.astype(self.dtype), np.cumsum(lengths), self.end_id)
-            yield pa.record_batch({"id": chunk["id"], "ids": to_blobs(ended, bounds_of(lengths + 1))})
+        if not is_wordwise(self.definition):
+            yield from ((chunk["id"], _encode(tokenizer, chunk["text"])) for chunk in chunks)
+            return
+        tokenizer.add_special_tokens([WORD_END])
+        # The ids are copied, as a slice of them would keep its whole batch of texts in memory.
+        split = ((pa.concat_arrays([chunk["id"]]), split_words(chunk["text"])) for chunk in chunks)
+        while in_round := list(islice(split, CHUNKS_PER_ROUND)):
+            doc_ids, words = zip(*in_round, strict=True)
+            yield from zip(doc_ids, _encode_by_word(tokenizer, words), strict=True)
