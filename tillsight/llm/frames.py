@@ -1,8 +1,8 @@
 """DataFrame steps that several operators share: carrying a caller's columns, and order within large groups."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillsight.runtime import broadcast_if_small, materialize
@@ -26,26 +26,21 @@ def bucket_of(fraction: Column, n_rows: Column) -> Column:
     return F.floor(fraction * F.ceil(F.sqrt(n_rows)))
 
 
-def with_preceding(
-    rows: DataFrame, aggregate: Callable[[Column], Column], value: Column, group: str, order: Sequence[Column | str]
-) -> DataFrame:
-    """Aggregate a value over the rows that precede each row in its group, without a window over the group.
+def with_sum_before(rows: DataFrame, name: str, value: Column, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add the sum of a value over the rows that precede each row in its group, without a window over the group.
 
-    The rows need a ``bucket`` that never falls as ``order`` rises; it and the group must not be null. They get
-    ``in_bucket``, the aggregate over the earlier rows of their bucket, and ``before_bucket``, that over the
-    earlier buckets. Either is null if there is none. A task sees one bucket, or one figure for each bucket.
+    The rows need a ``bucket`` that never falls as ``order`` rises; it and the group must not be null. A task then
+    sees the rows of one bucket, or one sum for each bucket.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    buckets = rows.groupBy(group, "bucket").agg(aggregate(value).alias("before_bucket"))
-    across = aggregate(F.col("before_bucket")).over(Window.partitionBy(group).orderBy("bucket").rowsBetween(*earlier))
-    within = aggregate(value).over(Window.partitionBy(group, "bucket").orderBy(*order).rowsBetween(*earlier))
-    return rows.withColumn("in_bucket", within).join(buckets.withColumn("before_bucket", across), [group, "bucket"])
 
+    def preceding(summand: Column, window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(summand).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
-def with_sum_before(rows: DataFrame, name: str, value: Column, group: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add the sum of a value over the preceding rows of the group; see :func:`with_preceding`."""
-    summed = with_preceding(rows, F.sum, value, group, order)
-    return summed.select(*rows.columns, (F.zeroifnull("before_bucket") + F.zeroifnull("in_bucket")).alias(name))
+    totals = rows.groupBy(group, "bucket").agg(F.sum(value).alias("_total"))
+    offsets = totals.withColumn("_offset", preceding(F.col("_total"), Window.partitionBy(group).orderBy("bucket")))
+    local = rows.withColumn("_local", preceding(value, Window.partitionBy(group, "bucket").orderBy(*order)))
+    summed = local.join(offsets, [group, "bucket"])
+    return summed.select(*rows.columns, (F.col("_offset") + F.col("_local")).alias(name))
 
 
 def with_copy_numbers(rows: DataFrame) -> DataFrame:

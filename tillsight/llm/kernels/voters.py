@@ -24,7 +24,7 @@ MAX_REPEATS = 2
 PASSAGE_WORDS, OUTBURST_HITS = 256, 4
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_TYPOGRAPHIC_PUNCTUATION = "¡¿«»‹›‘’‚“”„–—…·• "
+_TYPOGRAPHIC_PUNCTUATION = "¡¿«»‹›‘’‚“”„–—…·•\xa0"
 
 
 def plain_words(texts: pa.Array) -> Words:
