@@ -37,7 +37,6 @@ from tillsight.runtime import in_parallel, local_frame, scratch_tables
 from tillsight.schema import (
     CATEGORICAL_FEATURES,
     FEATURES,
-    GRAIN,
     HOLDOUT_METRICS,
     NUMERIC_FEATURES,
     RUN_METRICS,
@@ -49,9 +48,8 @@ from tillsight.sources.reports import read_report, section, write_report
 
 log = logging.getLogger(__name__)
 
-# The fact columns that a single fit reads under the default settings, and those that a whole training reads.
+# The fact columns that a training reads under the default settings.
 FIT_INPUTS = (ROW_KEY, *FEATURES, TARGET)
-TRAINING_INPUTS = tuple(dict.fromkeys((*GRAIN, *FIT_INPUTS)))
 
 
 @dataclass(frozen=True)
@@ -89,8 +87,8 @@ class TrainingSettings:
         return split_by_year(select_features(with_row_key(facts), self.features, others), self.test_year)
 
     def folded_split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Like :meth:`split`, with each row's key and ``fold``."""
-        return self.split(with_folds(facts, self.folds, self.seed), [*GRAIN, "fold"])
+        """Like :meth:`split`, with each row's ``fold``."""
+        return self.split(with_folds(facts, self.folds, self.seed), ["fold"])
 
 
 DEFAULT_SETTINGS = TrainingSettings()

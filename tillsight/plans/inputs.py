@@ -1,5 +1,8 @@
 """What plans start from: the tables of a data folder, stored as ``<name>.parquet``, and what follows from them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillsight import schema
@@ -7,7 +10,7 @@ from tillsight.jobs.ingest import write_facts
 from tillsight.jobs.training import FIT_INPUTS, export_candidate
 from tillsight.operators.cleaning import clean_columns, clean_rows, conform, drop_rollup
 from tillsight.operators.requests import distinct_requests, valid_requests, validate_requests
-from tillsight.runtime import materialize, work_folder
+from tillsight.runtime import materialize, scratch_tables, work_folder
 from tillsight.sources.tables import read_input
 
 TABLES = {
@@ -56,6 +59,13 @@ def stored_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return materialize(facts(spark, data_dir, *columns))
 
 
+@contextmanager
+def scratch_facts(spark: SparkSession, data_dir: str, *columns: str) -> Iterator[DataFrame]:
+    """Like :func:`stored_facts`, but removed after the ``with`` block, for a plan whose result no longer reads them."""
+    with scratch_tables(spark) as store:
+        yield store(facts(spark, data_dir, *columns))
+
+
 def built_table(spark: SparkSession, data_dir: str) -> str:
     """Build the fact table in the shared folder and return its location."""
     table_path = work_folder(spark, "facts")
@@ -71,5 +81,6 @@ def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_model(spark: SparkSession, data_dir: str, name: str = "ridge") -> str:
     """Fit a candidate on the folder's training years, export it, and return the export's location."""
     export_path = work_folder(spark, "model")
-    export_candidate(stored_facts(spark, data_dir, *FIT_INPUTS), name, export_path)
+    with scratch_facts(spark, data_dir, *FIT_INPUTS) as rows:
+        export_candidate(rows, name, export_path)
     return export_path

@@ -8,7 +8,7 @@ from tillsight.jobs.dashboard import answer_panels
 from tillsight.operators import dashboard, marts, selection
 from tillsight.operators.quantiles import with_quantile_bins
 from tillsight.plans import inputs
-from tillsight.runtime import scratch_tables, work_folder
+from tillsight.runtime import work_folder
 from tillsight.schema import GRAIN, PROMOTED_UNITS, SHELF_PRICE, TARGET
 from tillsight.sources.delimited import write_csv
 from tillsight.sources.reports import section
@@ -95,8 +95,8 @@ def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published_marts(spark: SparkSession, data_dir: str) -> str:
     folder = work_folder(spark, "marts")
-    with scratch_tables(spark) as store:
-        analysis.write_marts(store(inputs.facts(spark, data_dir, *analysis.MART_INPUTS)), folder)
+    with inputs.scratch_facts(spark, data_dir, *analysis.MART_INPUTS) as facts:
+        analysis.write_marts(facts, folder)
     return folder
 
 

@@ -31,13 +31,14 @@ def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasso's fit to all clean rows at each of a hundred falling penalties."""
     layout = study.study_layout(inputs.whole_facts(spark, data_dir), study.LASSO_DENIED_COLUMNS)
-    facts = inputs.stored_facts(spark, data_dir, *layout.numeric, *layout.categorical, TARGET)
-    return tuning.lasso_path(with_actual(facts), layout)
+    with inputs.scratch_facts(spark, data_dir, *layout.numeric, *layout.categorical, TARGET) as facts:
+        return tuning.lasso_path(with_actual(facts), layout)
 
 
 def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of each lasso penalty, and the test score of the best."""
-    report = study.fit_lasso_cv(_model_inputs(spark, data_dir), work_folder(spark, "lasso")).report
+    with inputs.scratch_facts(spark, data_dir, *study.MODEL_INPUTS) as facts:
+        report = study.fit_lasso_cv(facts, work_folder(spark, "lasso")).report
     chosen = {"is_best": True, "test_r2": report["test"]["r2"]}
     trials = [{**trial, **(chosen if trial == report["best"] else {"is_best": False})} for trial in report["trials"]]
     return local_frame(spark, trials, "step int, alpha double, cv_mse double, is_best boolean, test_r2 double")
