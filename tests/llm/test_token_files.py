@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, records
 from tillsight.llm import plans
 from tillsight.llm.kernels import vbyte
 from tillsight.llm.kernels.token_format import MAGIC, read_blocks
-from tillsight.llm.kernels.tokenizing import TextEncoder, is_wordwise
+from tillsight.llm.kernels.tokenizing import MARKS, TextEncoder, is_wordwise
 from tillsight.llm.token_files import read_token_files, write_token_files
 
 
@@ -45,7 +45,8 @@ def test_the_layout_of_control_and_data_bytes():
 
 @pytest.mark.parametrize(("name", "by_word"), [(plans.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_encoding_word_by_word_is_used_only_where_it_changes_nothing(name, by_word):
-    pieces = [*" \t\n\r\x0b\x0c\x1c\x00\x85  　́̌.,!'<|>1aAJsΣİß中\U0001f9c8", "'ll", "<|endoftext|>", "word"]
+    pieces = [*"   \t\n\r\x0b\x0c\x1c\x00\x85\xa0\u3000\u0301\u030c'<|>1aAJsΣİß中\U0001f9c8", *MARKS]
+    pieces += ["'ll", "<|endoftext|>", "word", "words"]
     draw, definition = random.Random(0), Path(tokenizer_file(name)).read_text()
     texts = [None, "", " ", *["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(5000)]]
     encoded = TextEncoder(definition, 2, "<u2")([pa.record_batch({"id": range(len(texts)), "text": texts})])

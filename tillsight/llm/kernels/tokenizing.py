@@ -1,9 +1,12 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import json
+import re
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,11 @@ CHUNKS_PER_ROUND = 16
 WORDS_PER_CALL = 64
 # No word holds this, so as a token of its own it shows where each word's ids end.
 WORD_END = "\n"
+# Punctuation that is encoded apart from the word that it follows.
+MARKS = ".,;:!?)*#$%&"
 
-# Steps that treat a word alike whatever surrounds it, and splitters that drop all white space.
+# Steps that treat a word alike whatever surrounds it, and splitters that drop white space and split off punctuation.
+# All of them leave a run of the letters a to z as it is.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -27,7 +33,6 @@ _WORDWISE_NORMALIZERS = (
 )
 _SPACE_DROPPING_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
     {
         "type": "Split",
@@ -49,32 +54,64 @@ def is_wordwise(definition: str) -> bool:
     return (
         all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and any(step in _SPACE_DROPPING_SPLITTERS for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in parts.get("added_tokens", []))
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters[1:])
+        and all(re.fullmatch(r"<[\w|/]+>|\[\w+\]", token["content"]) for token in parts.get("added_tokens", []))
         and not parts["model"].get("dropout")
     )
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, and how many each has. A call takes one text, which keeps it on the task's own core."""
-    found = (tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)[0] for text in texts)
-    ids = [np.array(encoding.ids, np.uint32) for encoding in found]
-    return np.concatenate([np.zeros(0, np.uint32), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
+class Encoded(NamedTuple):
+    """The ids of some texts, one text after the other, and how many each has."""
 
+    ids: np.ndarray
+    lengths: np.ndarray
 
-def _encode_by_word(tokenizer: Tokenizer, chunks: Sequence[Words]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """:func:`_encode` for each chunk. Most words recur, so encoding each distinct one once spares most of the work."""
-    distinct = pa.concat_arrays([words.vocabulary for words in chunks]).dictionary_encode()
-    ended = pc.binary_join_element_wise(distinct.dictionary.cast(pa.string()), WORD_END, "")
+    @classmethod
+    def of(cls, texts: Iterable[list[int]]) -> "Encoded":
+        ids, lengths = array("I"), array("q")
+        for text in texts:
+            ids.fromlist(text)
+            lengths.append(len(text))
+        return cls(np.asarray(ids), np.asarray(lengths))
+
+    def take(self, entries: np.ndarray) -> "Encoded":
+        lengths = self.lengths[entries]
+        return Encoded(self.ids[spans(bounds_of(self.lengths)[entries], lengths)], lengths)
+
+    def spell(self, words: Words) -> "Encoded":
+        """The encoding of texts, given that this is the encoding of their vocabulary."""
+        ids, lengths = self.take(words.codes)
+        return Encoded(ids, np.diff(bounds_of(lengths)[words.bounds]))
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
+    """A call takes one text, which keeps it on the task's own core."""
+    calls = (tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False) for text in texts)
+    return Encoded.of(encoding.ids for (encoding,) in calls)
+
+
+def _encode_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> Encoded:
+    """Plain lower-case words go straight to the model. Others pass through all steps, many in a call."""
+    is_plain, model = np.asarray(pc.match_substring_regex(pieces, "^[a-z]+$")), tokenizer.model
+    plain = Encoded.of([token.id for token in model.tokenize(word)] for word in np.asarray(pieces.filter(is_plain)))
+
+    ended = pc.binary_join_element_wise(pieces.filter(~is_plain).cast(pa.string()), WORD_END, "")
     calls = pa.ListArray.from_arrays([*range(0, len(ended), WORDS_PER_CALL), len(ended)], ended)
-    ids, _ = _encode(tokenizer, pc.binary_join(calls, ""))
-    bounds = np.append(0, np.flatnonzero(ids == tokenizer.token_to_id(WORD_END)) + 1)
+    ids = _encode_texts(tokenizer, pc.binary_join(calls, "")).ids
+    is_end = ids == tokenizer.token_to_id(WORD_END)
+    others = Encoded(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+    both = Encoded(*map(np.concatenate, zip(plain, others, strict=True)))
+    return both.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
 
+
+def _encode_by_word(tokenizer: Tokenizer, chunks: Sequence[Words]) -> Iterator[Encoded]:
+    """The texts of each chunk. Most words recur, so encoding each distinct one once spares most of the work."""
+    distinct = pa.concat_arrays([words.vocabulary for words in chunks]).dictionary_encode()
+    pieces = split_words(pc.replace_substring_regex(distinct.dictionary, f"([a-z])([{MARKS}]+)$", r"\1 \2"))
+    known = _encode_pieces(tokenizer, pieces.vocabulary).spell(pieces)
     firsts = bounds_of([len(words.vocabulary) for words in chunks])
     for words, entries in zip(chunks, np.split(distinct.indices.to_numpy(), firsts[1:-1]), strict=True):
-        starts = bounds[entries]
-        lengths = (bounds[entries + 1] - 1 - starts)[words.codes]
-        yield ids[spans(starts[words.codes], lengths)], np.diff(bounds_of(lengths)[words.bounds])
+        yield known.take(entries).spell(words)
 
 
 @dataclass(frozen=True)
@@ -90,12 +127,12 @@ class TextEncoder:
             ended = np.insert(ids.astype(self.dtype), np.cumsum(lengths), self.end_id)
             yield pa.record_batch({"id": doc_ids, "ids": to_blobs(ended, bounds_of(lengths + 1))})
 
-    def _encode_chunks(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, tuple[np.ndarray, ...]]]:
+    def _encode_chunks(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Encoded]]:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if not is_wordwise(self.definition):
-            yield from ((chunk["id"], _encode(tokenizer, chunk["text"])) for chunk in chunks)
+            yield from ((chunk["id"], _encode_texts(tokenizer, chunk["text"])) for chunk in chunks)
             return
         tokenizer.add_special_tokens([WORD_END])
         # The ids are copied, as a slice of them would keep its whole batch of texts in memory.
