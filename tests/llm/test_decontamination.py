@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow.parquet as pq
+
 from tests.llm import brute_force
 from tests.llm.brute_force import prose
 from tests.llm.support import frame, keeps_clashing_columns, with_clashing_columns
@@ -54,14 +56,16 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
         "a b rare c d", "a x b rare c d", "a x b rare c x d", "a b rare d c", "x a a b b rare c c d", "b a rare c d"
     ]
     PhraseIndex.build(frame(spark, [*enumerate(texts), (9, "a b c d")]), f"{tmp_path}/index")
-    index, phrase = PhraseIndex.load(spark, f"{tmp_path}/index"), benchmark_windows(
-        frame(spark, [(1, texts[0])], ITEMS)
-    )
+    index = PhraseIndex.load(spark, f"{tmp_path}/index")
+    # Stored, as Spark evaluates lambdas over local rows while planning, which threads must not do on one DataFrame.
+    phrase = runtime.materialize(benchmark_windows(frame(spark, [(1, texts[0])], ITEMS)))
     found = in_parallel(
         lambda slop=slop: tuples(index.search(phrase, slop).select("doc", "first", "last")) for slop in range(3)
     )
     assert found == [[(0, 0, 4)], [(0, 0, 4), (1, 0, 5)], [(0, 0, 4), (1, 0, 5), (2, 0, 6), (4, 2, 8)]]
     assert index.postings.count() == sum(len(text.split()) for text in texts) + 4
+    segments = [pq.read_table(file)["term"].to_pylist() for file in tmp_path.glob("index/postings/*.parquet")]
+    assert all(terms == sorted(terms) for terms in segments)
 
 
 def test_only_contaminated_rows_go_and_empty_tables_do_no_harm(spark):

@@ -17,11 +17,16 @@ def runs(keys: np.ndarray) -> list[tuple[int, int]]:
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """All rows, in slices that hold at most ``limit`` bytes of the column plus one more row."""
+    """All rows, in slices that hold at most ``limit`` bytes of the column plus one more row.
+
+    A worker outlives its task, so at the end it hands back the memory that its allocators would keep.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in runs(bounds_of(sizes)[:-1] // limit):
             yield batch.slice(start, end - start)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 # An id and a hash of the text name a document, so that rows without an id of their own never mix positions.
 DOCUMENT = ["doc", "version"]
 
+# Postings take ten times the memory of their text, so each input split is indexed in this many separate segments.
+SEGMENTS = 4
+
 _DOCUMENTS_SCHEMA = "id long, doc long, version long, n_words long"
 _POSTINGS_SCHEMA = "term long, doc long, version long, position int"
 _PLACE = [*DOCUMENT, "position", "term"]
@@ -39,7 +43,7 @@ def document_key(doc_id: Column, text: Column) -> dict[str, Column]:
 class PhraseIndex:
     """``documents`` has a row per indexed row, and ``postings`` one for every word of every document.
 
-    Each file of postings covers the documents of one scan task and is sorted by term. So building the index
+    Each file of postings covers one segment of the documents and is sorted by term. So building the index
     takes no shuffle, and the list of a frequent term is spread over all files.
     """
 
@@ -53,11 +57,9 @@ class PhraseIndex:
         n_words = F.size(words_of(F.col(text_column))).cast("long").alias("n_words")
         sizes = docs.select(F.col(id_column).cast("long").alias("id"), *key, n_words)
         sizes.write.parquet(f"{path}/documents")
-        # Hashing in a step of its own keeps the text from being hashed again for each of its words.
         keyed = docs.select(*key, F.col(text_column).alias("text"))
-        tokens = keyed.select(*DOCUMENT, F.posexplode(words_of(F.col("text"))).alias("position", "word"))
-        postings = tokens.select(term_of(F.col("word")).alias("term"), *DOCUMENT, "position")
-        postings.sortWithinPartitions("term").write.parquet(f"{path}/postings")
+        segments = [_sorted_postings(keyed.where(F.pmod("version", SEGMENTS) == number)) for number in range(SEGMENTS)]
+        reduce(DataFrame.union, segments).write.parquet(f"{path}/postings")
         return cls.load(docs.sparkSession, path)
 
     @classmethod
@@ -117,6 +119,11 @@ class PhraseIndex:
         return probes.join(_lists_of(postings, slots, store), _PLACE, "left_semi")
 
 
+def _sorted_postings(keyed: DataFrame) -> DataFrame:
+    tokens = keyed.select(*DOCUMENT, F.posexplode(words_of(F.col("text"))).alias("position", "word"))
+    return tokens.select(term_of(F.col("word")).alias("term"), *DOCUMENT, "position").sortWithinPartitions("term")
+
+
 def _lists_of(postings: DataFrame, slots: DataFrame, store: Store) -> DataFrame:
     return postings.join(broadcast_if_small(store(slots.select("term").distinct())), "term", "left_semi")
 
