@@ -25,6 +25,11 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in runs(bounds_of(sizes)[:-1] // limit):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and NumPy cannot reuse what the other's allocator keeps."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

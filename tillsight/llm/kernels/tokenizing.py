@@ -13,10 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillsight.llm.kernels.arrays import Words, bounds_of, in_chunks, spans, split_words, to_blobs
+from tillsight.llm.kernels.arrays import Words, bounds_of, in_chunks, release_memory, spans, split_words, to_blobs
 
 # The distinct words of this many chunks of text are encoded together, and so many of them in one call.
-CHUNKS_PER_ROUND = 16
+CHUNKS_PER_ROUND = 10
 WORDS_PER_CALL = 64
 # No word holds this, so as a token of its own it shows where each word's ids end.
 WORD_END = "\n"
@@ -104,11 +104,22 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> Encoded:
     return both.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
 
 
+def _encode_vocabulary(tokenizer: Tokenizer, vocabulary: pa.Array) -> Encoded:
+    """Each step leaves large temporaries behind, which would otherwise add up to the worker's peak."""
+    release_memory()
+    pieces = split_words(pc.replace_substring_regex(vocabulary, f"([a-z])([{MARKS}]+)$", r"\1 \2"))
+    release_memory()
+    encoded = _encode_pieces(tokenizer, pieces.vocabulary)
+    release_memory()
+    return encoded.spell(pieces)
+
+
 def _encode_by_word(tokenizer: Tokenizer, chunks: Sequence[Words]) -> Iterator[Encoded]:
     """The texts of each chunk. Most words recur, so encoding each distinct one once spares most of the work."""
+    release_memory()
     distinct = pa.concat_arrays([words.vocabulary for words in chunks]).dictionary_encode()
-    pieces = split_words(pc.replace_substring_regex(distinct.dictionary, f"([a-z])([{MARKS}]+)$", r"\1 \2"))
-    known = _encode_pieces(tokenizer, pieces.vocabulary).spell(pieces)
+    known = _encode_vocabulary(tokenizer, distinct.dictionary)
+    release_memory()
     firsts = bounds_of([len(words.vocabulary) for words in chunks])
     for words, entries in zip(chunks, np.split(distinct.indices.to_numpy(), firsts[1:-1]), strict=True):
         yield known.take(entries).spell(words)
