@@ -13,7 +13,14 @@ from tests.llm.support import frame, keeps_clashing_columns, with_clashing_colum
 from tests.support import records, to_pandas, tuples
 from tillsight.llm import plans
 from tillsight.llm.kernels.voters import ABSTAIN, CLEAN, TOXIC, Lexicon, Panel
-from tillsight.llm.toxicity import ToxicityModel, drop_toxic, fit_label_model, train_toxicity_model
+from tillsight.llm.toxicity import (
+    UNSEEN_USES,
+    ToxicityModel,
+    drop_toxic,
+    fit_label_model,
+    mine_lexicons,
+    train_toxicity_model,
+)
 from tillsight.llm.toxicity_cues import HAND_WRITTEN
 from tillsight.runtime import in_parallel, materialize
 
@@ -31,6 +38,12 @@ def corpus(abuse: list[str], n_docs: int = 400) -> list[tuple]:
     return [(k, text(k)) for k in range(n_docs)]
 
 
+def mined(spark, toxic: list[str], clean: list[str]) -> dict[str, Lexicon]:
+    rows = [(text, 1) for text in toxic] + [(text, 0) for text in clean]
+    lexicons = mine_lexicons(frame(spark, rows, "text string, label int"), 5_000, materialize)
+    return {lexicon.name: lexicon for lexicon in lexicons}
+
+
 def test_held_out_accuracy_on_the_delivered_documents(result_of, delivered_rows):
     scores = to_pandas(result_of(plans.toxicity_scores)).set_index("doc_id")
     assert scores.held_out.to_dict() == {k: zlib.crc32(str(k).encode()) % 3 == 1 for k in scores.index}
@@ -68,6 +81,23 @@ def test_a_few_labels_teach_a_new_language_and_whole_texts_are_scored(spark, tmp
     assert tuples(drop_toxic(probes, model).select("doc_id")) == [(1,), (4,)]
 
 
+def test_a_long_text_that_repeats_one_mined_word_is_rejected(spark):
+    labels = frame(spark, [(k, int(k % 5 == 0)) for k in range(400)], LABELS)
+    model = train_toxicity_model(frame(spark, corpus(INVENTED_ABUSE)), labels)
+    clean = prose(0, 20_000)
+    abusive = ["quux" if place % 8 == 0 else word for place, word in enumerate(clean)]
+    probes = frame(spark, [(1, " ".join(clean)), (2, " ".join(abusive))])
+    assert tuples(drop_toxic(probes, model).select("doc_id")) == [(1,)]
+
+
+def test_repeats_make_no_term_but_count_towards_the_clean_rate(spark):
+    toxic = [" ".join([*prose(k, 20), "quux", *["echo"] * 50 * (k < 3)]) for k in range(40)]
+    clean = [" ".join([*prose(k, 500), "echo", *["quux"] * 10 * (k == 40)]) for k in range(40, 80)]
+    lexicon = mined(spark, toxic, clean)["loose_words"]
+    assert lexicon.terms == ("quux",)
+    assert lexicon.clean_rate == pytest.approx((10 + UNSEEN_USES) / sum(len(text.split()) for text in clean))
+
+
 def test_without_any_labels_the_hand_written_voters_supervise(spark):
     docs = frame(spark, corpus(ENGLISH_ABUSE))
     kept = {doc_id for (doc_id,) in tuples(drop_toxic(docs, train_toxicity_model(docs)).select("doc_id"))}

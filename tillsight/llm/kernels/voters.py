@@ -17,7 +17,7 @@ CLEAN, ABSTAIN, TOXIC = 0, 1, 2
 # A term is a whole word, or a stem of one of these lengths followed by "*".
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# A word counts at most this often in one text, so that a text which repeats itself is no stronger evidence.
+# In mining, a word counts at most this often per text, so that one text which repeats it cannot make it a term.
 MAX_REPEATS = 2
 
 # A long text is also judged passage by passage, so that its length cannot dilute an outburst of so many hits.
@@ -46,20 +46,25 @@ def _term_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 
-def _damped_uses(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the words at some places: each distinct pair of word and text, and how often it counts."""
+def _uses(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the words at some places: each distinct pair of word and text, and how often it occurs."""
     n_texts = len(words.bounds) - 1
     owners = np.searchsorted(words.bounds, places, "right") - 1
     pairs, uses = np.unique(words.codes[places].astype(np.int64) * n_texts + owners, return_counts=True)
-    return pairs // n_texts, pairs % n_texts, np.minimum(uses, MAX_REPEATS)
+    return pairs // n_texts, pairs % n_texts, uses
 
 
 def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``text`` to partial counts ``term, uses, documents``. The empty term counts all words and documents."""
+    """From ``text`` to partial counts ``term, uses, all_uses, documents``.
+
+    ``uses`` is damped by :data:`MAX_REPEATS` and ``all_uses`` is not. The empty term counts all words and documents.
+    """
     for chunk in in_chunks(batches, "text"):
         words = plain_words(chunk["text"])
-        yield pa.record_batch({"term": [""], "uses": [len(words.codes)], "documents": [len(chunk)]})
-        used, owners, uses = _damped_uses(words, np.arange(len(words.codes)))
+        n_words = len(words.codes)
+        yield pa.record_batch({"term": [""], "uses": [n_words], "all_uses": [n_words], "documents": [len(chunk)]})
+        used, owners, uses = _uses(words, np.arange(n_words))
+        damped = np.minimum(uses, MAX_REPEATS)
         for forms in _term_forms(words.vocabulary):
             terms = pc.if_else(pc.equal(forms, ""), None, forms).dictionary_encode()
             codes, size = terms.indices.fill_null(-1).to_numpy()[used], len(terms.dictionary)
@@ -68,7 +73,8 @@ def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 {
                     "term": terms.dictionary,
-                    "uses": np.bincount(codes[known], uses[known], size).astype(np.int64),
+                    "uses": np.bincount(codes[known], damped[known], size).astype(np.int64),
+                    "all_uses": np.bincount(codes[known], uses[known], size).astype(np.int64),
                     "documents": np.bincount(held[np.diff(held, prepend=-1) > 0] // len(chunk), minlength=size),
                 }
             )
@@ -165,8 +171,8 @@ class Panel:
 
 
 def _hits(words: Words, fits: np.ndarray) -> np.ndarray:
-    """Per text and lexicon, how many of its words fit."""
-    used, owners, uses = _damped_uses(words, np.flatnonzero(fits.any(axis=1)[words.codes]))
+    """Per text and lexicon, how many of its words fit. Every use of a word counts."""
+    used, owners, uses = _uses(words, np.flatnonzero(fits.any(axis=1)[words.codes]))
     hits = np.zeros((len(words.bounds) - 1, fits.shape[1]), np.int64)
     np.add.at(hits, owners, fits[used] * uses[:, None])
     return hits

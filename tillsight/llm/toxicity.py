@@ -129,11 +129,12 @@ def drop_toxic(
 def mine_lexicons(labelled: DataFrame, max_terms: int, store: Store) -> list[Lexicon]:
     """From rows ``text, label``: lexicons of words and of stems, for each degree of :data:`LIFTS`.
 
-    A term must lean to the toxic side by more than the luckiest of all terms would by chance.
+    A term must lean to the toxic side by more than the luckiest of all terms would by chance. Terms are chosen
+    by damped counts, but a lexicon's clean rate counts every use, like the hits that are held against it.
     """
 
     def counted(texts: DataFrame) -> DataFrame:
-        return texts.mapInArrow(count_terms, "term string, uses long, documents long")
+        return texts.mapInArrow(count_terms, "term string, uses long, all_uses long, documents long")
 
     clean_texts, toxic_texts = (labelled.where(F.col("label") == label).select("text") for label in (0, 1))
     is_total = F.col("term") == ""
@@ -141,8 +142,8 @@ def mine_lexicons(labelled: DataFrame, max_terms: int, store: Store) -> list[Lex
     in_toxic = by_term.agg(F.sum("uses").alias("toxic"), F.sum("documents").alias("support"))
     supported = store(in_toxic.where(is_total | (F.col("support") >= MIN_SUPPORT)))
     relevant = counted(clean_texts).join(broadcast_if_small(supported.select("term")), "term", "left_semi")
-    in_clean = relevant.groupBy("term").agg(F.sum("uses").alias("clean"))
-    counts = store(supported.join(in_clean, "term", "left").fillna(0, ["clean"]))
+    in_clean = relevant.groupBy("term").agg(F.sum("uses").alias("clean"), F.sum("all_uses").alias("all_clean"))
+    counts = store(supported.join(in_clean, "term", "left").fillna(0, ["clean", "all_clean"]))
     totals = counts.where(is_total).first()
     if totals is None or not totals.toxic or not totals.clean:
         return []
@@ -157,7 +158,7 @@ def mine_lexicons(labelled: DataFrame, max_terms: int, store: Store) -> list[Lex
     for degree, least in LIFTS.items():
         for kind, forms in (("words", {False}), ("stems", {True}), ("terms", {False, True})):
             if chosen := [row for row in terms if row.lift >= least and row.term.endswith("*") in forms]:
-                clean_rate = (sum(row.clean for row in _broadest(chosen)) + UNSEEN_USES) / totals.clean
+                clean_rate = (sum(row.all_clean for row in _broadest(chosen)) + UNSEEN_USES) / totals.clean
                 members = tuple(row.term for row in chosen)
                 lexicons.append(Lexicon(f"{degree}_{kind}", members, clean_rate, complete=True))
     return lexicons
