@@ -40,7 +40,7 @@ def corpus(abuse: list[str], n_docs: int = 400) -> list[tuple]:
 
 def mined(spark, toxic: list[str], clean: list[str]) -> dict[str, Lexicon]:
     rows = [(text, 1) for text in toxic] + [(text, 0) for text in clean]
-    lexicons = mine_lexicons(frame(spark, rows, "text string, label int"), 5_000, materialize)
+    lexicons = mine_lexicons(frame(spark, rows, "text string, label int"), materialize)
     return {lexicon.name: lexicon for lexicon in lexicons}
 
 
@@ -98,6 +98,14 @@ def test_repeats_make_no_term_but_count_towards_the_clean_rate(spark):
     assert lexicon.clean_rate == pytest.approx((10 + UNSEEN_USES) / sum(len(text.split()) for text in clean))
 
 
+def test_every_significant_term_is_mined_however_many_there_are(spark):
+    abuse = [f"{k:04}zorg" for k in range(1200)]
+    toxic = [" ".join(random.Random(k).sample(abuse, len(abuse))) for k in range(6)]
+    clean = [" ".join(prose(k, 1000)) for k in range(100)]
+    lexicons = mined(spark, toxic, clean)
+    assert set(lexicons["loose_words"].terms) == set(abuse) and len(lexicons["loose_terms"].terms) == 6120
+
+
 def test_without_any_labels_the_hand_written_voters_supervise(spark):
     docs = frame(spark, corpus(ENGLISH_ABUSE))
     kept = {doc_id for (doc_id,) in tuples(drop_toxic(docs, train_toxicity_model(docs)).select("doc_id"))}

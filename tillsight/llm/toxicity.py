@@ -38,14 +38,12 @@ MAX_COUNTING_TASKS = 256
 
 @dataclass(frozen=True)
 class Training:
-    """``max_terms`` bounds the mined lexicons, which keep the terms found in the most toxic documents.
+    """The classifier is fitted on a seeded sample of at most ``max_rows`` documents with their posterior labels.
 
-    The classifier is fitted on a seeded sample of at most ``max_rows`` documents with their posterior labels.
     Term counts cover all labelled documents, and the label model all documents.
     """
 
     voters: Panel = HAND_WRITTEN
-    max_terms: int = 5_000
     max_rows: int = 50_000
     penalty: float = 0.3
     seed: int = 0
@@ -103,7 +101,7 @@ def train_toxicity_model(
             known = store(agreed.withColumn("label", F.col("label").cast("int")))
             labelled = texts.join(broadcast_if_small(known), "id", "left")
 
-        mined = mine_lexicons(labelled, training.max_terms, store)
+        mined = mine_lexicons(labelled, store)
         panel = Panel((*training.voters.lexicons, *mined), training.voters.patterns)
         evidence = store(_gather_evidence(labelled, panel, training.seed))
         label_model = fit_label_model(store(evidence.groupBy("votes", "label").count()), len(panel.names))
@@ -126,11 +124,12 @@ def drop_toxic(
     return docs.where(model.score(F.col(text_column)) < threshold)
 
 
-def mine_lexicons(labelled: DataFrame, max_terms: int, store: Store) -> list[Lexicon]:
+def mine_lexicons(labelled: DataFrame, store: Store) -> list[Lexicon]:
     """From rows ``text, label``: lexicons of words and of stems, for each degree of :data:`LIFTS`.
 
-    A term must lean to the toxic side by more than the luckiest of all terms would by chance. Terms are chosen
-    by damped counts, but a lexicon's clean rate counts every use, like the hits that are held against it.
+    A term must lean to the toxic side by more than the luckiest of all terms would by chance. Every such term
+    is kept, so the lexicons grow with the abusive vocabulary. Terms are chosen by damped counts, but a lexicon's
+    clean rate counts every use, like the hits that are held against it.
     """
 
     def counted(texts: DataFrame) -> DataFrame:
@@ -153,7 +152,7 @@ def mine_lexicons(labelled: DataFrame, max_terms: int, store: Store) -> list[Lex
     surprise = sum(F.zeroifnull(F.col(side) * F.log(F.col(side) / totals[side] / rate)) for side in ("toxic", "clean"))
     significant = counts.where(~is_total & (surprise >= math.log(counts.count())))
     telling = significant.withColumn("lift", lift).where(F.col("lift") >= min(LIFTS.values()))
-    terms = telling.orderBy(F.desc("support"), "term").limit(max_terms).collect()
+    terms = telling.orderBy(F.desc("support"), "term").collect()
     lexicons = []
     for degree, least in LIFTS.items():
         for kind, forms in (("words", {False}), ("stems", {True}), ("terms", {False, True})):
