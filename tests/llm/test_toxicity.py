@@ -144,3 +144,21 @@ def test_each_kind_of_voter_votes_on_its_own_cues():
     complete = Panel((Lexicon("mined", ("zorg*",), complete=True),))
     votes = complete.examine(pa.array(["zorga zorgb", "zorga", "azorg zor"])).votes
     assert votes.ravel().tolist() == [TOXIC, ABSTAIN, CLEAN]
+
+
+@pytest.mark.parametrize(
+    "places, vote",
+    [
+        ((100, 101, 102, 103), TOXIC),
+        ((254, 255, 256, 257), TOXIC),
+        ((253, 254, 255, 256, 257, 258), TOXIC),
+        ((70, 150, 300, 325), TOXIC),
+        ((70, 150, 300, 326), CLEAN),
+        ((0, 1, 49_998, 49_999), CLEAN),
+    ],
+)
+def test_an_outburst_counts_wherever_it_lies_within_one_text(places, vote):
+    text = " ".join(f"zorg{place}" if place in places else "calm" for place in range(50_000))
+    panel = Panel((Lexicon("other", ("quux",)), Lexicon("mined", ("zorg*",), complete=True)))
+    votes = panel.examine(pa.array([text, None, text])).votes
+    assert votes.tolist() == [[ABSTAIN, vote], [ABSTAIN, CLEAN], [ABSTAIN, vote]]

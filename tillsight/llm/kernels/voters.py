@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillsight.llm.kernels.arrays import Words, bounds_of, in_chunks, spans, split_words
+from tillsight.llm.kernels.arrays import Words, in_chunks, split_words
 
 CLEAN, ABSTAIN, TOXIC = 0, 1, 2
 
@@ -20,7 +20,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 # In mining, a word counts at most this often per text, so that one text which repeats it cannot make it a term.
 MAX_REPEATS = 2
 
-# A long text is also judged passage by passage, so that its length cannot dilute an outburst of so many hits.
+# A long text is also judged by its worst passage, so that its length cannot dilute an outburst of so many hits.
 PASSAGE_WORDS, OUTBURST_HITS = 256, 4
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -151,12 +151,10 @@ class Panel:
         return excess * np.log(excess / expected) - (excess - expected)
 
     def _worst_passage(self, words: Words, fits: np.ndarray) -> np.ndarray:
-        """Per text and lexicon, the surprise of the worst passage, less what choosing among all of them explains."""
+        """Per text and lexicon, the surprise of the worst passage, less what the length of the text explains."""
         n_passages = np.maximum(-(-np.diff(words.bounds) // PASSAGE_WORDS), 1)
-        starts = np.repeat(words.bounds[:-1], n_passages) + PASSAGE_WORDS * spans(0, n_passages)
-        hits = _hits(words._replace(bounds=np.append(starts, words.bounds[-1])), fits)
-        surprise = self._surprise(hits, PASSAGE_WORDS) * (hits >= OUTBURST_HITS)
-        return np.maximum.reduceat(surprise, bounds_of(n_passages)[:-1]) - np.log(n_passages)[:, None]
+        hits = _most_passage_hits(words, fits)
+        return self._surprise(hits, PASSAGE_WORDS) * (hits >= OUTBURST_HITS) - np.log(n_passages)[:, None]
 
     def _fits(self, vocabulary: pa.Array) -> np.ndarray:
         """Per word and lexicon, whether the word is or starts with one of its terms."""
@@ -176,3 +174,18 @@ def _hits(words: Words, fits: np.ndarray) -> np.ndarray:
     hits = np.zeros((len(words.bounds) - 1, fits.shape[1]), np.int64)
     np.add.at(hits, owners, fits[used] * uses[:, None])
     return hits
+
+
+def _most_passage_hits(words: Words, fits: np.ndarray) -> np.ndarray:
+    """Per text and lexicon, the most hits in any :data:`PASSAGE_WORDS` consecutive words.
+
+    A passage loses no hit by moving on to its first one, so only those that start at a hit are counted.
+    """
+    most = np.zeros((len(words.bounds) - 1, fits.shape[1]), np.int64)
+    places = np.flatnonzero(fits.any(axis=1)[words.codes])
+    codes, owners = words.codes[places], np.searchsorted(words.bounds, places, "right") - 1
+    ends = np.minimum(places + PASSAGE_WORDS, words.bounds[owners + 1])
+    for column in range(fits.shape[1]):
+        own = np.flatnonzero(fits[codes, column])
+        np.maximum.at(most[:, column], owners[own], np.searchsorted(places[own], ends[own]) - np.arange(len(own)))
+    return most
