@@ -106,6 +106,16 @@ def test_every_significant_term_is_mined_however_many_there_are(spark):
     assert set(lexicons["loose_words"].terms) == set(abuse) and len(lexicons["loose_terms"].terms) == 6120
 
 
+def test_mining_counts_texts_that_share_a_passage_apart_and_near_copies_as_one(spark):
+    abuse, rant = [f"zorg{k}" for k in range(10)], [f"rant{k}" for k in range(300)]
+    sharing = [[*prose(2000 + k // 3, 200), *prose(3000 + k, 40), *[abuse[k // 3]] * 2] for k in range(30)]
+    copies = [[*rant, *prose(4000 + k, k % 3)] for k in range(20)]
+    clean = [" ".join(prose(2000 + k, 2000)) for k in range(50)]
+    terms = set(mined(spark, [" ".join(words) for words in sharing + copies], clean)["loose_words"].terms)
+    assert set(abuse) <= terms
+    assert not terms & set(rant)
+
+
 def test_without_any_labels_the_hand_written_voters_supervise(spark):
     docs = frame(spark, corpus(ENGLISH_ABUSE))
     kept = {doc_id for (doc_id,) in tuples(drop_toxic(docs, train_toxicity_model(docs)).select("doc_id"))}

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.kernels.arrays import from_lists, in_chunks, to_lists
 from tillsight.llm.kernels.label_model import N_VOTES, LabelModel, expected_counts, fit_logistic, sigmoid
-from tillsight.llm.kernels.minhash import MinHash
 from tillsight.llm.kernels.voters import Lexicon, Panel, count_terms
+from tillsight.llm.near_duplicates import find_near_duplicates
 from tillsight.llm.toxicity_cues import HAND_WRITTEN
 from tillsight.runtime import Store, broadcast_if_small, scratch_tables
 from tillsight.sources import files
@@ -40,7 +40,8 @@ MAX_COUNTING_TASKS = 256
 class Training:
     """The classifier is fitted on a seeded sample of at most ``max_rows`` documents with their posterior labels.
 
-    Term counts cover all labelled documents, and the label model all documents.
+    Term counts cover all labelled documents, but toxic ones that 80% of their five-word shingles link count as one.
+    The label model covers all documents.
     """
 
     voters: Panel = HAND_WRITTEN
@@ -137,7 +138,7 @@ def mine_lexicons(labelled: DataFrame, store: Store) -> list[Lexicon]:
 
     clean_texts, toxic_texts = (labelled.where(F.col("label") == label).select("text") for label in (0, 1))
     is_total = F.col("term") == ""
-    by_term = counted(_without_near_copies(toxic_texts)).groupBy("term")
+    by_term = counted(_without_near_copies(toxic_texts, store)).groupBy("term")
     in_toxic = by_term.agg(F.sum("uses").alias("toxic"), F.sum("documents").alias("support"))
     supported = store(in_toxic.where(is_total | (F.col("support") >= MIN_SUPPORT)))
     relevant = counted(clean_texts).join(broadcast_if_small(supported.select("term")), "term", "left_semi")
@@ -163,16 +164,11 @@ def mine_lexicons(labelled: DataFrame, store: Store) -> list[Lexicon]:
     return lexicons
 
 
-def _without_near_copies(texts: DataFrame) -> DataFrame:
-    """One of the texts that share their least shingle. Else every word of a much copied rant would look abusive."""
-
-    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, "text"):
-            least = [shingles[:1].tobytes() for shingles in MinHash().shingle_sets(chunk["text"])]
-            yield chunk.append_column("least", pa.array(least, pa.binary()))
-
-    marked = texts.mapInArrow(mark, "text string, least binary")
-    return marked.groupBy("least").agg(F.min("text").alias("text")).select("text")
+def _without_near_copies(texts: DataFrame, store: Store) -> DataFrame:
+    """One text of each group of near duplicates. Else every word of a much copied rant would look abusive."""
+    distinct = store(texts.distinct().withColumn("id", F.xxhash64("text")))
+    copies = find_near_duplicates(distinct, id_column="id").where(~F.col("kept")).select("id")
+    return distinct.join(broadcast_if_small(copies), "id", "left_anti").select("text")
 
 
 def _broadest(rows: list) -> list:
