@@ -111,3 +111,18 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: s
 
 def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def rows_shuffled(collected: DataFrame) -> list[int]:
+    """How many rows each shuffle wrote when the result was collected."""
+    counts, steps = [], [collected._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        elif step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+    return counts
