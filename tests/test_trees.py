@@ -98,3 +98,24 @@ def test_the_fits_of_all_folds_share_each_pass_and_equal_separate_fits(rows, pas
     models = booster.fit_subsets(rows, [None, (1, 2), (2, 3), (4,)])
     assert passes == [[0, 1, 2]] * 5
     assert tuples(predictions(models[2, 3], rows)) == tuples(predictions(booster.fit(rows.where("fold > 1")), rows))
+
+
+def test_a_leaf_takes_a_bit_per_row_and_more_leaves_than_a_byte_counts_are_told_apart():
+    bins = (np.arange(1001) % 301).astype(np.uint16)
+    block = trees.Block(0, False, [bins], np.zeros(len(bins)))
+    chain = [trees.Split(2 * k, 0, k, False, 2 * k + 1, 1.0) for k in range(300)]
+    assert {rows.nbytes for rows in trees._rows_by_leaf(block, chain[:1]).values()} == {126}
+    left = trees.after_tree(block, chain, -np.arange(601.0)).residuals
+    assert left.tolist() == np.minimum(2 * bins + 1, 600).tolist()
+
+
+def test_the_sums_of_chunks_and_tasks_merge_into_one_entry_per_filled_cell(monkeypatch):
+    monkeypatch.setattr(trees, "CHUNK_ROWS", 3)
+    monkeypatch.setattr(trees, "_freeze_loaded_modules", lambda: None)
+    ids = np.arange(10, dtype=np.uint8)
+    blocks = [trees.Block(0, held_back, [ids % 2, ids % 3], ids.astype(float)) for held_back in (False, True)]
+    odd_rows = {0: ([trees.Split(0, 0, 1, True, 1, 1.0)], [2], [2, 3], 1.0)}
+    (task,) = trees._sum_blocks(odd_rows, blocks)
+    twice = trees.Totals.merged([task[0], task[0]])
+    assert twice.filled.tolist() == [1, 2, 3, 4]
+    assert twice.histogram(5).tolist() == [[0, 10, 4, 4, 2], [0, 50, 24, 16, 10]]
