@@ -8,7 +8,7 @@ from tillsight.ml import tuning
 from tillsight.operators.selection import with_actual
 from tillsight.plans import inputs
 from tillsight.runtime import local_frame, materialize, work_folder
-from tillsight.schema import GRAIN, TARGET
+from tillsight.schema import FACT_SCHEMA, GRAIN, TARGET
 
 
 def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasso's fit to all clean rows at each of a hundred falling penalties."""
-    layout = study.study_layout(inputs.whole_facts(spark, data_dir), study.LASSO_DENIED_COLUMNS)
+    layout = study.study_layout(local_frame(spark, [], FACT_SCHEMA), study.LASSO_DENIED_COLUMNS)
     with inputs.scratch_facts(spark, data_dir, *layout.numeric, *layout.categorical, TARGET) as facts:
         return tuning.lasso_path(with_actual(facts), layout)
 
