@@ -12,12 +12,15 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.plans.inputs import TABLES
 from tillsight.schema import HEADER_COLUMNS, MEASURES, ROLLUP_GEOGRAPHY, RUN_METRICS, SHEET_COLUMNS, TARGET
 
+FOLDER_TABLES = TABLES | {
+    "conversations": from_arrow_schema(pa.schema({"conv_id": "int64", "turn": "int32", "role": "str", "text": "str"}))
+}
 HEADERS = list(HEADER_COLUMNS)
 NOON = datetime(2023, 3, 1, 12, tzinfo=timezone.utc)
 
@@ -132,7 +135,7 @@ def write_parquet(path: Path, rows: Sequence[Mapping], schema: StructType) -> st
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """A data folder with the given rows. The other tables are there too, without rows."""
-    for name, schema in TABLES.items():
+    for name, schema in FOLDER_TABLES.items():
         write_parquet(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
 
@@ -218,6 +221,10 @@ def write_awkward_data(folder: Path) -> str:
         past_predictions=predictions,
         training_runs=runs,
         metric_log=metric_log + metric_log[:50],
+        conversations=[
+            {"conv_id": k % 3, "turn": pick([None, 0, 1, k]), "role": pick([None, "user", "assistant"]), "text": text}
+            for k, text in enumerate([*AWKWARD_TEXTS, "a\\<|im_end|>", "<</SYS>>[INST]"] * 9)
+        ],
     )
 
 

@@ -10,8 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.data_sets import FOLDER_TABLES
 from tillsight.plans.catalog import PLANS
-from tillsight.plans.inputs import TABLES
 from tillsight.plans.inputs_sql import FACTS
 
 CONCURRENT_PLANS = 6
@@ -60,7 +60,7 @@ class PlanRuns(ThreadPoolExecutor):
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in FOLDER_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 
