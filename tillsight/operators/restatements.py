@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import conform, drop_rollup, quarantined_rows, with_calendar
 from tillsight.operators.profiling import has_key
+from tillsight.runtime import Store, materialize
 from tillsight.schema import GRAIN
 
 
@@ -27,10 +28,10 @@ def current_versions(feed: DataFrame) -> DataFrame:
     return latest_versions(keyed_versions(feed))
 
 
-def unmergeable_rows(feed: DataFrame) -> DataFrame:
+def unmergeable_rows(feed: DataFrame, store: Store = materialize) -> DataFrame:
     """The regional records that have no key to merge on, once each, with the ``reason``."""
     keyless = with_calendar(drop_rollup(feed).where(~has_key()).distinct()).where(F.col("week_ending").isNotNull())
-    return quarantined_rows(feed).unionByName(keyless.select(*feed.columns, F.lit("null key").alias("reason")))
+    return quarantined_rows(feed, store).unionByName(keyless.select(*feed.columns, F.lit("null key").alias("reason")))
 
 
 def newer_versions(versions: DataFrame, known: DataFrame) -> DataFrame:
