@@ -136,12 +136,19 @@ class BoostedTrees(Estimator):
         steps = [{name: values[k] for name, values in errors.items()} for k in range(len(fit.trees) + 1)]
         return local_frame(spark, [{"n_trees": k, **counts, **step} for k, step in enumerate(steps)], _CURVE_SCHEMA)
 
-    def _boosted(self, rows: DataFrame, subsets: Sequence[Folds]) -> list[_Fit]:
+    def arrange(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Deal the rows evenly to tasks, in an order of their own."""
+        return self._with_draws(rows).repartition(tasks, "_draw").sortWithinPartitions("_draw")
+
+    def _with_draws(self, rows: DataFrame) -> DataFrame:
         columns = [*self.layout.numeric, *self.layout.categorical, "actual", *({"fold"} & set(rows.columns))]
         draws = {"_draw": "boosting", "_edge_draw": "bin edges"}
-        drawn = with_row_key(rows).select(
+        return with_row_key(rows).select(
             *dict.fromkeys(columns), *[uniform_draw([ROW_KEY], self.seed, draws[name]).alias(name) for name in draws]
         )
+
+    def _boosted(self, rows: DataFrame, subsets: Sequence[Folds]) -> list[_Fit]:
+        spark, drawn = rows.sparkSession, self._with_draws(rows)
         held_back = drawn.agg(*[F.count_if(in_folds(folds) & (F.col("_draw") < HELD_BACK_SHARE)) for folds in subsets])
         designs, counts = in_parallel([partial(learn_designs, rows, [self.layout], subsets), held_back.first])
         fits = []
@@ -151,7 +158,9 @@ class BoostedTrees(Estimator):
 
         if growing := {number: fit for number, fit in enumerate(fits) if fit.n_fit}:
             in_parallel(partial(_learn_bins, drawn, fit, self.tree_params["maxBins"]) for fit in growing.values())
-            self._boost(rows.sparkSession, _binned_blocks(drawn, growing), growing)
+            n_rows = sum(fit.design.n_rows for fit in growing.values())
+            dealt = self.arrange(rows, task_count(n_rows, spark.sparkContext.defaultParallelism))
+            self._boost(spark, _binned_blocks(dealt, growing), growing)
         return fits
 
     def _boost(self, spark: SparkSession, blocks: RDD, fits: Mapping[int, _Fit]) -> None:
@@ -237,10 +246,8 @@ def _learn_bins(drawn: DataFrame, fit: _Fit, max_bins: int) -> None:
     fit.columns.sort(key=lambda column: column.feature)
 
 
-def _binned_blocks(drawn: DataFrame, fits: Mapping[int, _Fit]) -> RDD:
-    """Deal the rows evenly to tasks, in an order of their own, and bin them for each fit that they belong to."""
-    n_rows, cores = sum(fit.design.n_rows for fit in fits.values()), drawn.sparkSession.sparkContext.defaultParallelism
-    dealt = drawn.repartition(task_count(n_rows, cores), "_draw").sortWithinPartitions("_draw")
+def _binned_blocks(dealt: DataFrame, fits: Mapping[int, _Fit]) -> RDD:
+    """Bin the arranged rows for each fit that they belong to."""
     for number, fit in fits.items():
         dealt = fit.with_inputs(dealt, f"_fit_{number}")
     binning = partial(_bin_batches, {number: fit.columns for number, fit in fits.items()})
