@@ -119,3 +119,47 @@ def test_the_sums_of_chunks_and_tasks_merge_into_one_entry_per_filled_cell(monke
     twice = trees.Totals.merged([task[0], task[0]])
     assert twice.filled.tolist() == [1, 2, 3, 4]
     assert twice.histogram(5).tolist() == [[0, 10, 4, 4, 2], [0, 50, 24, 16, 10]]
+
+
+def test_the_leaves_of_a_small_node_are_lists_of_its_rows():
+    bins = (np.arange(10_000) % 250).astype(np.uint8)
+    block = trees.Block(0, False, [bins], np.zeros(len(bins)))
+    splits = [trees.Split(0, 0, 247, False, 1, 1.0), trees.Split(2, 0, 249, True, 3, 1.0)]
+    leaves = trees._rows_by_leaf(block, splits)
+    assert [leaves[node].tolist() for node in (3, 4)] == [[*range(first, 10_000, 250)] for first in (248, 249)]
+    left = trees.after_tree(block, splits, -np.arange(5.0)).residuals
+    assert left.tolist() == np.select([bins == 248, bins == 249], [3, 4], 1).tolist()
+
+
+def test_a_task_holds_as_few_fits_as_it_can_and_none_of_another_team(spark):
+    blocks = [trees.Block(fit, False, [], np.zeros(0), (k + 0.5) / 4) for k in range(4) for fit in range(3)]
+    grouped = trees.grouped_by_fit(spark.sparkContext.parallelize(blocks, 4), {0: 100, 2: 100}, 4)
+    assert grouped.map(lambda block: block.fit).glom().collect() == [[0, 0], [0, 0], [2, 2], [2, 2]]
+
+
+def test_fits_in_teams_equal_those_that_share_all_passes_wherever_each_stops(spark, rows, passes, monkeypatch):
+    def grown() -> list[list[trees.Tree]]:
+        return [fit.trees for fit in booster._boosted(rows, [None, (1,), (1, 2), (3,)])]
+
+    booster = BoostedTrees(LAYOUT, maxIter=12, maxDepth=2, stepSize=0.5, validationTol=0.03)
+    expected, cached = grown(), set(spark._jsc.getPersistentRDDs())
+    passes.clear()
+    monkeypatch.setattr(boosting, "task_count", lambda *_: 4)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    assert grown() == expected and len({len(own) for own in expected}) > 1
+    assert {(0,), (2,), (1, 3)} <= set(map(tuple, passes)) <= {(0,), (2,), (1, 3), (1,), (3,)}
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
+def test_the_inputs_that_folds_have_in_common_are_encoded_once(rows, monkeypatch):
+    def recorded(dealt, fits):
+        frame, inputs = encoded(dealt, fits)
+        widths.append(len(frame.columns))
+        return frame, inputs
+
+    widths, encoded = [], boosting._encoded
+    monkeypatch.setattr(boosting, "_encoded", recorded)
+    BoostedTrees(LAYOUT, maxIter=1, maxDepth=1)._boosted(rows, [None, (1, 2), (2, 3)])
+    # The target, the three features, and a flag for each fit.
+    assert widths == [7]
