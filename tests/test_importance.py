@@ -1,11 +1,13 @@
 """Where and on what vectors the shuffled rows are scored."""
 
+import pytest
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.linalg import DenseVector, SparseVector
 
+from tests.support import physical_plan
 from tillsight.functions.draws import ROW_KEY
 from tillsight.ml import stages
-from tillsight.ml.design import Layout
+from tillsight.ml.design import Design, Layout, Vocabulary
 from tillsight.ml.encoding import learn_design
 from tillsight.ml.importance import permutation_importance
 
@@ -25,3 +27,17 @@ def test_trees_read_dense_vectors_unless_those_are_very_wide(spark, monkeypatch)
     monkeypatch.setattr(stages, "MAX_DENSE_WIDTH", 29)
     wide = encoder.transform(rows).first().features
     assert isinstance(narrow, DenseVector) and isinstance(wide, SparseVector) and narrow == wide
+
+
+@pytest.mark.parametrize("indicators_first", [False, True])
+def test_a_dense_vector_takes_one_conversion_and_equals_the_assembled_one(spark, indicators_first):
+    values = [(1.5, "a", "x"), (None, "b", None), (-0.0, "unseen", "y"), (float("nan"), None, "x")]
+    rows = spark.createDataFrame(values, "price double, brand string, region string")
+    layout = Layout(("price",), ("brand", "region"), scaled=False, indicators_first=indicators_first)
+    levels = (Vocabulary("brand", ("a", "b"), True, True), Vocabulary("region", ("x",), True, False))
+    design = Design(layout, 4, (0.0,), (1.0,), levels)
+    dense = stages.DesignEncoder.of(design).transform(rows)
+    found, expected = (
+        [row.features.toArray().tolist() for row in encoded.collect()] for encoded in (dense, design.with_vector(rows))
+    )
+    assert repr(found) == repr(expected) and physical_plan(dense).count("UDF(") == 1
