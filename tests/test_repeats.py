@@ -1,10 +1,11 @@
 """Removing repeats: the same rows as a full comparison gives, while few of them are held or shuffled."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_shuffled
 from tillsight import runtime
-from tillsight.operators import cleaning
+from tillsight.operators import cleaning, repeats
 
 
 def test_only_rows_that_may_be_repeats_are_compared_and_copies_collapse_before_the_shuffle(spark):
@@ -24,3 +25,13 @@ def test_equal_hashes_and_a_full_filter_lose_no_row(spark, monkeypatch, filter_w
     kept = cleaning.dedup_rows(raw)
     assert kept.schema == raw.schema
     assert sorted(map(repr, kept.collect())) == sorted(map(repr, raw.distinct().collect()))
+
+
+@pytest.mark.parametrize("n_rows", [4000, 12_000])
+def test_more_rows_get_more_tasks_to_count_their_hashes_and_copies_still_collapse(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(repeats, "MAX_TASK_HASHES", 1000)
+    # Every other row is a copy of the first, and the last is one of the second, which another task scans.
+    value = F.expr(f"if(id % 2 = 0, 0, id % {n_rows - 2})")
+    repeated = repeats.repeated_hashes(spark.range(0, n_rows, numPartitions=2), value)
+    assert sorted(row.hash for row in repeated.collect()) == [0, 1]
+    assert rows_shuffled(repeated) == [n_rows // 2 + 2] and repeated.rdd.getNumPartitions() == n_rows // 1000

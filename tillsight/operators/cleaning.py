@@ -14,6 +14,7 @@ from tillsight.functions.calendar import calendar_parts, parse_week_ending
 from tillsight.functions.draws import ROW_KEY, row_key
 from tillsight.functions.fingerprints import fingerprint
 from tillsight.functions.text import brand_token, is_rollup
+from tillsight.operators.repeats import repeated_hashes
 from tillsight.runtime import Store, materialize, split_by_hashes
 from tillsight.schema import FACT_SCHEMA, IDENTIFIERS, MEASURES, SHEET_COLUMNS, column_of, require_columns
 
@@ -46,7 +47,7 @@ def dedup_rows(raw: DataFrame, store: Store = materialize) -> DataFrame:
 
     A row whose hash occurs once has no copy, so it passes without a shuffle and is never held in memory. The
     others are compared in full. Copies collapse in each scan task, so a heavily repeated row causes no skew.
-    ``raw`` is read three times and must give the same rows each time. ``store`` keeps a filter of repeated hashes.
+    ``raw`` is counted and read three times, and must always give the same rows. ``store`` keeps a filter of hashes.
     """
     if raw.isStreaming:
         return raw.distinct()
@@ -57,8 +58,7 @@ def dedup_rows(raw: DataFrame, store: Store = materialize) -> DataFrame:
         for name, (_, kind) in zip(names, raw.dtypes, strict=True)
     ]
     row_hash = F.xxhash64(*names)
-    repeated = raw.groupBy(row_hash.alias("hash")).count().where("count > 1").select("hash")
-    suspects, singles = split_by_hashes(raw, row_hash, repeated, store)
+    suspects, singles = split_by_hashes(raw, row_hash, repeated_hashes(raw, row_hash), store)
     return singles.selectExpr(*values).union(suspects.distinct())
 
 
