@@ -126,12 +126,18 @@ class StoredTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         """The rebalance gives well-sized files: adaptive execution merges small partitions and splits hot ones.
 
-        Within a file, a filter on the ``sort_by`` columns can skip most pages.
+        Within a file, a filter on the ``sort_by`` columns can skip most pages. The 32-bit measures are shuffled and
+        sorted as one array, in which each takes four bytes, and not the eight of a column.
         """
+        rows = self._with_derived(rows)
+        floats = [f"`{name}`" for name, kind in rows.dtypes if kind == "float"]
+        names = [f"`{name}`" for name in rows.columns]
+        packed = [*[name for name in names if name not in floats], f"array({', '.join(floats)}) AS _floats"]
         (
-            self._with_derived(rows)
+            rows.selectExpr(*packed)
             .hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, *self.sort_by)
+            .selectExpr(*[f"_floats[{floats.index(name)}] AS {name}" if name in floats else name for name in names])
             .write.options(**files.WITHOUT_MARKER, partitionOverwriteMode="static")
             .parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
         )
