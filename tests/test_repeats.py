@@ -3,9 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_shuffled
+from tests.support import assert_same_rows, rows_shuffled
 from tillsight import runtime
 from tillsight.operators import cleaning, repeats
+from tillsight.plans import inputs
+from tillsight.plans.catalog import PLANS
+
+WHOLE_ROW_PLANS = [
+    "approx_measure_quartiles",
+]
 
 
 def test_only_rows_that_may_be_repeats_are_compared_and_copies_collapse_before_the_shuffle(spark):
@@ -35,3 +41,36 @@ def test_more_rows_get_more_tasks_to_count_their_hashes_and_copies_still_collaps
     repeated = repeats.repeated_hashes(spark.range(0, n_rows, numPartitions=2), value)
     assert sorted(row.hash for row in repeated.collect()) == [0, 1]
     assert rows_shuffled(repeated) == [n_rows // 2 + 2] and repeated.rdd.getNumPartitions() == n_rows // 1000
+
+
+@pytest.mark.parametrize("other", ["timestamp'2020-01-01 12:00:00' AS x", "struct(array(1)) AS x", "1 AS `a.b`"])
+def test_rows_that_are_compared_in_many_tasks_come_out_as_from_a_full_comparison(spark, monkeypatch, other):
+    nan = float("nan")
+    odd = [(None, 0.5, ""), (0.5, None, ""), (0.5, None, None), (None, None, None), (nan, 0.0, "é"), (nan, -0.0, "é")]
+    raw = spark.createDataFrame(odd * 3, "price double, units float, upc string").selectExpr("*", other)
+    monkeypatch.setattr(repeats, "MAX_TASK_HASHES", 5)
+    kept = cleaning.dedup_rows(raw.coalesce(2))
+    assert kept.schema == raw.schema
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, raw.distinct().collect()))
+
+
+def test_a_heavily_repeated_row_collapses_before_it_is_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_TASK_HASHES", 5000)
+    raw = spark.range(0, 20_000, numPartitions=4).selectExpr("if(id % 2 = 0, id, 0) AS upc", "0.5D AS units")
+    kept = cleaning.dedup_rows(raw)
+    assert len(kept.collect()) == 10_000 and rows_shuffled(kept) == [4]
+
+
+@pytest.mark.parametrize("name", WHOLE_ROW_PLANS)
+def test_a_task_holds_a_bounded_share_of_an_extract_that_came_twice(spark, sales_dir, tmp_path, monkeypatch, name):
+    def recorded(rows):
+        kept.append(dedup_rows(rows))
+        return kept[-1]
+
+    raw, kept, dedup_rows = inputs.extract(spark, sales_dir), [], cleaning.dedup_rows
+    raw.union(raw).write.parquet(inputs.path(str(tmp_path), "pos_extract"))
+    expected, bound = PLANS[name](spark, sales_dir).toArrow(), raw.count() // 3
+    monkeypatch.setattr(repeats, "MAX_TASK_HASHES", bound)
+    monkeypatch.setattr(cleaning, "dedup_rows", recorded)
+    assert_same_rows(PLANS[name](spark, str(tmp_path)), expected)
+    assert max(kept[0].rdd.glom().map(len).collect()) <= bound

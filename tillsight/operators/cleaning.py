@@ -14,7 +14,7 @@ from tillsight.functions.calendar import calendar_parts, parse_week_ending
 from tillsight.functions.draws import ROW_KEY, row_key
 from tillsight.functions.fingerprints import fingerprint
 from tillsight.functions.text import brand_token, is_rollup
-from tillsight.operators.repeats import repeated_hashes
+from tillsight.operators.repeats import count_tasks, distinct_rows, repeated_hashes
 from tillsight.runtime import Store, materialize, split_by_hashes
 from tillsight.schema import FACT_SCHEMA, IDENTIFIERS, MEASURES, SHEET_COLUMNS, column_of, require_columns
 
@@ -46,7 +46,8 @@ def dedup_rows(raw: DataFrame, store: Store = materialize) -> DataFrame:
     This must come before filling: a row with a null and its twin with a 0 are different reports.
 
     A row whose hash occurs once has no copy, so it passes without a shuffle and is never held in memory. The
-    others are compared in full. Copies collapse in each scan task, so a heavily repeated row causes no skew.
+    others are compared in full, a bounded number in each task, even if every row was delivered twice. Copies
+    collapse before the shuffle, so a heavily repeated row causes no skew.
     ``raw`` is counted and read three times, and must always give the same rows. ``store`` keeps a filter of hashes.
     """
     if raw.isStreaming:
@@ -57,9 +58,9 @@ def dedup_rows(raw: DataFrame, store: Store = materialize) -> DataFrame:
         f"{name} + {kind}(0) AS {name}" if kind in ("float", "double") else name
         for name, (_, kind) in zip(names, raw.dtypes, strict=True)
     ]
-    row_hash = F.xxhash64(*names)
-    suspects, singles = split_by_hashes(raw, row_hash, repeated_hashes(raw, row_hash), store)
-    return singles.selectExpr(*values).union(suspects.distinct())
+    row_hash, tasks = F.xxhash64(*names), count_tasks(raw)
+    suspects, singles = split_by_hashes(raw, row_hash, repeated_hashes(raw, row_hash, tasks), store)
+    return singles.selectExpr(*values).union(distinct_rows(suspects, row_hash, tasks))
 
 
 def drop_rollup(rows: DataFrame) -> DataFrame:

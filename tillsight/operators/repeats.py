@@ -1,4 +1,4 @@
-"""Finding the hashes that occur more than once, in tasks whose memory does not grow with the table."""
+"""Finding and removing what occurs more than once, in tasks whose memory does not grow with the table."""
 
 import math
 from collections.abc import Iterable, Iterator
@@ -6,18 +6,24 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 MAX_TASK_HASHES = 500_000
 
 
-def repeated_hashes(rows: DataFrame, row_hash: Column) -> DataFrame:
-    """Each 64-bit ``hash`` that several rows share, once.
+def count_tasks(rows: DataFrame) -> int:
+    """How many tasks must share the hashes of the rows, so that each gets a bounded number."""
+    return max(math.ceil(rows.count() / MAX_TASK_HASHES), 1)
+
+
+def repeated_hashes(rows: DataFrame, row_hash: Column, tasks: int | None = None) -> DataFrame:
+    """Each 64-bit ``hash`` that several rows share, once. ``tasks`` is their :func:`count_tasks`, if that is known.
 
     Nearly every hash is unique, and takes ten times the room in a task's table that it does in the shuffle, by whose
     size Spark would cut the tasks. So the number of rows sets the number of tasks, and before the shuffle copies
     collapse within each batch of a scan, where a table of the whole scan would save little more.
     """
-    hashes, tasks = rows.select(row_hash.alias("hash")), math.ceil(rows.count() / MAX_TASK_HASHES)
+    hashes, tasks = rows.select(row_hash.alias("hash")), tasks or count_tasks(rows)
     if tasks > 1:
         counted = hashes.mapInArrow(_count_batches, "hash long, copies long").repartition(tasks, "hash")
     else:
@@ -25,5 +31,24 @@ def repeated_hashes(rows: DataFrame, row_hash: Column) -> DataFrame:
     return counted.groupBy("hash").agg(F.sum("copies").alias("copies")).where("copies > 1").select("hash")
 
 
+def distinct_rows(rows: DataFrame, row_hash: Column, tasks: int) -> DataFrame:
+    """Each row once, compared in full by so many ``tasks``. Equal rows must have the same ``row_hash``.
+
+    A plain ``distinct`` holds all different rows of a scan task, and then those of a shuffle partition. Here copies
+    collapse within each batch of a scan, and a task holds only the rows of its own hashes. Arrow cannot group nested
+    values, nor can it be handed names with dots, so rows with such columns are left to the plain way.
+    """
+    is_flat = all(isinstance(field.dataType, AtomicType) and field.name.isidentifier() for field in rows.schema)
+    if tasks == 1 or not is_flat:
+        return rows.distinct()
+    collapsed = rows.mapInArrow(_collapse_batches, rows.schema)
+    return collapsed.withColumn("_hash", row_hash).repartition(tasks, "_hash").distinct().drop("_hash")
+
+
+def _collapse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch(batch["hash"].value_counts().flatten(), ["hash", "copies"]) for batch in batches)
