@@ -12,6 +12,7 @@ from tillsight.plans.catalog import PLANS
 WHOLE_ROW_PLANS = [
     "approx_measure_quartiles",
     "exclude_columns",
+    "filter_members",
 ]
 
 
