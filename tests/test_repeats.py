@@ -13,6 +13,7 @@ WHOLE_ROW_PLANS = [
     "approx_measure_quartiles",
     "exclude_columns",
     "filter_members",
+    "corr_matrix",
 ]
 
 
