@@ -14,6 +14,7 @@ WHOLE_ROW_PLANS = [
     "exclude_columns",
     "filter_members",
     "corr_matrix",
+    "corr_pairwise",
 ]
 
 
