@@ -15,6 +15,7 @@ WHOLE_ROW_PLANS = [
     "filter_members",
     "corr_matrix",
     "corr_pairwise",
+    "filter_priced",
 ]
 
 
