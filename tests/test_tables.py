@@ -1,4 +1,4 @@
-"""What the write of a stored table shuffles."""
+"""What the write of a stored table shuffles, and the room that its files take."""
 
 import re
 
@@ -20,3 +20,16 @@ def test_measures_are_shuffled_as_one_array_and_stored_unchanged(spark, tmp_path
     assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plans[0]) == ["3"]
     assert sorted(map(repr, table.read().collect())) == sorted(map(repr, rows.collect()))
     assert [row.upc for row in table.read().where("year = 2018").collect()] == ["a", "b"]
+
+
+def test_a_built_and_updated_table_takes_less_room_than_two_plain_copies(spark, tmp_path):
+    def size(folder: str) -> int:
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet"))
+
+    columns = ["lpad(id, 13, '0') AS upc", "float(pmod(hash(id), 5000)) AS units", "2018 AS year"]
+    rows = spark.range(0, 20_000, numPartitions=1).selectExpr(*columns)
+    rows.write.parquet(str(tmp_path / "plain"))
+    table = StoredTable(spark, str(tmp_path / "table"), rows.schema, ("year",), ("upc",))
+    table.overwrite(rows)
+    table.upsert(spark.range(19_999, 20_001).selectExpr(*columns), ["upc"])
+    assert table.read().count() == 20_001 and size("table") < 1.6 * size("plain")

@@ -17,6 +17,9 @@ from tillsight.sources import files
 MAX_PARTITIONS = 100_000
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# An update writes whole partitions again and keeps those that it replaces, so smaller files pay off several times.
+COMPRESSION = "zstd"
+
 # Spark's readers skip both names. The journal exists only while an update is being moved into place.
 JOURNAL, UPDATES = "_update.json", "_updates"
 
@@ -138,7 +141,7 @@ class StoredTable:
             .hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, *self.sort_by)
             .selectExpr(*[f"_floats[{floats.index(name)}] AS {name}" if name in floats else name for name in names])
-            .write.options(**files.WITHOUT_MARKER, partitionOverwriteMode="static")
+            .write.options(**files.WITHOUT_MARKER, partitionOverwriteMode="static", compression=COMPRESSION)
             .parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
         )
 
