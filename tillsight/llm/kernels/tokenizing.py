@@ -137,6 +137,8 @@ class TextEncoder:
         for doc_ids, (ids, lengths) in self._encode_chunks(in_chunks(batches, "text")):
             ended = np.insert(ids.astype(self.dtype), np.cumsum(lengths), self.end_id)
             yield pa.record_batch({"id": doc_ids, "ids": to_blobs(ended, bounds_of(lengths + 1))})
+        # The tokenizer and the last round's words outlive the input, so only now can the worker hand them back.
+        release_memory()
 
     def _encode_chunks(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Encoded]]:
         tokenizer = Tokenizer.from_str(self.definition)

@@ -40,13 +40,13 @@ def write_token_files(
     spark = docs.sparkSession
     if files.entries(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
+    definition, last_id = _read_tokenizer(tokenizer_file)
+    n_ids = max(end_id, last_id) + 1
     dtype = "<u2" if n_ids <= 2**16 else "<u4"
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     with scratch_tables(spark) as store:
-        encoder = TextEncoder(tokenizer.to_str(), end_id, dtype)
+        encoder = TextEncoder(definition, end_id, dtype)
         tokenized = texts.mapInArrow(encoder, "id long, ids binary")
         # Among equal rows the order does not matter, and a serial number lets a range boundary fall between them.
         tiebreaks = {"content": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()}
@@ -71,6 +71,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return one_file_each.mapInArrow(reader, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _read_tokenizer(path: str) -> tuple[str, int]:
+    """A tokenizer's definition and its highest id. Only the tasks need it loaded, which takes many times the room."""
+    tokenizer = Tokenizer.from_file(path)
+    return tokenizer.to_str(), max(tokenizer.get_vocab().values())
+
+
 def _ids_by_rank(encoded: DataFrame, dtype: str, n_ids: int) -> np.ndarray:
     """The ids that occur, the most frequent first. The vocabulary bounds what is collected."""
     counter = partial(count_ids, dtype=dtype, n_ids=n_ids)

@@ -21,7 +21,7 @@ from tillsight.llm.kernels.label_model import N_VOTES, LabelModel, expected_coun
 from tillsight.llm.kernels.voters import Lexicon, Panel, count_terms
 from tillsight.llm.near_duplicates import find_near_duplicates
 from tillsight.llm.toxicity_cues import HAND_WRITTEN
-from tillsight.runtime import Store, broadcast_if_small, scratch_tables
+from tillsight.runtime import Store, broadcast_if_small, release_session_memory, scratch_tables
 from tillsight.sources import files
 
 THRESHOLD = 0.7
@@ -106,16 +106,19 @@ def train_toxicity_model(
         panel = Panel((*training.voters.lexicons, *mined), training.voters.patterns)
         evidence = store(_gather_evidence(labelled, panel, training.seed))
         label_model = fit_label_model(store(evidence.groupBy("votes", "label").count()), len(panel.names))
-        sample = _sample(evidence, training.max_rows)
+        weights = _fit_classifier(_sample(evidence, training.max_rows), panel, label_model, training.penalty)
+    release_session_memory(docs.sparkSession)
+    return ToxicityModel(panel, weights.round(6).tolist(), _describe(panel, label_model))
+
 
+def _fit_classifier(sample: pa.Table, panel: Panel, label_model: LabelModel, penalty: float) -> np.ndarray:
     # An empty text is known to be clean, which also anchors the classifier where there are no documents.
     features, targets = np.zeros((1, panel.n_features)), np.zeros(1)
     if len(sample):
         known_labels = sample["label"].fill_null(-1).to_numpy()
         posteriors = np.where(known_labels < 0, label_model.posterior(from_lists(sample["votes"])), known_labels)
         features, targets = np.vstack([features, from_lists(sample["features"])]), np.append(targets, posteriors)
-    weights = fit_logistic(features, targets, training.penalty)
-    return ToxicityModel(panel, weights.round(6).tolist(), _describe(panel, label_model))
+    return fit_logistic(features, targets, penalty)
 
 
 def drop_toxic(
